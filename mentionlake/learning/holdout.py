@@ -1,0 +1,11 @@
+"""The split between training rows and held-out rows, which is stable as the tables grow."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+HOLDOUT_EVERY = 5
+
+
+def is_held_out() -> Column:
+    """True for the fifth of all mentions on which no model is trained."""
+    return F.expr(f"id % {HOLDOUT_EVERY} = 0")
