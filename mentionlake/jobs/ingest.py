@@ -65,7 +65,7 @@ def _choose(
 ) -> tuple[DataFrame, DataFrame]:
     """The rows to store, and all rows with the `problem` that keeps them out, as far as known."""
     arrival = [*page, "item_pos"]
-    acceptable = "item_pos IS NOT NULL AND problem IS NULL"
+    acceptable = "problem IS NULL"
     if options.on_error == SKIP_ROW:
         return new_mentions(checked.where(acceptable), existing, arrival), checked
     cut = abort_on_first_error(checked, existing, page, options.max_passes)
@@ -76,8 +76,7 @@ def _choose(
 
 def _rejects(judged: DataFrame, stored: DataFrame, channel: str, arrival: list[str]) -> DataFrame:
     return (
-        judged.where("item_pos IS NOT NULL OR problem IS NOT NULL")
-        .join(stored, arrival, "left_anti")
+        judged.join(stored, arrival, "left_anti")
         .selectExpr(
             f"'{channel}' AS channel",
             "fetch_date",

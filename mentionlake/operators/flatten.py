@@ -13,6 +13,7 @@ from mentionlake.operators.decoding import COIN_KEY, OK, parse_pages
 from mentionlake.schemas import MESSAGE_KEY
 
 MALFORMED = "malformed"
+NO_ITEMS = "no_items"
 
 _COIN = Field(COIN_KEY, json_integer, may_be_absent=False)
 
@@ -54,13 +55,13 @@ def flatten_feed(messages: DataFrame, feed: Feed) -> DataFrame:
     """Account for all of a feed's messages and items, without a shuffle.
 
     There is one row per item, and one with a null `item_pos` per message without items. `problem`
-    is the status of an undecodable message or `malformed`, else null; `record` then holds the
-    offending text. Redelivered messages give their rows again.
+    is null for a well-formed item, else `malformed`, `no_items` or the status of an undecodable
+    message. `record` holds the text that could not be read. Redeliveries give their rows again.
     """
     pages = parse_pages(route_messages(messages, feed)).select(
         *MESSAGE_KEY,
         F.expr("msg_time AS fetch_date"),
-        F.expr(f"nullif(status, '{OK}') AS _undecodable"),
+        F.expr(f"IF(status = '{OK}', '{NO_ITEMS}', status) AS _why_empty"),
         F.expr(f"IF(status = '{OK}', NULL, make_valid_utf8(string(msg_value))) AS _text"),
         json_field("page", _COIN.path).alias("_raw_crypto_id"),
         "page",
@@ -88,7 +89,7 @@ def flatten_feed(messages: DataFrame, feed: Feed) -> DataFrame:
         "crypto_id",
         "fetch_date",
         *feed.fields,
-        f"IF(_malformed, '{MALFORMED}', _undecodable) AS problem",
+        f"CASE WHEN item_pos IS NULL THEN _why_empty WHEN _malformed THEN '{MALFORMED}' END problem",
         "IF(_malformed, to_json(item), _text) AS record",
     )
 
@@ -102,6 +103,4 @@ def normalize_feed(messages: DataFrame, feed: Feed) -> DataFrame:
     items = flatten_feed(distinct, feed)
     row = F.struct(*items.drop("problem", "record").columns)
     # A filter would be pushed below the projections, and read every field a second time.
-    return items.select(
-        F.inline(F.when(F.expr("item_pos IS NOT NULL AND problem IS NULL"), F.array(row)))
-    )
+    return items.select(F.inline(F.when(F.isnull("problem"), F.array(row))))

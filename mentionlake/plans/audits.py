@@ -10,7 +10,7 @@ from mentionlake.functions.times import day_of, seconds_of
 from mentionlake.operators.channels import pool_channels
 from mentionlake.operators.constraints import check_rows
 from mentionlake.operators.dedup import flag_known_urls
-from mentionlake.operators.flatten import MALFORMED, flatten_feed, union_feeds
+from mentionlake.operators.flatten import MALFORMED, NO_ITEMS, flatten_feed, union_feeds
 from mentionlake.operators.ordered import running
 from mentionlake.operators.percentiles import exact_percentiles
 from mentionlake.operators.strict import abort_on_first_error
@@ -65,7 +65,7 @@ def ingest_funnel(
     )
     tallies = {
         "messages": "coalesce(item_pos, 0) = 0",
-        "unreadable": "item_pos IS NULL AND problem IS NOT NULL",
+        "unreadable": f"item_pos IS NULL AND problem <> '{NO_ITEMS}'",
         "items": "item_pos IS NOT NULL",
         "malformed": f"problem = '{MALFORMED}'",
         "invalid": f"item_pos IS NOT NULL AND problem <> '{MALFORMED}'",
@@ -76,7 +76,7 @@ def ingest_funnel(
         .groupBy("channel", "url", "topic", day_of("fetch_date").alias("msg_day"))
         .agg(
             F.min("fetch_date").alias("first_seen"),
-            F.expr("count_if(item_pos IS NOT NULL AND problem IS NULL) AS valid"),
+            F.expr("count_if(problem IS NULL) AS valid"),
             *(F.expr(f"count_if({test}) AS {name}") for name, test in tallies.items()),
         )
     )
