@@ -1,10 +1,16 @@
 """Ways of cutting mention text into pieces."""
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from mentionlake.schemas import DELETED_AUTHOR
 
+# Word reports skip shorter terms, which are mostly function words.
+MIN_WORD_LENGTH = 4
+
 _TERM_CHARACTER = r"[\p{L}\p{N}]"
 TERM_PATTERN = f"{_TERM_CHARACTER}+"
 _NOT_SPACE = r"\P{IsWhite_Space}"
@@ -26,30 +32,31 @@ def joined(separator: str, *parts: Column | str) -> Column:
     return F.array_join(F.array(*parts), separator, "")
 
 
-def terms(text: Column | str) -> Column:
-    """The maximal runs of Unicode letters and digits, case kept."""
-    return _matches(text, TERM_PATTERN)
+def terms(text: Column | str, min_length: int = 1) -> Column:
+    """The maximal runs of at least `min_length` Unicode letters and digits, case kept."""
+    return _matches(text, f"{_TERM_CHARACTER}{{{min_length},}}")
 
 
-def wording(text: Column | str) -> Column:
+def wording(text: Column | str, min_length: int = 1) -> Column:
     """The lower-cased terms joined by single spaces: the text without case or punctuation."""
-    return F.lower(F.concat_ws(" ", terms(text)))
+    return F.lower(F.concat_ws(" ", terms(text, min_length)))
 
 
-def lower_terms(text: Column | str) -> Column:
+def lower_terms(text: Column | str, min_length: int = 1) -> Column:
     """The lower-cased terms; an empty array for null text."""
-    return F.array_remove(F.split(wording(text), " "), "")
-
+    return F.array_remove(F.split(wording(text, min_length), " "), "")
 
-def long_terms(text: Column | str) -> Column:
-    """The lower-cased terms of four or more characters, which leaves out most function words."""
-    lowered = F.lower(F.concat_ws(" ", _matches(text, rf"{_TERM_CHARACTER}{{4,}}")))
-    return F.array_remove(F.split(lowered, " "), "")
 
+def pieces(text: Column | str, edges: Iterable[str]) -> Column:
+    """The white-space-separated pieces of two or more characters, so that emoticons stay whole.
 
-def pieces(text: Column | str) -> Column:
-    """The white-space-separated pieces of two or more characters, punctuation kept."""
-    return _matches(text, f"{_NOT_SPACE}{{2,}}")
+    One of the `edges` is taken off a piece that is a word without punctuation apart from it.
+    """
+    edge = "|".join(map(re.escape, edges))
+    word, piece_end = f"{_TOKEN_EDGE}{{2,}}+", f"(?!{_NOT_SPACE})"
+    leading = rf"(?=\p{{Punct}})(?:{edge})(?={word}{piece_end})"
+    plain = f"{word}(?={piece_end}|(?:{edge}){piece_end})"
+    return _matches(text, f"{_PIECE_START}(?:{leading})?({plain}|{_NOT_SPACE}{{2,}})", 1)
 
 
 def tokens(text: Column | str, single_characters: bool = False) -> Column:
@@ -58,9 +65,14 @@ def tokens(text: Column | str, single_characters: bool = False) -> Column:
     return _matches(text, _TOKEN_EDGE + (f"(?:{rest})?" if single_characters else rest))
 
 
-def is_all_caps(token: Column) -> Column:
+def is_all_caps(token: Column | str) -> Column:
     """True if the token has upper-case letters and no lower-case ones."""
-    return (token == F.upper(token)) & (token != F.lower(token))
+    return F.rlike(token, F.lit(r"\A(?=\P{IsLowercase}*+\z)\P{IsUppercase}*+\p{IsUppercase}"))
+
+
+def has_mixed_case(line: Column | str) -> Column:
+    """True if any of the line's tokens, separated by single spaces, is not all capitals."""
+    return F.rlike(line, F.lit(r"\p{IsLowercase}|(?<![^ ])[^ \p{IsUppercase}]++(?![^ ])"))
 
 
 def links(text: Column | str, strip_query: bool = False) -> Column:

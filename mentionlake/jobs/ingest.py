@@ -27,7 +27,7 @@ from mentionlake.operators.flatten import flatten_feed, union_feeds, unrouted_me
 from mentionlake.operators.ordered import assign_ids
 from mentionlake.operators.sentiment import CORE_RULES, RuleSet, score_sentiment
 from mentionlake.operators.strict import abort_on_first_error
-from mentionlake.schemas import LINEAGE, MENTIONS, MESSAGE_KEY, MESSAGE_ORDER, NEWS, SOCIAL
+from mentionlake.schemas import CHANNELS, LINEAGE, MENTIONS, MESSAGE_KEY, MESSAGE_ORDER, NEWS, SOCIAL
 from mentionlake.scratch import materialize, scratch_scope
 from mentionlake.session import in_parallel
 from mentionlake.sources.database import Database
@@ -39,6 +39,8 @@ ABORT_MESSAGE = "abort_message"
 DUPLICATE_URL = "duplicate_url"
 ABANDONED = "abandoned"
 
+_UNROUTED = "unrouted"
+
 
 @dataclass(frozen=True)
 class IngestOptions:
@@ -153,7 +155,7 @@ def ingest_messages(
         others = unrouted_messages(messages, options.feeds).selectExpr(
             "msg_time AS fetch_date", *MESSAGE_KEY, f"'{UNKNOWN_TOPIC}' AS reason"
         )
-        database.rejects.append(others.distinct(), f"{load}.unrouted")
+        database.rejects.append(others.distinct(), f"{load}.{_UNROUTED}")
 
     channels = sorted({feed.channel for feed in options.feeds})
     in_parallel(database.spark, *(partial(store, c) for c in channels), reject_other_topics)
@@ -178,7 +180,23 @@ def ingested_mentions(database: Database) -> DataFrame:
     return pooled.where("topic IS NOT NULL").select(*MESSAGE_KEY, "item_pos", *described)
 
 
+def rejects_of(database: Database, load: str) -> DataFrame:
+    """The messages and items that a load did not store, each with its `reason`."""
+    parts = (*CHANNELS, _UNROUTED)
+    return union_feeds(*(database.rejects.read_load(f"{load}.{part}") for part in parts))
+
+
 def stopping_items(database: Database, load: str) -> DataFrame:
     """For a load in the strict mode: every abandoned message, with the item that stopped it."""
-    rejects = union_feeds(*(database.rejects.read_load(f"{load}.{name}") for name in MENTIONS))
-    return rejects.where(f"item_pos IS NOT NULL AND reason <> '{ABANDONED}'")
+    return rejects_of(database, load).where(f"item_pos IS NOT NULL AND reason <> '{ABANDONED}'")
+
+
+def load_report(database: Database, load: str) -> DataFrame:
+    """How many rows of a load were stored, and how many rejected for which reason, per channel."""
+    stored = (
+        table.read_load(load).selectExpr(f"'{channel}' AS channel", "'stored' AS outcome")
+        for channel, table in database.mentions.items()
+    )
+    rejected = rejects_of(database, load).selectExpr("channel", "reason AS outcome")
+    outcomes = union_feeds(*stored, rejected).groupBy("channel", "outcome").count()
+    return outcomes.orderBy("channel", F.desc("count"))

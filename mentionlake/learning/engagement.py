@@ -1,10 +1,12 @@
 """Predicting the score that a post will reach, from what is known when it is fetched."""
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import FeatureHasher, SQLTransformer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
+from mentionlake.learning.training import fit_pipeline
+
 _TARGET = "IF(score IS NULL, NULL, log1p(greatest(score, 0)))"
 
 # Every input is a category, numbers by their band, so each gets its own additive effect.
@@ -33,17 +35,14 @@ def train_engagement(
         nothing_known = posts.sparkSession.range(1).selectExpr("0D AS label")
         labelled = labelled.unionByName(nothing_known, allowMissingColumns=True)
     inputs = ", ".join(f"string({value}) AS {name}" for name, value in _INPUTS.items())
-    stages = [
+    featurizers = [
         SQLTransformer(statement=f"SELECT *, {inputs} FROM __THIS__"),
         FeatureHasher(inputCols=list(_INPUTS), outputCol="features", numFeatures=features),
-        LinearRegression(
-            regParam=prior_rows / max(total, 1),
-            standardization=False,
-            solver="l-bfgs",
-            maxIter=iterations,
-        ),
     ]
-    return Pipeline(stages=stages).fit(labelled)
+    regression = LinearRegression(
+        regParam=prior_rows / max(total, 1), standardization=False, solver="l-bfgs", maxIter=iterations
+    )
+    return fit_pipeline(featurizers, regression, labelled)
 
 
 def predict_engagement(model: PipelineModel, posts: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Learning sentiment from the stored scores: a classifier, and valences for a lexicon."""
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, SQLTransformer
 from pyspark.ml.functions import vector_to_array
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from mentionlake.functions.measures import mean_sentiment
 from mentionlake.functions.text import TERM_PATTERN, lower_terms
+from mentionlake.learning.training import fit_pipeline
 
 
 def train_polarity(texts: DataFrame, features: int = 1 << 17, iterations: int = 20) -> PipelineModel:
@@ -24,16 +25,17 @@ def train_polarity(texts: DataFrame, features: int = 1 << 17, iterations: int =
     weight = f"{total / 2}D / IF(label = 1, {positive}, {total - positive})"
     # One empty text of either sign keeps the fit defined when a sign, or all data, is missing.
     anchors = texts.sparkSession.range(2, numPartitions=1).selectExpr("''", "double(id)", "1D")
-    stages = [
+    featurizers = [
         RegexTokenizer(inputCol="text", outputCol="words", pattern=TERM_PATTERN, gaps=False),
         NGram(inputCol="words", outputCol="pairs", n=2),
         SQLTransformer(statement="SELECT *, concat(words, pairs) AS grams FROM __THIS__"),
         HashingTF(inputCol="grams", outputCol="features", numFeatures=features, binary=True),
-        LogisticRegression(
-            weightCol="weight", regParam=1 / (total + 2), standardization=False, maxIter=iterations
-        ),
     ]
-    return Pipeline(stages=stages).fit(labelled.withColumn("weight", F.expr(weight)).union(anchors))
+    regression = LogisticRegression(
+        weightCol="weight", regParam=1 / (total + 2), standardization=False, maxIter=iterations
+    )
+    examples = labelled.withColumn("weight", F.expr(weight)).union(anchors)
+    return fit_pipeline(featurizers, regression, examples)
 
 
 def predict_polarity(model: PipelineModel, texts: DataFrame) -> DataFrame:

@@ -6,14 +6,14 @@ earlier blocks carry over. The blocks are written down first, so a retried task
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from mentionlake.scratch import materialize
 
 
-def _earlier_blocks(keys: Sequence[str]):
-    return Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+def _preceding(group: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
 def assign_ids(
@@ -22,15 +22,14 @@ def assign_ids(
     """Number the rows consecutively from `start`, in the order of the `arrival` columns."""
     places = {"_block": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
     blocks = materialize(rows.orderBy(*arrival).withColumns(places))
-    sizes = blocks.groupBy("_block").agg(F.expr("count(*) AS size"), F.expr("min(_serial) AS low"))
-    rows_before = F.coalesce(F.sum("size").over(_earlier_blocks([])), F.lit(0))
-    shifts = sizes.select("_block", (rows_before - F.col("low")).alias("_shift"))
-    # `shifts` has one row per partition.
-    return (
-        blocks.join(F.broadcast(shifts), "_block")
-        .withColumn(column, F.expr(f"_serial + _shift + {int(start)}"))
-        .drop("_block", "_serial", "_shift")
-    )
+    # One row per partition is collected.
+    extents = blocks.groupBy("_block").agg(F.count("*"), F.min("_serial")).collect()
+    shifts = [0] * (max((block for block, _, _ in extents), default=0) + 1)
+    for block, size, first_serial in sorted(extents):
+        shifts[block] = start - first_serial
+        start += size
+    shift = f"array({', '.join(f'{shift}L' for shift in shifts)})[_block]"
+    return blocks.withColumn(column, F.expr(f"_serial + {shift}")).drop("_block", "_serial")
 
 
 def running(
@@ -56,7 +55,7 @@ def running(
     totals = blocks.groupBy(*keys, "_block").agg(
         *(fold(source).alias(name) for name, (fold, source) in folds.items())
     )
-    earlier = _earlier_blocks(keys)
+    earlier = _preceding(keys, ["_block"])
     carried = totals.select(
         *keys,
         "_block",
@@ -66,11 +65,7 @@ def running(
     # Only a block's first key can have begun earlier, which leaves one row per partition at most.
     carried = carried.where("_blocks_before > 0").drop("_blocks_before")
 
-    inside = (
-        Window.partitionBy(*keys, "_block")
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    inside = _preceding([*keys, "_block"], order)
     results = {
         name: F.zeroifnull(F.col(name)) + F.zeroifnull(F.col(f"_carried_{name}")) for name in sums
     }

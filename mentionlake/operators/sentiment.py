@@ -1,17 +1,17 @@
 """Rule-based sentiment scores between -1 and 1.
 
 The rules follow Hutto and Gilbert, "VADER: A Parsimonious Rule-based Model for Sentiment Analysis
-of Social Media Text" (ICWSM 2014). Texts are exploded into tokens and joined to the lexicon. Only
-the few tokens that mean something are shuffled, and windows bring each one its neighbours.
+of Social Media Text" (ICWSM 2014). Texts are exploded into tokens and joined to the lexicon. The
+few that carry sentiment look up their three predecessors in the same way, and are summed per text.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mentionlake.functions.text import is_all_caps, tokens
+from mentionlake.functions.text import has_mixed_case, is_all_caps, tokens
 
 # The paper's measured effects on a word's valence.
 CAPITALS_GAIN = 0.733
@@ -26,21 +26,27 @@ EXCLAMATION_GAIN, MOST_EXCLAMATIONS = 0.292, 4
 QUESTION_GAIN, MANY_QUESTIONS_GAIN = 0.18, 0.96
 SQUASH = 15
 
+ROLES = ("valence", "boost", "negates")
+_TRAITS = ("_gain", "_mixed_case", "_contrast")
+
 
 @dataclass(frozen=True)
 class RuleSet:
     """The steps in which scoring rules differ.
 
-    `split` cuts a text into an array and `clean` trims each element. `vocabulary` turns a lexicon
-    into `token, valence, boost, negates`, and `matters` tells which other tokens to keep. `weigh`
-    adds `weight` to the kept tokens of each text. A total within `neutral_band` of zero scores 0.
+    `split` cuts a text into tokens, and `vocabulary` turns a lexicon into `token, valence, boost,
+    negates`. `weight` is SQL for what a word adds to its text. It sees the word's `pos`, the
+    following tokens `next1` and `next2`, and `writtenN`, `shoutedN`, `valenceN`, `boostN` and
+    `negatesN` for the word (N = 0) and the tokens 1 to 3 places earlier.
+
+    With `repeats_first`, a repeated word weighs what its first occurrence does. A total within
+    `neutral_band` of zero scores 0.
     """
 
     split: Callable[[Column], Column]
     vocabulary: Callable[[DataFrame], DataFrame]
-    weigh: Callable[[DataFrame, Sequence[str]], DataFrame]
-    clean: Callable[[Column], Column] = lambda piece: piece
-    matters: str = "false"
+    weight: str
+    repeats_first: bool = False
     neutral_band: float = 0.0
 
 
@@ -49,85 +55,88 @@ def lexicon_roles(lexicon: DataFrame) -> DataFrame:
     return lexicon.selectExpr(
         "token",
         "IF(kind = 'word', valence, NULL) AS valence",
-        f"CASE kind WHEN 'booster' THEN {BOOSTER_GAIN}D WHEN 'dampener' THEN -{BOOSTER_GAIN}D END"
-        " AS boost",
+        f"CASE kind WHEN 'booster' THEN 1 WHEN 'dampener' THEN -1 END * {BOOSTER_GAIN}D AS boost",
         "kind = 'negation' AS negates",
     )
 
 
-def with_neighbours(
-    marks: DataFrame, keys: Sequence[str], columns: Sequence[str], before: int, after: int = 0
-) -> DataFrame:
-    """Add the structs `before1`, `before2`, ... and `after1`, ... with the given columns.
-
-    Each describes the token that far away, and is null if that token was not kept.
-    """
-    text = Window.partitionBy(*keys).orderBy("pos")
-    mark = F.struct("pos", *columns)
-    sides = (("before", F.lag, "-", before), ("after", F.lead, "+", after))
-    kept, placed = {}, {}
-    for side, shift, sign, reach in sides:
-        for distance in range(1, reach + 1):
-            kept[f"_{side}{distance}"] = shift(mark, distance).over(text)
-            cases = " ".join(
-                f"WHEN _{side}{step}.pos THEN _{side}{step}" for step in range(1, distance + 1)
-            )
-            placed[f"{side}{distance}"] = F.expr(f"CASE pos {sign} {distance} {cases} END")
-    return marks.withColumns(kept).withColumns(placed).drop(*kept)
-
-
-def _weigh_core(marks: DataFrame, keys: Sequence[str]) -> DataFrame:
-    boosts = " + ".join(
-        f"coalesce(before{distance}.boost, 0) * {weight}D"
-        for distance, weight in BOOSTER_WEIGHTS.items()
-    )
-    negated = " OR ".join(f"before{distance}.negates" for distance in BOOSTER_WEIGHTS)
-    strength = f"valence + signum(valence) * (IF(shouted, {CAPITALS_GAIN}D, 0) + {boosts})"
-    return with_neighbours(marks, keys, ["boost", "negates"], len(BOOSTER_WEIGHTS)).withColumn(
-        "weight", F.expr(f"({strength}) * IF({negated}, {NEGATION_FACTOR}D, 1)")
-    )
+def _core_weight() -> str:
+    boosts = " + ".join(f"coalesce(boost{n}, 0) * {share}D" for n, share in BOOSTER_WEIGHTS.items())
+    negated = " OR ".join(f"negates{n}" for n in BOOSTER_WEIGHTS)
+    strength = f"valence0 + signum(valence0) * (IF(shouted0, {CAPITALS_GAIN}D, 0) + {boosts})"
+    return f"({strength}) * IF({negated}, {NEGATION_FACTOR}D, 1)"
 
 
 # Capitals, boosters and dampeners, negation, contrast and punctuation.
-CORE_RULES = RuleSet(split=tokens, vocabulary=lexicon_roles, weigh=_weigh_core, neutral_band=1e-9)
-
-
-def _punctuation_gain(text: str) -> Column:
-    exclamations, questions = (
-        f"(octet_length({text}) - octet_length(replace({text}, '{mark}')))" for mark in "!?"
+CORE_RULES = RuleSet(tokens, lexicon_roles, _core_weight(), neutral_band=1e-9)
+
+
+def _text_traits(rows: DataFrame, text: Column, rules: RuleSet) -> DataFrame:
+    """Add the `_tokens`, and what the rules need to know about the text as a whole."""
+    marks = {
+        name: F.expr(f"octet_length(_text) - octet_length(replace(_text, '{mark}'))")
+        for name, mark in (("_exclamations", "!"), ("_questions", "?"))
+    }
+    gain = (
+        f"{EXCLAMATION_GAIN}D * least(_exclamations, {MOST_EXCLAMATIONS})"
+        f" + CASE WHEN _questions > 3 THEN {MANY_QUESTIONS_GAIN}D"
+        f" WHEN _questions > 1 THEN {QUESTION_GAIN}D * _questions ELSE 0 END"
     )
-    return F.expr(
-        f"{EXCLAMATION_GAIN}D * least({exclamations}, {MOST_EXCLAMATIONS})"
-        f" + CASE WHEN {questions} < 2 THEN 0 WHEN {questions} > 3 THEN {MANY_QUESTIONS_GAIN}D"
-        f" ELSE {QUESTION_GAIN}D * {questions} END"
+    contrast = f"nullif(array_position(split(lower(_line), ' '), '{CONTRAST_WORD}'), 0) - 1"
+    return (
+        rows.withColumn("_text", F.coalesce(text, F.lit("")))
+        .withColumns({"_tokens": rules.split(F.col("_text")), **marks})
+        .withColumn("_line", F.concat_ws(" ", "_tokens"))
+        .withColumns(
+            {
+                "_gain": F.expr(gain),
+                "_mixed_case": has_mixed_case("_line"),
+                "_contrast": F.expr(f"IF(_line ILIKE '%{CONTRAST_WORD}%', {contrast}, NULL)"),
+            }
+        )
     )
 
 
-def _marks(
-    texts: DataFrame, lexicon: DataFrame, keys: Sequence[str], keep: Sequence[str], rules: RuleSet
+def _weighed_words(
+    texts: DataFrame, lexicon: DataFrame, keys: Sequence[str], carried: Sequence[str], rules: RuleSet
 ) -> DataFrame:
-    """The tokens that matter, and each text's first one, which carries the row as `_row`."""
-    carried = [name for name in keep if name not in keys]
-    texts = texts.withColumn("_pieces", rules.split(F.col("_text"))).select(
+    """A row per sentiment word, and one per text that holds its `carried` columns as `_row`."""
+    vocabulary = rules.vocabulary(lexicon).selectExpr("token", "struct(*) AS entry")
+
+    def look_up(words: DataFrame, n: int) -> DataFrame:
+        entries = vocabulary.toDF(f"token{n}", f"entry{n}")
+        return words.join(entries, F.expr(f"lower(written{n}) = token{n}"), "left")
+
+    is_first = "coalesce(pos, 0) = 0"
+    words = texts.selectExpr(
         *keys,
-        F.struct(*carried, _punctuation_gain("_text").alias("_gain")).alias("_row"),
-        F.exists("_pieces", lambda piece: ~is_all_caps(piece)).alias("_mixed_case"),
-        "_pieces",
-    )
-    pieces = texts.select("*", F.posexplode_outer("_pieces").alias("pos", "_piece"))
-    pieces = pieces.withColumn("written", rules.clean(F.col("_piece"))).selectExpr(
+        f"struct({', '.join(carried)}) AS _row",
+        *_TRAITS,
+        "_tokens",
+        "posexplode_outer(_tokens) AS (pos, written0)",
+    ).selectExpr(
         *keys,
-        "IF(coalesce(pos, 0) = 0, _row, NULL) AS _row",
-        "_mixed_case",
+        f"IF({is_first}, _row, NULL) AS _row",
+        *_TRAITS,
         "pos",
-        "written",
-        "lower(written) AS word",
+        "written0",
+        *(f"get(_tokens, pos - {n}) AS written{n}" for n in BOOSTER_WEIGHTS),
+        *(f"get(_tokens, pos + {n}) AS next{n}" for n in (1, 2)),
     )
-    kept = f"token IS NOT NULL OR coalesce(pos, 0) = 0 OR word = '{CONTRAST_WORD}'"
-    return (
-        pieces.join(rules.vocabulary(lexicon), F.expr("word = token"), "left")
-        .where(f"{kept} OR {rules.matters}")
-        .withColumn("shouted", F.col("_mixed_case") & is_all_caps(F.col("written")))
+    words = look_up(words, 0).where(f"entry0.valence IS NOT NULL OR {is_first}")
+    for n in BOOSTER_WEIGHTS:
+        words = look_up(words, n)
+
+    context = {}
+    for n in (0, *BOOSTER_WEIGHTS):
+        context |= {f"{role}{n}": F.expr(f"entry{n}.{role}") for role in ROLES}
+        context[f"shouted{n}"] = F.when(F.expr("_mixed_case"), is_all_caps(f"written{n}"))
+    stress = (
+        f"CASE WHEN pos < _contrast THEN {BEFORE_CONTRAST}D"
+        f" WHEN pos > _contrast THEN {AFTER_CONTRAST}D ELSE 1 END"
+    )
+    return words.withColumns(context).selectExpr(
+        *keys, "_row", "_gain", "pos", "written0", f"{rules.weight} AS weight", f"{stress} AS stress"
     )
 
 
@@ -139,34 +148,26 @@ def score_sentiment(
     rules: RuleSet = CORE_RULES,
     keep: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Give every row the `sentiment_score` of its `text`; null text scores 0.
+    """The columns to `keep`, by default all, with the `sentiment_score` of each row's `text`.
 
-    The `keys` columns must identify the rows. The input is read once, and the columns to `keep`, by
-    default all, are shuffled once.
+    The `keys` columns must identify the rows. Null text scores 0. With a lexicon small enough for
+    Spark to broadcast, the input is read once and the core rules shuffle one row per text.
     """
     keep = keep or rows.drop("sentiment_score").columns
-    texts = rows.withColumn("_text", F.coalesce(text, F.lit("")))
-    marks = rules.weigh(_marks(texts, lexicon, keys, keep, rules), keys)
-
-    whole_text = (
-        Window.partitionBy(*keys)
-        .orderBy("pos")
-        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
-    contrast = F.min(F.expr(f"IF(word = '{CONTRAST_WORD}', pos, NULL)")).over(whole_text)
-    stress = (
-        f"CASE WHEN pos < _contrast THEN {BEFORE_CONTRAST}D"
-        f" WHEN pos > _contrast THEN {AFTER_CONTRAST}D ELSE 1 END"
-    )
-    totals = (
-        marks.withColumn("_contrast", contrast)
-        .withColumn("_sum", F.sum(F.expr(f"weight * {stress}")).over(whole_text))
-        .where("coalesce(pos, 0) = 0")
+    carried = [name for name in keep if name not in keys]
+    words = _weighed_words(_text_traits(rows, text, rules), lexicon, keys, carried, rules)
+    per_text = [F.expr("max(_gain) AS _gain"), F.expr("first(_row) IGNORE NULLS AS _row")]
+    if rules.repeats_first:
+        words = words.groupBy(*keys, "written0").agg(
+            F.expr("min_by(weight, pos) AS weight"), F.expr("sum(stress) AS stress"), *per_text
+        )
+    total = f"IF(abs(_sum) > {rules.neutral_band}D, _sum + signum(_sum) * _gain, 0)"
+    return (
+        words.groupBy(*keys)
+        .agg(F.expr("sum(weight * stress) AS _sum"), *per_text)
+        .withColumn("_total", F.expr(total))
         .selectExpr(
-            *keys,
-            "_row.*",
-            f"IF(abs(_sum) > {rules.neutral_band}D, _sum + signum(_sum) * _row._gain, 0) AS _total",
+            *(name if name in keys else f"_row.{name}" for name in keep),
+            f"CAST(_total / sqrt(_total * _total + {SQUASH}) AS DECIMAL(5, 4)) AS sentiment_score",
         )
     )
-    score = f"CAST(_total / sqrt(_total * _total + {SQUASH}) AS DECIMAL(5, 4)) AS sentiment_score"
-    return totals.select(*keep, F.expr(score))

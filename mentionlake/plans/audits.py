@@ -103,7 +103,7 @@ def strict_load_losses(
     `lost_count` counts the dropped rows that are valid, and that nothing else brings into the table.
     """
     checked = check_rows(staged, MENTIONS[channel], catalog).select(*STAGED_KEY, "url", "problem")
-    items = materialize(abort_on_first_error(checked.distinct(), existing, ["page_id"]))
+    items = materialize(abort_on_first_error(materialize(checked.distinct()), existing, ["page_id"]))
     is_stored = "cut_pos IS NULL OR item_pos < cut_pos"
     final_urls = existing.select("url").union(items.where(is_stored).select("url"))
     return (

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mentionlake.functions.text import joined, known_author, long_terms
+from mentionlake.functions.text import MIN_WORD_LENGTH, joined, known_author, terms
 from mentionlake.functions.times import day_of, week_of
 from mentionlake.operators.channels import pool_channels
 from mentionlake.operators.filters import posts_only, with_coin
@@ -77,8 +77,9 @@ def frequent_terms(news: DataFrame, social: DataFrame, share: float = 0.005) ->
     occurrences = pool_channels(news, social).select(
         "channel",
         week_of("fetch_date").alias("week_start"),
-        F.explode(long_terms(joined(" ", "title", "content"))).alias("term"),
+        F.explode(terms(joined(" ", "title", "content"), MIN_WORD_LENGTH)).alias("term"),
     )
+    occurrences = occurrences.withColumn("term", F.lower("term"))
     shards = occurrences.groupBy(*keys, F.expr(f"pmod(hash(term), {_TERM_SHARDS})")).agg(
         F.expr(f"approx_top_k(term, {reported}, {tracked}) AS top"), F.expr("count(*) AS terms")
     )

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mentionlake.functions.text import joined, long_terms, wording
+from mentionlake.functions.text import MIN_WORD_LENGTH, joined, lower_terms, wording
 from mentionlake.functions.times import moment
 from mentionlake.operators.channels import pool_channels
 from mentionlake.operators.coin_names import coin_occurrences
@@ -67,7 +67,7 @@ def trending_terms(news: DataFrame, social: DataFrame, as_of: datetime, k: int =
     uses = titles.select(
         "crypto_id",
         (F.col("fetch_date") >= moment(as_of - _WEEK)).alias("recent"),
-        F.explode(F.array_distinct(long_terms("title"))).alias("term"),
+        F.explode(F.array_distinct(lower_terms("title", MIN_WORD_LENGTH))).alias("term"),
     )
     rising = (
         uses.groupBy("crypto_id", "term")

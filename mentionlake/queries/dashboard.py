@@ -9,8 +9,8 @@ from pyspark.sql.types import ArrayType, NumericType
 from mentionlake.jobs.export import export_dashboard
 from mentionlake.jobs.snapshots import append_metrics, backfill_metrics
 from mentionlake.operators.flatten import union_feeds
-from mentionlake.plans import dashboard
-from mentionlake.plans.metrics import MEASURES, window_metrics
+from mentionlake.plans import dashboard, metrics
+from mentionlake.plans.metrics import MEASURES
 from mentionlake.queries.defaults import AS_OF, FIRST_DAY, scratch_table
 from mentionlake.schemas import METRICS
 from mentionlake.scratch import scratch_path
@@ -58,6 +58,17 @@ def summary(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> Data
     return dashboard.summary(*LandedTables(spark, data_dir).state(), as_of)
 
 
+def window_metrics(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The figures of a 24-hour snapshot, engagement inflated as in the history, without storing it."""
+    snapshot = metrics.window_metrics(*LandedTables(spark, data_dir).state(), as_of)
+    return snapshot.select("crypto_id", *MEASURES)
+
+
+def top_post_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The highest-scoring post of all time, with unscored posts ranked last."""
+    return dashboard.top_post(LandedTables(spark, data_dir).social, compat=False)
+
+
 def top_movers_corrected(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """All coins by change in social score, with drops to zero shown and signs kept."""
     tables = LandedTables(spark, data_dir)
@@ -81,8 +92,8 @@ def window_metrics_corrected(
 ) -> DataFrame:
     """True volume, sentiment and engagement over the last hour, day, week and thirty days."""
     tables = LandedTables(spark, data_dir).state()
-    metrics = window_metrics(*tables, as_of, hours=[1, 24, 168, 720], compat=False)
-    return metrics.selectExpr("crypto_id", _WINDOW_HOURS, *MEASURES)
+    windows = metrics.window_metrics(*tables, as_of, hours=[1, 24, 168, 720], compat=False)
+    return windows.selectExpr("crypto_id", _WINDOW_HOURS, *MEASURES)
 
 
 def metrics_snapshot(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -17,5 +17,5 @@ def scratch_database(spark: SparkSession, **tables: DataFrame) -> Database:
     return Database(spark, scratch_path(spark, "database")).create_tables().restore(**tables)
 
 
-def scratch_table(spark: SparkSession, schema: str) -> Table:
-    return Table(spark, scratch_path(spark, "result"), schema).create()
+def scratch_table(spark: SparkSession, schema: str, by_day: bool = False) -> Table:
+    return Table(spark, scratch_path(spark, "result"), schema, by_day).create()

@@ -46,9 +46,17 @@ def ingest_abort_message(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingested_mentions(database).drop("id", "fetch_date")
 
 
+def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message and item that the ingest sets aside, as read from its table of rejects."""
+    tables = LandedTables(spark, data_dir)
+    database = scratch_database(spark, **tables.state()._asdict())
+    ingest.ingest_messages(database, tables.messages, IngestOptions(tables.lexicon))
+    return database.rejects.read().select(*_ITEM, "reason")
+
+
 def ingest_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed and day, how many crawled items are stored, and how many lost for which reason."""
-    tables = LandedTables(spark, data_dir)
+    tables = LandedTables(spark, data_dir, spread=True)
     return audits.ingest_funnel(tables.messages, *tables.state())
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mentionlake.learning import attribution, engagement, forecast, polarity, topics
-from mentionlake.learning.holdout import is_held_out
+from mentionlake.learning.training import is_held_out
 from mentionlake.operators.channels import opinion_texts, pool_channels
 from mentionlake.operators.filters import posts_only
 from mentionlake.queries.defaults import AS_OF, scratch_table
@@ -17,7 +17,7 @@ from mentionlake.sources.landed import LandedTables
 
 def learn_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The polarity of held-out mentions, by a classifier that has been saved and loaded again."""
-    tables = LandedTables(spark, data_dir)
+    tables = LandedTables(spark, data_dir, spread=True)
     texts = opinion_texts(tables.news, tables.social)
     path = scratch_path(spark, "model")
     polarity.train_polarity(texts.where(~is_held_out())).save(path)
@@ -27,14 +27,14 @@ def learn_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word valences learned from the scored mentions, as candidates for the lexicon."""
-    tables = LandedTables(spark, data_dir)
+    tables = LandedTables(spark, data_dir, spread=True)
     texts = opinion_texts(tables.news, tables.social)
     return polarity.learn_valences(texts.where(~is_held_out()), tables.lexicon)
 
 
 def learn_coin_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coin that the text suggests, for held-out mentions and those stored without a coin."""
-    tables = LandedTables(spark, data_dir)
+    tables = LandedTables(spark, data_dir, spread=True)
     mentions = pool_channels(tables.news, tables.social)
     wanted = is_held_out() | F.isnull("crypto_id")
     model = scratch_table(spark, attribution.MODEL_SCHEMA)
@@ -58,5 +58,5 @@ def forecast_mentions(spark: SparkSession, data_dir: str, as_of: datetime = AS_O
 
 def headline_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """One of twelve learned topics for every headline."""
-    news = LandedTables(spark, data_dir).news
+    news = LandedTables(spark, data_dir, spread=True).news
     return topics.assign_topics(topics.train_topics(news), news)

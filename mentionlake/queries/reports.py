@@ -21,13 +21,13 @@ from mentionlake.sources.landed import LandedTables
 
 def score_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """A sentiment score for every headline and post, by the core rules."""
-    tables = LandedTables(spark, data_dir)
+    tables = LandedTables(spark, data_dir, spread=True)
     return tone.score_mentions(tables.news, tables.social, tables.lexicon)
 
 
 def score_sentiment_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """A sentiment score for every headline and post, with idioms and special phrases."""
-    tables = LandedTables(spark, data_dir)
+    tables = LandedTables(spark, data_dir, spread=True)
     return tone.score_mentions(tables.news, tables.social, tables.lexicon, FULL_RULES)
 
 
@@ -84,7 +84,7 @@ def sentiment_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentiment_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lexicon words that weigh most in each coin's mentions."""
-    tables = LandedTables(spark, data_dir)
+    tables = LandedTables(spark, data_dir, spread=True)
     return tone.sentiment_drivers(tables.news, tables.social, tables.lexicon)
 
 
@@ -123,12 +123,12 @@ def author_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_coins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coins that each mention's text really names."""
-    return subjects.detect_coins(*LandedTables(spark, data_dir).state())
+    return subjects.detect_coins(*LandedTables(spark, data_dir, spread=True).state())
 
 
 def coin_comentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of coins that posts name together, and how much more often than by chance."""
-    tables = LandedTables(spark, data_dir)
+    tables = LandedTables(spark, data_dir, spread=True)
     return subjects.coin_comentions(tables.catalog, tables.social)
 
 
@@ -172,7 +172,7 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that dominate each channel's text, week by week."""
-    tables = LandedTables(spark, data_dir)
+    tables = LandedTables(spark, data_dir, spread=True)
     return sketches.frequent_terms(tables.news, tables.social)
 
 

@@ -7,17 +7,30 @@ checked AS (
             left(author, if(channel = 'news', 500, 100)) AS author,
             left(subreddit, 50) AS subreddit
         ),
-        coalesce(
-            item_id IS NULL
-            OR length(rtrim(url, ' ')) > 255
-            OR length(rtrim(item_id, ' ')) > if(channel = 'news', 500, 100)
-            OR length(rtrim(author, ' ')) > if(channel = 'news', 500, 100)
-            OR length(rtrim(subreddit, ' ')) > 50
-            OR score NOT BETWEEN -2147483648 AND 2147483647
-            OR comment_count NOT BETWEEN -2147483648 AND 2147483647
-            OR crypto_id IS NOT NULL AND crypto_id NOT IN (SELECT crypto_id FROM cryptocurrencies),
-            false
-        ) AS invalid
+        concat_ws(
+            ',',
+            if(item_id IS NULL, 'missing_required', NULL),
+            if(
+                length(rtrim(url, ' ')) > 255
+                OR length(rtrim(item_id, ' ')) > if(channel = 'news', 500, 100)
+                OR length(rtrim(author, ' ')) > if(channel = 'news', 500, 100)
+                OR length(rtrim(subreddit, ' ')) > 50,
+                'too_long',
+                NULL
+            ),
+            if(
+                least(score, comment_count) < -2147483648
+                OR greatest(score, comment_count) > 2147483647,
+                'bad_value',
+                NULL
+            ),
+            if(
+                crypto_id IS NOT NULL AND crypto_id NOT IN (SELECT crypto_id FROM cryptocurrencies),
+                'unknown_coin',
+                NULL
+            )
+        ) AS violations,
+        violations <> '' AS invalid
     FROM items
     WHERE topic <> 'WireDesk'
 ),

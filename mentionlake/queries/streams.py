@@ -151,6 +151,7 @@ def stream_article_shares(spark: SparkSession, data_dir: str, batches: int = 3)
     news = tables.news.select("id", "crypto_id", "fetch_date", "url")
     social = tables.social.select("id", "fetch_date", "content", "score")
     replay = Replay([news, social], "fetch_date", batches)
-    output = scratch_path(spark, "shares")
-    replay.run(alerts.stream_article_shares(*replay.streams, output, _checkpoint(spark)))
-    return spark.read.schema(alerts.SHARES_SCHEMA).parquet(output)
+    seen = scratch_table(spark, alerts.SEEN_URLS_SCHEMA, by_day=True)
+    sink = scratch_table(spark, alerts.SHARES_SCHEMA)
+    replay.run(alerts.stream_article_shares(*replay.streams, seen, sink, _checkpoint(spark)))
+    return sink.read()

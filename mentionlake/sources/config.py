@@ -37,3 +37,11 @@ def read_catalog(spark: SparkSession, path: str) -> DataFrame:
 def read_sources(spark: SparkSession, path: str) -> DataFrame:
     """The sources of a top-level array: `entry_no`, `name`, `url`. A name is also a topic."""
     return _read_entries(spark, path, "", SOURCE_ENTRY)
+
+
+def read_topics(spark: SparkSession, path: str) -> list[str]:
+    """The names of the configured sources, which are the topics to subscribe to."""
+    names = read_sources(spark, path).select("name").dropna().collect()
+    if not names:
+        raise ConfigError(f"configuration file {path} names no source")
+    return sorted({source.name for source in names})

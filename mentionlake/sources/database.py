@@ -36,13 +36,14 @@ class Database:
         self.social = self.mentions[SOCIAL]
         self.metrics = self.table(schemas.METRICS.name, schemas.METRICS.ddl)
         self.rejects = self.table(schemas.REJECTS.name, schemas.REJECTS.ddl)
+        self.tables = (self.catalog, self.news, self.social, self.metrics, self.rejects)
 
     def table(self, name: str, schema: str, by_day: bool = False) -> Table:
         return Table(self.spark, f"{self.path}/{name}", schema, by_day)
 
     def create_tables(self) -> "Database":
         """Create the tables that are missing, and leave the others alone."""
-        for table in (self.catalog, self.news, self.social, self.metrics, self.rejects):
+        for table in self.tables:
             table.create()
         return self
 
@@ -69,5 +70,5 @@ class Database:
 
     def register_views(self) -> None:
         """Make the current rows of every table available to `spark.sql` under its name."""
-        for table in (self.catalog, self.news, self.social, self.metrics, self.rejects):
+        for table in self.tables:
             table.read().createOrReplaceTempView(table.name)

@@ -10,6 +10,10 @@ from mentionlake.sources.config import ConfigError
 from mentionlake.sources.database import DatabaseState
 from mentionlake.sources.files import Files
 
+# Spark reads at least this much per task, which is too coarse for parsing text.
+_SPLIT_BYTES = 4 << 20
+_SPREAD_BYTES = 256 << 10
+
 
 def scan_table(spark: SparkSession, path: str, schema: TableSchema) -> DataFrame:
     return spark.read.schema(schema.ddl).parquet(path).select(*schema.columns)
@@ -20,7 +24,11 @@ def _table(schema: TableSchema) -> property:
 
 
 class LandedTables:
-    """A folder that holds one `<table>.parquet` file or folder per table."""
+    """A folder that holds one `<table>.parquet` file or folder per table, or a `Database`.
+
+    `spread` is for work that is heavy per row: a table too small to occupy all cores is dealt out
+    over them first. Larger tables are never shuffled for it.
+    """
 
     catalog = _table(schemas.CATALOG)
     news = _table(schemas.NEWS_MENTIONS)
@@ -31,12 +39,22 @@ class LandedTables:
     responses = _table(schemas.RESPONSES)
     lexicon = _table(schemas.LEXICON)
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, spread: bool = False):
         self.spark = spark
+        self.spread = spread
         self.folder = str(folder).rstrip("/")
+        self._files = Files(spark, self.folder)
 
     def scan(self, schema: TableSchema) -> DataFrame:
-        return scan_table(self.spark, f"{self.folder}/{schema.name}.parquet", schema)
+        path = f"{self.folder}/{schema.name}.parquet"
+        if not self._files.exists(path):
+            return self._from_database(schema)
+        rows = scan_table(self.spark, path, schema)
+        if self.spread:
+            size, cores = self._files.size(path), self.spark.sparkContext.defaultParallelism
+            if 2 * _SPREAD_BYTES <= size < cores * _SPLIT_BYTES // 2:
+                return rows.repartition(min(cores, size // _SPREAD_BYTES))
+        return rows
 
     def state(self) -> DatabaseState:
         return DatabaseState(self.catalog, self.news, self.social)
@@ -47,6 +65,12 @@ class LandedTables:
     def sources_file(self) -> str:
         return self._config_file("sources.json")
 
+    def _from_database(self, schema: TableSchema) -> DataFrame:
+        for table in Database(self.spark, self.folder).tables:
+            if table.name == schema.name and table.exists():
+                return table.read().drop(*schemas.LINEAGE)
+        raise FileNotFoundError(f"{self.folder} holds no table {schema.name}")
+
     def _config_file(self, file_name: str) -> str:
         """Unpack one file of the table `config_files` into scratch space and return its path."""
         stored = self.scan(schemas.CONFIG_FILES).where(F.col("file_name") == file_name).first()

@@ -103,8 +103,18 @@ class Table:
         self.replace(self._scan([]))
 
     def compact(self) -> None:
-        """Rewrite many small loads as a single one with well-sized files."""
-        self.replace(self.read().hint("rebalance", *(["fetch_day"] if self.by_day else [])))
+        """Rewrite several loads as a single one with well-sized files."""
+        if len(self._current_loads()) > 1:
+            self.replace(self.read().hint("rebalance", *(["fetch_day"] if self.by_day else [])))
+
+    def superseded(self) -> list[str]:
+        """Folders that no longer hold any of the table's rows, for a retention job to remove.
+
+        Their names are what makes a repeated load be skipped, so keep the recent ones.
+        """
+        current = self._current_loads()
+        newest = max((load.number for load in current), default=0)
+        return [load.path for load in self._loads() if load.number < newest and load not in current]
 
     def drop_own_superseded(self, keep: int = 2) -> None:
         """Free the space of the full loads that this object wrote, except the latest `keep`."""

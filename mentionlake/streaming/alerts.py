@@ -1,17 +1,22 @@
 """Events picked out of the mention streams, each appended to its sink exactly once.
 
-All three expect the streams to follow `fetch_date`, as the ingest writes them.
+Leaders and moods depend on order, so those streams must follow `fetch_date`.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from mentionlake.functions.measures import ratio, sentiment_totals
 from mentionlake.functions.text import links
-from mentionlake.functions.times import day_of, to_instant
-from mentionlake.operators.filters import posts_only, with_coin
+from mentionlake.functions.times import day_of
+from mentionlake.operators.filters import in_period, posts_only, with_coin
 from mentionlake.operators.ordered import running
+from mentionlake.operators.skew import salted_join
+from mentionlake.schemas import NEWS, SOCIAL
+from mentionlake.scratch import materialize_and_measure
 from mentionlake.sources.table import Table
 from mentionlake.streaming.sinks import each_batch, upsert_into
 
@@ -24,6 +29,9 @@ MOOD_FLIPS_SCHEMA = (
     "crypto_id bigint, fetch_day date, mood string, previous_day date, mentions bigint,"
     " avg_sentiment double"
 )
+SEEN_URLS_SCHEMA = (
+    "channel string, id bigint, fetch_date timestamp_ntz, url string, crypto_id bigint, score int"
+)
 SHARES_SCHEMA = "news_id bigint, social_id bigint, url string, crypto_id bigint, score int"
 
 # A day with fewer scored posts than this has no mood.
@@ -105,49 +113,50 @@ def stream_sentiment_flips(
     return upsert_into(totals, daily, keys, checkpoint, lambda: announce_flips(daily, sink))
 
 
+def _shares(sightings: DataFrame, hours: int) -> DataFrame:
+    """The pairs of an article and a link to it of which at least one `is_new`."""
+    articles = sightings.where(f"channel = '{NEWS}'").selectExpr(
+        "url", "id AS news_id", "crypto_id", "fetch_date AS article_time", "is_new AS new_article"
+    )
+    linking = sightings.where(f"channel = '{SOCIAL}'").selectExpr(
+        "url", "id AS social_id", "score", "fetch_date", "is_new"
+    )
+    return salted_join(linking, articles, ["url"]).where(
+        f"(is_new OR new_article) AND abs(fetch_date - article_time) <= INTERVAL {hours} HOURS"
+    )
+
+
 def stream_article_shares(
-    news: DataFrame,
-    social: DataFrame,
-    output: str,
-    checkpoint: str,
-    hours: int = 48,
-    lateness: str = "1 day",
-    salts: int = 8,
+    news: DataFrame, social: DataFrame, seen: Table, sink: Table, checkpoint: str, hours: int = 48
 ) -> DataStreamWriter:
-    """Write to the folder `output` each post that links to an article fetched within `hours` of it.
+    """Append each post that links to an article fetched within `hours` of it, whichever came first.
 
-    The join keeps only `hours` plus `lateness` of either stream. The links to one article are spread
-    over `salts` state partitions, so that a viral one does not fill a single task.
+    Articles and links wait for their partners in the day-partitioned table `seen`, of which a batch
+    reads only the days in its reach. Unlike a join with watermarks, this drops nothing for being
+    late, and can salt just the articles that go viral.
     """
-    articles = (
-        news.where(F.col("url").startswith("https://"))
-        .select(
-            F.col("id").alias("news_id"),
-            "url",
-            "crypto_id",
-            to_instant("fetch_date").alias("article_time"),
-            F.expr(f"explode(sequence(0, {salts - 1})) AS copy"),
-        )
-        .withWatermark("article_time", lateness)
+    articles = news.selectExpr(f"'{NEWS}' AS channel", "id", "fetch_date", "url", "crypto_id")
+    linking = social.where(F.col("content").contains("https://")).select(
+        F.lit(SOCIAL).alias("channel"),
+        "id",
+        "fetch_date",
+        F.explode(links("content", strip_query=True)).alias("url"),
+        "score",
     )
-    posts = (
-        social.where(F.col("content").contains("https://"))
-        .select(
-            F.col("id").alias("social_id"),
-            "score",
-            to_instant("fetch_date").alias("post_time"),
-            F.expr(f"pmod(hash(id), {salts}) AS salt"),
-            F.explode(links("content", strip_query=True)).alias("link"),
+    reach = timedelta(hours=hours)
+
+    def match(batch: DataFrame, load: str) -> None:
+        arrived, span = materialize_and_measure(batch, F.expr("(min(fetch_date), max(fetch_date))"))
+        first, last = span
+        if first is None:
+            return
+        waiting = in_period(seen.read(), "fetch_date", first - reach, last + reach).drop("fetch_day")
+        both = waiting.withColumn("is_new", F.lit(False)).unionByName(
+            arrived.withColumn("is_new", F.lit(True))
         )
-        .withWatermark("post_time", lateness)
-    )
-    reach = f"INTERVAL {hours} HOURS"
-    shares = articles.join(
-        posts,
-        F.expr(
-            "url = link AND copy = salt"
-            f" AND post_time >= article_time - {reach} AND post_time <= article_time + {reach}"
-        ),
-    )
-    writer = shares.select("news_id", "social_id", "url", "crypto_id", "score").writeStream
-    return writer.format("parquet").options(path=output, checkpointLocation=checkpoint)
+        # In this order, a replayed batch never finds its own rows waiting.
+        sink.append(_shares(both, hours), load)
+        seen.append(arrived, load)
+
+    sightings = articles.unionByName(linking, allowMissingColumns=True).where("url IS NOT NULL")
+    return each_batch(sightings, checkpoint, match)

@@ -49,8 +49,10 @@ def upsert_into(
     """
 
     def merge(changed: DataFrame, _load: str) -> None:
-        table.upsert(changed, keys)
-        table.drop_own_superseded()
-        after_batch()
+        # Counting runs every partition, which must happen for its state to be committed.
+        if changed.count():
+            table.upsert(changed, keys)
+            table.drop_own_superseded()
+            after_batch()
 
     return each_batch(aggregate, checkpoint, merge, mode="update")
