@@ -109,7 +109,8 @@ def append_mentions(
         return load
     arrival = [*page, "item_pos"]
     with scratch_scope(database.spark):
-        checked = check_rows(rows, schema, database.catalog.read()).drop(*VIOLATIONS)
+        completed = apply_defaults(rows, schema, utc_now())
+        checked = check_rows(completed, schema, database.catalog.read()).drop(*VIOLATIONS)
         checked, first_id = in_parallel(database.spark, partial(materialize, checked), table.next_id)
         fresh, judged = _choose(checked, table.read(), page, options)
         fresh = fresh.drop("problem", "record")
@@ -119,7 +120,7 @@ def append_mentions(
         numbered = assign_ids(fresh, arrival, first_id)
         # The mentions go last, since their load marks the whole call as done.
         database.rejects.append(_rejects(judged, numbered, channel, arrival), f"{load}.{channel}")
-        table.append(apply_defaults(numbered, schema, utc_now()), load)
+        table.append(numbered, load)
     return load
 
 

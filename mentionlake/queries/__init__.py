@@ -9,6 +9,7 @@ document the queries, and the tests hold the queries to them.
 
 import inspect
 from collections.abc import Callable
+from functools import cache
 from importlib import import_module, resources
 from string import Template
 
@@ -30,6 +31,7 @@ def all_queries() -> dict[str, Query]:
     }
 
 
+@cache
 def _sql_files(*folder: str) -> dict[str, str]:
     entries = resources.files(__name__).joinpath(*folder).iterdir()
     return {
@@ -39,13 +41,13 @@ def _sql_files(*folder: str) -> dict[str, str]:
     }
 
 
-def sql_definitions() -> dict[str, str]:
-    """The SQL of each query that has one, with every `$name` replaced by `sql/shared/name.sql`."""
-    shared = _sql_files("sql", "shared")
+def expand_sql(text: str) -> str:
+    """Replace every `$name` by the fragment `sql/shared/name.sql`."""
+    shared, template = _sql_files("sql", "shared"), Template(text)
+    used = [name for name in template.get_identifiers() if name in shared]
+    return template.safe_substitute({name: expand_sql(shared[name]) for name in used})
 
-    def expand(text: str) -> str:
-        template = Template(text)
-        used = [name for name in template.get_identifiers() if name in shared]
-        return template.safe_substitute({name: expand(shared[name]) for name in used})
 
-    return {name: expand(text) for name, text in sorted(_sql_files("sql").items())}
+def sql_definitions() -> dict[str, str]:
+    """The complete SQL of each query that has one."""
+    return {name: expand_sql(text) for name, text in sorted(_sql_files("sql").items())}

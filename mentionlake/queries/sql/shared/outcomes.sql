@@ -29,8 +29,7 @@ checked AS (
                 'unknown_coin',
                 NULL
             )
-        ) AS violations,
-        violations <> '' AS invalid
+        ) AS violations
     FROM items
     WHERE topic <> 'WireDesk'
 ),
@@ -50,5 +49,8 @@ outcomes AS (
             ) > 1 THEN 'repeated_url'
             ELSE 'stored'
         END AS outcome
-    FROM (SELECT *, (FROM topic_breaks_ties) AS topic_breaks_ties FROM checked) c
+    FROM (
+        SELECT *, violations <> '' AS invalid, (FROM topic_breaks_ties) AS topic_breaks_ties
+        FROM checked
+    ) c
 )

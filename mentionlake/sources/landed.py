@@ -7,7 +7,7 @@ from mentionlake import schemas
 from mentionlake.schemas import TableSchema
 from mentionlake.scratch import scratch_path
 from mentionlake.sources.config import ConfigError
-from mentionlake.sources.database import DatabaseState
+from mentionlake.sources.database import Database, DatabaseState
 from mentionlake.sources.files import Files
 
 # Spark reads at least this much per task, which is too coarse for parsing text.

@@ -4,11 +4,20 @@ from pathlib import Path
 import pytest
 
 from mentionlake.session import build_session
+from mentionlake.sources.database import Database
+from tests import build
+
+# Settings under which small inputs take the paths of large ones: many blocks and shuffled joins.
+AS_IF_LARGE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "4",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -44,12 +53,12 @@ def settings(spark):
 
 @pytest.fixture
 def as_if_large(settings, monkeypatch):
-    """Make small inputs take the paths of large ones: many blocks, shuffled joins, salted keys."""
-    settings(
-        {
-            "spark.sql.shuffle.partitions": 5,
-            "spark.sql.adaptive.coalescePartitions.enabled": False,
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-        }
-    )
+    """Apply `AS_IF_LARGE`, and salt keys however few rows they have."""
+    settings(AS_IF_LARGE)
     monkeypatch.setattr("mentionlake.operators.skew.HOT_ROWS", 2)
+
+
+@pytest.fixture
+def database(spark, tmp_path) -> Database:
+    """A new database with two coins and no mentions."""
+    return Database(spark, str(tmp_path / "database")).create_tables().restore(build.catalog(spark))
