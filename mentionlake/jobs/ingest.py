@@ -77,18 +77,14 @@ def _choose(
 
 
 def _rejects(judged: DataFrame, stored: DataFrame, channel: str, arrival: list[str]) -> DataFrame:
-    return (
-        judged.join(stored, arrival, "left_anti")
-        .selectExpr(
-            f"'{channel}' AS channel",
-            "fetch_date",
-            *(name for name in LINEAGE if name in judged.columns),
-            f"coalesce(problem, '{DUPLICATE_URL}') AS reason",
-            "url",
-            "record",
-        )
-        .distinct()
+    reasons = judged.selectExpr(
+        f"'{channel}' AS channel",
+        *(name for name in judged.columns if name in (*arrival, "fetch_date", *LINEAGE)),
+        f"coalesce(problem, '{DUPLICATE_URL}') AS reason",
+        "url",
+        "record",
     )
+    return reasons.dropDuplicates(arrival).join(stored, arrival, "left_anti")
 
 
 def append_mentions(

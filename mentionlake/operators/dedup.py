@@ -31,7 +31,7 @@ def _known_keys(keyed: DataFrame, existing: DataFrame, arrival: Sequence[str]) -
     While the batch is small enough to broadcast, the stored keys are scanned but never shuffled.
     """
     stored = _keyed(existing, arrival).select("_key").distinct()
-    return stored.join(keyed.select("_key"), "_key", "left_semi")
+    return stored.join(keyed.select("_key").distinct(), "_key", "left_semi")
 
 
 def first_per_url(rows: DataFrame, arrival: Sequence[str]) -> DataFrame:

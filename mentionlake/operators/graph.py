@@ -35,10 +35,11 @@ def find_roots(forest: DataFrame) -> DataFrame:
         paths = paths.where("done").union(climbed)
 
 
-def _relabel(rows: DataFrame, column: str, roots: DataFrame, row_count: int) -> DataFrame:
-    renamed = roots.selectExpr(f"node AS {column}", "root AS _root")
-    joined = salted_join(rows, renamed, [column], "left", hot_keys(rows, [column], row_count))
-    return joined.withColumn(column, F.coalesce("_root", column)).select(*rows.columns)
+def _with_root(rows: DataFrame, column: str, roots: DataFrame, hubs: list[int]) -> DataFrame:
+    """Add `<column>_root`; a node that `roots` lacks is its own."""
+    renamed = roots.selectExpr(f"node AS {column}", f"root AS {column}_root")
+    joined = salted_join(rows, renamed, [column], "left", hubs)
+    return joined.withColumn(f"{column}_root", F.coalesce(f"{column}_root", column))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -57,8 +58,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if not edge_count:
             return labels
         roots = find_roots(edges.groupBy(F.expr("a AS node")).agg(F.expr("min(b) AS parent")))
-        labels = materialize(_relabel(labels, "component", roots, node_count))
-        edges = _relabel(_relabel(edges, "a", roots, edge_count), "b", roots, edge_count)
+        labels = _with_root(labels, "component", roots, hot_keys(labels, ["component"], node_count))
+        labels = materialize(labels.selectExpr("node", "component_root AS component"))
+        redrawn = edges
+        for end in ("a", "b"):
+            redrawn = _with_root(redrawn, end, roots, hot_keys(edges, [end], edge_count))
+        edges = redrawn.selectExpr("a_root AS a", "b_root AS b")
 
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:

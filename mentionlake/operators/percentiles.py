@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mentionlake.scratch import materialize
+
 
 def _holding_place(counts: DataFrame, group: Sequence[str], order: str) -> DataFrame:
     """Keep each group's row that covers `place`, and make `place` relative to that row."""
@@ -36,7 +38,8 @@ def exact_percentiles(
         .withColumn("percent", F.explode(F.lit(sorted(set(percents.values())))))
         .withColumn("place", F.expr("greatest((percent * size + 99) DIV 100, 1)"))
     )
-    wanted = _holding_place(histogram, [*keys, "percent"], "bucket").drop("count", "size")
+    # Written down, it is known to be small, and the second scan needs no shuffle to join it.
+    wanted = materialize(_holding_place(histogram, [*keys, "percent"], "bucket").drop("count", "size"))
     inside = bucketed.join(wanted, [*keys, "bucket"]).groupBy(*keys, "percent", "place", value)
     found = _holding_place(inside.count(), [*keys, "percent"], value)
     return found.groupBy(*keys).agg(

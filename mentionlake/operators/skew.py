@@ -42,8 +42,9 @@ def salted_join(
 ) -> DataFrame:
     """`rows.join(per_key, on, how)` for an inner or left join, with hot keys spread over tasks.
 
-    The rows of a hot key are salted and its partner is copied once per salt. Which keys count as
-    `hot` affects only speed. The key columns must have the same types on both sides.
+    The rows of a hot key are salted by their content, which a retried task reproduces, and its partner
+    is copied once per salt. Which keys count as `hot` affects only speed. The key columns must have
+    the same types on both sides.
     """
     hot = hot_keys(rows, on) if hot is None else hot
     if not hot:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from mentionlake.feeds import DECLARED_FEEDS, Feed, item_paths
 from mentionlake.functions.text import search_url
 from mentionlake.operators.decoding import OK, item_count, parse_pages
+from mentionlake.operators.skew import salted_join
+from mentionlake.scratch import materialize
 
 _HTTP_OK = 200
 
@@ -73,7 +75,7 @@ def crawl_retry_list(sources: DataFrame, coins: DataFrame, responses: DataFrame)
         .agg(F.expr(f"max(attempt) FILTER (WHERE status = '{OK}') AS success"))
     )
     history = (
-        attempts.join(successes, pair, "left")
+        salted_join(attempts.select(*pair, "attempt"), materialize(successes), pair, "left")
         .groupBy(*pair)
         .agg(
             F.expr("count(*) AS attempts"),

@@ -22,9 +22,9 @@ def repost_cascades(social: DataFrame) -> DataFrame:
             "id", "created_at", F.explode(links("content")).alias("url")
         )
     )
-    linked = dated.join(linking, "url", "left_semi")
     # Complemented ids sort in reverse, so that the greatest match has the lowest id.
-    targets = materialize(linked.selectExpr("url", "created_at", "~id AS reversed_id"))
+    addressed = dated.where("url IS NOT NULL").selectExpr("url", "created_at", "~id AS reversed_id")
+    targets = materialize(salted_join(addressed, linking.select("url").distinct(), ["url"]))
     parents = (
         as_of_join(linking, targets, "url", "created_at", allow_equal=False)
         .where("match IS NOT NULL")

@@ -7,7 +7,7 @@ from mentionlake.functions.text import MIN_WORD_LENGTH, joined, known_author, te
 from mentionlake.functions.times import day_of, week_of
 from mentionlake.operators.channels import pool_channels
 from mentionlake.operators.filters import posts_only, with_coin
-from mentionlake.scratch import materialize
+from mentionlake.operators.ordered import assign_ids
 
 AUTHOR_SKETCH_SCHEMA = "crypto_id bigint, fetch_day date, sketch binary"
 
@@ -96,20 +96,19 @@ def audience_overlap(social: DataFrame, precision: int = 13) -> DataFrame:
     The posts are reduced to one Theta sketch per coin, of 2^`precision` hashes at most. The work
     after that depends on the number of coins alone: one comparison per row of the result.
     """
-    audiences = materialize(
-        _authorship(social)
-        .groupBy(F.expr("crypto_id AS coin"))
-        .agg(F.theta_sketch_agg("author", precision).alias("sketch"))
+    sketches = (
+        _authorship(social).groupBy("crypto_id").agg(F.theta_sketch_agg("author", precision).alias("sketch"))
     )
-    later = Window.orderBy("coin").rowsBetween(1, Window.unboundedFollowing)
+    audiences = assign_ids(sketches, ["crypto_id"], column="place")
     pairs = (
-        audiences.select(F.expr("coin AS coin_a"), F.collect_list("coin").over(later).alias("later"))
-        .selectExpr("coin_a", "explode(later) AS coin_b")
-        .repartition(social.sparkSession.sparkContext.defaultParallelism, "coin_a")
+        audiences.where("place > 1")
+        .selectExpr("place AS place_b")
+        .repartition(social.sparkSession.sparkContext.defaultParallelism, "place_b")
+        .withColumn("place_a", F.expr("explode(sequence(1L, place_b - 1))"))
     )
     estimates = (
-        pairs.join(audiences.toDF("coin_a", "a"), "coin_a")
-        .join(audiences.toDF("coin_b", "b"), "coin_b")
+        pairs.join(audiences.toDF("coin_b", "b", "place_b"), "place_b", "left")
+        .join(audiences.toDF("coin_a", "a", "place_a"), "place_a", "left")
         .selectExpr(
             "coin_a",
             "coin_b",

@@ -11,8 +11,7 @@ from mentionlake.jobs.snapshots import append_metrics, backfill_metrics
 from mentionlake.operators.flatten import union_feeds
 from mentionlake.plans import dashboard, metrics
 from mentionlake.plans.metrics import MEASURES
-from mentionlake.queries.defaults import AS_OF, FIRST_DAY, scratch_table
-from mentionlake.schemas import METRICS
+from mentionlake.queries.defaults import AS_OF, FIRST_DAY, scratch_database
 from mentionlake.scratch import scratch_path
 from mentionlake.sources.landed import LandedTables
 
@@ -98,7 +97,7 @@ def window_metrics_corrected(
 
 def metrics_snapshot(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The metrics history after two 24-hour snapshots, taken twelve hours apart."""
-    history, tables = scratch_table(spark, METRICS.ddl), LandedTables(spark, data_dir).state()
+    history, tables = scratch_database(spark).metrics, LandedTables(spark, data_dir).state()
     for end_time in (as_of - timedelta(hours=12), as_of):
         append_metrics(history, tables, end_time)
     return history.read().selectExpr(
@@ -110,7 +109,7 @@ def snapshot_backfill(
     spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, as_of: datetime = AS_OF
 ) -> DataFrame:
     """The metrics history rebuilt twice a day, from the end of the first day on."""
-    history, tables = scratch_table(spark, METRICS.ddl), LandedTables(spark, data_dir).state()
+    history, tables = scratch_database(spark).metrics, LandedTables(spark, data_dir).state()
     backfill_metrics(history, tables, datetime.combine(first_day + timedelta(days=1), time()), as_of)
     return history.read().select("crypto_id", "end_time", *MEASURES)
 

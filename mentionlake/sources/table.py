@@ -171,9 +171,7 @@ class Table:
             )
         )
         if self.by_day:
-            rows.withColumn("fetch_day", day_of("fetch_date")).write.parquet(
-                load.path, partitionBy="fetch_day"
-            )
-        else:
-            rows.write.parquet(load.path)
+            rows = rows.withColumn("fetch_day", day_of("fetch_date"))
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(load.path, partitionBy="fetch_day" if self.by_day else None)
         self._own_loads.append(load)

@@ -13,6 +13,8 @@ from mentionlake.sources.table import Table
 
 BatchHandler = Callable[[DataFrame, str], None]
 
+_ROWS_PER_FILE = 1_000_000
+
 
 def each_batch(
     stream: DataFrame, checkpoint: str, handle: BatchHandler, mode: str = "append"
@@ -50,8 +52,8 @@ def upsert_into(
 
     def merge(changed: DataFrame, _load: str) -> None:
         # Counting runs every partition, which must happen for its state to be committed.
-        if changed.count():
-            table.upsert(changed, keys)
+        if size := changed.count():
+            table.upsert(changed.coalesce(size // _ROWS_PER_FILE + 1), keys)
             table.drop_own_superseded()
             after_batch()
 
