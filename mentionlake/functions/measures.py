@@ -30,6 +30,11 @@ def mean_sentiment(score: Column | str = "sentiment_score") -> Column:
     return ratio(F.sum(score), F.count(score))
 
 
+def count_distinct_mentions(identity: str = "id") -> Column:
+    """Aggregate: how many different mentions there are, by id or by url, however often each occurs."""
+    return F.count_distinct(identity)
+
+
 def count_polarity() -> list[Column]:
     """Aggregates `positive` and `negative`. Neutral counts as positive, unscored as neither."""
     return [

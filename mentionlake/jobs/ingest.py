@@ -17,6 +17,7 @@ from mentionlake.operators.channels import opinion_text, pool_channels
 from mentionlake.operators.constraints import (
     VIOLATIONS,
     Validated,
+    add_nulls,
     apply_defaults,
     check_rows,
     split_by_verdict,
@@ -105,18 +106,18 @@ def append_mentions(
         return load
     arrival = [*page, "item_pos"]
     with scratch_scope(database.spark):
-        completed = apply_defaults(rows, schema, utc_now())
-        checked = check_rows(completed, schema, database.catalog.read()).drop(*VIOLATIONS)
+        checked = check_rows(add_nulls(rows, schema), schema, database.catalog.read()).drop(*VIOLATIONS)
         checked, first_id = in_parallel(database.spark, partial(materialize, checked), table.next_id)
         fresh, judged = _choose(checked, table.read(), page, options)
         fresh = fresh.drop("problem", "record")
         if options.lexicon is not None:
-            text = opinion_text(channel)
-            fresh = score_sentiment(fresh, text, options.lexicon, arrival, options.rules)
+            # Scoring and numbering share this one shuffle.
+            fresh = fresh.repartitionByRange(*arrival)
+            fresh = score_sentiment(fresh, opinion_text(channel), options.lexicon, arrival, options.rules)
         numbered = assign_ids(fresh, arrival, first_id)
         # The mentions go last, since their load marks the whole call as done.
         database.rejects.append(_rejects(judged, numbered, channel, arrival), f"{load}.{channel}")
-        table.append(numbered, load)
+        table.append(apply_defaults(numbered, schema, utc_now()), load)
     return load
 
 

@@ -11,6 +11,7 @@ from mentionlake.operators.channels import opinion_text, pool_channels
 from mentionlake.operators.filters import with_coin
 from mentionlake.operators.sentiment import CORE_RULES, RuleSet, score_sentiment
 from mentionlake.schemas import CHANNELS, STAGED_KEY
+from mentionlake.scratch import materialize, scratch_scope
 from mentionlake.session import in_parallel
 from mentionlake.sources.database import Database
 from mentionlake.sources.table import Table
@@ -26,9 +27,10 @@ def rescore_mentions(
 
     def rewrite(channel: str) -> DataFrame:
         table = database.mentions[channel]
-        old = table.read()
-        rescored = score_sentiment(old, opinion_text(channel), lexicon, ["id"], rules)
-        table.replace(rescored.hint("rebalance", "fetch_day"))
+        old, layout = table.read(), ["fetch_day", "id"]
+        # Scoring and the layout of the new files share this one shuffle.
+        ranged = old.repartitionByRange(*layout)
+        table.replace(score_sentiment(ranged, opinion_text(channel), lexicon, layout, rules))
         new = table.read().selectExpr(f"'{channel}' AS channel", "id", "sentiment_score AS new")
         return new.join(old.selectExpr("id", "fetch_day", "sentiment_score AS old"), "id")
 
@@ -77,24 +79,27 @@ def upsert_engagement(database: Database, staged: DataFrame, batch: str) -> None
 
     A url keeps its first coin, and takes the latest score and comment count that are not null.
     """
-    table = engagement_table(database)
+    table, load = engagement_table(database), f"batch.{batch}"
+    if table.has_load(load):
+        return
     sightings = staged.select(*STAGED_KEY, "url", "crypto_id", "score", "comment_count").distinct()
-    seen = _latest_engagement(sightings, f"struct({', '.join(STAGED_KEY)})")
-    merged = (
-        table.read()
-        .alias("old")
-        .join(seen.alias("new"), "url", "full")
-        .selectExpr(
-            "url",
-            "IF(old.sightings IS NULL, new.crypto_id, old.crypto_id) AS crypto_id",
-            "coalesce(new.score, old.score) AS score",
-            "coalesce(new.comment_count, old.comment_count) AS comment_count",
-            "zeroifnull(old.sightings) + zeroifnull(new.sightings) AS sightings",
-            "CASE WHEN old.sightings IS NULL THEN 'inserted'"
-            " WHEN new.sightings IS NULL THEN 'kept' ELSE 'refreshed' END AS action",
+    with scratch_scope(database.spark):
+        seen = materialize(_latest_engagement(sightings, f"struct({', '.join(STAGED_KEY)})"))
+        # Unlike a full outer join, these two let Spark broadcast a small batch past a large table.
+        untouched, touched = (table.read().join(seen, "url", how) for how in ("left_anti", "left_semi"))
+        merged = (
+            seen.alias("new")
+            .join(touched.alias("old"), "url", "left")
+            .selectExpr(
+                "url",
+                "IF(old.sightings IS NULL, new.crypto_id, old.crypto_id) AS crypto_id",
+                "coalesce(new.score, old.score) AS score",
+                "coalesce(new.comment_count, old.comment_count) AS comment_count",
+                "zeroifnull(old.sightings) + new.sightings AS sightings",
+                "IF(old.sightings IS NULL, 'inserted', 'refreshed') AS action",
+            )
         )
-    )
-    table.replace(merged, f"batch.{batch}")
+        table.replace(untouched.withColumn("action", F.lit("kept")).unionByName(merged), load)
 
 
 def _rollup_table(database: Database) -> Table:

@@ -22,7 +22,7 @@ def train_polarity(texts: DataFrame, features: int = 1 << 17, iterations: int =
         "text", "double(sentiment_score >= 0) AS label"
     )
     total, positive = labelled.selectExpr("count(*)", "count_if(label = 1)").first()
-    weight = f"{total / 2}D / IF(label = 1, {positive}, {total - positive})"
+    weight = f"try_divide({total / 2}D, IF(label = 1, {positive}, {total - positive}))"
     # One empty text of either sign keeps the fit defined when a sign, or all data, is missing.
     anchors = texts.sparkSession.range(2, numPartitions=1).selectExpr("''", "double(id)", "1D")
     featurizers = [

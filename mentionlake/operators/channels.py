@@ -73,7 +73,7 @@ def count_rows(pooled: DataFrame) -> DataFrame:
 
 
 def count_by_entity(mentions: DataFrame, name: str = "mentions") -> DataFrame:
-    """The number of mentions per coin. Ids are unique, so this also counts distinct mentions."""
+    """The number of mentions per coin."""
     return mentions.groupBy("crypto_id").agg(F.count("*").alias(name))
 
 

@@ -19,18 +19,23 @@ class Validated(NamedTuple):
     rejected: DataFrame
 
 
+def add_nulls(rows: DataFrame, table: TableSchema) -> DataFrame:
+    """Add, as nulls, the table's columns that the batch omits and that have no default."""
+    omitted = [name for name in table.columns if name not in (*rows.columns, *table.defaults)]
+    return rows.selectExpr("*", *(f"CAST(NULL AS {table.columns[name]}) AS {name}" for name in omitted))
+
+
 def apply_defaults(rows: DataFrame, table: TableSchema, load_time: datetime) -> DataFrame:
     """Add the table's columns that the batch omits, with their defaults or null.
 
     Supplied columns are left alone, nulls included.
     """
-
-    def default(name: str) -> Column:
-        value = table.defaults.get(name)
-        return moment(load_time) if value is LOAD_TIME else F.lit(value).cast(table.columns[name])
-
-    supplied = set(rows.columns)
-    return rows.withColumns({name: default(name) for name in table.columns if name not in supplied})
+    defaults = {
+        name: moment(load_time) if value is LOAD_TIME else F.lit(value)
+        for name, value in table.defaults.items()
+        if name not in rows.columns
+    }
+    return add_nulls(rows, table).withColumns(defaults)
 
 
 def conform_batches(

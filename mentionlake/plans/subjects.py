@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mentionlake.functions.text import MIN_WORD_LENGTH, joined, lower_terms, wording
+from mentionlake.functions.text import MIN_WORD_LENGTH, TERM_PATTERN, joined, lower_terms, wording
 from mentionlake.functions.times import moment
 from mentionlake.operators.channels import pool_channels
 from mentionlake.operators.coin_names import coin_occurrences
@@ -81,22 +81,18 @@ def trending_terms(news: DataFrame, social: DataFrame, as_of: datetime, k: int =
 
 def syndicated_headlines(news: DataFrame) -> DataFrame:
     """Stories stored more than once, going by their headline's wording, and who had each first."""
-    earliest = "struct(published_date IS NULL, published_date, id)"
-    # Reducing to one row per article and coin first keeps the two distinct counts cheap.
-    versions = news.groupBy(wording("headline").alias("story"), "article_id", "crypto_id").agg(
-        F.expr("count(*) AS copies"),
-        F.expr(f"min({earliest}) AS earliest"),
-        F.expr("max(published_date) AS last_published"),
-    )
+    figures = {
+        "copies": "count(*)",
+        "articles": "count(DISTINCT article_id)",
+        # The set is no larger than the catalog, and a second distinct count would triple the shuffle.
+        "coins": "bigint(size(collect_set(crypto_id)))",
+        "first_id": "min_by(id, struct(published_date IS NULL, published_date, id))",
+        "first_published": "min(published_date)",
+        "last_published": "max(published_date)",
+    }
     return (
-        versions.groupBy("story")
-        .agg(
-            F.expr("sum(copies) AS copies"),
-            F.expr("count(DISTINCT article_id) AS articles"),
-            F.expr("count(DISTINCT crypto_id) AS coins"),
-            F.expr("min(earliest).id AS first_id"),
-            F.expr("min(earliest).published_date AS first_published"),
-            F.expr("max(last_published) AS last_published"),
-        )
-        .where("copies > 1 AND story <> ''")
+        news.where(F.col("headline").rlike(TERM_PATTERN))
+        .groupBy(wording("headline").alias("story"))
+        .agg(*(F.expr(f"{figure} AS {name}") for name, figure in figures.items()))
+        .where("copies > 1")
     )

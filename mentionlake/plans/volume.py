@@ -53,23 +53,37 @@ def daily_coin_series(
 def mention_rollup(news: DataFrame, social: DataFrame) -> DataFrame:
     """Mentions, polarity and distinct authors in total, and by channel, coin and week of fetch.
 
-    `depth` says how many of the three columns are grouped on. The hierarchy is expanded only after
-    the mentions have been reduced to one row per author.
+    `depth` says how many of the three columns are grouped on. An author is counted at each depth in
+    the first of their groups below it, which turns all four distinct counts into plain sums.
     """
     levels = ("channel", "crypto_id", "week_start")
+    sums = ("mentions", "positive", "negative")
     per_author = (
         pool_channels(news, social)
         .withColumns({"week_start": week_of("fetch_date"), "author": known_author()})
         .groupBy(*levels, "author")
         .agg(F.expr(_MENTIONS), *count_polarity(), *sentiment_totals())
     )
-    report = per_author.rollup(*levels).agg(
-        (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
-        *(F.sum(name).alias(name) for name in ("mentions", "positive", "negative")),
-        ratio(F.sum("sentiment_sum"), F.sum("scored")).alias("avg_sentiment"),
-        F.count_distinct("author").alias("authors"),
+    previous = F.lag(F.struct("channel", "crypto_id")).over(Window.partitionBy("author").orderBy(*levels))
+    first_at_depth = (
+        "previous IS NULL",
+        "NOT previous.channel <=> channel",
+        "NOT previous <=> struct(channel, crypto_id)",
+        "true",
+    )
+    authors = F.array(*(F.expr(f"count(IF({first}, author, NULL))") for first in first_at_depth))
+    return (
+        per_author.withColumn("previous", previous)
+        .rollup(*levels)
+        .agg(
+            (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
+            *(F.sum(name).alias(name) for name in sums),
+            ratio(F.sum("sentiment_sum"), F.sum("scored")).alias("avg_sentiment"),
+            authors.alias("authors"),
+        )
+        .where("mentions > 0")
+        .selectExpr("depth", *levels, *sums, "avg_sentiment", "authors[depth] AS authors")
     )
-    return report.where("mentions > 0").select("depth", *report.drop("depth").columns)
 
 
 def share_of_voice(news: DataFrame, social: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mentionlake.functions.measures import count_distinct_mentions
 from mentionlake.jobs.ingest import IngestOptions, ingested_mentions
 from mentionlake.operators.channels import pool_channels
 from mentionlake.plans.metrics import MEASURES
@@ -57,8 +58,8 @@ def stream_resume(
         .agg(
             F.expr("count(*) AS row_count"),
             F.expr("count_if(url IS NULL) AS null_urls"),
-            F.expr("count(DISTINCT url) AS distinct_urls"),
-            F.expr("count(DISTINCT id) AS distinct_ids"),
+            count_distinct_mentions("url").alias("distinct_urls"),
+            count_distinct_mentions("id").alias("distinct_ids"),
         )
     )
 

@@ -38,10 +38,11 @@ def catalog_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def engagement_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every post url's latest score and comment count, once the staged sightings are merged in."""
+    """Every post url's latest score and comment count, after the staged batch has been submitted twice."""
     tables, database = LandedTables(spark, data_dir), scratch_database(spark)
     upkeep.seed_engagement(database, tables.social)
-    upkeep.upsert_engagement(database, tables.social_staging, batch="staged")
+    for _ in range(2):
+        upkeep.upsert_engagement(database, tables.social_staging, batch="staged")
     return upkeep.engagement_table(database).read()
 
 

@@ -83,8 +83,12 @@ class Table:
         return self._scan([found for found in named if self._is_complete(found)])
 
     def next_id(self) -> int:
-        """The first value of the serial column `id` that is above all stored ones."""
-        return (self.read().agg(F.max("id")).first()[0] or 0) + 1 if self.version() else 1
+        """The next value of the serial column `id`, read from the latest load that has rows."""
+        for load in self._current_loads():
+            rows = self._scan([load])
+            if rows.inputFiles() and (highest := rows.agg(F.max("id")).first()[0]) is not None:
+                return highest + 1
+        return 1
 
     def append(self, rows: DataFrame, load: str | None = None) -> None:
         """Add rows. Columns of the table that they lack are stored as null."""

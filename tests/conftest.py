@@ -7,11 +7,13 @@ from mentionlake.session import build_session
 from mentionlake.sources.database import Database
 from tests import build
 
-# Settings under which small inputs take the paths of large ones: many blocks and shuffled joins.
-AS_IF_LARGE = {
-    "spark.sql.adaptive.coalescePartitions.enabled": False,
-    "spark.sql.autoBroadcastJoinThreshold": -1,
-}
+
+def pretend_large(configure, patch: pytest.MonkeyPatch) -> None:
+    """Make small inputs take the paths of large ones: many blocks, shuffled joins, salted keys."""
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    patch.setattr("mentionlake.operators.skew.HOT_ROWS", 2)
+    patch.setattr("mentionlake.operators.dedup.MAX_BROADCAST_KEYS", 0)
 
 
 @pytest.fixture(scope="session")
@@ -37,27 +39,19 @@ def data_root() -> Path:
 
 
 @pytest.fixture
-def settings(spark):
-    """A function that changes session settings until the end of the test."""
+def as_if_large(spark, monkeypatch):
     previous = {}
 
-    def change(values: dict[str, object]) -> None:
-        for key, value in values.items():
-            previous.setdefault(key, spark.conf.get(key))
-            spark.conf.set(key, value)
+    def configure(key: str, value: object) -> None:
+        previous[key] = spark.conf.get(key)
+        spark.conf.set(key, value)
 
-    yield change
+    pretend_large(configure, monkeypatch)
+    yield
     for key, value in previous.items():
         spark.conf.set(key, value)
 
 
-@pytest.fixture
-def as_if_large(settings, monkeypatch):
-    """Apply `AS_IF_LARGE`, and salt keys however few rows they have."""
-    settings(AS_IF_LARGE)
-    monkeypatch.setattr("mentionlake.operators.skew.HOT_ROWS", 2)
-
-
 @pytest.fixture
 def database(spark, tmp_path) -> Database:
     """A new database with two coins and no mentions."""

@@ -65,5 +65,5 @@ def test_scoring_splits_a_text_once_and_shuffles_once(plan):
 def test_stored_urls_are_narrowed_to_a_small_batch_before_any_shuffle(spark, data_root, explain):
     tables = LandedTables(spark, str(data_root / "sf0.001"))
     tree = explain(new_mentions(tables.social_staging, tables.social, STAGED_KEY)).split("\n\n")[0]
-    below_the_semi_join = tree.partition("BroadcastHashJoin LeftSemi")[2]
-    assert "Scan parquet" in below_the_semi_join and "- Exchange" not in below_the_semi_join
+    stored_side = tree.partition("BroadcastHashJoin LeftSemi")[2].partition("BroadcastExchange")[0]
+    assert "Scan parquet" in stored_side and "Exchange" not in stored_side

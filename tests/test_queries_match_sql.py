@@ -8,7 +8,7 @@ from mentionlake.queries import all_queries, sql_definitions
 from mentionlake.scratch import scratch_scope
 from tests.awkward import write_awkward_copy
 from tests.compare import assert_same_rows, run_sql
-from tests.conftest import AS_IF_LARGE
+from tests.conftest import pretend_large
 
 QUERIES = all_queries()
 SQL = sql_definitions()
@@ -23,9 +23,7 @@ def results(request, spark, data_root, tmp_path_factory):
             folder = data_root / "sf0.01"
         else:
             folder = write_awkward_copy(data_root / "sf0.001", tmp_path_factory.mktemp("awkward"))
-            patch.setattr("mentionlake.operators.skew.HOT_ROWS", 2)
-            for key, value in AS_IF_LARGE.items():
-                session.conf.set(key, value)
+            pretend_large(session.conf.set, patch)
 
         def compute(name):
             with scratch_scope(session):
