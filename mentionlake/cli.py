@@ -154,8 +154,9 @@ def _publish(spark, args):
 @_command("ingest", "--database", *_LOG, *_INGEST, "--load")
 def _ingest(spark, args):
     """Store the mentions of all messages in the log."""
-    database, messages = Database(spark, args.database), _message_log(args).read(spark)
-    load = ingest.ingest_messages(database, messages, _ingest_options(spark, args), args.load)
+    database, options = Database(spark, args.database), _ingest_options(spark, args)
+    messages = _message_log(args).read(spark, options.topics)
+    load = ingest.ingest_messages(database, messages, options, args.load)
     return ingest.load_report(database, load)
 
 

@@ -42,6 +42,13 @@ def is_json_object(value: Column | str, path: str = "") -> Column:
     return F.isnotnull(_lookup(value, path, "struct<>"))
 
 
+def json_type(value: Column) -> Column:
+    """`absent`, `null`, `boolean`, `integer`, `number`, `string`, `array` or `object`."""
+    kind = F.lower(F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0))
+    renamed = F.expr("map('void', 'null', 'bigint', 'integer', 'decimal', 'number', 'double', 'number')")
+    return F.coalesce(renamed[kind], kind, F.lit("absent"))
+
+
 def json_text(value: Column) -> Column:
     """The value if it is a JSON string, else null."""
     return F.when(F.schema_of_variant(value) == "STRING", _lookup(value, "", "string"))

@@ -16,6 +16,7 @@ TERM_PATTERN = f"{_TERM_CHARACTER}+"
 _NOT_SPACE = r"\P{IsWhite_Space}"
 _TOKEN_EDGE = r"[^\p{IsWhite_Space}\p{Punct}]"
 _PIECE_START = rf"(?<!{_NOT_SPACE})"
+_TRACKING_PARAMETERS = "ref|fbclid|gclid|utm_[a-z]+"
 
 
 def _matches(text: Column | str, pattern: str, group: int = 0) -> Column:
@@ -81,6 +82,12 @@ def links(text: Column | str, strip_query: bool = False) -> Column:
     return F.array_distinct(_matches(text, f"{_PIECE_START}https://{character}*"))
 
 
+def canonical_url(url: Column | str) -> Column:
+    """The url in lower case, without its fragment, tracking parameters and final slashes."""
+    bare = F.regexp_replace(F.lower(F.trim(url)), f"(?s)#.*|[?&]({_TRACKING_PARAMETERS})=[^&#]*", "")
+    return F.rtrim(bare, F.lit("/"))
+
+
 def named_accounts(text: Column | str) -> Column:
     """The accounts that the text names as `u/name`."""
     return _matches(text, f"{_PIECE_START}u/([A-Za-z0-9_-]+)", 1)

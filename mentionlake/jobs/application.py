@@ -29,7 +29,8 @@ def crawl_to_dashboard(
     The overview also has each coin's newly stored mentions, as `added_news` and `added_social`.
     """
     publish_responses(responses, message_log)
-    load = ingest_messages(database, message_log.read(database.spark), options, order=_FETCH_ORDER)
+    messages = message_log.read(database.spark, options.topics)
+    load = ingest_messages(database, messages, options, order=_FETCH_ORDER)
     tables = database.state()
     append_metrics(database.metrics, tables, as_of)
     overview = summary(*tables, as_of)

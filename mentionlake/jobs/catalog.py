@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from mentionlake.functions.times import moment, utc_now
 from mentionlake.operators.constraints import apply_defaults
-from mentionlake.operators.flatten import union_feeds
 from mentionlake.operators.ranking import top_per_group
+from mentionlake.operators.unions import union_all
 from mentionlake.schemas import CATALOG
 from mentionlake.scratch import materialize_and_measure
 from mentionlake.sources.config import read_catalog
@@ -45,11 +45,12 @@ def reset_catalog(database: Database, config_path: str) -> DataFrame:
         ]
 
     before = census("rows_before")
-    for table in dependents:
+    # Were the stream's past activity kept, it would take all the old snapshots again.
+    for table in (database.activity, *dependents):
         table.truncate()
     database.catalog.replace(apply_defaults(coins, CATALOG, utc_now()))
     return (
-        union_feeds(*before, *census("rows_after"))
+        union_all(*before, *census("rows_after"))
         .groupBy("table_name")
         .agg(*(F.max(when).alias(when) for when in ("rows_before", "rows_after")))
     )

@@ -24,10 +24,11 @@ from mentionlake.operators.constraints import (
 )
 from mentionlake.operators.decoding import UNKNOWN_TOPIC
 from mentionlake.operators.dedup import first_per_url, new_mentions
-from mentionlake.operators.flatten import flatten_feed, union_feeds, unrouted_messages
+from mentionlake.operators.flatten import union_feeds, unrouted_messages
 from mentionlake.operators.ordered import assign_ids
 from mentionlake.operators.sentiment import CORE_RULES, RuleSet, score_sentiment
 from mentionlake.operators.strict import abort_on_first_error
+from mentionlake.operators.unions import union_all
 from mentionlake.schemas import CHANNELS, LINEAGE, MENTIONS, MESSAGE_KEY, MESSAGE_ORDER, NEWS, SOCIAL
 from mentionlake.scratch import materialize, scratch_scope
 from mentionlake.session import in_parallel
@@ -58,6 +59,10 @@ class IngestOptions:
     on_error: str = SKIP_ROW
     max_passes: int | None = None
 
+    @property
+    def topics(self) -> list[str]:
+        return [feed.topic for feed in self.feeds]
+
     def __post_init__(self):
         if self.on_error not in (SKIP_ROW, ABORT_MESSAGE):
             raise ValueError(f"on_error must be {SKIP_ROW!r} or {ABORT_MESSAGE!r}")
@@ -99,7 +104,8 @@ def append_mentions(
     """Append flattened rows to a channel's table under its constraints, and return the load's name.
 
     Rows arrive in the order of the `page` columns and then `item_pos`, and get ids in that order.
-    Those that are not stored go to the table `rejects` with a reason.
+    Those columns also identify a row across loads. Rows that are not stored go to the table `rejects`
+    with a reason.
     """
     table, schema, load = database.mentions[channel], MENTIONS[channel], load or new_load_name()
     if table.has_load(load):
@@ -146,8 +152,7 @@ def ingest_messages(
 
     def store(channel: str) -> None:
         feeds = [feed for feed in options.feeds if feed.channel == channel]
-        items = union_feeds(*(flatten_feed(messages, feed) for feed in feeds))
-        append_mentions(database, channel, items, order, options, load)
+        append_mentions(database, channel, union_feeds(messages, feeds), order, options, load)
 
     def reject_other_topics() -> None:
         others = unrouted_messages(messages, options.feeds).selectExpr(
@@ -181,7 +186,7 @@ def ingested_mentions(database: Database) -> DataFrame:
 def rejects_of(database: Database, load: str) -> DataFrame:
     """The messages and items that a load did not store, each with its `reason`."""
     parts = (*CHANNELS, _UNROUTED)
-    return union_feeds(*(database.rejects.read_load(f"{load}.{part}") for part in parts))
+    return union_all(*(database.rejects.read_load(f"{load}.{part}") for part in parts))
 
 
 def stopping_items(database: Database, load: str) -> DataFrame:
@@ -196,5 +201,5 @@ def load_report(database: Database, load: str) -> DataFrame:
         for channel, table in database.mentions.items()
     )
     rejected = rejects_of(database, load).selectExpr("channel", "reason AS outcome")
-    outcomes = union_feeds(*stored, rejected).groupBy("channel", "outcome").count()
+    outcomes = union_all(*stored, rejected).groupBy("channel", "outcome").count()
     return outcomes.orderBy("channel", F.desc("count"))

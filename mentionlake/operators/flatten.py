@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from mentionlake.feeds import Feed, Field
 from mentionlake.functions.json_values import is_json_object, json_array, json_field, json_integer
 from mentionlake.operators.decoding import COIN_KEY, OK, parse_pages
+from mentionlake.operators.unions import union_all
 from mentionlake.schemas import MESSAGE_KEY
 
 MALFORMED = "malformed"
@@ -37,11 +38,6 @@ def explode_items(pages: DataFrame, path: str) -> DataFrame:
     return pages.select("*", items).drop("page")
 
 
-def union_feeds(*frames: DataFrame) -> DataFrame:
-    """Rows of several feeds as one frame; a column that a feed lacks is null."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
-
-
 def _breaks(name: str, field: Field) -> str:
     """SQL that is true if `_raw_<name>`, read into `name`, is not what the field allows."""
     return (
@@ -94,6 +90,11 @@ def flatten_feed(messages: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def union_feeds(messages: DataFrame, feeds: Iterable[Feed]) -> DataFrame:
+    """`flatten_feed` for several feeds of one channel, as one frame."""
+    return union_all(*(flatten_feed(messages, feed) for feed in feeds))
+
+
 def normalize_feed(messages: DataFrame, feed: Feed) -> DataFrame:
     """The well-formed items of the feed's distinct messages, as rows of its channel.
 

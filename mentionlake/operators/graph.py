@@ -1,11 +1,10 @@
 """Graph algorithms as iterated joins. Their state is written between passes, and hubs are salted."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mentionlake.operators.skew import hot_keys, salted_join
+from mentionlake.operators.unions import union_all
 from mentionlake.scratch import materialize, materialize_and_measure
 
 _STEPS_PER_WRITE = 5
@@ -95,9 +94,9 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
         )
         pending.append(latest)
         if len(pending) == _STEPS_PER_WRITE or step == iterations:
-            written.append(materialize(reduce(DataFrame.union, pending)))
+            written.append(materialize(union_all(*pending)))
             latest, pending = written[-1].where(f"step = {step}"), []
-    walks = reduce(DataFrame.union, written)
+    walks = union_all(*written)
 
     totals = dict(walks.groupBy("step").sum("reach").collect())
     handed_out: list[float] = []

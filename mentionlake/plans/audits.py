@@ -10,10 +10,11 @@ from mentionlake.functions.times import day_of, seconds_of
 from mentionlake.operators.channels import pool_channels
 from mentionlake.operators.constraints import check_rows
 from mentionlake.operators.dedup import flag_known_urls
-from mentionlake.operators.flatten import MALFORMED, NO_ITEMS, flatten_feed, union_feeds
+from mentionlake.operators.flatten import MALFORMED, NO_ITEMS, flatten_feed
 from mentionlake.operators.ordered import running
 from mentionlake.operators.percentiles import exact_percentiles
 from mentionlake.operators.strict import abort_on_first_error
+from mentionlake.operators.unions import union_all
 from mentionlake.schemas import MENTIONS, MESSAGE_ORDER, NEWS, SOCIAL, STAGED_KEY
 from mentionlake.scratch import materialize
 
@@ -51,7 +52,7 @@ def ingest_funnel(
     feeds: Sequence[Feed] = BUILT_IN_FEEDS,
 ) -> DataFrame:
     """A dry run of the ingest: per topic and day, how many items would be stored or lost, and why."""
-    checked = union_feeds(
+    checked = union_all(
         *(
             check_rows(flatten_feed(messages, feed), MENTIONS[feed.channel], catalog).selectExpr(
                 f"'{feed.channel}' AS channel",
@@ -132,7 +133,7 @@ def cross_coin_urls(
     """How many urls each coin loses to the coin for which they were found first."""
     stored_turn = "struct(0 AS source, id AS major, 0 AS minor) AS turn"
     staged_turn = "struct(1 AS source, page_id AS major, item_pos AS minor) AS turn"
-    sightings = union_feeds(
+    sightings = union_all(
         pool_channels(news, social).selectExpr("channel", "url", "crypto_id", stored_turn),
         news_staging.selectExpr(f"'{NEWS}' AS channel", "url", "crypto_id", staged_turn),
         social_staging.selectExpr(f"'{SOCIAL}' AS channel", "url", "crypto_id", staged_turn),

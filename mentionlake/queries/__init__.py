@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = ("dashboard", "crawl", "loading", "upkeep", "reports", "streams", "models", "steps")
+_MODULES = ("dashboard", "crawl", "loading", "upkeep", "reports", "quality", "streams", "models", "steps")
 
 
 def all_queries() -> dict[str, Query]:

@@ -8,7 +8,7 @@ from pyspark.sql.types import ArrayType, NumericType
 
 from mentionlake.jobs.export import export_dashboard
 from mentionlake.jobs.snapshots import append_metrics, backfill_metrics
-from mentionlake.operators.flatten import union_feeds
+from mentionlake.operators.unions import union_all
 from mentionlake.plans import dashboard, metrics
 from mentionlake.plans.metrics import MEASURES
 from mentionlake.queries.defaults import AS_OF, FIRST_DAY, scratch_database
@@ -137,4 +137,4 @@ def dashboard_export(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
     """Every number of the seven panels, read back from their JSON export."""
     tables = LandedTables(spark, data_dir).state()
     panels = export_dashboard(tables, as_of, scratch_path(spark, "dashboard"))
-    return union_feeds(*(_figures(name, panel) for name, panel in panels.items()))
+    return union_all(*(_figures(name, panel) for name, panel in panels.items()))

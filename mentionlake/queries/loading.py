@@ -7,7 +7,7 @@ from mentionlake.feeds import BUILT_IN_FEEDS
 from mentionlake.jobs import ingest
 from mentionlake.jobs.ingest import ABORT_MESSAGE, IngestOptions
 from mentionlake.operators.constraints import VIOLATIONS
-from mentionlake.operators.flatten import union_feeds
+from mentionlake.operators.unions import union_all
 from mentionlake.plans import audits
 from mentionlake.queries.defaults import scratch_database
 from mentionlake.schemas import MENTIONS, MESSAGE_KEY, NEWS, SOCIAL, STAGED_KEY
@@ -21,9 +21,9 @@ def _ingest_channel(spark: SparkSession, data_dir: str, channel: str) -> DataFra
     tables = LandedTables(spark, data_dir)
     stored = {channel: tables.scan(MENTIONS[channel])}
     database = scratch_database(spark, catalog=tables.catalog, **stored)
-    feeds = [feed for feed in BUILT_IN_FEEDS if feed.channel == channel]
-    messages = tables.messages.where(F.col("topic").isin([feed.topic for feed in feeds]))
-    load = ingest.ingest_messages(database, messages, IngestOptions(tables.lexicon, feeds=feeds))
+    options = IngestOptions(tables.lexicon, feeds=[f for f in BUILT_IN_FEEDS if f.channel == channel])
+    messages = LandedTables(spark, data_dir, spread=True).messages
+    load = ingest.ingest_messages(database, messages.where(F.col("topic").isin(options.topics)), options)
     return database.mentions[channel].read_load(load).select(*_ITEM, *MENTIONS[channel].columns)
 
 
@@ -67,9 +67,9 @@ def validate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     for channel, staged in ((NEWS, tables.news_staging), (SOCIAL, tables.social_staging)):
         output = scratch_path(spark, "validated")
         accepted, rejected = ingest.screen_staged(staged, channel, tables.catalog, output)
-        both = union_feeds(accepted.select(*STAGED_KEY), rejected.select(*STAGED_KEY, *VIOLATIONS))
+        both = union_all(accepted.select(*STAGED_KEY), rejected.select(*STAGED_KEY, *VIOLATIONS))
         verdicts.append(both.selectExpr(f"'{channel}' AS channel", "*"))
-    flags = union_feeds(*verdicts).fillna(False, list(VIOLATIONS))
+    flags = union_all(*verdicts).fillna(False, list(VIOLATIONS))
     return flags.withColumn("accepted", F.expr(f"NOT ({' OR '.join(VIOLATIONS)})"))
 
 

@@ -10,6 +10,7 @@ from mentionlake.functions.json_values import is_json_object
 from mentionlake.functions.times import days_between
 from mentionlake.operators import channels, constraints, dedup, flatten, ordered
 from mentionlake.operators.decoding import parse_pages
+from mentionlake.operators.unions import union_all
 from mentionlake.queries.defaults import AS_OF, FIRST_DAY
 from mentionlake.schemas import CHANNELS, MESSAGE_KEY, STAGED_KEY
 from mentionlake.scratch import scratch_path
@@ -44,7 +45,7 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def explode_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every element of every distinct message's item array, and whether it is an object at all."""
     messages = LandedTables(spark, data_dir, spread=True).messages
-    elements = flatten.union_feeds(
+    elements = union_all(
         *(
             flatten.explode_items(parse_pages(flatten.route_messages(messages, feed)), feed.items)
             for feed in BUILT_IN_FEEDS
@@ -57,7 +58,7 @@ def explode_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed articles of both news feeds in one table, before any constraint applies."""
     messages = LandedTables(spark, data_dir).messages
-    return flatten.union_feeds(*(flatten.normalize_feed(messages, feed) for feed in (NYT, GUARDIAN)))
+    return union_all(*(flatten.normalize_feed(messages, feed) for feed in (NYT, GUARDIAN)))
 
 
 def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:

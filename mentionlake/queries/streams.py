@@ -15,6 +15,7 @@ from mentionlake.scratch import scratch_path
 from mentionlake.sources.landed import LandedTables
 from mentionlake.streaming import alerts, ingest, live_tables
 from mentionlake.streaming.replay import Replay
+from mentionlake.streaming.service import small_state
 
 _DRILL = "recovery drill: stopping before the batch's progress is recorded"
 
@@ -90,7 +91,8 @@ def stream_daily_counts(spark: SparkSession, data_dir: str, batches: int = 3) ->
     used = ("crypto_id", "fetch_date", "created_at", "sentiment_score")
     replay = Replay([LandedTables(spark, data_dir).social.select(*used)], "fetch_date", batches)
     chart = scratch_table(spark, live_tables.DAILY_COUNTS_SCHEMA)
-    replay.run(live_tables.stream_daily_counts(*replay.streams, chart, _checkpoint(spark)))
+    with small_state(spark):
+        replay.run(live_tables.stream_daily_counts(*replay.streams, chart, _checkpoint(spark)))
     return chart.read()
 
 
@@ -104,7 +106,8 @@ def stream_sliding_metrics(spark: SparkSession, data_dir: str, batches: int = 3)
     """Live 24-hour metrics per coin, for a window that starts every six hours."""
     replay = _replay_figures(LandedTables(spark, data_dir), batches)
     metrics = scratch_table(spark, live_tables.SLIDING_METRICS_SCHEMA)
-    replay.run(live_tables.stream_sliding_metrics(*replay.streams, metrics, _checkpoint(spark)))
+    with small_state(spark):
+        replay.run(live_tables.stream_sliding_metrics(*replay.streams, metrics, _checkpoint(spark)))
     return metrics.read()
 
 
@@ -114,7 +117,8 @@ def stream_summary(spark: SparkSession, data_dir: str, batches: int = 3) -> Data
     replay = _replay_figures(tables, batches)
     overview = scratch_table(spark, live_tables.OVERVIEW_SCHEMA)
     checkpoint = _checkpoint(spark)
-    replay.run(live_tables.stream_summary(tables.catalog, *replay.streams, overview, checkpoint))
+    with small_state(spark):
+        replay.run(live_tables.stream_summary(tables.catalog, *replay.streams, overview, checkpoint))
     return overview.read()
 
 
@@ -122,7 +126,8 @@ def stream_crawl_sessions(spark: SparkSession, data_dir: str, batches: int = 3)
     """The crawl runs of each topic, recognized as bursts in the message stream."""
     replay = Replay([LandedTables(spark, data_dir).messages], "msg_time", batches)
     activity = scratch_table(spark, live_tables.CRAWL_ACTIVITY_SCHEMA)
-    replay.run(live_tables.stream_crawl_activity(*replay.streams, activity, _checkpoint(spark)))
+    with small_state(spark):
+        replay.run(live_tables.stream_crawl_activity(*replay.streams, activity, _checkpoint(spark)))
     return live_tables.crawl_sessions(activity.read())
 
 
@@ -141,7 +146,8 @@ def stream_sentiment_flips(spark: SparkSession, data_dir: str, batches: int = 3)
     replay = Replay([LandedTables(spark, data_dir).social.select(*used)], "fetch_date", batches)
     daily = scratch_table(spark, alerts.DAILY_MOOD_SCHEMA)
     sink = scratch_table(spark, alerts.MOOD_FLIPS_SCHEMA)
-    replay.run(alerts.stream_sentiment_flips(*replay.streams, daily, sink, _checkpoint(spark)))
+    with small_state(spark):
+        replay.run(alerts.stream_sentiment_flips(*replay.streams, daily, sink, _checkpoint(spark)))
     alerts.announce_flips(daily, sink, include_latest_day=True)
     return sink.read()
 

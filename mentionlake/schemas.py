@@ -132,6 +132,11 @@ REJECTS = TableSchema(
     },
 )
 
+# When the streaming ingest saw messages: the first and last time in each slot of an hour or so.
+STREAM_ACTIVITY = TableSchema(
+    "stream_activity", {"slot": "bigint", "first_time": "timestamp_ntz", "last_time": "timestamp_ntz"}
+)
+
 MESSAGES = TableSchema(
     "topic_messages",
     {

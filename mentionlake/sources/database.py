@@ -20,7 +20,7 @@ class DatabaseState(NamedTuple):
 
 
 class Database:
-    """The coin catalog, the mention tables, the metrics history and the rejected rows."""
+    """The coin catalog, the mention tables, the metrics history and the ingest's own records."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -36,7 +36,8 @@ class Database:
         self.social = self.mentions[SOCIAL]
         self.metrics = self.table(schemas.METRICS.name, schemas.METRICS.ddl)
         self.rejects = self.table(schemas.REJECTS.name, schemas.REJECTS.ddl)
-        self.tables = (self.catalog, self.news, self.social, self.metrics, self.rejects)
+        self.activity = self.table(schemas.STREAM_ACTIVITY.name, schemas.STREAM_ACTIVITY.ddl)
+        self.tables = (self.catalog, self.news, self.social, self.metrics, self.rejects, self.activity)
 
     def table(self, name: str, schema: str, by_day: bool = False) -> Table:
         return Table(self.spark, f"{self.path}/{name}", schema, by_day)

@@ -120,7 +120,7 @@ class Table:
         newest = max((load.number for load in current), default=0)
         return [load.path for load in self._loads() if load.number < newest and load not in current]
 
-    def drop_own_superseded(self, keep: int = 2) -> None:
+    def drop_own_superseded(self, keep: int) -> None:
         """Free the space of the full loads that this object wrote, except the latest `keep`."""
         full_loads = [load for load in self._own_loads if load.kind == "full"]
         for load in full_loads[: -max(keep, 1)]:

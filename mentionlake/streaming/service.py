@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from mentionlake.functions.times import utc_now
@@ -24,6 +25,22 @@ def stop_signal() -> Iterator[threading.Event]:
             signal.signal(number, handler)
 
 
+@contextmanager
+def small_state(spark: SparkSession) -> Iterator[None]:
+    """Give the stateful jobs started inside the block one state partition per core at most.
+
+    Every batch commits every partition, so a count meant for large shuffles would dominate the cost
+    of a small aggregate. A checkpoint keeps the count with which it was first started.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(usual), spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
+
+
 def drain(writer: DataStreamWriter) -> None:
     """Process all input that is available now, then stop."""
     writer.trigger(availableNow=True).start().awaitTermination()

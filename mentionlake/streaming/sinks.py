@@ -15,6 +15,9 @@ BatchHandler = Callable[[DataFrame, str], None]
 
 _ROWS_PER_FILE = 1_000_000
 
+# A reader of a live table has this many batches in which to finish.
+_VERSIONS_KEPT = 20
+
 
 def each_batch(
     stream: DataFrame, checkpoint: str, handle: BatchHandler, mode: str = "append"
@@ -54,7 +57,7 @@ def upsert_into(
         # Counting runs every partition, which must happen for its state to be committed.
         if size := changed.count():
             table.upsert(changed.coalesce(size // _ROWS_PER_FILE + 1), keys)
-            table.drop_own_superseded()
+            table.drop_own_superseded(_VERSIONS_KEPT)
             after_batch()
 
     return each_batch(aggregate, checkpoint, merge, mode="update")

@@ -79,7 +79,7 @@ def test_upserts_free_only_what_they_wrote_themselves(spark, table):
     later_run = Table(spark, table.path, SCHEMA, by_day=True)
     for number in (2, 3, 4):
         later_run.upsert(frame(spark, SCHEMA, [(number, NOON)]), ["id"])
-        later_run.drop_own_superseded()
+        later_run.drop_own_superseded(keep=2)
     assert tuples(table.read(), "id", "fetch_date")[:2] == [(1, ago(days=1)), (2, NOON)]
     numbers = sorted(path.name[5:13] for path in Path(table.path).glob("load=*"))
     assert numbers == ["00000001", "00000003", "00000004"]
