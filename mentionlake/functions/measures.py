@@ -7,6 +7,9 @@ partitioning, and a tiny negative mean cannot be mistaken for zero.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Scores have four decimals.
+_SCORE_STEPS = 10_000
+
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -17,6 +20,11 @@ def ratio(total: Column | str, count: Column | str) -> Column:
     return F.try_divide(_column(total).cast("double"), count)
 
 
+def mean_of(sentiment_sum: Column | str, weight: Column | str) -> Column:
+    """The double nearest to the exact mean, since both are made whole numbers before dividing."""
+    return ratio(_column(sentiment_sum) * _SCORE_STEPS, _column(weight) * float(_SCORE_STEPS))
+
+
 def sentiment_totals() -> list[Column]:
     """Aggregates `sentiment_sum` and `scored`, from which means can be merged exactly."""
     return [
@@ -27,7 +35,7 @@ def sentiment_totals() -> list[Column]:
 
 def mean_sentiment(score: Column | str = "sentiment_score") -> Column:
     """Aggregate: the mean of the non-null scores; null if there are none."""
-    return ratio(F.sum(score), F.count(score))
+    return mean_of(F.sum(score), F.count(score))
 
 
 def count_distinct_mentions(identity: str = "id") -> Column:

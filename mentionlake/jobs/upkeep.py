@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mentionlake.functions.measures import mean_sentiment, ratio, sentiment_totals
+from mentionlake.functions.measures import mean_of, mean_sentiment, sentiment_totals
 from mentionlake.functions.times import day_of
 from mentionlake.operators.channels import opinion_text, pool_channels
 from mentionlake.operators.filters import with_coin
@@ -147,6 +147,6 @@ def read_daily_rollup(database: Database) -> DataFrame:
         "event_day",
         "mentions",
         "scored",
-        ratio("sentiment_sum", "scored").alias("avg_sentiment"),
+        mean_of("sentiment_sum", "scored").alias("avg_sentiment"),
         "last_fetch",
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mentionlake.functions.measures import ratio
+from mentionlake.functions.measures import mean_of
 from mentionlake.operators.filters import posts_only, with_coin
 from mentionlake.operators.ordered import as_of_join, running
 
@@ -55,7 +55,7 @@ def news_reaction(news: DataFrame, social: DataFrame, hours: int = 6) -> DataFra
         .agg(
             *(gained("posts", start).alias(f"posts_{name}") for name, start in periods.items()),
             *(
-                ratio(gained("tone", start), gained("scored", start)).alias(f"sentiment_{name}")
+                mean_of(gained("tone", start), gained("scored", start)).alias(f"sentiment_{name}")
                 for name, start in periods.items()
             ),
         )

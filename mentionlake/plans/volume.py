@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mentionlake.functions.measures import count_polarity, mean_sentiment, ratio, sentiment_totals
+from mentionlake.functions.measures import count_polarity, mean_of, mean_sentiment, ratio, sentiment_totals
 from mentionlake.functions.text import known_author
 from mentionlake.functions.times import day_of, days_between, moment, week_of
 from mentionlake.operators.channels import coin_channels, count_daily, fill_days, pool_channels
@@ -41,9 +41,9 @@ def daily_coin_series(
         *keys,
         F.col("day").alias("event_day"),
         "mentions",
-        ratio("sentiment_sum", "scored").alias("avg_sentiment"),
+        mean_of("sentiment_sum", "scored").alias("avg_sentiment"),
         F.sum("mentions").over(week).alias("mentions_7d"),
-        ratio(F.sum("sentiment_sum").over(week), F.sum("scored").over(week)).alias(
+        mean_of(F.sum("sentiment_sum").over(week), F.sum("scored").over(week)).alias(
             "avg_sentiment_7d"
         ),
     )
@@ -78,7 +78,7 @@ def mention_rollup(news: DataFrame, social: DataFrame) -> DataFrame:
         .agg(
             (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
             *(F.sum(name).alias(name) for name in sums),
-            ratio(F.sum("sentiment_sum"), F.sum("scored")).alias("avg_sentiment"),
+            mean_of(F.sum("sentiment_sum"), F.sum("scored")).alias("avg_sentiment"),
             authors.alias("authors"),
         )
         .where("mentions > 0")
@@ -209,10 +209,20 @@ def news_social_lead_lag(
     pairs = series.withColumn("shifted", F.array(*shifted)).select(
         "crypto_id", "news", F.posexplode("shifted").alias("shift", "later")
     )
-    paired_news = "IF(later IS NULL, NULL, news)"
-    pearson = f"try_divide(covar_pop(news, later), stddev_pop({paired_news}) * stddev_pop(later))"
+
+    # Exact sums tell a constant series from a nearly constant one, in any order of addition.
+    def co_spread(a: str, b: str) -> str:
+        return f"double(count(y) * sum({a} * {b}) - sum({a}) * sum({b}))"
+
+    pearson = f"try_divide({co_spread('x', 'y')}, sqrt({co_spread('x', 'x')} * {co_spread('y', 'y')}))"
     return (
-        pairs.groupBy("crypto_id", F.expr(f"shift - {max_lag} AS lag_days"))
-        .agg(F.expr("int(count(later)) AS pairs"), F.expr(f"{pearson} AS correlation"))
+        pairs.selectExpr(
+            "crypto_id",
+            f"shift - {max_lag} AS lag_days",
+            "CAST(IF(later IS NULL, NULL, news) AS DECIMAL(13, 0)) AS x",
+            "CAST(later AS DECIMAL(13, 0)) AS y",
+        )
+        .groupBy("crypto_id", "lag_days")
+        .agg(F.expr("int(count(y)) AS pairs"), F.expr(f"{pearson} AS correlation"))
         .withColumn("correlation", F.expr("IF(abs(correlation) < 1e-9, 0, correlation)"))
     )

@@ -15,6 +15,8 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # One ingest batch generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM never compiles longer methods, which a feed with many fields would otherwise get.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every Column operation takes longer than most plans do.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

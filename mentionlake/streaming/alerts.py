@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from mentionlake.functions.measures import ratio, sentiment_totals
+from mentionlake.functions.measures import mean_of, sentiment_totals
 from mentionlake.functions.text import links
 from mentionlake.functions.times import day_of
 from mentionlake.operators.filters import in_period, posts_only, with_coin
@@ -94,7 +94,7 @@ def announce_flips(daily: Table, sink: Table, include_latest_day: bool = False)
             "mood",
             F.expr("previous.fetch_day AS previous_day"),
             F.expr("scored AS mentions"),
-            ratio("sentiment_sum", "scored").alias("avg_sentiment"),
+            mean_of("sentiment_sum", "scored").alias("avg_sentiment"),
         )
     )
     sink.append(flips.join(sink.read(), ["crypto_id", "fetch_day"], "left_anti"))

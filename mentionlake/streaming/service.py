@@ -2,15 +2,19 @@
 
 import signal
 import threading
+import time
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import datetime
 
+from py4j.protocol import Py4JError
 from pyspark.sql import SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from mentionlake.functions.times import utc_now
 
+_POLL_SECONDS = 0.1
+
 
 @contextmanager
 def stop_signal() -> Iterator[threading.Event]:
@@ -46,6 +50,16 @@ def drain(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
+def _stop_between_batches(query: StreamingQuery) -> None:
+    def last_batch() -> int | None:
+        return query.lastProgress and query.lastProgress.batchId
+
+    finished = last_batch()
+    while query.isActive and query.status["isTriggerActive"] and last_batch() == finished:
+        time.sleep(_POLL_SECONDS)
+    query.stop()
+
+
 def follow(
     writer: DataStreamWriter,
     stop: threading.Event,
@@ -58,16 +72,11 @@ def follow(
     """
     query = writer.trigger(processingTime=f"{int(interval_seconds * 1000)} milliseconds").start()
     try:
-        while query.isActive and not stop.wait(interval_seconds):
+        while not stop.wait(interval_seconds) and not query.awaitTermination(_POLL_SECONDS):
             status = query.status
             if query.lastProgress and not (status["isDataAvailable"] or status["isTriggerActive"]):
                 on_idle(utc_now())
-        finished = query.lastProgress and query.lastProgress.batchId
-        while query.isActive and query.status["isTriggerActive"]:
-            if (query.lastProgress and query.lastProgress.batchId) != finished:
-                break
-            query.awaitTermination(0.1)
     finally:
-        query.stop()
-    if failure := query.exception():
-        raise failure
+        # A signal to the whole process group ends the JVM first. The next start repeats its batch.
+        with suppress(Py4JError, ConnectionError):
+            _stop_between_batches(query)
