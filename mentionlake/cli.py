@@ -16,7 +16,7 @@ from mentionlake.jobs import application, catalog, crawl, export, ingest, migrat
 from mentionlake.operators.sentiment import CORE_RULES, RuleSet
 from mentionlake.operators.sentiment_phrases import FULL_RULES
 from mentionlake.queries import all_queries
-from mentionlake.schemas import CHANNELS, RESPONSES
+from mentionlake.schemas import CHANNELS, RESPONSES, SOCIAL_STAGING
 from mentionlake.scratch import scratch_scope
 from mentionlake.session import build_session
 from mentionlake.sources.config import ConfigError, read_topics
@@ -25,8 +25,9 @@ from mentionlake.sources.jdbc import JdbcSource
 from mentionlake.sources.landed import scan_table
 from mentionlake.sources.lexicon import read_lexicon
 from mentionlake.sources.messages import MessageLog, open_log
+from mentionlake.streaming.downstream import LIVE_JOBS, live_job
 from mentionlake.streaming.ingest import QuietSpellSnapshots
-from mentionlake.streaming.service import drain, follow, stop_signal
+from mentionlake.streaming.service import drain, follow, small_state, stop_signal
 
 Handler = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
@@ -65,8 +66,8 @@ _OPTIONS = {
     "--channel": dict(required=True, choices=CHANNELS),
     "--staged": dict(required=True, help="Parquet table of rows with page_id and item_pos"),
     "--checkpoint": dict(required=True, help="folder in which the stream keeps its progress"),
-    "--drain": dict(action="store_true", help="stop when the log has been read to its end"),
-    "--interval": dict(type=float, default=10, help="seconds between looks at the log"),
+    "--drain": dict(action="store_true", help="stop when the input has been read to its end"),
+    "--interval": dict(type=float, default=10, help="seconds between looks for new input"),
     "--as-of": dict(type=_utc_time, help="moment to report on, in UTC"),
     "--hours": dict(type=int, default=24, help="length of a snapshot's window"),
     "--first": dict(required=True, type=_utc_time, help="end of the first snapshot"),
@@ -77,6 +78,9 @@ _OPTIONS = {
     "--jdbc-url": dict(required=True, help="JDBC url of the existing database"),
     "--jdbc-properties": dict(help="local file of KEY=VALUE lines, such as user and password"),
     "name": dict(choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s"),
+    "table": dict(choices=LIVE_JOBS, help="the table to maintain"),
+    "statement": dict(help="Spark SQL over the database's tables"),
+    "--batch": dict(required=True, help="name of the batch, which is applied only once"),
     "--data": dict(required=True, help="folder of landed tables, or a database"),
     "--save": dict(help="new folder for the result as Parquet; otherwise its start is shown"),
 }
@@ -183,6 +187,18 @@ def _stream(spark, args):
             follow(writer, stop, args.interval, on_idle=quiet_spells.take_due)
 
 
+@_command("live", "table", "--database", "--checkpoint", "--drain", "--interval")
+def _live(spark, args):
+    """Keep a live table or a table of alerts current as mentions are stored."""
+    writer = live_job(args.table, Database(spark, args.database), args.checkpoint)
+    with small_state(spark):
+        if args.drain:
+            drain(writer)
+        else:
+            with stop_signal() as stop:
+                follow(writer, stop, args.interval)
+
+
 @_command("snapshot", "--database", "--as-of", "--hours", "--corrected")
 def _snapshot(spark, args):
     """Append a metrics snapshot, by default as of now."""
@@ -220,10 +236,28 @@ def _rescore(spark, args):
     return upkeep.rescore_mentions(database, lexicon, _rules(args)).orderBy("channel", "fetch_day")
 
 
+@_command("engagement", "--database", "--staged", "--batch")
+def _engagement(spark, args):
+    """Merge re-crawled scores and comment counts into the engagement table."""
+    database = Database(spark, args.database)
+    upkeep.seed_engagement(database, database.social.read())
+    upkeep.upsert_engagement(database, scan_table(spark, args.staged, SOCIAL_STAGING), args.batch)
+
+
+@_command("rollup", "--database", "--batch")
+def _rollup(spark, args):
+    """Add the mentions that the load named by --batch stored to the daily rollup."""
+    database = Database(spark, args.database)
+    if not any(table.has_load(args.batch) for table in database.mentions.values()):
+        raise ConfigError(f"no mention table has a load named {args.batch}")
+    added = (table.read_load(args.batch) for table in (database.news, database.social))
+    upkeep.merge_daily_rollup(database, *added, args.batch)
+
+
 @_command("compact", "--database")
 def _compact(spark, args):
     """Merge each table's loads, and list the folders that are no longer needed."""
-    for table in Database(spark, args.database).tables:
+    for table in Database(spark, args.database).stored_tables():
         table.compact()
         for folder in table.superseded():
             print(folder)
@@ -251,6 +285,14 @@ def _query(spark, args):
     return result.write.parquet(args.save) if args.save else result
 
 
+@_command("sql", "statement", "--database", "--save")
+def _sql(spark, args):
+    """Run a SQL query on the current state of the database."""
+    Database(spark, args.database).register_views()
+    result = spark.sql(args.statement)
+    return result.write.parquet(args.save) if args.save else result
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="mentionlake", description="Ingest, score and report on mentions of coins."

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mentionlake import schemas
 from mentionlake.schemas import NEWS, SOCIAL
 from mentionlake.session import in_parallel
+from mentionlake.sources.files import Files
 from mentionlake.sources.table import Table
 
 
@@ -69,7 +70,12 @@ class Database:
             if versions == [table.version() for table in tables]:
                 return opened
 
+    def stored_tables(self) -> list[Table]:
+        """Every table in the folder, including those that optional jobs have added."""
+        paths = (f"{self.path}/{name}" for name in Files(self.spark, self.path).children(self.path))
+        return [Table.open(self.spark, path) for path in paths if Table.exists_at(self.spark, path)]
+
     def register_views(self) -> None:
         """Make the current rows of every table available to `spark.sql` under its name."""
-        for table in self.tables:
+        for table in self.stored_tables():
             table.read().createOrReplaceTempView(table.name)

@@ -27,6 +27,13 @@ class Files:
     def make_folder(self, folder: str) -> None:
         self._fs.mkdirs(self._path(folder))
 
+    def read_text(self, path: str) -> str:
+        stream = self._fs.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
     def write_text(self, path: str, text: str) -> None:
         """Create a UTF-8 file. Fails if it exists."""
         stream = self._fs.create(self._path(path), False)

@@ -9,6 +9,7 @@ from mentionlake.scratch import scratch_path
 from mentionlake.sources.config import ConfigError
 from mentionlake.sources.database import Database, DatabaseState
 from mentionlake.sources.files import Files
+from mentionlake.sources.table import Table
 
 # Spark reads at least this much per task, which is too coarse for parsing text.
 _SPLIT_BYTES = 4 << 20
@@ -67,7 +68,7 @@ class LandedTables:
 
     def _from_database(self, schema: TableSchema) -> DataFrame:
         for table in Database(self.spark, self.folder).tables:
-            if table.name == schema.name and table.exists():
+            if table.name == schema.name and Table.exists_at(self.spark, table.path):
                 return table.read().drop(*schemas.LINEAGE)
         raise FileNotFoundError(f"{self.folder} holds no table {schema.name}")
 

@@ -10,6 +10,7 @@ Nothing is overwritten. So an interrupted write is invisible, a table can be rew
 and a DataFrame keeps seeing the state in which it was opened. A table has one writer at a time.
 """
 
+import json
 import re
 import uuid
 from collections.abc import Sequence
@@ -57,13 +58,21 @@ class Table:
         self._completed: set[_Load] = set()
         self._own_loads: list[_Load] = []
 
-    def exists(self) -> bool:
-        return self._files.exists(f"{self.path}/{_SCHEMA_FILE}")
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "Table":
+        """An existing table, with the columns and partitioning that it was created with."""
+        stored = json.loads(Files(spark, path).read_text(f"{path}/{_SCHEMA_FILE}"))
+        return cls(spark, path, StructType.fromJson(stored["schema"]), stored["by_day"])
+
+    @staticmethod
+    def exists_at(spark: SparkSession, path: str) -> bool:
+        return Files(spark, path).exists(f"{path}/{_SCHEMA_FILE}")
 
     def create(self) -> "Table":
         """Create the empty table unless it exists."""
-        if not self.exists():
-            self._files.write_text(f"{self.path}/{_SCHEMA_FILE}", self.schema.json())
+        if not self.exists_at(self.spark, self.path):
+            description = {"schema": self.schema.jsonValue(), "by_day": self.by_day}
+            self._files.write_text(f"{self.path}/{_SCHEMA_FILE}", json.dumps(description))
         return self
 
     def has_load(self, load: str) -> bool:
@@ -82,6 +91,22 @@ class Table:
         named = [found for found in self._loads() if found.name == load]
         return self._scan([found for found in named if self._is_complete(found)])
 
+    def subscribe(self, checkpoint: str) -> DataFrame:
+        """The stream of the current rows, followed by all that are appended.
+
+        Where it began is noted in `checkpoint`, so that later rewrites are not delivered again. Files
+        are picked up as Spark commits them: a writer that dies in that instant causes repeats.
+        """
+        note = f"{checkpoint}/subscriptions/{self.name}"
+        notes = Files(self.spark, note)
+        if not notes.children(note):
+            oldest = min((load.number for load in self._current_loads()), default=0)
+            notes.write_text(f"{note}/{oldest:08d}", "")
+        start = notes.children(note)[0]
+        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
+        rows = reader.parquet(f"{self.path}/load={{{start}-full,*-add}}-*")
+        return rows.where(F.regexp_extract("_metadata.file_path", r".*/load=(\d+)-", 1) >= start)
+
     def next_id(self) -> int:
         """The next value of the serial column `id`, read from the latest load that has rows."""
         for load in self._current_loads():

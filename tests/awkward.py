@@ -1,7 +1,4 @@
-"""A deliberately spoiled copy of the sample tables, made up for the tests.
-
-Every column that may be null sometimes is, a third of the rows share each key, and many times tie.
-"""
+"""Deliberately spoiled copies of the sample tables, made up for the tests."""
 
 import random
 from pathlib import Path
@@ -32,6 +29,7 @@ _DELIVERY_KEYS = {
 
 
 def write_awkward_copy(source: Path, target: Path) -> Path:
+    """Every column that may be null sometimes is, a third of the rows share each key, and times tie."""
     chance = random.Random(7)
     urls = []
     for name, (filled, shared) in _TABLES.items():
@@ -57,3 +55,12 @@ def write_awkward_copy(source: Path, target: Path) -> Path:
         chance.shuffle(rows)
         pq.write_table(pa.Table.from_pylist(rows, table.schema), target / f"{name}.parquet")
     return target
+
+
+def write_empty_copy(source: Path, target: Path) -> Path:
+    """The catalog, configuration and lexicon, before anything has been crawled."""
+    for name in _TABLES:
+        table = pq.read_table(source / f"{name}.parquet")
+        is_fixed = name in ("cryptocurrencies", "config_files", "sentiment_lexicon")
+        pq.write_table(table if is_fixed else table.slice(0, 0), target / f"{name}.parquet")
+    return target

@@ -20,6 +20,8 @@ def pretend_large(configure, patch: pytest.MonkeyPatch) -> None:
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
+        # The inputs are tiny, so the JVM's quick compiler alone is fastest.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "4",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

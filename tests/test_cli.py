@@ -52,6 +52,28 @@ def test_from_setup_to_dashboard_and_reset(spark, run, tmp_path):
     assert database.news.read().isEmpty() and database.metrics.read().isEmpty()
 
 
+def test_one_run_and_the_upkeep_after_it(spark, run, tmp_path):
+    target, lexicon = "--database {tmp}/db", "--lexicon {data}/sentiment_lexicon.parquet"
+    staged = "--staged {data}/social_staging.parquet"
+    run(f"setup {target} --coins {{tmp}}/currencies.json")
+    responses = "--responses {data}/api_responses.parquet --log {tmp}/topics"
+    assert "crypto_name" in run(f"run {target} {responses} {lexicon} --wire-desk")
+    assert "new_mean" in run(f"rescore {target} {lexicon} --full-rules")
+    run(f"engagement {target} {staged} --batch monday")
+    run(f"load {target} --channel social {staged} --load monday")
+    run(f"rollup {target} --batch monday")
+    run(f"live overview {target} --checkpoint {{tmp}}/progress --drain")
+
+    checks = """
+        SELECT (SELECT sum(news_count) FROM overview) = (SELECT count(crypto_id) FROM news_mentions),
+            (SELECT sum(mentions) FROM daily_rollup)
+                = (SELECT count(crypto_id) FROM social_mentions WHERE page_id IS NOT NULL),
+            EXISTS (SELECT * FROM engagement WHERE action = 'inserted'),
+            EXISTS (SELECT * FROM news_mentions WHERE topic = 'WireDesk')
+    """
+    assert run(f"sql {shlex.quote(checks)} {target}").count("true") == 4
+
+
 def test_mistakes_are_reported_in_one_line(run):
     assert "does not exist" in run("setup --database {tmp}/db --coins {tmp}/missing.json", status=1)
     assert "no table" in run("snapshot --database {tmp}/nowhere", status=1)

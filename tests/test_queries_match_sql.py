@@ -6,7 +6,7 @@ import pytest
 
 from mentionlake.queries import all_queries, sql_definitions
 from mentionlake.scratch import scratch_scope
-from tests.awkward import write_awkward_copy
+from tests.awkward import write_awkward_copy, write_empty_copy
 from tests.compare import assert_same_rows, run_sql
 from tests.conftest import pretend_large
 
@@ -14,13 +14,15 @@ QUERIES = all_queries()
 SQL = sql_definitions()
 
 
-@pytest.fixture(scope="module", params=["sample", "awkward"])
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
 def results(request, spark, data_root, tmp_path_factory):
     """A folder of tables, and the pending result of each selected query, computed side by side."""
     session = spark.newSession()
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
         if request.param == "sample":
             folder = data_root / "sf0.01"
+        elif request.param == "empty":
+            folder = write_empty_copy(data_root / "sf0.001", tmp_path_factory.mktemp("empty"))
         else:
             folder = write_awkward_copy(data_root / "sf0.001", tmp_path_factory.mktemp("awkward"))
             pretend_large(session.conf.set, patch)

@@ -16,9 +16,11 @@ from mentionlake.sources.messages import (
     open_log,
     to_kafka_records,
 )
+from mentionlake.sources.table import Table
 from mentionlake.streaming import alerts, ingest, live_tables
+from mentionlake.streaming.downstream import LIVE_JOBS, live_job
 from mentionlake.streaming.replay import Replay
-from mentionlake.streaming.service import drain, follow
+from mentionlake.streaming.service import drain, follow, small_state
 from tests import build
 from tests.build import NOON, ago, article, article_page, message, tone
 from tests.compare import tuples
@@ -187,6 +189,40 @@ def test_a_share_is_found_once_whichever_side_comes_first(spark, checkpoint, mon
     assert tuples(sink.read(), "social_id") == [(2,), (3,), (4,)]
 
 
+def test_a_live_table_counts_stored_mentions_once_across_compactions(spark, database, checkpoint):
+    def append_and_compact():
+        for _ in range(2):
+            database.social.append(build.social(spark, {"created_at": NOON}))
+        database.social.compact()
+
+    def live_count():
+        drain(live_job("daily_counts", database, checkpoint))
+        return Table.open(spark, f"{database.path}/daily_counts").read().first().mentions
+
+    append_and_compact()
+    assert live_count() == 2
+    append_and_compact()
+    assert live_count() == 4
+
+
+@pytest.mark.parametrize("name", LIVE_JOBS)
+def test_every_live_job_fills_its_table(spark, database, checkpoint, name):
+    post = {"content": "https://a", "created_at": NOON, "score": 1, "is_post": True}
+    moods = [{"fetch_date": ago(days=age), "sentiment_score": tone(age - 1.5)} for age in (1, 2)] * 3
+    database.news.append(build.news(spark, {"url": "https://a"}))
+    database.social.append(build.social(spark, post, *moods))
+    drain(live_job(name, database, checkpoint))
+    assert not Table.open(spark, f"{database.path}/{name}").read().isEmpty()
+
+
+def test_small_state_caps_the_partitions_only_inside_its_block(spark):
+    session, setting = spark.newSession(), "spark.sql.shuffle.partitions"
+    session.conf.set(setting, 5000)
+    with small_state(session):
+        assert int(session.conf.get(setting)) == spark.sparkContext.defaultParallelism
+    assert session.conf.get(setting) == "5000"
+
+
 def test_messages_map_to_kafka_records_and_back(spark):
     sent = build.messages(spark, message(7, b"{}", time=datetime(2024, 3, 10, 2, 30)))
     records = to_kafka_records(sent).selectExpr("*", "0 AS partition", "7L AS offset")
