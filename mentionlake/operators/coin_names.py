@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mentionlake.functions.text import lower_terms, terms
+from mentionlake.operators.skew import broadcast_if_small
 
 
 def _spellings(catalog: DataFrame) -> DataFrame:
@@ -35,7 +36,7 @@ def coin_occurrences(
         .select("*", F.posexplode_outer("_terms").alias("_pos", "_term"))
         .selectExpr(*keep, "_term", f"slice(_terms, _pos + 1, {longest}) AS _ahead")
     )
-    candidates = places.join(spellings, F.expr("lower(_term) = first_term"))
+    candidates = places.join(broadcast_if_small(spellings), F.expr("lower(_term) = first_term"))
     return candidates.selectExpr(
         *keep,
         "named_id",

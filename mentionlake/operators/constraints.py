@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mentionlake.functions.times import moment, parse_published
+from mentionlake.operators.skew import broadcast_if_small
 from mentionlake.schemas import LOAD_TIME, TableSchema
 
 VIOLATIONS = ("missing_required", "too_long", "bad_value", "unknown_coin")
@@ -48,7 +49,7 @@ def conform_batches(
 
 def check_foreign_key(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add `unknown_coin`: true for a non-null `crypto_id` that the catalog lacks."""
-    known = catalog.selectExpr("crypto_id AS _known_id")
+    known = broadcast_if_small(catalog.selectExpr("crypto_id AS _known_id"))
     return (
         rows.join(known, F.expr("crypto_id = _known_id"), "left")
         .withColumn("unknown_coin", F.expr("crypto_id IS NOT NULL AND _known_id IS NULL"))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mentionlake.functions.text import has_mixed_case, is_all_caps, tokens
+from mentionlake.operators.skew import broadcast_if_small
 
 # The paper's measured effects on a word's valence.
 CAPITALS_GAIN = 0.733
@@ -101,7 +102,7 @@ def _weighed_words(
     texts: DataFrame, lexicon: DataFrame, keys: Sequence[str], carried: Sequence[str], rules: RuleSet
 ) -> DataFrame:
     """A row per sentiment word, and one per text that holds its `carried` columns as `_row`."""
-    vocabulary = rules.vocabulary(lexicon).selectExpr("token", "struct(*) AS entry")
+    vocabulary = broadcast_if_small(rules.vocabulary(lexicon).selectExpr("token", "struct(*) AS entry"))
 
     def look_up(words: DataFrame, n: int) -> DataFrame:
         entries = vocabulary.toDF(f"token{n}", f"entry{n}")
@@ -150,8 +151,8 @@ def score_sentiment(
 ) -> DataFrame:
     """The columns to `keep`, by default all, with the `sentiment_score` of each row's `text`.
 
-    The `keys` columns must identify the rows. Null text scores 0. With a lexicon small enough for
-    Spark to broadcast, the input is read once and the core rules shuffle one row per text.
+    The `keys` columns must identify the rows. Null text scores 0. With a lexicon small enough to
+    broadcast, the input is read once and the core rules shuffle one row per text.
     """
     keep = keep or rows.drop("sentiment_score").columns
     carried = [name for name in keep if name not in keys]

@@ -9,6 +9,23 @@ from pyspark.sql import functions as F
 HOT_SHARE = 0.01
 HOT_ROWS = 50_000
 
+MAX_BROADCAST_BYTES = 16 << 20
+
+
+def _is_small(rows: DataFrame) -> bool:
+    """Whether the tables that `rows` scans are small, going by the size of their files."""
+    scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(str(scans.apply(n).stats().sizeInBytes())) for n in range(scans.size()))
+    return sum(sizes) <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark a lookup table for broadcast if it is small; a large one is left to a shuffled join.
+
+    `lookup` may filter, project or aggregate the tables that it scans, but not multiply their rows.
+    """
+    return F.broadcast(lookup) if _is_small(lookup) else lookup
+
 
 def hot_keys(rows: DataFrame, on: Sequence[str], row_count: int | None = None) -> list[int]:
     """Hashes of the hot keys, at most a hundred, found with a sketch in one pass.

@@ -8,6 +8,7 @@ from mentionlake.functions.times import day_of, week_of
 from mentionlake.operators.channels import pool_channels
 from mentionlake.operators.filters import posts_only, with_coin
 from mentionlake.operators.ordered import assign_ids
+from mentionlake.operators.skew import broadcast_if_small
 
 AUTHOR_SKETCH_SCHEMA = "crypto_id bigint, fetch_day date, sketch binary"
 
@@ -106,9 +107,10 @@ def audience_overlap(social: DataFrame, precision: int = 13) -> DataFrame:
         .repartition(social.sparkSession.sparkContext.defaultParallelism, "place_b")
         .withColumn("place_a", F.expr("explode(sequence(1L, place_b - 1))"))
     )
+    lookup = broadcast_if_small(audiences)
     estimates = (
-        pairs.join(audiences.toDF("coin_b", "b", "place_b"), "place_b", "left")
-        .join(audiences.toDF("coin_a", "a", "place_a"), "place_a", "left")
+        pairs.join(lookup.toDF("coin_b", "b", "place_b"), "place_b", "left")
+        .join(lookup.toDF("coin_a", "a", "place_a"), "place_a", "left")
         .selectExpr(
             "coin_a",
             "coin_b",

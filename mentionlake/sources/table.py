@@ -110,8 +110,8 @@ class Table:
     def next_id(self) -> int:
         """The next value of the serial column `id`, read from the latest load that has rows."""
         for load in self._current_loads():
-            rows = self._scan([load])
-            if rows.inputFiles() and (highest := rows.agg(F.max("id")).first()[0]) is not None:
+            highest = self._scan([load]).agg(F.max("id")).first()[0]
+            if highest is not None:
                 return highest + 1
         return 1
 

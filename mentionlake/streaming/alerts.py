@@ -14,7 +14,7 @@ from mentionlake.functions.text import links
 from mentionlake.functions.times import day_of
 from mentionlake.operators.filters import in_period, posts_only, with_coin
 from mentionlake.operators.ordered import running
-from mentionlake.operators.skew import salted_join
+from mentionlake.operators.skew import broadcast_if_small, salted_join
 from mentionlake.schemas import NEWS, SOCIAL
 from mentionlake.scratch import materialize_and_measure
 from mentionlake.sources.table import Table
@@ -43,7 +43,7 @@ def _lead_changes(posts: DataFrame, announced: DataFrame) -> DataFrame:
     # Of equal scores, the earliest makes the greatest claim.
     claim = "struct(score, TIMESTAMP_NTZ '1970-01-01' - fetch_date AS age, ~id AS reversed_id)"
     challengers = (
-        posts.join(leaders, "crypto_id", "left")
+        posts.join(broadcast_if_small(leaders), "crypto_id", "left")
         .where("leader IS NULL OR score > leader.score")
         .withColumn("claim", F.expr(claim))
     )

@@ -13,6 +13,7 @@ def pretend_large(configure, patch: pytest.MonkeyPatch) -> None:
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     patch.setattr("mentionlake.operators.skew.HOT_ROWS", 2)
+    patch.setattr("mentionlake.operators.skew.MAX_BROADCAST_BYTES", -1)
     patch.setattr("mentionlake.operators.dedup.MAX_BROADCAST_KEYS", 0)
 
 

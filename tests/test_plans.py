@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from mentionlake.operators.constraints import check_foreign_key
 from mentionlake.operators.dedup import new_mentions
 from mentionlake.queries import all_queries
 from mentionlake.schemas import STAGED_KEY
@@ -67,3 +68,12 @@ def test_stored_urls_are_narrowed_to_a_small_batch_before_any_shuffle(spark, dat
     tree = explain(new_mentions(tables.social_staging, tables.social, STAGED_KEY)).split("\n\n")[0]
     stored_side = tree.partition("BroadcastHashJoin LeftSemi")[2].partition("BroadcastExchange")[0]
     assert "Scan parquet" in stored_side and "Exchange" not in stored_side
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_lookup_is_broadcast_only_while_its_files_are_small(spark, data_root, explain, monkeypatch):
+    tables = LandedTables(spark, str(data_root / "sf0.001"))
+    size = (data_root / "sf0.001" / "cryptocurrencies.parquet").stat().st_size
+    for limit, expected in ((size, "BroadcastHashJoin"), (size - 1, "SortMergeJoin")):
+        monkeypatch.setattr("mentionlake.operators.skew.MAX_BROADCAST_BYTES", limit)
+        assert expected in explain(check_foreign_key(tables.social, tables.catalog))
