@@ -46,8 +46,8 @@ def crawl_to_dashboard(
     """The coin overview after the landed responses have gone through the whole application."""
     tables = LandedTables(spark, data_dir)
     overview = application.crawl_to_dashboard(
-        scratch_database(spark, **tables.state()._asdict()),
-        tables.responses,
+        scratch_database(spark, *tables.state()),
+        LandedTables(spark, data_dir, spread=True).responses,
         FolderLog(scratch_path(spark, "topics")),
         IngestOptions(tables.lexicon),
         as_of,

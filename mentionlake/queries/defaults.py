@@ -12,9 +12,14 @@ FIRST_DAY = date(2024, 1, 1)
 AS_OF = datetime(2024, 1, 31, 12)
 
 
-def scratch_database(spark: SparkSession, **tables: DataFrame) -> Database:
-    """A new database that holds copies of the given `catalog`, `news` and `social` rows."""
-    return Database(spark, scratch_path(spark, "database")).create_tables().restore(**tables)
+def scratch_database(
+    spark: SparkSession,
+    catalog: DataFrame | None = None,
+    news: DataFrame | None = None,
+    social: DataFrame | None = None,
+) -> Database:
+    """A new database that holds copies of the given tables."""
+    return Database(spark, scratch_path(spark, "database")).create_tables().restore(catalog, news, social)
 
 
 def scratch_table(spark: SparkSession, schema: str, by_day: bool = False) -> Table:

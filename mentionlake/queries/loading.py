@@ -40,7 +40,7 @@ def ingest_social(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_abort_message(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mentions stored when the first bad or duplicate item loses the rest of its page."""
     tables = LandedTables(spark, data_dir)
-    database = scratch_database(spark, **tables.state()._asdict())
+    database = scratch_database(spark, *tables.state())
     options = IngestOptions(tables.lexicon, on_error=ABORT_MESSAGE)
     ingest.ingest_messages(database, tables.messages, options)
     return ingest.ingested_mentions(database).drop("id", "fetch_date")
@@ -49,7 +49,7 @@ def ingest_abort_message(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message and item that the ingest sets aside, as read from its table of rejects."""
     tables = LandedTables(spark, data_dir)
-    database = scratch_database(spark, **tables.state()._asdict())
+    database = scratch_database(spark, *tables.state())
     ingest.ingest_messages(database, tables.messages, IngestOptions(tables.lexicon))
     return database.rejects.read().select(*_ITEM, "reason")
 

@@ -1,6 +1,7 @@
 """The streaming jobs, each fed with a replay of the landed tables in `batches` micro-batches."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from mentionlake.operators.channels import pool_channels
 from mentionlake.plans.metrics import MEASURES
 from mentionlake.queries.defaults import scratch_database, scratch_table
 from mentionlake.scratch import scratch_path
+from mentionlake.session import in_parallel
+from mentionlake.sources.database import Database
 from mentionlake.sources.landed import LandedTables
 from mentionlake.streaming import alerts, ingest, live_tables
 from mentionlake.streaming.replay import Replay
@@ -24,12 +27,21 @@ def _checkpoint(spark: SparkSession) -> str:
     return scratch_path(spark, "checkpoint")
 
 
+def _rehearsal(spark: SparkSession, data_dir: str, **slicing) -> tuple[Replay, Database, IngestOptions]:
+    """A replay of the message log, and a copy of the stored tables to ingest it into."""
+    tables = LandedTables(spark, data_dir)
+    messages = LandedTables(spark, data_dir, spread=True).messages
+    replay, database = in_parallel(
+        spark,
+        partial(Replay, [messages], "msg_time", **slicing),
+        partial(scratch_database, spark, *tables.state()),
+    )
+    return replay, database, IngestOptions(tables.lexicon)
+
+
 def stream_ingest(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """The mentions that the message stream adds to both tables."""
-    tables = LandedTables(spark, data_dir)
-    database = scratch_database(spark, **tables.state()._asdict())
-    replay = Replay([tables.messages], "msg_time", batches)
-    options = IngestOptions(tables.lexicon)
+    replay, database, options = _rehearsal(spark, data_dir, slices=batches)
     replay.run(ingest.stream_ingest(*replay.streams, database, options, _checkpoint(spark)))
     return ingested_mentions(database)
 
@@ -42,10 +54,8 @@ def stream_resume(
     spark: SparkSession, data_dir: str, crash_at: datetime = datetime(2024, 2, 2, 18)
 ) -> DataFrame:
     """A recovery drill: daily row counts after the ingest has crashed once and resumed twice."""
-    tables = LandedTables(spark, data_dir)
-    database = scratch_database(spark, **tables.state()._asdict())
-    replay = Replay([tables.messages], "msg_time", cuts=[crash_at])
-    job = (*replay.streams, database, IngestOptions(tables.lexicon), _checkpoint(spark))
+    replay, database, options = _rehearsal(spark, data_dir, cuts=[crash_at])
+    job = (*replay.streams, database, options, _checkpoint(spark))
     try:
         replay.run(ingest.stream_ingest(*job, after_batch=_crash), slices=1)
     except StreamingQueryException as failure:
@@ -67,11 +77,8 @@ def stream_resume(
 
 def stream_metrics(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """The snapshots that the streaming ingest takes whenever the messages pause for over an hour."""
-    tables = LandedTables(spark, data_dir)
-    database = scratch_database(spark, **tables.state()._asdict())
-    replay = Replay([tables.messages], "msg_time", batches)
+    replay, database, options = _rehearsal(spark, data_dir, slices=batches)
     snapshots = ingest.QuietSpellSnapshots(database)
-    options = IngestOptions(tables.lexicon)
     replay.run(snapshots.stream_metrics(*replay.streams, options, _checkpoint(spark)))
     snapshots.take_due(silent_until=datetime.max)
     return database.metrics.read().select("crypto_id", "end_time", *MEASURES)

@@ -6,15 +6,7 @@ import pytest
 from mentionlake.session import build_session
 from mentionlake.sources.database import Database
 from tests import build
-
-
-def pretend_large(configure, patch: pytest.MonkeyPatch) -> None:
-    """Make small inputs take the paths of large ones: many blocks, shuffled joins, salted keys."""
-    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    patch.setattr("mentionlake.operators.skew.HOT_ROWS", 2)
-    patch.setattr("mentionlake.operators.skew.MAX_BROADCAST_BYTES", -1)
-    patch.setattr("mentionlake.operators.dedup.MAX_BROADCAST_KEYS", 0)
+from tests.scale import pretend_large
 
 
 @pytest.fixture(scope="session")

@@ -1,3 +1,5 @@
+"""Constraints, defaults and unique urls. The faulty rows are made up for these tests."""
+
 import json
 
 from mentionlake.operators.constraints import VIOLATIONS, conform_batches, validate_rows

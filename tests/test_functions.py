@@ -1,3 +1,5 @@
+"""The column functions. The odd texts and dates are made up for these tests."""
+
 from datetime import UTC, date, datetime, timedelta, timezone
 from urllib.parse import quote_plus
 

@@ -8,7 +8,7 @@ from mentionlake.queries import all_queries, sql_definitions
 from mentionlake.scratch import scratch_scope
 from tests.awkward import write_awkward_copy, write_empty_copy
 from tests.compare import assert_same_rows, run_sql
-from tests.conftest import pretend_large
+from tests.scale import pretend_large
 
 QUERIES = all_queries()
 SQL = sql_definitions()

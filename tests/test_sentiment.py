@@ -1,8 +1,6 @@
-"""The scorers against plain one-text-at-a-time versions of their rules."""
+"""The scorers against plain versions of their rules. The odd texts are made up for these tests."""
 
-import math
 import random
-import string
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,96 +11,7 @@ from mentionlake.queries.reports import score_sentiment_full
 from mentionlake.sources.lexicon import read_lexicon
 from tests import build
 from tests.compare import read_rows, tuples
-
-
-class PlainScorer:
-    def __init__(self, entries):
-        self.valences = {token: valence for token, kind, valence in entries if kind == "word"}
-        self.negations = {token for token, kind, _ in entries if kind == "negation"}
-        gains = {"booster": 0.293, "dampener": -0.293}
-        self.boosts = {token: gains[kind] for token, kind, _ in entries if kind in gains}
-
-    def split(self, text):
-        stripped = (piece.strip(string.punctuation) for piece in text.split())
-        return [token for token in stripped if len(token) > 1]
-
-    def weight(self, tokens, at, shouted):
-        valence = self.valences.get(tokens[at].lower(), 0)
-        earlier = [token.lower() for token in reversed(tokens[max(at - 3, 0) : at])]
-        gain = sum(self.boosts.get(word, 0) * share for word, share in zip(earlier, (1, 0.95, 0.9)))
-        weight = valence + ((valence > 0) - (valence < 0)) * (0.733 * shouted[at] + gain)
-        return weight * -0.74 if self.negations.intersection(earlier) else weight
-
-    def score(self, text, neutral_band=1e-9):
-        tokens = self.split(text)
-        mixed_case = not all(token.isupper() for token in tokens)
-        shouted = [mixed_case and token.isupper() for token in tokens]
-        but = next((at for at, token in enumerate(tokens) if token.lower() == "but"), None)
-        total = 0.0
-        for at in range(len(tokens)):
-            total += self.weight(tokens, at, shouted) * (1 if but is None else 0.5 + (at > but))
-        if abs(total) <= neutral_band:
-            return 0.0
-        questions = text.count("?")
-        gain = 0.292 * min(text.count("!"), 4)
-        gain += 0 if questions < 2 else 0.18 * questions if questions < 4 else 0.96
-        total += math.copysign(gain, total)
-        return round(total / math.sqrt(total * total + 15), 4)
-
-
-class PlainPhraseScorer(PlainScorer):
-    def __init__(self, entries):
-        super().__init__(entries)
-        self.negations.update(published.NEGATIONS)
-        self.boosts = dict.fromkeys(published.DAMPENERS, -0.293) | self.boosts
-        self.boosts |= dict.fromkeys(published.BOOSTERS, 0.293)
-
-    def split(self, text):
-        def trimmed(piece):
-            word = piece.strip(string.punctuation)
-            plain = len(word) > 1 and not set(word) & set(string.punctuation)
-            edged = any(piece in (edge + word, word + edge) for edge in published.EDGE_PUNCTUATION)
-            return word if plain and edged else piece
-
-        return [trimmed(piece) for piece in text.split() if len(piece) > 1]
-
-    def weight(self, tokens, at, shouted):
-        word = tokens[at].lower()
-        if word not in self.valences or word in self.boosts:
-            return 0
-        at = tokens.index(tokens[at])
-
-        def span(first, last=None):
-            low, high = at + first, at + (first if last is None else last)
-            return " ".join(tokens[low : high + 1]) if 0 <= low and high < len(tokens) else ""
-
-        if span(0, 1).lower() == "kind of":
-            return 0
-        weight = self.valences[word]
-        weight += 0.733 * shouted[at] * (1 if weight > 0 else -1)
-        never_so = ("never so", "never this")
-        stress = {
-            2: 1.5 * (span(-2, -1) in never_so),
-            3: 1.25 * (span(-3, -2) in never_so or span(-1) in ("so", "this")),
-        }
-        for distance, share in ((1, 1), (2, 0.95), (3, 0.9)):
-            near = span(-distance).lower()
-            if not near or near in self.valences:
-                continue
-            if near in self.boosts:
-                loud = 0.733 * shouted[at - distance] * (1 if weight > 0 else -1)
-                weight += (self.boosts[near] * (-1 if weight < 0 else 1) + loud) * share
-            weight *= stress.get(distance) or (-0.74 if near in self.negations or "n't" in near else 1)
-            if distance == 3:
-                for ends in ((-3, -2), (-3, -1), (-2, -1), (-2, 0), (-1, 0), (0, 1), (0, 2)):
-                    weight = published.IDIOMS.get(span(*ends), weight)
-                weight -= 0.293 * bool({span(-3, -2), span(-2, -1)} & {*published.DAMPENING_PHRASES})
-        if span(-1).lower() == "least" and span(-2).lower() not in ("at", "very"):
-            weight *= -0.74
-        return weight
-
-    def score(self, text):
-        return super().score(text, neutral_band=0)
+from tests.plain_scoring import PlainPhraseScorer, PlainScorer
 
 
 def scores(spark, texts, rules=CORE_RULES):

@@ -10,7 +10,7 @@ from mentionlake.queries import expand_sql
 from mentionlake.queries import loading as queries
 from tests import build
 from tests.compare import assert_same_rows, read_rows, run_sql, tuples
-from tests.test_sentiment import PlainScorer
+from tests.plain_scoring import PlainScorer
 
 
 def cuts_one_by_one(items, stored):

@@ -1,11 +1,14 @@
+"""Stored tables and scratch tables."""
+
 from datetime import timedelta
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 
 from mentionlake.operators.filters import since
-from mentionlake.scratch import materialize, scratch_scope
+from mentionlake.scratch import materialize, scratch_path, scratch_scope
 from mentionlake.sources.table import Table
 from tests.build import NOON, ago, frame
 from tests.compare import tuples
@@ -87,7 +90,7 @@ def test_upserts_free_only_what_they_wrote_themselves(spark, table):
 
 def test_a_time_filter_reads_only_its_days(spark, table):
     table.append(rows(spark, 0, 1, 2, 3))
-    # Spoiled on purpose: reading this day would fail.
+    # Corruption made up for the test: reading this day would fail.
     for file in Path(table.path).glob("*/fetch_day=2024-01-28/*.parquet"):
         file.write_bytes(b"not parquet")
     assert ids(since(table.read(), "fetch_date", NOON, timedelta(days=1))) == [0, 1]
@@ -100,3 +103,9 @@ def test_scratch_tables_live_in_the_shared_folder_until_their_scope_ends(spark):
         assert file.exists() and file.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
     assert not file.exists()
     assert ids(outer) == [1]
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_path(SimpleNamespace(conf={}, sparkContext=context), "table")
