@@ -5,7 +5,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,6 +68,7 @@ _OPTIONS = {
     "--checkpoint": dict(required=True, help="folder in which the stream keeps its progress"),
     "--drain": dict(action="store_true", help="stop when the input has been read to its end"),
     "--interval": dict(type=float, default=10, help="seconds between looks for new input"),
+    "--first-day": dict(type=date.fromisoformat, help="start of the period to report on"),
     "--as-of": dict(type=_utc_time, help="moment to report on, in UTC"),
     "--hours": dict(type=int, default=24, help="length of a snapshot's window"),
     "--first": dict(required=True, type=_utc_time, help="end of the first snapshot"),
@@ -275,13 +276,14 @@ def _run(spark, args):
     ).orderBy("position")
 
 
-@_command("query", "name", "--data", "--as-of", "--save")
+@_command("query", "name", "--data", "--first-day", "--as-of", "--save")
 def _query(spark, args):
     """Run a ready-made query. It changes nothing in the data folder."""
     query = all_queries()[args.name]
-    if args.as_of and "as_of" not in inspect.signature(query).parameters:
-        raise ConfigError(f"{args.name} does not depend on --as-of")
-    result = query(spark, args.data, **({"as_of": args.as_of} if args.as_of else {}))
+    period = {name: getattr(args, name) for name in ("first_day", "as_of") if getattr(args, name)}
+    if unused := period.keys() - inspect.signature(query).parameters.keys():
+        raise ConfigError(f"{args.name} does not depend on {' or '.join(sorted(unused))}")
+    result = query(spark, args.data, **period)
     return result.write.parquet(args.save) if args.save else result
 
 

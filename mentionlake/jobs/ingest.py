@@ -23,7 +23,7 @@ from mentionlake.operators.constraints import (
     split_by_verdict,
 )
 from mentionlake.operators.decoding import UNKNOWN_TOPIC
-from mentionlake.operators.dedup import first_per_url, new_mentions
+from mentionlake.operators.dedup import new_mentions
 from mentionlake.operators.flatten import union_feeds, unrouted_messages
 from mentionlake.operators.ordered import assign_ids
 from mentionlake.operators.sentiment import CORE_RULES, RuleSet, score_sentiment
@@ -72,14 +72,12 @@ def _choose(
     checked: DataFrame, existing: DataFrame, page: Sequence[str], options: IngestOptions
 ) -> tuple[DataFrame, DataFrame]:
     """The rows to store, and all rows with the `problem` that keeps them out, as far as known."""
-    arrival = [*page, "item_pos"]
-    acceptable = "problem IS NULL"
     if options.on_error == SKIP_ROW:
-        return new_mentions(checked.where(acceptable), existing, arrival), checked
+        return new_mentions(checked.where("problem IS NULL"), existing, [*page, "item_pos"]), checked
     cut = abort_on_first_error(checked, existing, page, options.max_passes)
-    reached = cut.where(acceptable).where("cut_pos IS NULL OR item_pos < cut_pos").drop("cut_pos")
+    reached = cut.where("cut_pos IS NULL OR item_pos < cut_pos").drop("cut_pos")
     problem = F.expr(f"IF(item_pos > cut_pos, '{ABANDONED}', problem)")
-    return first_per_url(reached, arrival), cut.withColumn("problem", problem)
+    return reached.where("problem IS NULL"), cut.withColumn("problem", problem)
 
 
 def _rejects(judged: DataFrame, stored: DataFrame, channel: str, arrival: list[str]) -> DataFrame:
@@ -111,6 +109,8 @@ def append_mentions(
     if table.has_load(load):
         return load
     arrival = [*page, "item_pos"]
+    if options.on_error == ABORT_MESSAGE:
+        rows = rows.dropDuplicates(arrival)
     with scratch_scope(database.spark):
         checked = check_rows(add_nulls(rows, schema), schema, database.catalog.read()).drop(*VIOLATIONS)
         checked, first_id = in_parallel(database.spark, partial(materialize, checked), table.next_id)

@@ -20,8 +20,11 @@ _COIN = Field(COIN_KEY, json_integer, may_be_absent=False)
 
 
 def route_messages(messages: DataFrame, feed: Feed) -> DataFrame:
-    """The messages of exactly the feed's topic."""
-    return messages.where(F.col("topic") == feed.topic)
+    """The messages of exactly the feed's topic, each once however often it was delivered.
+
+    The shuffle also spreads the parsing, which a log of few partitions would confine to few tasks.
+    """
+    return messages.where(F.col("topic") == feed.topic).dropDuplicates(list(MESSAGE_KEY))
 
 
 def unrouted_messages(messages: DataFrame, feeds: Iterable[Feed]) -> DataFrame:
@@ -48,11 +51,11 @@ def _breaks(name: str, field: Field) -> str:
 
 
 def flatten_feed(messages: DataFrame, feed: Feed) -> DataFrame:
-    """Account for all of a feed's messages and items, without a shuffle.
+    """Account for all of a feed's distinct messages and their items.
 
     There is one row per item, and one with a null `item_pos` per message without items. `problem`
     is null for a well-formed item, else `malformed`, `no_items` or the status of an undecodable
-    message. `record` holds the text that could not be read. Redeliveries give their rows again.
+    message. `record` holds the text that could not be read.
     """
     pages = parse_pages(route_messages(messages, feed)).select(
         *MESSAGE_KEY,
@@ -100,8 +103,7 @@ def normalize_feed(messages: DataFrame, feed: Feed) -> DataFrame:
 
     No table constraint is checked here.
     """
-    distinct = route_messages(messages, feed).dropDuplicates(list(MESSAGE_KEY))
-    items = flatten_feed(distinct, feed)
+    items = flatten_feed(messages, feed)
     row = F.struct(*items.drop("problem", "record").columns)
     # A filter would be pushed below the projections, and read every field a second time.
     return items.select(F.inline(F.when(F.isnull("problem"), F.array(row))))

@@ -1,4 +1,4 @@
-"""Many-to-one joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
 
@@ -71,3 +71,13 @@ def salted_join(
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
     copies = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+
+
+def balanced_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join in which either side may have hot keys; each is salted on the side where it is."""
+    hot = hot_keys(right, on)
+    if not hot:
+        return salted_join(left, right, on)
+    is_hot = F.xxhash64(*on).isin(*hot)
+    others = salted_join(left.where(~is_hot), right.where(~is_hot), on)
+    return others.unionByName(salted_join(right.where(is_hot), left.where(is_hot), on, hot=hot))

@@ -15,7 +15,7 @@ from mentionlake.operators.ordered import running
 from mentionlake.operators.percentiles import exact_percentiles
 from mentionlake.operators.strict import abort_on_first_error
 from mentionlake.operators.unions import union_all
-from mentionlake.schemas import MENTIONS, MESSAGE_ORDER, NEWS, SOCIAL, STAGED_KEY
+from mentionlake.schemas import MENTIONS, NEWS, SOCIAL, STAGED_KEY
 from mentionlake.scratch import materialize
 
 _SECONDS_PER_DAY = 86_400
@@ -56,7 +56,8 @@ def ingest_funnel(
         *(
             check_rows(flatten_feed(messages, feed), MENTIONS[feed.channel], catalog).selectExpr(
                 f"'{feed.channel}' AS channel",
-                *MESSAGE_ORDER,
+                "topic",
+                "fetch_date",
                 "item_pos",
                 "problem",
                 "IF(problem IS NULL, url, NULL) AS url",
@@ -73,8 +74,7 @@ def ingest_funnel(
     }
     # A url is left with one row per topic and day, however often it was crawled.
     sightings = materialize(
-        checked.distinct()
-        .groupBy("channel", "url", "topic", day_of("fetch_date").alias("msg_day"))
+        checked.groupBy("channel", "url", "topic", day_of("fetch_date").alias("msg_day"))
         .agg(
             F.min("fetch_date").alias("first_seen"),
             F.expr("count_if(problem IS NULL) AS valid"),

@@ -12,6 +12,7 @@ from mentionlake.operators.filters import posts_only, with_coin
 from mentionlake.operators.ranking import top_per_group
 from mentionlake.operators.sessions import activity_slots, label_sessions
 from mentionlake.operators.skew import salted_join
+from mentionlake.scratch import materialize
 
 
 def top_posts_per_coin(social: DataFrame, k: int = 3) -> DataFrame:
@@ -23,7 +24,7 @@ def top_posts_per_coin(social: DataFrame, k: int = 3) -> DataFrame:
 
 def community_leaderboard(social: DataFrame, k: int = 5) -> DataFrame:
     """Each coin's `k` busiest communities, with their share, reach, engagement and tone."""
-    communities = (
+    communities = materialize(
         with_coin(social)
         .where("subreddit IS NOT NULL")
         .groupBy("crypto_id", F.lower("subreddit").alias("community"))
@@ -34,16 +35,14 @@ def community_leaderboard(social: DataFrame, k: int = 5) -> DataFrame:
             mean_sentiment().alias("avg_sentiment"),
         )
     )
-    share = ratio("mentions", F.sum("mentions").over(Window.partitionBy("crypto_id")))
-    top = top_per_group(
-        communities.withColumn("share", share), ["crypto_id"], [F.desc("mentions"), "community"], k
-    )
-    return top.select(
+    totals = communities.groupBy("crypto_id").agg(F.sum("mentions").alias("all_mentions"))
+    top = top_per_group(communities, ["crypto_id"], [F.desc("mentions"), "community"], k)
+    return top.join(totals, "crypto_id").select(
         "crypto_id",
         "position",
         "community",
         "mentions",
-        "share",
+        ratio("mentions", "all_mentions").alias("share"),
         "authors",
         "total_score",
         "total_comments",

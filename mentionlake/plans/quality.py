@@ -16,7 +16,7 @@ from mentionlake.operators.decoding import parse_pages
 from mentionlake.operators.filters import with_coin
 from mentionlake.operators.flatten import explode_items, route_messages
 from mentionlake.operators.unions import union_all
-from mentionlake.schemas import MENTIONS, MESSAGE_KEY, NEWS, SOCIAL
+from mentionlake.schemas import MENTIONS, NEWS, SOCIAL
 
 
 def payload_drift(messages: DataFrame, feeds: Iterable[Feed] = DECLARED_FEEDS) -> DataFrame:
@@ -26,10 +26,10 @@ def payload_drift(messages: DataFrame, feeds: Iterable[Feed] = DECLARED_FEEDS) -
     """
 
     def field_types(feed: Feed) -> DataFrame:
-        distinct = route_messages(messages, feed).dropDuplicates(list(MESSAGE_KEY))
+        pages = parse_pages(route_messages(messages, feed))
         paths = [field.path for field in feed.fields.values()]
         types = F.map_from_arrays(F.lit(paths), F.array(*(json_type(json_field("item", p)) for p in paths)))
-        items = explode_items(parse_pages(distinct), feed.items).where(is_json_object("item"))
+        items = explode_items(pages, feed.items).where(is_json_object("item"))
         return items.select("topic", "msg_time", F.explode(types).alias("field", "json_type"))
 
     return (

@@ -22,8 +22,8 @@ def _ingest_channel(spark: SparkSession, data_dir: str, channel: str) -> DataFra
     stored = {channel: tables.scan(MENTIONS[channel])}
     database = scratch_database(spark, catalog=tables.catalog, **stored)
     options = IngestOptions(tables.lexicon, feeds=[f for f in BUILT_IN_FEEDS if f.channel == channel])
-    messages = LandedTables(spark, data_dir, spread=True).messages
-    load = ingest.ingest_messages(database, messages.where(F.col("topic").isin(options.topics)), options)
+    messages = tables.messages.where(F.col("topic").isin(options.topics))
+    load = ingest.ingest_messages(database, messages, options)
     return database.mentions[channel].read_load(load).select(*_ITEM, *MENTIONS[channel].columns)
 
 
@@ -56,7 +56,7 @@ def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed and day, how many crawled items are stored, and how many lost for which reason."""
-    tables = LandedTables(spark, data_dir, spread=True)
+    tables = LandedTables(spark, data_dir)
     return audits.ingest_funnel(tables.messages, *tables.state())
 
 

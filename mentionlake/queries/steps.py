@@ -44,7 +44,7 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explode_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every element of every distinct message's item array, and whether it is an object at all."""
-    messages = LandedTables(spark, data_dir, spread=True).messages
+    messages = LandedTables(spark, data_dir).messages
     elements = union_all(
         *(
             flatten.explode_items(parse_pages(flatten.route_messages(messages, feed)), feed.items)
@@ -52,7 +52,7 @@ def explode_items(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     described = elements.select(*MESSAGE_KEY, "item_pos", is_json_object("item").alias("is_object"))
-    return described.where("item_pos IS NOT NULL").distinct()
+    return described.where("item_pos IS NOT NULL")
 
 
 def union_feeds(spark: SparkSession, data_dir: str) -> DataFrame:

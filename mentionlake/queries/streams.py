@@ -30,10 +30,9 @@ def _checkpoint(spark: SparkSession) -> str:
 def _rehearsal(spark: SparkSession, data_dir: str, **slicing) -> tuple[Replay, Database, IngestOptions]:
     """A replay of the message log, and a copy of the stored tables to ingest it into."""
     tables = LandedTables(spark, data_dir)
-    messages = LandedTables(spark, data_dir, spread=True).messages
     replay, database = in_parallel(
         spark,
-        partial(Replay, [messages], "msg_time", **slicing),
+        partial(Replay, [tables.messages], "msg_time", **slicing),
         partial(scratch_database, spark, *tables.state()),
     )
     return replay, database, IngestOptions(tables.lexicon)

@@ -104,7 +104,7 @@ class Table:
             notes.write_text(f"{note}/{oldest:08d}", "")
         start = notes.children(note)[0]
         reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
-        rows = reader.parquet(f"{self.path}/load={{{start}-full,*-add}}-*")
+        rows = reader.parquet(f"{self.path}/load={{{start}-full,????????-add}}-*")
         return rows.where(F.regexp_extract("_metadata.file_path", r".*/load=(\d+)-", 1) >= start)
 
     def next_id(self) -> int:

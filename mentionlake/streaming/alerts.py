@@ -14,7 +14,7 @@ from mentionlake.functions.text import links
 from mentionlake.functions.times import day_of
 from mentionlake.operators.filters import in_period, posts_only, with_coin
 from mentionlake.operators.ordered import running
-from mentionlake.operators.skew import broadcast_if_small, salted_join
+from mentionlake.operators.skew import balanced_join, broadcast_if_small
 from mentionlake.schemas import NEWS, SOCIAL
 from mentionlake.scratch import materialize_and_measure
 from mentionlake.sources.table import Table
@@ -121,7 +121,7 @@ def _shares(sightings: DataFrame, hours: int) -> DataFrame:
     linking = sightings.where(f"channel = '{SOCIAL}'").selectExpr(
         "url", "id AS social_id", "score", "fetch_date", "is_new"
     )
-    return salted_join(linking, articles, ["url"]).where(
+    return balanced_join(linking, articles, ["url"]).where(
         f"(is_new OR new_article) AND abs(fetch_date - article_time) <= INTERVAL {hours} HOURS"
     )
 

@@ -4,10 +4,17 @@ import pytest
 
 from mentionlake import feeds
 from mentionlake.functions.times import utc_now
-from mentionlake.jobs.ingest import ABORT_MESSAGE, IngestOptions, ingest_messages, stopping_items
+from mentionlake.jobs.ingest import (
+    ABORT_MESSAGE,
+    SKIP_ROW,
+    IngestOptions,
+    append_news,
+    ingest_messages,
+    stopping_items,
+)
 from mentionlake.schemas import NEWS, NEWS_MENTIONS
 from tests import build
-from tests.build import article, article_page, message, post, post_page, tone
+from tests.build import NOON, article, article_page, message, post, post_page, tone
 from tests.compare import tuples
 
 
@@ -104,3 +111,12 @@ def test_a_new_feed_needs_only_its_declaration(spark, database):
 def test_an_unknown_error_mode_is_refused():
     with pytest.raises(ValueError):
         IngestOptions(on_error="ignore")
+
+
+@pytest.mark.parametrize("on_error", [SKIP_ROW, ABORT_MESSAGE])
+def test_replayed_staged_rows_are_stored_once(spark, database, on_error):
+    rows = [(1, 0, NOON, "x", "a"), (1, 1, NOON, "y", None)] * 2
+    ddl = "page_id long, item_pos int, fetch_date timestamp_ntz, article_id string, url string"
+    append_news(database, build.frame(spark, ddl, rows), options=IngestOptions(on_error=on_error))
+    assert tuples(database.news.read(), "id", "article_id") == [(1, "x"), (2, "y")]
+    assert database.rejects.read().isEmpty()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from mentionlake.operators.ordered import as_of_join, assign_ids, running
 from mentionlake.operators.percentiles import exact_percentiles
 from mentionlake.operators.sessions import activity_slots, label_sessions
-from mentionlake.operators.skew import hot_keys, salted_join
+from mentionlake.operators.skew import balanced_join, hot_keys, salted_join
 from mentionlake.plans.tone import smoothed_sentiment
 from mentionlake.queries import reports
 from tests import build
@@ -103,6 +103,14 @@ def test_a_salted_join_keeps_every_row_and_spreads_the_hot_key(spark):
     assert largest_task_share(salted) < 0.5 < largest_task_share(plain)
 
 
+def test_a_balanced_join_spreads_the_hot_keys_of_both_sides(spark):
+    left = spark.range(3000).selectExpr("IF(id < 100, id, 1) AS key", "id AS a")
+    right = spark.range(3000).selectExpr("IF(id < 100, id, 2) AS key", "id AS b")
+    joined = balanced_join(left, right, ["key"])
+    assert tuples(joined) == tuples(left.join(right, "key"))
+    assert largest_task_share(joined) < 0.4
+
+
 def index_step_by_step(articles, posts, inertia):
     nudges = sorted(
         (row["crypto_id"], row["fetch_date"], channel, row["id"], float(row["sentiment_score"]))
