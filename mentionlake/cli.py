@@ -115,6 +115,13 @@ def _ingest_options(spark: SparkSession, args: argparse.Namespace) -> ingest.Ing
     return ingest.IngestOptions(lexicon, _rules(args), handled, args.on_error)
 
 
+def _load_report(database: Database, load: str, args: argparse.Namespace) -> DataFrame:
+    print(f"load {load}")
+    if args.on_error == ingest.ABORT_MESSAGE:
+        ingest.stopping_items(database, load).drop("record").show(truncate=60)
+    return ingest.load_report(database, load)
+
+
 @_command("setup", "--database", "--coins")
 def _setup(spark, args):
     """Create the missing tables and seed a new catalog."""
@@ -162,7 +169,14 @@ def _ingest(spark, args):
     database, options = Database(spark, args.database), _ingest_options(spark, args)
     messages = _message_log(args).read(spark, options.topics)
     load = ingest.ingest_messages(database, messages, options, args.load)
-    return ingest.load_report(database, load)
+    return _load_report(database, load, args)
+
+
+@_command("validate", "--database", "--channel", "--staged", "--output")
+def _validate(spark, args):
+    """Sort flattened rows into accepted and rejected ones, without loading them."""
+    coins, staged = Database(spark, args.database).catalog.read(), spark.read.parquet(args.staged)
+    return ingest.screen_staged(staged, args.channel, coins, args.output).rejected.groupBy("problem").count()
 
 
 @_command("load", "--database", "--channel", "--staged", "--on-error", "--load")
@@ -171,7 +185,7 @@ def _load(spark, args):
     database, staged = Database(spark, args.database), spark.read.parquet(args.staged)
     options = ingest.IngestOptions(on_error=args.on_error)
     load = ingest.append_mentions(database, args.channel, staged, options=options, load=args.load)
-    return ingest.load_report(database, load)
+    return _load_report(database, load, args)
 
 
 @_command("stream", "--database", "--sources", *_LOG, *_INGEST, "--checkpoint", "--drain", "--interval")

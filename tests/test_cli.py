@@ -1,11 +1,14 @@
 """A deployment's life on the command line."""
 
+import os
 import shlex
 
 import pytest
 
 from mentionlake.cli import main
+from mentionlake.schemas import CATALOG, MENTIONS
 from mentionlake.sources.database import Database
+from mentionlake.sources.landed import LandedTables
 from tests.compare import read_rows, tuples
 
 
@@ -74,6 +77,19 @@ def test_one_run_and_the_upkeep_after_it(spark, run, tmp_path):
     assert run(f"sql {shlex.quote(checks)} {target}").count("true") == 4
 
 
+def test_an_imported_deployment_takes_strict_loads(spark, run, data_root):
+    url, target = "jdbc:derby:memory:existing", "--database {tmp}/db"
+    tables = LandedTables(spark, str(data_root / "sf0.001"))
+    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", os.devnull)
+    for schema in (CATALOG, *MENTIONS.values()):
+        tables.scan(schema).write.jdbc(f"{url};create=true", schema.name)
+
+    assert f"social_mentions: {tables.social.count()} rows" in run(f"import {target} --jdbc-url {url}")
+    staged = "--channel news --staged {data}/news_staging.parquet"
+    assert "too_long" in run(f"validate {target} {staged} --output {{tmp}}/validated")
+    assert "item_pos" in run(f"load {target} {staged} --on-error abort_message")
+
+
 def test_mistakes_are_reported_in_one_line(run):
     assert "does not exist" in run("setup --database {tmp}/db --coins {tmp}/missing.json", status=1)
     assert "no table" in run("snapshot --database {tmp}/nowhere", status=1)
