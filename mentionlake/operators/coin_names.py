@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mentionlake.functions.text import lower_terms, terms
-from mentionlake.operators.skew import broadcast_if_small
+from mentionlake.operators.skew import lookup_join
 
 
 def _spellings(catalog: DataFrame) -> DataFrame:
@@ -35,8 +35,9 @@ def coin_occurrences(
         rows.select(*keep, terms(text).alias("_terms"))
         .select("*", F.posexplode_outer("_terms").alias("_pos", "_term"))
         .selectExpr(*keep, "_term", f"slice(_terms, _pos + 1, {longest}) AS _ahead")
+        .withColumn("first_term", F.lower("_term"))
     )
-    candidates = places.join(broadcast_if_small(spellings), F.expr("lower(_term) = first_term"))
+    candidates = lookup_join(places, spellings, ["first_term"])
     return candidates.selectExpr(
         *keep,
         "named_id",

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mentionlake.functions.times import moment, parse_published
-from mentionlake.operators.skew import broadcast_if_small
+from mentionlake.operators.skew import lookup_join
 from mentionlake.schemas import LOAD_TIME, TableSchema
 
 VIOLATIONS = ("missing_required", "too_long", "bad_value", "unknown_coin")
@@ -49,11 +49,12 @@ def conform_batches(
 
 def check_foreign_key(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add `unknown_coin`: true for a non-null `crypto_id` that the catalog lacks."""
-    known = broadcast_if_small(catalog.selectExpr("crypto_id AS _known_id"))
+    keyed = rows.withColumn("_coin", F.col("crypto_id").cast("bigint"))
+    known = catalog.selectExpr("CAST(crypto_id AS BIGINT) AS _coin", "true AS _known")
     return (
-        rows.join(known, F.expr("crypto_id = _known_id"), "left")
-        .withColumn("unknown_coin", F.expr("crypto_id IS NOT NULL AND _known_id IS NULL"))
-        .drop("_known_id")
+        lookup_join(keyed, known, ["_coin"], "left")
+        .withColumn("unknown_coin", F.expr("crypto_id IS NOT NULL AND _known IS NULL"))
+        .drop("_coin", "_known")
     )
 
 

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mentionlake.operators.skew import broadcast_if_small
+from mentionlake.operators.skew import lookup_join
 from mentionlake.scratch import materialize
 
 
@@ -41,7 +41,7 @@ def exact_percentiles(
     )
     # Written down, it is known to be small, and the second scan needs no shuffle to join it.
     wanted = materialize(_holding_place(histogram, [*keys, "percent"], "bucket").drop("count", "size"))
-    inside = bucketed.join(broadcast_if_small(wanted), [*keys, "bucket"])
+    inside = lookup_join(bucketed, wanted, [*keys, "bucket"])
     values = inside.groupBy(*keys, "percent", "place", value).count()
     found = _holding_place(values, [*keys, "percent"], value)
     return found.groupBy(*keys).agg(

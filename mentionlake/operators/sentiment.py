@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mentionlake.functions.text import has_mixed_case, is_all_caps, tokens
-from mentionlake.operators.skew import broadcast_if_small
+from mentionlake.operators.skew import lookup_join, measured
 
 # The paper's measured effects on a word's valence.
 CAPITALS_GAIN = 0.733
@@ -102,11 +102,12 @@ def _weighed_words(
     texts: DataFrame, lexicon: DataFrame, keys: Sequence[str], carried: Sequence[str], rules: RuleSet
 ) -> DataFrame:
     """A row per sentiment word, and one per text that holds its `carried` columns as `_row`."""
-    vocabulary = broadcast_if_small(rules.vocabulary(lexicon).selectExpr("token", "struct(*) AS entry"))
+    vocabulary = measured(rules.vocabulary(lexicon).selectExpr("token", "struct(*) AS entry"))
 
     def look_up(words: DataFrame, n: int) -> DataFrame:
+        keyed = words.withColumn(f"token{n}", F.lower(f"written{n}"))
         entries = vocabulary.toDF(f"token{n}", f"entry{n}")
-        return words.join(entries, F.expr(f"lower(written{n}) = token{n}"), "left")
+        return lookup_join(keyed, entries, [f"token{n}"], "left", salt_by=[*keys, "pos"])
 
     is_first = "coalesce(pos, 0) = 0"
     words = texts.selectExpr(

@@ -1,53 +1,87 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot from a hundredth of all rows on, unless one task handles that many with ease.
-HOT_SHARE = 0.01
+from mentionlake.scratch import materialize
+from mentionlake.session import shuffle_partitions
+
+# A key is hot once it has half the rows of an average shuffle partition, unless one task handles
+# that many with ease.
+HOT_PARTITION_SHARE = 0.5
 HOT_ROWS = 50_000
 
 MAX_BROADCAST_BYTES = 16 << 20
 
+_UNKNOWN_SIZE = 2**63 - 1
+_MOST_TRACKED_KEYS = 1_000_000
+
+# For the hash of each hot key, the number of parts that its rows are split into.
+HotKeys = Mapping[int, int]
+
 
-def _is_small(rows: DataFrame) -> bool:
-    """Whether the tables that `rows` scans are small, going by the size of their files."""
+def _scanned_bytes(rows: DataFrame) -> int:
     scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    sizes = (int(str(scans.apply(n).stats().sizeInBytes())) for n in range(scans.size()))
-    return sum(sizes) <= MAX_BROADCAST_BYTES
+    return sum(int(str(scans.apply(n).stats().sizeInBytes())) for n in range(scans.size()))
+
+
+def measured(lookup: DataFrame) -> DataFrame:
+    """`lookup` with a known size: one for which Spark has no statistics is written down first."""
+    return materialize(lookup) if _scanned_bytes(lookup) >= _UNKNOWN_SIZE else lookup
 
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Mark a lookup table for broadcast if it is small; a large one is left to a shuffled join.
+def is_small(lookup: DataFrame) -> bool:
+    """Whether `lookup` may be broadcast, going by the size of the files that it scans.
 
-    `lookup` may filter, project or aggregate the tables that it scans, but not multiply their rows.
+    It may filter, project or aggregate those tables, but not multiply their rows.
     """
-    return F.broadcast(lookup) if _is_small(lookup) else lookup
+    return _scanned_bytes(lookup) <= MAX_BROADCAST_BYTES
+
+
+def _hot_from(rows: DataFrame, total: int) -> int:
+    return max(int(total * HOT_PARTITION_SHARE / shuffle_partitions(rows.sparkSession)), HOT_ROWS)
+
+
+def _split(counts: Iterable[tuple[int, int]], hot_from: int) -> HotKeys:
+    """Give each hot key a power of two of parts, enough for each to be well below hot."""
+    return {key: 2 << (count // hot_from).bit_length() for key, count in counts if count >= hot_from}
 
 
-def hot_keys(rows: DataFrame, on: Sequence[str], row_count: int | None = None) -> list[int]:
-    """Hashes of the hot keys, at most a hundred, found with a sketch in one pass.
+def hot_keys(rows: DataFrame, on: Sequence[str], row_count: int | None = None) -> HotKeys:
+    """The hot keys, at most two per shuffle partition, found with a sketch in one pass.
 
     The pass is skipped if `row_count` shows that no key can be hot.
     """
     if row_count is not None and row_count < HOT_ROWS:
-        return []
-    most = int(1 / HOT_SHARE)
+        return {}
+    most = min(int(shuffle_partitions(rows.sparkSession) / HOT_PARTITION_SHARE), _MOST_TRACKED_KEYS)
+    tracked = min(max(10 * most, 1000), _MOST_TRACKED_KEYS)
     frequent, total = (
         rows.select(F.xxhash64(*on).alias("key"))
-        .agg(F.expr(f"approx_top_k(key, {most}, {most * 10})"), F.count("*"))
+        .agg(F.expr(f"approx_top_k(key, {most}, {tracked})"), F.count("*"))
         .first()
     )
-    return [key for key, count in frequent if count >= max(total * HOT_SHARE, HOT_ROWS)]
+    return _split(frequent, _hot_from(rows, total))
 
 
-def hot_keys_of_counts(counts: DataFrame, on: Sequence[str], count: str) -> list[int]:
+def hot_keys_of_counts(counts: DataFrame, on: Sequence[str], count: str) -> HotKeys:
     """`hot_keys`, from a table that has one row per key with its number of rows in `count`."""
-    total = counts.selectExpr(f"sum({count}) AS total").scalar()
-    hot = counts.where(F.col(count) >= F.greatest(total * HOT_SHARE, F.lit(HOT_ROWS)))
-    return [row[0] for row in hot.select(F.xxhash64(*on)).collect()]
+    total, largest = counts.agg(F.sum(count), F.max(count)).first()
+    hot_from = _hot_from(counts, total or 0)
+    if (largest or 0) < hot_from:
+        return {}
+    return _split(counts.where(F.col(count) >= hot_from).select(F.xxhash64(*on), count).collect(), hot_from)
+
+
+def _parts(on: Sequence[str], hot: HotKeys) -> Column:
+    keys_by_parts = defaultdict(list)
+    for key, parts in hot.items():
+        keys_by_parts[parts].append(key)
+    cases = (F.when(F.xxhash64(*on).isin(keys), parts) for parts, keys in keys_by_parts.items())
+    return F.coalesce(*cases, F.lit(1))
 
 
 def salted_join(
@@ -55,24 +89,38 @@ def salted_join(
     per_key: DataFrame,
     on: Sequence[str],
     how: str = "inner",
-    hot: Sequence[int] | None = None,
+    hot: HotKeys | None = None,
+    salt_by: Sequence[Column | str] | None = None,
 ) -> DataFrame:
-    """`rows.join(per_key, on, how)` for an inner or left join, with hot keys spread over tasks.
+    """`rows.join(per_key, on, how)` for an inner or any left join, with hot keys spread over tasks.
 
-    The rows of a hot key are salted by their content, which a retried task reproduces, and its partner
-    is copied once per salt. Which keys count as `hot` affects only speed. The key columns must have
-    the same types on both sides.
+    The rows of a hot key are salted by their content, or by the columns `salt_by`, which a retried task
+    reproduces, and its partner is copied once per salt. Which keys count as `hot` affects only speed.
+    The key columns must have the same types on both sides.
     """
     hot = hot_keys(rows, on) if hot is None else hot
     if not hot:
         return rows.join(per_key, list(on), how)
-    spread = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(F.xxhash64(*on).isin(*hot), spread).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
-    copies = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    parts = _parts(on, hot)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*(salt_by or rows.columns)), parts))
+    copies = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    salt_by: Sequence[Column | str] | None = None,
+) -> DataFrame:
+    """Join `rows` to a lookup table: by broadcast if it is small, and else by a `salted_join`."""
+    lookup = measured(lookup)
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), list(on), how)
+    return salted_join(rows, lookup, on, how, salt_by=salt_by)
+
+
 def balanced_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """An inner join in which either side may have hot keys; each is salted on the side where it is."""
     hot = hot_keys(right, on)

@@ -8,11 +8,11 @@ from mentionlake.functions.times import day_of, week_of
 from mentionlake.operators.channels import pool_channels
 from mentionlake.operators.filters import posts_only, with_coin
 from mentionlake.operators.ordered import assign_ids
-from mentionlake.operators.skew import broadcast_if_small
 
 AUTHOR_SKETCH_SCHEMA = "crypto_id bigint, fetch_day date, sketch binary"
 
 _TERM_SHARDS = 8
+_COINS_PER_BLOCK = 32
 
 
 def _authorship(social: DataFrame) -> DataFrame:
@@ -95,22 +95,23 @@ def audience_overlap(social: DataFrame, precision: int = 13) -> DataFrame:
     """For every two coins, how many authors post about either and how many about both.
 
     The posts are reduced to one Theta sketch per coin, of 2^`precision` hashes at most. The work
-    after that depends on the number of coins alone: one comparison per row of the result.
+    after that depends on the number of coins alone: one comparison per row of the result. Coins meet in
+    blocks, so a sketch is shuffled once per block and not once per partner.
     """
     sketches = (
         _authorship(social).groupBy("crypto_id").agg(F.theta_sketch_agg("author", precision).alias("sketch"))
     )
-    audiences = assign_ids(sketches, ["crypto_id"], column="place")
-    pairs = (
-        audiences.where("place > 1")
-        .selectExpr("place AS place_b")
-        .repartition(social.sparkSession.sparkContext.defaultParallelism, "place_b")
-        .withColumn("place_a", F.expr("explode(sequence(1L, place_b - 1))"))
+    audiences = assign_ids(sketches, ["crypto_id"], start=0, column="place")
+    blocks = audiences.groupBy(F.expr(f"place DIV {_COINS_PER_BLOCK} AS block")).agg(
+        F.expr("collect_list(struct(crypto_id, sketch))")
     )
-    lookup = broadcast_if_small(audiences)
+    later = blocks.toDF("block_b", "coins_b").withColumn("block_a", F.expr("explode(sequence(0L, block_b))"))
     estimates = (
-        pairs.join(lookup.toDF("coin_b", "b", "place_b"), "place_b", "left")
-        .join(lookup.toDF("coin_a", "a", "place_a"), "place_a", "left")
+        later.join(blocks.toDF("block_a", "coins_a"), "block_a")
+        .repartition(social.sparkSession.sparkContext.defaultParallelism, "block_a", "block_b")
+        .selectExpr("inline(coins_a) AS (coin_a, a)", "coins_b")
+        .selectExpr("coin_a", "a", "inline(coins_b) AS (coin_b, b)")
+        .where("coin_a < coin_b")
         .selectExpr(
             "coin_a",
             "coin_b",

@@ -32,6 +32,10 @@ def build_session(
     return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def in_parallel(spark: SparkSession, *tasks: Callable[[], object]) -> list:
     """Run independent Spark actions side by side, so that one's tail does not idle the cluster.
 

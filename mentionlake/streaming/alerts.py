@@ -14,7 +14,7 @@ from mentionlake.functions.text import links
 from mentionlake.functions.times import day_of
 from mentionlake.operators.filters import in_period, posts_only, with_coin
 from mentionlake.operators.ordered import running
-from mentionlake.operators.skew import balanced_join, broadcast_if_small
+from mentionlake.operators.skew import balanced_join, lookup_join
 from mentionlake.schemas import NEWS, SOCIAL
 from mentionlake.scratch import materialize_and_measure
 from mentionlake.sources.table import Table
@@ -43,7 +43,7 @@ def _lead_changes(posts: DataFrame, announced: DataFrame) -> DataFrame:
     # Of equal scores, the earliest makes the greatest claim.
     claim = "struct(score, TIMESTAMP_NTZ '1970-01-01' - fetch_date AS age, ~id AS reversed_id)"
     challengers = (
-        posts.join(broadcast_if_small(leaders), "crypto_id", "left")
+        lookup_join(posts, leaders, ["crypto_id"], "left")
         .where("leader IS NULL OR score > leader.score")
         .withColumn("claim", F.expr(claim))
     )
@@ -113,16 +113,16 @@ def stream_sentiment_flips(
     return upsert_into(totals, daily, keys, checkpoint, lambda: announce_flips(daily, sink))
 
 
-def _shares(sightings: DataFrame, hours: int) -> DataFrame:
-    """The pairs of an article and a link to it of which at least one `is_new`."""
-    articles = sightings.where(f"channel = '{NEWS}'").selectExpr(
-        "url", "id AS news_id", "crypto_id", "fetch_date AS article_time", "is_new AS new_article"
+def _shares(with_links: DataFrame, with_articles: DataFrame, hours: int) -> DataFrame:
+    """The pairs of a link among the first sightings and its article among the second."""
+    articles = with_articles.where(f"channel = '{NEWS}'").selectExpr(
+        "url", "id AS news_id", "crypto_id", "fetch_date AS article_time"
     )
-    linking = sightings.where(f"channel = '{SOCIAL}'").selectExpr(
-        "url", "id AS social_id", "score", "fetch_date", "is_new"
+    linking = with_links.where(f"channel = '{SOCIAL}'").selectExpr(
+        "url", "id AS social_id", "score", "fetch_date"
     )
     return balanced_join(linking, articles, ["url"]).where(
-        f"(is_new OR new_article) AND abs(fetch_date - article_time) <= INTERVAL {hours} HOURS"
+        f"abs(fetch_date - article_time) <= INTERVAL {hours} HOURS"
     )
 
 
@@ -151,11 +151,9 @@ def stream_article_shares(
         if first is None:
             return
         waiting = in_period(seen.read(), "fetch_date", first - reach, last + reach).drop("fetch_day")
-        both = waiting.withColumn("is_new", F.lit(False)).unionByName(
-            arrived.withColumn("is_new", F.lit(True))
-        )
+        by_new_links = _shares(arrived, waiting.unionByName(arrived), hours)
         # In this order, a replayed batch never finds its own rows waiting.
-        sink.append(_shares(both, hours), load)
+        sink.append(by_new_links.unionByName(_shares(waiting, arrived, hours)), load)
         seen.append(arrived, load)
 
     sightings = articles.unionByName(linking, allowMissingColumns=True).where("url IS NOT NULL")

@@ -103,6 +103,13 @@ def test_a_salted_join_keeps_every_row_and_spreads_the_hot_key(spark):
     assert largest_task_share(salted) < 0.5 < largest_task_share(plain)
 
 
+def test_a_key_is_hot_by_the_rows_of_a_partition_and_is_split_by_its_size(spark, monkeypatch):
+    monkeypatch.setattr("mentionlake.operators.skew.shuffle_partitions", lambda _: 1000)
+    rows = spark.range(100_000).selectExpr("CASE WHEN id < 300 THEN -1 WHEN id < 30300 THEN -2 ELSE id END AS key")
+    smaller, larger = sorted(hot_keys(rows, ["key"]).values())
+    assert 300 / smaller < 50 and 30_000 / larger < 50 and larger > 16 * smaller
+
+
 def test_a_balanced_join_spreads_the_hot_keys_of_both_sides(spark):
     left = spark.range(3000).selectExpr("IF(id < 100, id, 1) AS key", "id AS a")
     right = spark.range(3000).selectExpr("IF(id < 100, id, 2) AS key", "id AS b")

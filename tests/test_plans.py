@@ -3,9 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from mentionlake.operators.constraints import check_foreign_key
 from mentionlake.operators.dedup import new_mentions
+from mentionlake.operators.sentiment import score_sentiment
 from mentionlake.queries import all_queries
 from mentionlake.schemas import STAGED_KEY
 from mentionlake.sources.landed import LandedTables
@@ -77,3 +79,17 @@ def test_a_lookup_is_broadcast_only_while_its_files_are_small(spark, data_root,
     for limit, expected in ((size, "BroadcastHashJoin"), (size - 1, "SortMergeJoin")):
         monkeypatch.setattr("mentionlake.operators.skew.MAX_BROADCAST_BYTES", limit)
         assert expected in explain(check_foreign_key(tables.social, tables.catalog))
+
+
+def test_a_small_lexicon_in_memory_is_broadcast(spark, explain):
+    lexicon = spark.createDataFrame([("good", "word", 2.0)], "token string, kind string, valence double")
+    scoring = explain(score_sentiment(spark.range(9), F.lit("so good"), lexicon, ["id"]))
+    assert "BroadcastHashJoin" in scoring and "SortMergeJoin" not in scoring
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_large_lexicon_gets_a_salted_join(spark, explain):
+    lexicon = spark.createDataFrame([("good", "word", 2.0)], "token string, kind string, valence double")
+    scored = score_sentiment(spark.range(90), F.lit("so good"), lexicon, ["id"])
+    assert re.search(r"hashpartitioning\(token0#\d+, _salt", explain(scored))
+    assert {float(row.sentiment_score) for row in scored.collect()} == {0.4588}
