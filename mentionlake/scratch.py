@@ -6,7 +6,7 @@ its true size, so that Spark broadcasts it only when it really is small.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -61,6 +61,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what `compute` returns, and remove the scratch tables that it needed on the way."""
+    path = scratch_path(spark, "table")
+    with scratch_scope(spark):
+        rows = compute()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, object]:
     """Like `materialize`, and evaluate the aggregate `measure` during the same pass."""
     observation = Observation()

@@ -13,6 +13,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def uri(self, path: str) -> str:
+        """The path with its scheme and authority, for readers that lack Hadoop's defaults."""
+        return self._fs.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def children(self, folder: str) -> list[str]:
         """Sorted names of the entries in `folder`; none if it does not exist."""
         if not self.exists(folder):
