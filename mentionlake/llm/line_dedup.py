@@ -131,6 +131,23 @@ def _delete_runs(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Ar
         yield pa.array(list(map(_without_runs, texts.to_pylist(), runs.to_pylist())), result)
 
 
+def _rewritten(docs: DataFrame, min_lines: int, min_words: int, id_column: str, text: str) -> DataFrame:
+    """Each `row` as a struct that holds its new text, and the number of `lines` that it lost."""
+    if min_lines < 1 or min_words < 1:
+        raise ValueError("min_lines and min_words must be positive")
+    find = partial(_repeated_runs, docs, min_lines, min_words, id_column, text)
+    runs = materialize_result(docs.sparkSession, find)
+
+    rows = docs.select(_identity(id_column, text).alias("doc"), F.struct("*").alias("row"))
+    original = F.col("row")[text]
+    affected = F.when(F.col("runs").isNotNull(), whole_text(original).cast("binary"))
+    return (
+        rows.join(runs, "doc", "left")
+        .withColumn("new", F.arrow_udf(_delete_runs, "text string, lines bigint")(affected, "runs"))
+        .select(F.col("row").withField(text, F.coalesce("new.text", original)).alias("row"), "new.lines")
+    )
+
+
 def remove_repeated_lines(
     docs: DataFrame,
     min_lines: int = 3,
@@ -149,14 +166,15 @@ def remove_repeated_lines(
     Rows equal in id and text are one document and get one result. Other rows with equal ids are ordered
     by a hash of their text, and rows without an id come last.
     """
-    if min_lines < 1 or min_words < 1:
-        raise ValueError("min_lines and min_words must be positive")
-    find = partial(_repeated_runs, docs, min_lines, min_words, id_column, text)
-    runs = materialize_result(docs.sparkSession, find)
+    rewritten = _rewritten(docs, min_lines, min_words, id_column, text)
+    return rewritten.select(F.col("row").withField(output, F.col("lines")).alias("row")).select("row.*")
 
-    rows = docs.select(_identity(id_column, text).alias("doc"), F.struct("*").alias("row"))
-    original = F.col("row")[text]
-    affected = F.when(F.col("runs").isNotNull(), whole_text(original).cast("binary"))
-    rewritten = F.arrow_udf(_delete_runs, "text string, lines bigint")(affected, "runs")
-    row = F.col("row").withField(text, F.coalesce("new.text", original)).withField(output, F.col("new.lines"))
-    return rows.join(runs, "doc", "left").withColumn("new", rewritten).select(row.alias("row")).select("row.*")
+
+def drop_repeated_lines(
+    docs: DataFrame, min_lines: int = 3, min_words: int = 50, id_column: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """Like `remove_repeated_lines`, but it adds no column and drops the rows that were all repeats."""
+    rewritten = _rewritten(docs, min_lines, min_words, id_column, text)
+    remains = (F.col("lines") == 0) | (F.col("row")[text] != "")
+    # A filter would be pushed below the projection, and rewrite every text a second time.
+    return rewritten.select(F.inline(F.when(remains, F.array("row"))))

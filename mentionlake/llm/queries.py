@@ -19,11 +19,13 @@ from mentionlake.llm.packing import pack_harmonic, unpack_pieces
 from mentionlake.llm.records import RecordSet
 from mentionlake.llm.secret_scan import PATTERNS, scan_secrets
 from mentionlake.llm.tokens import read_tokenizer, token_count, token_ids
+from mentionlake.llm.toxicity import fit_toxicity_model, score_toxicity
 from mentionlake.scratch import scratch_path
 
 WORD_TOKENIZER, WORD_END_ID = "word_bpe_49k.json", 1
 BYTE_TOKENIZER, BYTE_END_ID = "byte_bpe_50k.json", 2
 SEQUENCE_TOKENS = 2048
+TOXIC_FROM = 0.3
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -76,6 +78,18 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, learned from the labels with a quarter of the documents held out."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, 4)
+    model = fit_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model, output="score").select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+    )
+
+
 def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as records in scratch space, and give each one's place and checksum as read back."""
     encode = partial(token_ids, tokenizer=read_tokenizer(BYTE_TOKENIZER), end_id=BYTE_END_ID)
