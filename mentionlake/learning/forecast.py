@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mentionlake.functions.times import days_between
 from mentionlake.operators.channels import count_daily, fill_days
-from mentionlake.operators.filters import before, since
+from mentionlake.operators.filters import before
 from mentionlake.scratch import materialize_and_measure
 
 
@@ -16,18 +16,17 @@ def forecast_mentions(
     mentions: DataFrame,
     first: date,
     days: int = 7,
-    history_days: int = 56,
     half_life_days: float = 21,
 ) -> DataFrame:
     """Each coin's most likely number of fetched mentions on the `days` from `first` on.
 
-    Only earlier rows are used. The expected count is the coin's level times a weekday factor that
+    All earlier rows are used. The expected count is the coin's level times a weekday factor that
     all coins share. The level is a recency-weighted mean in which bursts are cut down to three
     Poisson deviations above the coin's median. The forecast is the Poisson median of that
     expectation, which minimizes the absolute error.
     """
     start = datetime.combine(first, time())
-    past = since(before(mentions, "fetch_date", start), "fetch_date", start, timedelta(history_days))
+    past = before(mentions, "fetch_date", start)
     daily, earliest = materialize_and_measure(count_daily(past, "fetch_date"), F.min("day"))
     yesterday = first - timedelta(days=1)
     coins = catalog.select("crypto_id")

@@ -1,5 +1,7 @@
 """Grouping headlines into topics."""
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF
@@ -8,6 +10,9 @@ from pyspark.sql import functions as F
 
 from mentionlake.functions.text import TERM_PATTERN, lower_terms
 
+# Beyond so many, the number of partitions and their size grow alike.
+_HEADLINES_IN_ONE_PARTITION = 1000
+
 
 def _worded(news: DataFrame) -> DataFrame:
     with_terms = news.where(F.col("headline").rlike(TERM_PATTERN))
@@ -17,7 +22,11 @@ def _worded(news: DataFrame) -> DataFrame:
 def train_topics(
     news: DataFrame, topics: int = 12, features: int = 1 << 14, iterations: int = 15, seed: int = 1
 ) -> PipelineModel:
-    """Cluster the headlines' sets of terms by cosine similarity (spherical k-means)."""
+    """Cluster the headlines' sets of terms by cosine similarity (spherical k-means).
+
+    The random start draws from each partition in turn, so the headlines are first laid out by their ids.
+    The topics then depend on the rows and the seed, and not on the files or the cluster.
+    """
     # A headline of one empty term keeps the fit defined when there are no others.
     anchor = news.sparkSession.range(1, numPartitions=1).selectExpr("id", "array('') AS terms")
     stages = [
@@ -31,7 +40,9 @@ def train_topics(
         ),
     ]
     headlines = _worded(news)
-    return Pipeline(stages=stages).fit(anchor if headlines.isEmpty() else headlines)
+    partitions = math.ceil(math.sqrt(headlines.count() / _HEADLINES_IN_ONE_PARTITION))
+    laid_out = headlines.repartition(partitions, "id").sortWithinPartitions("id", "terms") if partitions else anchor
+    return Pipeline(stages=stages).fit(laid_out)
 
 
 def assign_topics(model: PipelineModel, news: DataFrame) -> DataFrame:

@@ -150,3 +150,15 @@ def test_topics_cope_with_fewer_headlines_than_topics(spark, headlines):
     news = build.news(spark, *({"headline": headline} for headline in headlines))
     assigned = topics.assign_topics(topics.train_topics(news), news)
     assert tuples(assigned, "topic_no") == [(0,) for headline in headlines if terms(headline)]
+
+
+def test_the_forecast_reads_all_earlier_days(spark):
+    posts = [{"fetch_date": ago(days=age)} for age in range(1, 113) for _ in range(40 if age > 56 else 2)]
+    coin = build.catalog(spark, (1, "A", "Alpha"))
+    assert forecast.forecast_mentions(coin, build.social(spark, *posts), date(2024, 1, 31), 1).first().predicted == 7
+
+
+def test_topics_do_not_depend_on_partitioning(spark, folder):
+    news = spark.read.parquet(str(folder / "news_mentions.parquet"))
+    first, second = (topics.assign_topics(topics.train_topics(each), news) for each in (news, news.repartition(7)))
+    assert tuples(first) == tuples(second)
