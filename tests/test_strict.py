@@ -61,13 +61,20 @@ def test_long_chains_do_not_take_a_pass_per_link(spark):
     assert cuts(spark, items, max_passes=3) == cuts_one_by_one(items, set())
 
 
-def test_a_group_too_large_for_one_task_stays_in_the_passes(spark, monkeypatch):
-    monkeypatch.setattr("mentionlake.operators.strict.MAX_GROUP_ITEMS", 6)
-    items = items_of(chain(8) + chain(5, "v"))
+def test_a_chain_of_a_hundred_thousand_pages_takes_a_few_passes(spark):
+    items = items_of(chain(100_000))
+    assert cuts(spark, items, max_passes=3) == cuts_one_by_one(items, set())
+
+
+def test_chains_and_one_huge_page_run_through_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr("mentionlake.operators.strict.BLOCK_ITEMS", 25)
+    huge = [f"h{n}" for n in range(40)]
+    items = items_of([*chain(21), [*huge[:5], "u0", *huge[5:]], *chain(40, "h")])
     assert cuts(spark, items) == cuts_one_by_one(items, set())
 
 
-def test_an_unsettled_result_is_refused(spark):
+def test_an_unsettled_result_is_refused(spark, monkeypatch):
+    monkeypatch.setattr("mentionlake.operators.strict.BLOCK_ITEMS", 4)
     with pytest.raises(UnsettledError):
         cuts(spark, items_of(chain(8)), max_passes=1)
 
