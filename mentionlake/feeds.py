@@ -46,6 +46,11 @@ class Field:
     may_be_absent: bool = True
     may_be_null: bool = True
 
+    def is_broken(self, raw: Column, value: Column) -> Column:
+        """Whether the JSON `raw`, which `read` made into `value`, is not what the field allows."""
+        unusable = F.when(F.is_variant_null(raw), not self.may_be_null).otherwise(value.isNull())
+        return F.when(raw.isNull(), not self.may_be_absent).otherwise(unusable)
+
 
 def required(path: str, read: Reader = json_text) -> Field:
     return Field(path, read, may_be_absent=False, may_be_null=False)
@@ -116,10 +121,11 @@ WIRE_DESK = Feed(
     },
 )
 
-DEFAULT_SOCIAL_SITE = "https://social.example"
+# The site of the sample tables. A deployment names its own.
+SAMPLE_SOCIAL_SITE = "https://social.example"
 
 
-def social_feed(site: str = DEFAULT_SOCIAL_SITE) -> Feed:
+def social_feed(site: str) -> Feed:
     """The social listing feed. Its permalinks are relative to `site`."""
     return Feed(
         "Reddit",
@@ -139,7 +145,7 @@ def social_feed(site: str = DEFAULT_SOCIAL_SITE) -> Feed:
     )
 
 
-REDDIT = social_feed()
+REDDIT = social_feed(SAMPLE_SOCIAL_SITE)
 
 # The feeds that are ingested unless the caller lists others.
 BUILT_IN_FEEDS = (NYT, GUARDIAN, REDDIT)

@@ -83,9 +83,11 @@ def links(text: Column | str, strip_query: bool = False) -> Column:
 
 
 def canonical_url(url: Column | str) -> Column:
-    """The url in lower case, without its fragment, tracking parameters and final slashes."""
-    bare = F.regexp_replace(F.lower(F.trim(url)), f"(?s)#.*|[?&]({_TRACKING_PARAMETERS})=[^&#]*", "")
-    return F.rtrim(bare, F.lit("/"))
+    """The url in lower case, without its fragment, its tracking parameters and the slashes that end its path."""
+    parts = F.split(F.substring_index(F.lower(F.trim(url)), "#", 1), r"\?", 2)
+    ignored = rf"\A(({_TRACKING_PARAMETERS})(=|\z)|\z)"
+    kept = F.filter(F.split(F.get(parts, 1), "&"), lambda parameter: ~parameter.rlike(ignored))
+    return F.concat_ws("?", F.rtrim(parts[0], F.lit("/")), F.nullif(F.array_join(kept, "&"), F.lit("")))
 
 
 def named_accounts(text: Column | str) -> Column:

@@ -16,7 +16,7 @@ from mentionlake.schemas import MESSAGE_KEY
 MALFORMED = "malformed"
 NO_ITEMS = "no_items"
 
-_COIN = Field(COIN_KEY, json_integer, may_be_absent=False)
+COIN = Field(COIN_KEY, json_integer, may_be_absent=False)
 
 
 def route_messages(messages: DataFrame, feed: Feed) -> DataFrame:
@@ -41,15 +41,6 @@ def explode_items(pages: DataFrame, path: str) -> DataFrame:
     return pages.select("*", items).drop("page")
 
 
-def _breaks(name: str, field: Field) -> str:
-    """SQL that is true if `_raw_<name>`, read into `name`, is not what the field allows."""
-    return (
-        f"CASE WHEN _raw_{name} IS NULL THEN {not field.may_be_absent}"
-        f" WHEN is_variant_null(_raw_{name}) THEN {not field.may_be_null}"
-        f" ELSE {name} IS NULL END"
-    )
-
-
 def flatten_feed(messages: DataFrame, feed: Feed) -> DataFrame:
     """Account for all of a feed's distinct messages and their items.
 
@@ -62,19 +53,19 @@ def flatten_feed(messages: DataFrame, feed: Feed) -> DataFrame:
         F.expr("msg_time AS fetch_date"),
         F.expr(f"IF(status = '{OK}', '{NO_ITEMS}', status) AS _why_empty"),
         F.expr(f"IF(status = '{OK}', NULL, make_valid_utf8(string(msg_value))) AS _text"),
-        json_field("page", _COIN.path).alias("_raw_crypto_id"),
+        json_field("page", COIN.path).alias("_raw_crypto_id"),
         "page",
     )
     items = explode_items(pages, feed.items).withColumns(
         {f"_raw_{name}": json_field("item", field.path) for name, field in feed.fields.items()}
     )
-    fields = {"crypto_id": _COIN, **feed.fields}
+    fields = {"crypto_id": COIN, **feed.fields}
     items = items.withColumns(
         {name: field.read(F.expr(f"_raw_{name}")) for name, field in fields.items()}
     )
 
     faults = [
-        F.expr(" OR ".join(_breaks(name, field) for name, field in fields.items())),
+        *(field.is_broken(F.col(f"_raw_{name}"), F.col(name)) for name, field in fields.items()),
         ~is_json_object("item"),
         *(
             ~is_json_object("item", path) & F.isnotnull(json_field("item", path))

@@ -2,10 +2,10 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mentionlake.feeds import DECLARED_FEEDS, Feed
+from mentionlake.feeds import DECLARED_FEEDS, Feed, Field
 from mentionlake.functions.json_values import is_json_object, json_field, json_type
 from mentionlake.functions.measures import count_distinct_mentions, ratio
 from mentionlake.functions.text import canonical_url, joined
@@ -14,29 +14,43 @@ from mentionlake.operators.coin_names import coin_occurrences
 from mentionlake.operators.constraints import check_rows
 from mentionlake.operators.decoding import parse_pages
 from mentionlake.operators.filters import with_coin
-from mentionlake.operators.flatten import explode_items, route_messages
+from mentionlake.operators.flatten import COIN, explode_items, route_messages
 from mentionlake.operators.unions import union_all
 from mentionlake.schemas import MENTIONS, NEWS, SOCIAL
 
 
 def payload_drift(messages: DataFrame, feeds: Iterable[Feed] = DECLARED_FEEDS) -> DataFrame:
-    """Per topic, field and JSON type: how many items had it, and from when to when.
+    """Per topic, field and JSON type: how many items had it, how many it made `malformed`, and when.
 
-    When a source changes its format, this shows which field is turning its items malformed.
+    When a source changes its format, this shows which field is at fault. The fields include the objects
+    that hold others, the coin of the message, and the item itself as `(item)`.
     """
 
+    def finding(name: str, raw: Column, is_broken: Column) -> Column:
+        return F.struct(F.lit(name).alias("field"), json_type(raw).alias("json_type"), is_broken.alias("broken"))
+
+    def leaf(parent: str, field: Field) -> Column:
+        raw = json_field(parent, field.path)
+        return finding(field.path, raw, field.is_broken(raw, field.read(raw)))
+
+    def container(path: str) -> Column:
+        raw = json_field("item", path)
+        return finding(path, raw, raw.isNotNull() & ~is_json_object(raw))
+
     def field_types(feed: Feed) -> DataFrame:
-        pages = parse_pages(route_messages(messages, feed))
-        paths = [field.path for field in feed.fields.values()]
-        types = F.map_from_arrays(F.lit(paths), F.array(*(json_type(json_field("item", p)) for p in paths)))
-        items = explode_items(pages, feed.items).where(is_json_object("item"))
-        return items.select("topic", "msg_time", F.explode(types).alias("field", "json_type"))
+        pages = parse_pages(route_messages(messages, feed)).withColumn("coin", leaf("page", COIN))
+        whole = F.array(finding("(item)", F.col("item"), ~is_json_object("item")), "coin")
+        parts = F.array(*map(container, feed.containers), *(leaf("item", f) for f in feed.fields.values()))
+        findings = F.concat(whole, F.when(is_json_object("item"), parts).otherwise(F.array()))
+        items = explode_items(pages, feed.items).where("item_pos IS NOT NULL")
+        return items.select("topic", "msg_time", F.inline(findings))
 
     return (
         union_all(*map(field_types, feeds))
         .groupBy("topic", "field", "json_type")
         .agg(
             F.count("*").alias("items"),
+            F.count_if("broken").alias("malformed"),
             F.min("msg_time").alias("first_seen"),
             F.max("msg_time").alias("last_seen"),
         )
