@@ -85,3 +85,11 @@ def to_instant(timestamp: str) -> Column:
 def from_instant(instant: str) -> Column:
     """The inverse of `to_instant`."""
     return from_epoch(F.unix_micros(instant).cast("decimal(19,0)") / 1_000_000)
+
+
+def parse_interval(text: str) -> Column:
+    """The column's text, such as `24:00:00` or `1 day 02:30:00`, as an interval. Other text is an error."""
+    pattern = r"\A(?=.)(?:(\d+) days? ?)?(?:(\d+):(\d\d):(\d\d(?:\.\d{1,6})?))?\z"
+    parts = (F.zeroifnull(F.regexp_extract(text, pattern, n).try_cast("decimal(18,6)")) for n in (1, 2, 3, 4))
+    problem = F.raise_error(F.concat(F.lit("not an interval of days and hours: "), text))
+    return F.when(F.col(text).rlike(pattern), F.make_dt_interval(*parts)).when(F.isnotnull(text), problem)

@@ -1,17 +1,20 @@
-"""The whole application in one run."""
+"""The whole application in one run, for a scheduler to repeat after every crawl."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from mentionlake.jobs.crawl import publish_responses
-from mentionlake.jobs.ingest import IngestOptions, ingest_messages
+from mentionlake.jobs.ingest import DUPLICATE_URL, IngestOptions, ingested_mentions
 from mentionlake.jobs.snapshots import append_metrics
 from mentionlake.operators.channels import count_by_entity
+from mentionlake.operators.unions import union_all
 from mentionlake.plans.dashboard import summary
 from mentionlake.schemas import CHANNELS
 from mentionlake.sources.database import Database
-from mentionlake.sources.messages import MessageLog
+from mentionlake.sources.messages import FolderLog, MessageLog
+from mentionlake.streaming.ingest import ingest_new_messages
 
 # A folder keeps a response's id as its offset, which restores the order of fetch across topics.
 _FETCH_ORDER = ("fetch_date", "msg_offset", "topic", "msg_partition")
@@ -24,17 +27,30 @@ def crawl_to_dashboard(
     options: IngestOptions,
     as_of: datetime,
 ) -> DataFrame:
-    """Publish landed responses, ingest them, snapshot the metrics and return the coin overview.
+    """Publish landed responses, ingest the log's new messages, snapshot and return the coin overview.
 
     The overview also has each coin's newly stored mentions, as `added_news` and `added_social`.
     """
     publish_responses(responses, message_log)
-    messages = message_log.read(database.spark, options.topics)
-    load = ingest_messages(database, messages, options, order=_FETCH_ORDER)
+    loads = ingest_new_messages(database, message_log, options, _FETCH_ORDER)
     tables = database.state()
     append_metrics(database.metrics, tables, as_of)
     overview = summary(*tables, as_of)
     for channel in CHANNELS:
-        added = count_by_entity(database.mentions[channel].read_load(load), f"added_{channel}")
+        added = count_by_entity(database.mentions[channel].read_load(*loads), f"added_{channel}")
         overview = overview.join(added, "crypto_id", "left").fillna(0, [f"added_{channel}"])
     return overview
+
+
+def crawl_history(database: Database, message_log: FolderLog) -> DataFrame:
+    """Per crawl and source: the messages `published`, and their items `stored`, `duplicates` and `invalid`."""
+    refusal = f"IF(reason = '{DUPLICATE_URL}', 'duplicates', 'invalid')"
+    parts = (
+        (message_log.read(database.spark), "'published'"),
+        (ingested_mentions(database), "'stored'"),
+        (database.rejects.read().where("item_pos IS NOT NULL"), refusal),
+    )
+    source = ("msg_partition AS crawl_no", "topic AS source_name")
+    counts = (f"count_if(fate = '{name}') AS {name}" for name in ("published", "stored", "duplicates", "invalid"))
+    fates = union_all(*(rows.selectExpr(*source, f"{fate} AS fate") for rows, fate in parts))
+    return fates.groupBy("crawl_no", "source_name").agg(*map(F.expr, counts))

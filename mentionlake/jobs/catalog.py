@@ -14,10 +14,14 @@ from mentionlake.sources.database import Database
 
 
 def _configured_coins(database: Database, config_path: str) -> DataFrame:
-    """The file's complete entries that fit the catalog's columns; of those, the first per id."""
+    """The file's complete entries that fit the catalog's columns; of those, the first per id.
+
+    Trailing spaces beyond a length limit are cut.
+    """
     entries = read_catalog(database.spark, config_path).dropna(subset=list(CATALOG.required))
     for name, limit in CATALOG.max_lengths.items():
-        entries = entries.where(f"{name} IS NULL OR length({name}) <= {limit}")
+        entries = entries.where(f"{name} IS NULL OR length(rtrim({name})) <= {limit}")
+        entries = entries.withColumn(name, F.expr(f"left({name}, {limit})"))
     first = top_per_group(entries, ["crypto_id"], ["entry_no"], 1)
     return first.select("crypto_id", "name", "symbol")
 
@@ -33,7 +37,7 @@ def setup_database(database: Database, config_path: str) -> None:
 def reset_catalog(database: Database, config_path: str) -> DataFrame:
     """Start afresh: empty every table that refers to the catalog, then reload the catalog.
 
-    Returns each table's row count before and after.
+    Derived tables are emptied too. Returns the row count of the four main tables before and after.
     """
     coins = _configured_coins(database, config_path)
     dependents = (database.news, database.social, database.metrics)
@@ -45,9 +49,10 @@ def reset_catalog(database: Database, config_path: str) -> DataFrame:
         ]
 
     before = census("rows_before")
-    # Were the stream's past activity kept, it would take all the old snapshots again.
-    for table in (database.activity, *dependents):
-        table.truncate()
+    # Everything else is derived from the mentions, or records how they came in.
+    for table in database.stored_tables():
+        if table.name != database.catalog.name and table.version():
+            table.truncate()
     database.catalog.replace(apply_defaults(coins, CATALOG, utc_now()))
     return (
         union_all(*before, *census("rows_after"))

@@ -29,16 +29,28 @@ def write_manifest(spark: SparkSession, sources_path: str, coins_path: str, outp
     return spark.read.schema(manifest.schema).json(output)
 
 
+def _fingerprint(responses: DataFrame) -> str:
+    """A name for exactly these responses, in whatever order."""
+    count, digest = responses.agg(F.count("*"), F.bit_xor(F.xxhash64(*responses.columns))).first()
+    return f"{count}x{(digest or 0) % 2**64:016x}"
+
+
 def publish_responses(responses: DataFrame, sink: MessageLog) -> Published:
-    """Publish every response whose body is a JSON object to its source's topic, tagged with its coin."""
+    """Publish every response whose body is a JSON object to its source's topic, tagged with its coin.
+
+    Publishing the same responses to a folder again adds nothing.
+    """
     tagged = tag_responses(responses)
     tally = Observation()
     usable = F.col("status") == OK
     counts = (F.count_if(usable).alias("published"), F.count_if(~usable).alias("skipped"))
-    sink.publish(tagged.observe(tally, *counts).where(usable))
+    is_new = sink.publish_crawl(tagged.observe(tally, *counts).where(usable), _fingerprint(responses))
     skipped = tagged.where(~usable).selectExpr(
         "msg_offset AS response_id", "topic AS source_name", "status AS reason"
     )
+    if not is_new:
+        log.warning("these responses have been published before")
+        return Published(0, 0, skipped.limit(0))
     result = Published(**tally.get, skipped_responses=skipped)
     if result.skipped:
         log.warning("skipped %d responses whose body is not a JSON object", result.skipped)

@@ -5,13 +5,13 @@ after a crash at any point leaves the tables as one successful call would.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mentionlake.feeds import BUILT_IN_FEEDS, Feed
+from mentionlake.feeds import BUILT_IN_FEEDS, Feed, social_feed
 from mentionlake.functions.times import utc_now
 from mentionlake.operators.channels import opinion_text, pool_channels
 from mentionlake.operators.constraints import (
@@ -30,10 +30,11 @@ from mentionlake.operators.sentiment import CORE_RULES, RuleSet, score_sentiment
 from mentionlake.operators.strict import abort_on_first_error
 from mentionlake.operators.unions import union_all
 from mentionlake.schemas import CHANNELS, LINEAGE, MENTIONS, MESSAGE_KEY, MESSAGE_ORDER, NEWS, SOCIAL
-from mentionlake.scratch import materialize, scratch_scope
+from mentionlake.scratch import materialize_and_measure, scratch_scope
 from mentionlake.session import in_parallel
 from mentionlake.sources.database import Database
 from mentionlake.sources.table import new_load_name
+from mentionlake.sources.url_index import UrlIndex, buckets_of
 
 SKIP_ROW = "skip_row"
 ABORT_MESSAGE = "abort_message"
@@ -63,6 +64,11 @@ class IngestOptions:
     def topics(self) -> list[str]:
         return [feed.topic for feed in self.feeds]
 
+    def with_social_site(self, site: str) -> "IngestOptions":
+        """These options, with the permalinks of the social feed relative to `site`."""
+        social = social_feed(site)
+        return replace(self, feeds=[social if feed.topic == social.topic else feed for feed in self.feeds])
+
     def __post_init__(self):
         if self.on_error not in (SKIP_ROW, ABORT_MESSAGE):
             raise ValueError(f"on_error must be {SKIP_ROW!r} or {ABORT_MESSAGE!r}")
@@ -84,11 +90,11 @@ def _rejects(judged: DataFrame, stored: DataFrame, channel: str, arrival: list[s
     reasons = judged.selectExpr(
         f"'{channel}' AS channel",
         *(name for name in judged.columns if name in (*arrival, "fetch_date", *LINEAGE)),
-        f"coalesce(problem, '{DUPLICATE_URL}') AS reason",
+        f"coalesce(substring_index(problem, ',', 1), '{DUPLICATE_URL}') AS reason",
         "url",
         "record",
     )
-    return reasons.dropDuplicates(arrival).join(stored, arrival, "left_anti")
+    return reasons.join(stored, arrival, "left_anti").dropDuplicates(arrival)
 
 
 def append_mentions(
@@ -103,27 +109,28 @@ def append_mentions(
 
     Rows arrive in the order of the `page` columns and then `item_pos`, and get ids in that order.
     Those columns also identify a row across loads. Rows that are not stored go to the table `rejects`
-    with a reason.
+    with the first reason that applies. The work grows with the batch, not with the table.
     """
     table, schema, load = database.mentions[channel], MENTIONS[channel], load or new_load_name()
     if table.has_load(load):
         return load
-    arrival = [*page, "item_pos"]
+    arrival, index = [*page, "item_pos"], UrlIndex(table)
     if options.on_error == ABORT_MESSAGE:
         rows = rows.dropDuplicates(arrival)
     with scratch_scope(database.spark):
         checked = check_rows(add_nulls(rows, schema), schema, database.catalog.read()).drop(*VIOLATIONS)
-        checked, first_id = in_parallel(database.spark, partial(materialize, checked), table.next_id)
-        fresh, judged = _choose(checked, table.read(), page, options)
-        fresh = fresh.drop("problem", "record")
+        check = partial(materialize_and_measure, checked, buckets_of(checked))
+        (checked, buckets), first_id, _ = in_parallel(database.spark, check, table.next_id, index.update)
+        winners, judged = _choose(checked, index.candidates(buckets), page, options)
+        # Winners and ids are settled on the keys alone. The texts are shuffled once, for the rest.
+        ids = assign_ids(winners.select(*arrival), arrival, first_id)
+        valid = checked.where("problem IS NULL").drop("id", "problem", "record")
+        fresh = valid.repartition(*arrival).join(ids, arrival).dropDuplicates(arrival)
         if options.lexicon is not None:
-            # Scoring and numbering share this one shuffle.
-            fresh = fresh.repartitionByRange(*arrival)
             fresh = score_sentiment(fresh, opinion_text(channel), options.lexicon, arrival, options.rules)
-        numbered = assign_ids(fresh, arrival, first_id)
         # The mentions go last, since their load marks the whole call as done.
-        database.rejects.append(_rejects(judged, numbered, channel, arrival), f"{load}.{channel}")
-        table.append(apply_defaults(numbered, schema, utc_now()), load)
+        database.rejects.append(_rejects(judged, ids, channel, arrival), f"{load}.{channel}")
+        table.append(apply_defaults(fresh, schema, utc_now()), load)
     return load
 
 
@@ -183,23 +190,22 @@ def ingested_mentions(database: Database) -> DataFrame:
     return pooled.where("topic IS NOT NULL").select(*MESSAGE_KEY, "item_pos", *described)
 
 
-def rejects_of(database: Database, load: str) -> DataFrame:
-    """The messages and items that a load did not store, each with its `reason`."""
-    parts = (*CHANNELS, _UNROUTED)
-    return union_all(*(database.rejects.read_load(f"{load}.{part}") for part in parts))
+def rejects_of(database: Database, *loads: str) -> DataFrame:
+    """The messages and items that the loads did not store, each with its `reason`."""
+    return database.rejects.read_load(*(f"{load}.{part}" for load in loads for part in (*CHANNELS, _UNROUTED)))
 
 
-def stopping_items(database: Database, load: str) -> DataFrame:
-    """For a load in the strict mode: every abandoned message, with the item that stopped it."""
-    return rejects_of(database, load).where(f"item_pos IS NOT NULL AND reason <> '{ABANDONED}'")
+def stopping_items(database: Database, *loads: str) -> DataFrame:
+    """For loads in the strict mode: every abandoned message, with the item that stopped it."""
+    return rejects_of(database, *loads).where(f"item_pos IS NOT NULL AND reason <> '{ABANDONED}'")
 
 
-def load_report(database: Database, load: str) -> DataFrame:
-    """How many rows of a load were stored, and how many rejected for which reason, per channel."""
+def load_report(database: Database, *loads: str) -> DataFrame:
+    """How many rows of the loads were stored, and how many rejected for which reason, per channel."""
     stored = (
-        table.read_load(load).selectExpr(f"'{channel}' AS channel", "'stored' AS outcome")
+        table.read_load(*loads).selectExpr(f"'{channel}' AS channel", "'stored' AS outcome")
         for channel, table in database.mentions.items()
     )
-    rejected = rejects_of(database, load).selectExpr("channel", "reason AS outcome")
+    rejected = rejects_of(database, *loads).selectExpr("channel", "reason AS outcome")
     outcomes = union_all(*stored, rejected).groupBy("channel", "outcome").count()
     return outcomes.orderBy("channel", F.desc("count"))

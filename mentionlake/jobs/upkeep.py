@@ -10,11 +10,14 @@ from mentionlake.functions.times import day_of
 from mentionlake.operators.channels import opinion_text, pool_channels
 from mentionlake.operators.filters import with_coin
 from mentionlake.operators.sentiment import CORE_RULES, RuleSet, score_sentiment
+from mentionlake.operators.unions import union_all
 from mentionlake.schemas import CHANNELS, STAGED_KEY
-from mentionlake.scratch import materialize, scratch_scope
 from mentionlake.session import in_parallel
 from mentionlake.sources.database import Database
 from mentionlake.sources.table import Table
+from mentionlake.sources.url_index import UrlIndex
+
+_ENGAGEMENT_LOG = "engagement_log"
 
 
 def rescore_mentions(
@@ -27,12 +30,13 @@ def rescore_mentions(
 
     def rewrite(channel: str) -> DataFrame:
         table = database.mentions[channel]
-        old, layout = table.read(), ["fetch_day", "id"]
+        # The new files keep the old score in a column that the table's readers never ask for.
+        widened = Table(table.spark, table.path, f"{table.schema.toDDL()}, old decimal(5,4)", by_day=True)
+        layout = ["fetch_day", "id"]
         # Scoring and the layout of the new files share this one shuffle.
-        ranged = old.repartitionByRange(*layout)
-        table.replace(score_sentiment(ranged, opinion_text(channel), lexicon, layout, rules))
-        new = table.read().selectExpr(f"'{channel}' AS channel", "id", "sentiment_score AS new")
-        return new.join(old.selectExpr("id", "fetch_day", "sentiment_score AS old"), "id")
+        ranged = table.read().withColumnRenamed("sentiment_score", "old").repartitionByRange(*layout)
+        widened.replace(score_sentiment(ranged, opinion_text(channel), lexicon, layout, rules))
+        return widened.read().selectExpr(f"'{channel}' AS channel", "fetch_day", "old", "sentiment_score AS new")
 
     news, social = in_parallel(database.spark, *(partial(rewrite, name) for name in CHANNELS))
     return (
@@ -50,56 +54,83 @@ def rescore_mentions(
     )
 
 
-def engagement_table(database: Database) -> Table:
-    """One row per post url. `action` says what the latest upsert did to it."""
+def _engagement_log(database: Database) -> Table:
+    """What each upsert saw of each url. Upserts are numbered by `turn`, and the seed's is 0.
+
+    A row without a url marks a turn, even one that saw nothing.
+    """
     schema = (
         "url string, crypto_id bigint, score bigint, comment_count bigint, sightings bigint,"
-        " action string"
+        " first_turn bigint, turn bigint"
     )
-    return database.table("engagement", schema).create()
+    return database.table(_ENGAGEMENT_LOG, schema).create()
 
 
-def _latest_engagement(sightings: DataFrame, turn: str) -> DataFrame:
+def _latest_engagement(sightings: DataFrame, turn: str, *others: str) -> DataFrame:
     latest = (
         f"max_by({name}, {turn}) FILTER (WHERE {name} IS NOT NULL) AS {name}"
         for name in ("score", "comment_count")
     )
-    figures = (f"min_by(crypto_id, {turn}) AS crypto_id", *latest, "count(*) AS sightings")
-    return sightings.where("url IS NOT NULL").groupBy("url").agg(*map(F.expr, figures))
+    figures = (f"min_by(crypto_id, {turn}) AS crypto_id", *latest, *others)
+    return sightings.groupBy("url").agg(*map(F.expr, figures))
+
+
+def _log_sightings(log: Table, sightings: DataFrame, order: str, turn: int, load: str) -> None:
+    seen = _latest_engagement(sightings.where("url IS NOT NULL"), order, "count(*) AS sightings")
+    marked = union_all(seen, log.spark.range(1, numPartitions=1).selectExpr("string(NULL) AS url"))
+    log.append(marked.withColumns({"first_turn": F.lit(turn), "turn": F.lit(turn)}), load)
+
+
+def _folded(log: DataFrame) -> DataFrame:
+    totals = ("sum(sightings) AS sightings", "min(first_turn) AS first_turn", "max(turn) AS turn")
+    return _latest_engagement(log, "turn", *totals)
 
 
 def seed_engagement(database: Database, social: DataFrame) -> None:
-    """Fill the engagement table from the stored posts, unless that has been done."""
-    seeded = _latest_engagement(social, "id").withColumn("action", F.lit("kept"))
-    engagement_table(database).replace(seeded, "seed")
+    """Start the engagement figures from the stored posts, unless that has been done."""
+    log = _engagement_log(database)
+    _log_sightings(log, social, "id", 0, f"seed.{log.edition()}")
 
 
 def upsert_engagement(database: Database, staged: DataFrame, batch: str) -> None:
-    """Merge re-crawled posts into the engagement table. A `batch` name is applied only once.
+    """Merge re-crawled posts into the engagement figures. A `batch` name is applied only once.
 
-    A url keeps its first coin, and takes the latest score and comment count that are not null.
+    It reads nothing stored and writes one row per url of the batch; `read_engagement` folds them in.
     """
-    table, load = engagement_table(database), f"batch.{batch}"
-    if table.has_load(load):
-        return
+    log = _engagement_log(database)
     sightings = staged.select(*STAGED_KEY, "url", "crypto_id", "score", "comment_count").distinct()
-    with scratch_scope(database.spark):
-        seen = materialize(_latest_engagement(sightings, f"struct({', '.join(STAGED_KEY)})"))
-        # Unlike a full outer join, these two let Spark broadcast a small batch past a large table.
-        untouched, touched = (table.read().join(seen, "url", how) for how in ("left_anti", "left_semi"))
-        merged = (
-            seen.alias("new")
-            .join(touched.alias("old"), "url", "left")
-            .selectExpr(
-                "url",
-                "IF(old.sightings IS NULL, new.crypto_id, old.crypto_id) AS crypto_id",
-                "coalesce(new.score, old.score) AS score",
-                "coalesce(new.comment_count, old.comment_count) AS comment_count",
-                "zeroifnull(old.sightings) + new.sightings AS sightings",
-                "IF(old.sightings IS NULL, 'inserted', 'refreshed') AS action",
-            )
-        )
-        table.replace(untouched.withColumn("action", F.lit("kept")).unionByName(merged), load)
+    order = f"struct({', '.join(STAGED_KEY)})"
+    _log_sightings(log, sightings, order, log.version() + 1, f"batch.{log.edition()}.{batch}")
+
+
+def read_engagement(database: Database) -> DataFrame:
+    """One row per post url, with its first coin and its latest score and comment count that are not null.
+
+    `action` says what the latest upsert did to it.
+    """
+    log = _engagement_log(database).read()
+    latest = log.where("url IS NULL").selectExpr("greatest(max(turn), 1) AS latest").scalar()
+    action = F.when(F.col("first_turn") == latest, "inserted").when(F.col("turn") == latest, "refreshed")
+    return (
+        _folded(log.where("url IS NOT NULL"))
+        .withColumn("action", action.otherwise("kept"))
+        .drop("first_turn", "turn")
+    )
+
+
+def register_views(database: Database) -> None:
+    """Make every table available to `spark.sql`, and the folded figures as `engagement` if there are any."""
+    database.register_views()
+    if Table.exists_at(database.spark, f"{database.path}/{_ENGAGEMENT_LOG}"):
+        read_engagement(database).createOrReplaceTempView("engagement")
+
+
+def compact_database(database: Database) -> list[str]:
+    """Merge each table's loads into one, and return the folders that are no longer needed."""
+    tables = database.stored_tables()
+    for table in tables:
+        table.compact(_folded if table.name == _ENGAGEMENT_LOG else None)
+    return [folder for table in tables for part in (table, UrlIndex(table)) for folder in part.superseded()]
 
 
 def _rollup_table(database: Database) -> Table:

@@ -14,6 +14,8 @@ from mentionlake.schemas import LOAD_TIME, TableSchema
 
 VIOLATIONS = ("missing_required", "too_long", "bad_value", "unknown_coin")
 
+_LOSSLESS_JSON = """map('ignoreNullFields', 'false', 'timestampNTZFormat', 'yyyy-MM-dd\\'T\\'HH:mm:ss.SSSSSS')"""
+
 
 class Validated(NamedTuple):
     accepted: DataFrame
@@ -101,7 +103,7 @@ def check_rows(rows: DataFrame, table: TableSchema, catalog: DataFrame | None =
     names = ", ".join(f"IF({flag}, '{flag}', NULL)" for flag in VIOLATIONS)
     findings = {
         "problem": f"IF({broken}, concat_ws(',', {names}), NULL)",
-        "record": f"IF({broken}, to_json(struct({', '.join(supplied)})), NULL)",
+        "record": f"IF({broken}, to_json(struct({', '.join(supplied)}), {_LOSSLESS_JSON}), NULL)",
     }
     changes = {
         name: f"coalesce({name}, {found})" if name in given else found
@@ -113,6 +115,23 @@ def check_rows(rows: DataFrame, table: TableSchema, catalog: DataFrame | None =
     return checked.drop(*(f"_typed_{name}" for name in retyped))
 
 
+def read_records(rejected: DataFrame, table: TableSchema, load_time: datetime) -> DataFrame:
+    """Replace the `record` that `check_rows` made by the table's columns, as text for checking again.
+
+    Columns that the row had omitted get their defaults.
+    """
+    fields = rejected.withColumn("record", F.from_json("record", "map<string,string>"))
+    defaults = {
+        name: F.lit(load_time.isoformat() if value is LOAD_TIME else value).cast("string")
+        for name, value in table.defaults.items()
+    }
+    values = {
+        name: F.when(F.map_contains_key("record", name), F.col("record")[name]).otherwise(defaults.get(name))
+        for name in table.columns
+    }
+    return fields.withColumns(values).drop("record")
+
+
 def split_by_verdict(checked: DataFrame) -> Validated:
     """Split the result of `check_rows`; only the rejected rows keep the findings."""
     return Validated(

@@ -8,10 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mentionlake.operators.bloom import flag_possible
 from mentionlake.operators.ranking import top_per_group
-from mentionlake.operators.skew import hot_keys, salted_join
-
-MAX_BROADCAST_KEYS = 5_000_000
+from mentionlake.operators.skew import salted_join
 
 
 def _keyed(rows: DataFrame, arrival: Sequence[str]) -> DataFrame:
@@ -27,17 +26,13 @@ def _first_per_key(keyed: DataFrame, arrival: Sequence[str]) -> DataFrame:
     return top_per_group(keyed, ["_key"], arrival, 1).drop("position")
 
 
-def _known_keys(keyed: DataFrame, existing: DataFrame, arrival: Sequence[str], size: int) -> DataFrame:
-    """Distinct stored keys, among them all that the batch of `size` rows has.
+def _known_keys(keyed: DataFrame, existing: DataFrame, arrival: Sequence[str]) -> DataFrame:
+    """Distinct stored keys, among them all that the batch has.
 
-    A batch is usually far smaller than the table. Its hashes are then broadcast to thin out the
-    stored keys, which are scanned but never shuffled.
+    A Bloom filter of the batch, whose size is bounded, thins the stored keys out before any shuffle.
     """
-    stored = _keyed(existing, arrival).select("_key")
-    if size <= MAX_BROADCAST_KEYS:
-        hashes = keyed.selectExpr("xxhash64(_key) AS _hash").distinct()
-        stored = stored.join(F.broadcast(hashes), F.expr("xxhash64(_key) = _hash"), "left_semi")
-    return stored.distinct()
+    stored = flag_possible(_keyed(existing, arrival).select("_key"), keyed, "_key")
+    return stored.where("possible").select("_key").distinct()
 
 
 def first_per_url(rows: DataFrame, arrival: Sequence[str]) -> DataFrame:
@@ -47,10 +42,9 @@ def first_per_url(rows: DataFrame, arrival: Sequence[str]) -> DataFrame:
 
 def flag_known_urls(batch: DataFrame, existing: DataFrame, arrival: Sequence[str]) -> DataFrame:
     """Add `known`: true for the rows that `existing` holds already, for whichever coin."""
-    keyed, size = _keyed(batch, arrival), batch.count()
-    known = _known_keys(keyed, existing, arrival, size).withColumn("known", F.lit(True))
-    flagged = salted_join(keyed, known, ["_key"], "left", hot_keys(keyed, ["_key"], size))
-    return flagged.fillna(False, ["known"]).drop("_key")
+    keyed = _keyed(batch, arrival)
+    known = _known_keys(keyed, existing, arrival).withColumn("known", F.lit(True))
+    return salted_join(keyed, known, ["_key"], "left").fillna(False, ["known"]).drop("_key")
 
 
 def drop_known_urls(batch: DataFrame, existing: DataFrame, arrival: Sequence[str]) -> DataFrame:
@@ -61,5 +55,5 @@ def drop_known_urls(batch: DataFrame, existing: DataFrame, arrival: Sequence[str
 def new_mentions(batch: DataFrame, existing: DataFrame, arrival: Sequence[str]) -> DataFrame:
     """`first_per_url` and `drop_known_urls` together, sharing one shuffle."""
     keyed = _keyed(batch, arrival)
-    known = _known_keys(keyed, existing, arrival, batch.count())
+    known = _known_keys(keyed, existing, arrival)
     return _first_per_key(keyed, arrival).join(known, "_key", "left_anti").drop("_key")

@@ -9,7 +9,7 @@ from mentionlake import schemas
 from mentionlake.schemas import NEWS, SOCIAL
 from mentionlake.session import in_parallel
 from mentionlake.sources.files import Files
-from mentionlake.sources.table import Table
+from mentionlake.sources.table import Load, Table
 
 
 class DatabaseState(NamedTuple):
@@ -61,14 +61,16 @@ class Database:
         in_parallel(self.spark, *writes)
         return self
 
+    def current_loads(self) -> list[list[Load]]:
+        """The loads of the catalog and both mention tables, listed again if a write completes meanwhile."""
+        earlier = None
+        while (listed := [table.loads() for table in (self.catalog, self.news, self.social)]) != earlier:
+            earlier = listed
+        return listed
+
     def state(self) -> DatabaseState:
-        """Open the catalog and both mention tables, again if a write completes meanwhile."""
         tables = (self.catalog, self.news, self.social)
-        while True:
-            versions = [table.version() for table in tables]
-            opened = DatabaseState(*(table.read() for table in tables))
-            if versions == [table.version() for table in tables]:
-                return opened
+        return DatabaseState(*(table.scan(loads) for table, loads in zip(tables, self.current_loads())))
 
     def stored_tables(self) -> list[Table]:
         """Every table in the folder, including those that optional jobs have added."""

@@ -1,12 +1,21 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
+# Spark's readers pass over names that start with an underscore.
+DRAFTS = "_drafts"
+
 
 class Files:
     """The file system that holds `location`: local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._paths_of = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+        self._as_sequence = getattr(spark._jvm, "scala.Predef").genericWrapArray
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -21,8 +30,10 @@ class Files:
         """Sorted names of the entries in `folder`; none if it does not exist."""
         if not self.exists(folder):
             return []
-        entries = self._fs.listStatus(self._path(folder))
-        return sorted(entry.getPath().getName() for entry in entries)
+        paths = self._paths_of(self._fs.listStatus(self._path(folder)))
+        # One call into the JVM for all names, instead of several for each.
+        listed = self._as_sequence(paths).mkString("//\n")
+        return sorted(path.rpartition("/")[2] for path in listed.split("//\n") if path)
 
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files below a folder."""
@@ -50,6 +61,19 @@ class Files:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
+    @contextmanager
+    def new_folder(self, folder: str) -> Iterator[str]:
+        """A hidden path to write to, which becomes the new `folder` in one move if the block succeeds."""
+        draft = f"{folder.rpartition('/')[0]}/{DRAFTS}/{uuid.uuid4().hex}"
+        try:
+            yield draft
+            if self.exists(folder):
+                raise FileExistsError(f"another writer has made {folder}")
+            self.move(draft, folder)
+        except Exception:
+            self.remove_own(draft)
+            raise
+
     def remove_own(self, folder: str) -> None:
         """Remove a folder that the caller itself named and wrote earlier in this run."""
         self._fs.delete(self._path(folder), True)

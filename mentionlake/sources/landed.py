@@ -11,10 +11,6 @@ from mentionlake.sources.database import Database, DatabaseState
 from mentionlake.sources.files import Files
 from mentionlake.sources.table import Table
 
-# Spark reads at least this much per task, which is too coarse for parsing text.
-_SPLIT_BYTES = 4 << 20
-_SPREAD_BYTES = 256 << 10
-
 
 def scan_table(spark: SparkSession, path: str, schema: TableSchema) -> DataFrame:
     return spark.read.schema(schema.ddl).parquet(path).select(*schema.columns)
@@ -25,11 +21,7 @@ def _table(schema: TableSchema) -> property:
 
 
 class LandedTables:
-    """A folder that holds one `<table>.parquet` file or folder per table, or a `Database`.
-
-    `spread` is for work that is heavy per row: a table too small to occupy all cores is dealt out
-    over them first. Larger tables are never shuffled for it.
-    """
+    """A folder that holds one `<table>.parquet` file or folder per table, or a `Database`."""
 
     catalog = _table(schemas.CATALOG)
     news = _table(schemas.NEWS_MENTIONS)
@@ -40,9 +32,8 @@ class LandedTables:
     responses = _table(schemas.RESPONSES)
     lexicon = _table(schemas.LEXICON)
 
-    def __init__(self, spark: SparkSession, folder: str, spread: bool = False):
+    def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.spread = spread
         self.folder = str(folder).rstrip("/")
         self._files = Files(spark, self.folder)
 
@@ -50,12 +41,7 @@ class LandedTables:
         path = f"{self.folder}/{schema.name}.parquet"
         if not self._files.exists(path):
             return self._from_database(schema)
-        rows = scan_table(self.spark, path, schema)
-        if self.spread:
-            size, cores = self._files.size(path), self.spark.sparkContext.defaultParallelism
-            if 2 * _SPREAD_BYTES <= size < cores * _SPLIT_BYTES // 2:
-                return rows.repartition(min(cores, size // _SPREAD_BYTES))
-        return rows
+        return scan_table(self.spark, path, schema)
 
     def state(self) -> DatabaseState:
         return DatabaseState(self.catalog, self.news, self.social)

@@ -1,4 +1,4 @@
-"""The sentiment lexicon: `token`, `kind` (word, booster, dampener or negation) and `valence`."""
+"""The sentiment lexicon: `token`, `kind` (word, booster, dampener, negation, idiom or mark) and `valence`."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ def read_lexicon(spark: SparkSession, path: str) -> DataFrame:
     if not path.endswith(_TEXT_SUFFIXES):
         return scan_table(spark, path, LEXICON)
     lines = spark.read.csv(path, "token string, second string, third string", sep="\t", quote="")
-    has_kind = "second IN ('word', 'booster', 'dampener', 'negation')"
+    has_kind = "second IN ('word', 'booster', 'dampener', 'negation', 'idiom', 'mark')"
     entries = lines.selectExpr(
         "lower(token) AS token",
         f"IF({has_kind}, second, 'word') AS kind",

@@ -1,7 +1,8 @@
 """A Parquet table that can be appended to and replaced safely, on any file system.
 
-Every write goes to a folder of its own, called a load, and counts once Spark has marked it with
-`_SUCCESS`. The table's rows are those of the latest `full` load and the `add` loads after it:
+Every write goes to a folder of its own, called a load, which is moved into place once Spark has
+marked it with `_SUCCESS`. The table's rows are those of the latest `full` load and the `add` loads
+after it:
 
     news_mentions/load=00000001-full-import/fetch_day=2024-01-30/part-....parquet
     news_mentions/load=00000002-add-evening/fetch_day=2024-01-31/part-....parquet
@@ -13,7 +14,7 @@ and a DataFrame keeps seeing the state in which it was opened. A table has one w
 import json
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,15 +27,21 @@ from mentionlake.sources.files import Files
 _SCHEMA_FILE = "_schema.json"
 _LOAD_NAME = re.compile(r"[A-Za-z0-9_.-]+")
 _LOAD_FOLDER = re.compile(rf"load=(\d+)-(full|add)-({_LOAD_NAME.pattern})")
+_COMPACTED = re.compile(r"compacted\.(\d+)\.\w+")
+_NEXT_ID = "_next-id."
 
 
-class _Load(NamedTuple):
+class Load(NamedTuple):
     number: int
     kind: str
     name: str
     path: str
 
 
+class StaleCheckpointError(RuntimeError):
+    """A subscriber has counted rows that the table no longer holds."""
+
+
 def new_load_name() -> str:
     return uuid.uuid4().hex
 
@@ -55,8 +62,8 @@ class Table:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.by_day = by_day
         self._files = Files(spark, self.path)
-        self._completed: set[_Load] = set()
-        self._own_loads: list[_Load] = []
+        self._completed: set[Load] = set()
+        self._own_loads: list[Load] = []
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "Table":
@@ -76,52 +83,76 @@ class Table:
         return self
 
     def has_load(self, load: str) -> bool:
-        return any(self._is_complete(found) for found in self._loads() if found.name == load)
+        return any(self._is_complete(found) for found in self._all_loads() if found.name == load)
 
     def version(self) -> int:
         """A number that rises with every completed write; 0 before the first."""
-        return max((load.number for load in self._current_loads()), default=0)
+        return max((load.number for load in self.loads()), default=0)
+
+    def edition(self) -> int:
+        """A number that changes when the rows are replaced, but not when they are added to or compacted."""
+        for load in self.loads()[:1]:
+            if load.kind == "full":
+                compacted = _COMPACTED.fullmatch(load.name)
+                return int(compacted[1]) if compacted else load.number
+        return 0
 
     def read(self) -> DataFrame:
         """The rows as of now; later writes do not show in the result."""
-        return self._scan(self._current_loads())
+        return self.scan(self.loads())
 
-    def read_load(self, load: str) -> DataFrame:
-        """The rows that the named load wrote."""
-        named = [found for found in self._loads() if found.name == load]
-        return self._scan([found for found in named if self._is_complete(found)])
+    def read_load(self, *names: str) -> DataFrame:
+        """The rows that the named loads wrote."""
+        return self.scan([load for load in self._all_loads() if load.name in names and self._is_complete(load)])
 
     def subscribe(self, checkpoint: str) -> DataFrame:
-        """The stream of the current rows, followed by all that are appended.
+        """The stream of the current rows, followed by those of every append that completes.
 
-        Where it began is noted in `checkpoint`, so that later rewrites are not delivered again. Files
-        are picked up as Spark commits them: a writer that dies in that instant causes repeats.
+        Where it began is noted in `checkpoint`, so that a compaction is not delivered again. Any other
+        rewrite calls for a new checkpoint. The file system must move a folder in one step, as HDFS does.
         """
         note = f"{checkpoint}/subscriptions/{self.name}"
         notes = Files(self.spark, note)
         if not notes.children(note):
-            oldest = min((load.number for load in self._current_loads()), default=0)
-            notes.write_text(f"{note}/{oldest:08d}", "")
-        start = notes.children(note)[0]
+            oldest = min((load.number for load in self.loads()), default=0)
+            notes.write_text(f"{note}/{oldest:08d}.{self.edition()}", "")
+        start, _, edition = notes.children(note)[0].partition(".")
+        if edition != str(self.edition()):
+            raise StaleCheckpointError(f"{self.name} has been rewritten since {checkpoint} was begun")
+        dead = [f"{load.number:08d}" for load in self._all_loads() if not self._is_complete(load)]
         reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
         rows = reader.parquet(f"{self.path}/load={{{start}-full,????????-add}}-*")
-        return rows.where(F.regexp_extract("_metadata.file_path", r".*/load=(\d+)-", 1) >= start)
+        number = F.regexp_extract("_metadata.file_path", r".*/load=(\d+)-", 1)
+        return rows.where((number >= start) & ~number.isin(dead))
 
     def next_id(self) -> int:
-        """The next value of the serial column `id`, read from the latest load that has rows."""
-        for load in self._current_loads():
-            highest = self._scan([load]).agg(F.max("id")).first()[0]
-            if highest is not None:
-                return highest + 1
-        return 1
+        """The next value of the serial column `id`.
+
+        It is noted with the latest load, so that only the loads written since are ever read for it.
+        """
+        loads, unread, noted = self.loads(), [], []
+        for load in reversed(loads):
+            if noted := [name for name in self._files.children(load.path) if name.startswith(_NEXT_ID)]:
+                break
+            unread.append(load)
+        value = int(noted[0].removeprefix(_NEXT_ID)) if noted else 1
+        if unread:
+            value = max(value, (self.scan(unread).agg(F.max("id")).first()[0] or 0) + 1)
+            self._files.write_text(f"{loads[-1].path}/{_NEXT_ID}{value}", "")
+        return value
 
     def append(self, rows: DataFrame, load: str | None = None) -> None:
         """Add rows. Columns of the table that they lack are stored as null."""
         self._write(rows, "add", load)
 
-    def replace(self, rows: DataFrame, load: str | None = None) -> None:
-        """Make `rows`, which may derive from this table, its whole content."""
-        self._write(rows, "full", load)
+    def replace(
+        self, rows: DataFrame, load: str | None = None, verify: Callable[[DataFrame], None] | None = None
+    ) -> None:
+        """Make `rows`, which may derive from this table, its whole content.
+
+        `verify` sees the rows as written before they count, and refuses them by raising an error.
+        """
+        self._write(rows, "full", load, verify)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], load: str | None = None) -> None:
         """Add `rows`, replacing the stored rows that have the same non-null `keys`."""
@@ -129,21 +160,23 @@ class Table:
         self.replace(kept.unionByName(rows, allowMissingColumns=True), load)
 
     def truncate(self) -> None:
-        self.replace(self._scan([]))
+        self.replace(self.scan([]))
 
-    def compact(self) -> None:
-        """Rewrite several loads as a single one with well-sized files."""
-        if len(self._current_loads()) > 1:
-            self.replace(self.read().hint("rebalance", *(["fetch_day"] if self.by_day else [])))
+    def compact(self, fold: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Rewrite several loads as a single one with well-sized files. `fold` may combine their rows."""
+        if len(self.loads()) > 1:
+            rows = fold(self.read()) if fold else self.read()
+            merged = rows.hint("rebalance", *(["fetch_day"] if self.by_day else []))
+            self.replace(merged, f"compacted.{self.edition()}.{new_load_name()}")
 
     def superseded(self) -> list[str]:
         """Folders that no longer hold any of the table's rows, for a retention job to remove.
 
         Their names are what makes a repeated load be skipped, so keep the recent ones.
         """
-        current = self._current_loads()
+        current = self.loads()
         newest = max((load.number for load in current), default=0)
-        return [load.path for load in self._loads() if load.number < newest and load not in current]
+        return [load.path for load in self._all_loads() if load.number < newest and load not in current]
 
     def drop_own_superseded(self, keep: int) -> None:
         """Free the space of the full loads that this object wrote, except the latest `keep`."""
@@ -153,27 +186,29 @@ class Table:
             self._own_loads.remove(load)
             self._completed.discard(load)
 
-    def _loads(self) -> list[_Load]:
+    def _all_loads(self) -> list[Load]:
         entries = self._files.children(self.path)
         if _SCHEMA_FILE not in entries:
             raise FileNotFoundError(f"no table has been created at {self.path}")
         matches = filter(None, map(_LOAD_FOLDER.fullmatch, entries))
-        return sorted(_Load(int(m[1]), m[2], m[3], f"{self.path}/{m[0]}") for m in matches)
+        return sorted(Load(int(m[1]), m[2], m[3], f"{self.path}/{m[0]}") for m in matches)
 
-    def _is_complete(self, load: _Load) -> bool:
+    def _is_complete(self, load: Load) -> bool:
         if load not in self._completed and self._files.exists(f"{load.path}/_SUCCESS"):
             self._completed.add(load)
         return load in self._completed
 
-    def _current_loads(self) -> list[_Load]:
+    def loads(self) -> list[Load]:
+        """The loads that hold the table's rows, oldest first."""
         current = []
-        for load in filter(self._is_complete, reversed(self._loads())):
+        for load in filter(self._is_complete, reversed(self._all_loads())):
             current.append(load)
             if load.kind == "full":
                 break
-        return current
+        return current[::-1]
 
-    def _scan(self, loads: Sequence[_Load]) -> DataFrame:
+    def scan(self, loads: Sequence[Load]) -> DataFrame:
+        """The rows of the given loads."""
         columns = StructType(list(self.schema.fields))
         if self.by_day:
             columns = columns.add("fetch_day", "date")
@@ -183,14 +218,14 @@ class Table:
         reader = self.spark.read.schema(columns).option("basePath", self.path)
         return reader.parquet(*(load.path for load in loads)).drop("load")
 
-    def _write(self, rows: DataFrame, kind: str, name: str | None) -> None:
+    def _write(self, rows: DataFrame, kind: str, name: str | None, verify: Callable | None = None) -> None:
         name = name or new_load_name()
         if not _LOAD_NAME.fullmatch(name):
             raise ValueError(f"load name {name!r} may hold only letters, digits and _.-")
         if self.has_load(name):
             return
-        number = max((load.number for load in self._loads()), default=0) + 1
-        load = _Load(number, kind, name, f"{self.path}/load={number:08d}-{kind}-{name}")
+        number = max((load.number for load in self._all_loads()), default=0) + 1
+        load = Load(number, kind, name, f"{self.path}/load={number:08d}-{kind}-{name}")
         supplied = set(rows.columns)
         rows = rows.selectExpr(
             *(
@@ -202,5 +237,8 @@ class Table:
         if self.by_day:
             rows = rows.withColumn("fetch_day", day_of("fetch_date"))
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(load.path, partitionBy="fetch_day" if self.by_day else None)
+        with self._files.new_folder(load.path) as draft:
+            writer.parquet(draft, partitionBy="fetch_day" if self.by_day else None)
+            if verify:
+                verify(self.spark.read.schema(rows.schema).parquet(draft))
         self._own_loads.append(load)

@@ -1,60 +1,68 @@
 """The live tables and alerts, wired to a database: they follow its mention tables and write into it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from mentionlake.sources.database import Database
+from mentionlake.sources.files import Files
 from mentionlake.streaming import alerts, live_tables
 
-Wiring = Callable[[Database, DataFrame, DataFrame, str], DataStreamWriter]
 
+class LiveJob(NamedTuple):
+    """A streaming job, which takes its `inputs`, then the `tables` that it writes, then a checkpoint."""
 
-def _daily_counts(database, _news, social, checkpoint):
-    chart = database.table("daily_counts", live_tables.DAILY_COUNTS_SCHEMA).create()
-    return live_tables.stream_daily_counts(social, chart, checkpoint)
+    start: Callable[..., DataStreamWriter]
+    inputs: tuple[str, ...]
+    tables: Mapping[str, str]
 
 
-def _sliding_metrics(database, news, social, checkpoint):
-    metrics = database.table("sliding_metrics", live_tables.SLIDING_METRICS_SCHEMA).create()
-    return live_tables.stream_sliding_metrics(news, social, metrics, checkpoint)
-
-
-def _overview(database, news, social, checkpoint):
-    overview = database.table("overview", live_tables.OVERVIEW_SCHEMA).create()
-    return live_tables.stream_summary(database.catalog.read(), news, social, overview, checkpoint)
-
-
-def _lead_changes(database, _news, social, checkpoint):
-    sink = database.table("lead_changes", alerts.LEAD_CHANGES_SCHEMA).create()
-    return alerts.stream_top_post(social, sink, checkpoint)
-
-
-def _mood_flips(database, _news, social, checkpoint):
-    daily = database.table("daily_mood", alerts.DAILY_MOOD_SCHEMA).create()
-    sink = database.table("mood_flips", alerts.MOOD_FLIPS_SCHEMA).create()
-    return alerts.stream_sentiment_flips(social, daily, sink, checkpoint)
-
-
-def _article_shares(database, news, social, checkpoint):
-    seen = database.table("seen_urls", alerts.SEEN_URLS_SCHEMA, by_day=True).create()
-    sink = database.table("article_shares", alerts.SHARES_SCHEMA).create()
-    return alerts.stream_article_shares(news, social, seen, sink, checkpoint)
-
+_BOTH = ("news", "social")
+_BY_DAY = {"seen_urls"}
 
 # By the name of the table that each one maintains.
-LIVE_JOBS: dict[str, Wiring] = {
-    "daily_counts": _daily_counts,
-    "sliding_metrics": _sliding_metrics,
-    "overview": _overview,
-    "lead_changes": _lead_changes,
-    "mood_flips": _mood_flips,
-    "article_shares": _article_shares,
+LIVE_JOBS = {
+    "daily_counts": LiveJob(
+        live_tables.stream_daily_counts, ("social",), {"daily_counts": live_tables.DAILY_COUNTS_SCHEMA}
+    ),
+    "sliding_metrics": LiveJob(
+        live_tables.stream_sliding_metrics, _BOTH, {"sliding_metrics": live_tables.SLIDING_METRICS_SCHEMA}
+    ),
+    "overview": LiveJob(
+        live_tables.stream_summary, ("catalog", *_BOTH), {"overview": live_tables.OVERVIEW_SCHEMA}
+    ),
+    "lead_changes": LiveJob(alerts.stream_top_post, ("social",), {"lead_changes": alerts.LEAD_CHANGES_SCHEMA}),
+    "mood_flips": LiveJob(
+        alerts.stream_sentiment_flips,
+        ("social",),
+        {"daily_mood": alerts.DAILY_MOOD_SCHEMA, "mood_flips": alerts.MOOD_FLIPS_SCHEMA},
+    ),
+    "article_shares": LiveJob(
+        alerts.stream_article_shares,
+        _BOTH,
+        {"seen_urls": alerts.SEEN_URLS_SCHEMA, "article_shares": alerts.SHARES_SCHEMA},
+    ),
 }
 
 
+def edition(name: str, database: Database) -> str:
+    """A name that changes whenever an input of the job is rewritten, as by a rescore or a reset."""
+    return "edition-" + "-".join(str(getattr(database, each).edition()) for each in LIVE_JOBS[name].inputs)
+
+
 def live_job(name: str, database: Database, checkpoint: str) -> DataStreamWriter:
-    """The job that maintains the table `name`, from the stored mentions and all that follow."""
-    news, social = (table.subscribe(checkpoint) for table in (database.news, database.social))
-    return LIVE_JOBS[name](database, news, social, checkpoint)
+    """The job that maintains the table `name`, from the stored mentions and all that follow.
+
+    With a new checkpoint or in a new `edition`, it empties its tables and builds them again.
+    """
+    job, progress = LIVE_JOBS[name], f"{checkpoint}/{edition(name, database)}"
+    tables = [database.table(each, schema, each in _BY_DAY).create() for each, schema in job.tables.items()]
+    if not Files(database.spark, progress).exists(progress):
+        for table in tables:
+            table.truncate()
+    inputs = (
+        database.catalog.read() if each == "catalog" else database.mentions[each].subscribe(progress)
+        for each in job.inputs
+    )
+    return job.start(*inputs, *tables, progress)

@@ -1,7 +1,7 @@
 """Result tables that the mention and message streams keep current.
 
 The aggregates have no watermark, so no mention is too late. Their state has one row per coin and
-day, or per topic and hour, whatever the volume.
+day, whatever the volume.
 """
 
 from datetime import timedelta
@@ -16,13 +16,14 @@ from mentionlake.functions.measures import (
     sentiment_flag,
     sum_engagement,
 )
-from mentionlake.functions.times import day_of, to_instant
+from mentionlake.functions.times import day_of
 from mentionlake.operators.channels import coin_labels, pool_channels
 from mentionlake.operators.filters import with_coin
 from mentionlake.operators.sessions import activity_slots, label_sessions
 from mentionlake.schemas import CHANNELS, MESSAGE_KEY
+from mentionlake.scratch import materialize
 from mentionlake.sources.table import Table
-from mentionlake.streaming.sinks import upsert_into
+from mentionlake.streaming.sinks import each_batch, upsert_into
 
 DAILY_COUNTS_SCHEMA = (
     "crypto_id bigint, event_day date, mentions bigint, positive bigint, negative bigint,"
@@ -37,6 +38,7 @@ OVERVIEW_SCHEMA = (
     "crypto_id bigint, crypto_name string, news_count bigint, social_count bigint,"
     " news_sentiment_score double, social_sentiment_score double, last_fetch timestamp_ntz"
 )
+SEEN_MESSAGES_SCHEMA = "topic string, msg_partition int, msg_offset bigint, fetch_date timestamp_ntz"
 CRAWL_ACTIVITY_SCHEMA = (
     "topic string, slot bigint, first_time timestamp_ntz, last_time timestamp_ntz, messages bigint,"
     " null_values bigint, total_bytes bigint"
@@ -117,38 +119,33 @@ def stream_summary(
 
 
 def stream_crawl_activity(
-    messages: DataFrame,
-    table: Table,
-    checkpoint: str,
-    gap: timedelta = CRAWL_GAP,
-    horizon: str | None = "7 days",
+    messages: DataFrame, seen: Table, table: Table, checkpoint: str, gap: timedelta = CRAWL_GAP
 ) -> DataStreamWriter:
-    """Distinct messages per topic and time slot, from which `crawl_sessions` reads the crawl runs.
+    """Append each batch's new messages per topic and time slot, from which `crawl_sessions` reads the runs.
 
-    Redeliveries are remembered for `horizon`, and a message that trails the stream by more than that
-    is ignored. With None, they are remembered for ever.
+    Copies of a message share its time. So a batch looks for them only in its own days of the day-partitioned
+    table `seen`, and no message is too late.
     """
-    sized = messages.select(
-        *MESSAGE_KEY,
-        "msg_time",
-        to_instant("msg_time").alias("instant"),
-        F.octet_length("msg_value").alias("bytes"),
-    )
-    if horizon:
-        sized = sized.withWatermark("instant", horizon)
-    figures = (F.expr(f"{figure} AS {name}") for name, figure in _CRAWL_FIGURES.items())
-    distinct = sized.dropDuplicates([*MESSAGE_KEY, "instant"])
-    slots = activity_slots(distinct, ["topic"], "msg_time", gap, *figures)
-    return upsert_into(slots, table, ["topic", "slot"], checkpoint)
+    sized = messages.selectExpr(*MESSAGE_KEY, "msg_time AS fetch_date", "octet_length(msg_value) AS bytes")
+    figures = [F.expr(f"{figure} AS {name}") for name, figure in _CRAWL_FIGURES.items()]
+
+    def count_new(batch: DataFrame, load: str) -> None:
+        days = batch.agg(F.collect_set(day_of("fetch_date").cast("string"))).first()[0]
+        known = seen.read().where(F.col("fetch_day").isin([F.lit(day).cast("date") for day in days]))
+        new = materialize(batch.dropDuplicates(list(MESSAGE_KEY)).join(known, list(MESSAGE_KEY), "left_anti"))
+        # In this order, a replayed batch never finds its own messages known.
+        table.append(activity_slots(new, ["topic"], "fetch_date", gap, *figures), load)
+        seen.append(new, load)
+
+    return each_batch(sized, checkpoint, count_new)
 
 
 def crawl_sessions(activity: DataFrame, gap: timedelta = CRAWL_GAP) -> DataFrame:
     """Per topic, every burst of messages with its first and last time and its volume."""
+    totals = [F.max("last_time").alias("last_time"), *(F.sum(name).alias(name) for name in _CRAWL_FIGURES)]
+    slots = activity.groupBy("topic", "slot").agg(F.min("first_time").alias("first_time"), *totals)
     return (
-        label_sessions(activity, ["topic"], gap)
+        label_sessions(slots, ["topic"], gap)
         .groupBy("topic", F.col("session_start").alias("first_time"))
-        .agg(
-            F.max("last_time").alias("last_time"),
-            *(F.sum(name).alias(name) for name in _CRAWL_FIGURES),
-        )
+        .agg(*totals)
     )

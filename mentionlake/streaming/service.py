@@ -65,14 +65,15 @@ def follow(
     stop: threading.Event,
     interval_seconds: float = 10,
     on_idle: Callable[[datetime], None] = lambda now: None,
+    outdated: Callable[[], bool] = lambda: False,
 ) -> None:
-    """Process input as it comes until `stop` is set, then let the running batch finish and stop.
+    """Process input as it comes until `stop` is set or the job is `outdated`, then finish the running batch.
 
     `on_idle` is called with the current time at every interval that finds the job caught up.
     """
     query = writer.trigger(processingTime=f"{int(interval_seconds * 1000)} milliseconds").start()
     try:
-        while not stop.wait(interval_seconds) and not query.awaitTermination(_POLL_SECONDS):
+        while not (stop.wait(interval_seconds) or query.awaitTermination(_POLL_SECONDS) or outdated()):
             status = query.status
             if query.lastProgress and not (status["isDataAvailable"] or status["isTriggerActive"]):
                 on_idle(utc_now())

@@ -12,7 +12,9 @@ from mentionlake.jobs.ingest import (
     ingest_messages,
     stopping_items,
 )
-from mentionlake.schemas import NEWS, NEWS_MENTIONS
+from mentionlake.jobs.recovery import recovered_mentions, replay_rejects
+from mentionlake.schemas import NEWS, NEWS_MENTIONS, NEWS_STAGING
+from mentionlake.sources.url_index import UrlIndex, buckets_of
 from tests import build
 from tests.build import NOON, article, article_page, message, post, post_page, tone
 from tests.compare import tuples
@@ -120,3 +122,73 @@ def test_replayed_staged_rows_are_stored_once(spark, database, on_error):
     append_news(database, build.frame(spark, ddl, rows), options=IngestOptions(on_error=on_error))
     assert tuples(database.news.read(), "id", "article_id") == [(1, "x"), (2, "y")]
     assert database.rejects.read().isEmpty()
+
+
+def staged(spark, page, *urls, coin=1):
+    rows = [(page, n, coin, NOON, "id", url) for n, url in enumerate(urls)]
+    return build.frame(spark, NEWS_STAGING.ddl, rows)
+
+
+def test_a_small_batch_reads_few_of_the_stored_urls(spark, database):
+    stored = spark.range(100_000).selectExpr("id", "md5(string(id)) AS url", "localtimestamp() AS fetch_date")
+    database.restore(news=stored)
+    batch = staged(spark, 1, stored.first().url)
+    candidates = UrlIndex(database.news).candidates(batch.agg(buckets_of(batch)).first()[0])
+    assert candidates.count() < 20_000 and candidates.join(batch, "url").count() == 1
+
+
+def test_no_url_is_forgotten_as_loads_are_filed_and_refiled(spark, database, monkeypatch):
+    monkeypatch.setattr("mentionlake.sources.url_index.LOADS_PER_RUN", 2)
+    for page in range(7):
+        database.news.append(staged(spark, page, f"u{page}", None).selectExpr("*", "2 * page_id + item_pos AS id"))
+        UrlIndex(database.news).update()
+    assert [len(run) for run, _ in UrlIndex(database.news).update()] == [4, 2]
+    assert len(UrlIndex(database.news).superseded()) == 1
+    again = database.news.read().select(*NEWS_STAGING.columns).union(staged(spark, 9, "u0", "u5", "u6", "new"))
+    assert tuples(database.news.read_load(append_news(database, again)), "id", "url") == [(14, "new")]
+
+
+def test_the_fiftieth_batch_launches_no_more_jobs_than_the_second(spark, database):
+    def jobs_of_batch(page):
+        spark.sparkContext.setJobGroup(group := f"{database.path}-{page}", "one batch")
+        append_news(database, staged(spark, page, "old", f"u{page}"))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    jobs = [jobs_of_batch(page) for page in (1, 2)]
+    for _ in range(46):
+        database.news.append(database.news.scan([]))
+    jobs += [jobs_of_batch(page) for page in (49, 50)]
+    assert 0 < jobs[-1] <= jobs[1]
+
+
+def test_items_of_a_newly_added_coin_are_recovered_once(spark, database):
+    options = IngestOptions(build.lexicon(spark))
+    dated = article("b", pub_date="0999-01-02T03:04:05.678901Z")
+    log = build.messages(
+        spark,
+        message(1, article_page("a", dated, "b", article(None), article("c", _id=None), coin=3)),
+        message(2, article_page("a")),
+        message(3, article_page("d", coin=4)),
+        message(4, post_page(post(), coin=3), "Reddit", build.ago(microseconds=1)),
+    )
+    ingest_messages(database, log, options)
+    append_news(database, staged(spark, 1, "e", coin=3))
+    database.catalog.append(build.catalog(spark, (3, "GAM", "Gamma")))
+    for _ in range(2):
+        replay_rejects(database, options)
+    assert tuples(recovered_mentions(database), "msg_offset", "item_pos", "outcome", "id") == [
+        (None, 0, "stored", 4),
+        (1, 0, "duplicate_url", None),
+        (1, 1, "stored", 2),
+        (1, 2, "duplicate_url", None),
+        (1, 3, "stored", 3),
+        (1, 4, "missing_required", None),
+        (3, 0, "unknown_coin", None),
+        (4, 0, "stored", 1),
+    ]
+    recovered = database.news.read().where("id = 2").selectExpr("string(published_date)", "sentiment_score")
+    assert tuples(recovered) == [("0999-01-02 03:04:05.678901", tone(0.4404))]
+    assert tuples(database.social.read(), "fetch_date", "score", "is_post") == [
+        (build.ago(microseconds=1), None, True)
+    ]

@@ -65,10 +65,10 @@ def test_scoring_splits_a_text_once_and_shuffles_once(plan):
     assert scoring.count("regexp_extract_all") <= 2
 
 
-def test_stored_urls_are_narrowed_to_a_small_batch_before_any_shuffle(spark, data_root, explain):
+def test_stored_urls_are_narrowed_to_the_batch_before_any_shuffle(spark, data_root, explain):
     tables = LandedTables(spark, str(data_root / "sf0.001"))
     tree = explain(new_mentions(tables.social_staging, tables.social, STAGED_KEY)).split("\n\n")[0]
-    stored_side = tree.partition("BroadcastHashJoin LeftSemi")[2].partition("BroadcastExchange")[0]
+    stored_side = tree.rpartition("BroadcastHashJoin")[2].partition("BroadcastExchange")[0]
     assert "Scan parquet" in stored_side and "Exchange" not in stored_side
 
 

@@ -7,7 +7,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from mentionlake import feeds
+from mentionlake.jobs.catalog import reset_catalog
 from mentionlake.jobs.ingest import IngestOptions
+from mentionlake.jobs.upkeep import rescore_mentions
 from mentionlake.queries.defaults import scratch_table
 from mentionlake.sources.messages import (
     FolderLog,
@@ -16,7 +18,7 @@ from mentionlake.sources.messages import (
     open_log,
     to_kafka_records,
 )
-from mentionlake.sources.table import Table
+from mentionlake.sources.table import StaleCheckpointError, Table
 from mentionlake.streaming import alerts, ingest, live_tables
 from mentionlake.streaming.downstream import LIVE_JOBS, live_job
 from mentionlake.streaming.replay import Replay
@@ -205,6 +207,58 @@ def test_a_live_table_counts_stored_mentions_once_across_compactions(spark, data
     assert live_count() == 4
 
 
+def test_a_live_table_is_exact_after_a_dead_load_a_rescore_and_a_reset(spark, database, checkpoint, tmp_path):
+    def chart():
+        return tuples(Table.open(spark, f"{database.path}/daily_counts").read(), "mentions", "negative")
+
+    def live_chart():
+        drain(live_job("daily_counts", database, checkpoint))
+        return chart()
+
+    post = build.social(spark, {"created_at": NOON, "title": "bad", "sentiment_score": tone(0.5)})
+    database.social.append(post)
+    dying = post.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    dying.parquet(f"{database.social.path}/load=00000002-add-crashed/fetch_day=2024-01-31")
+    assert live_chart() == [(1, 0)]
+
+    database.social.subscribe(f"{checkpoint}-of-another-job")
+    rescore_mentions(database, build.lexicon(spark))
+    assert live_chart() == [(1, 1)]
+    with pytest.raises(StaleCheckpointError):
+        database.social.subscribe(f"{checkpoint}-of-another-job")
+
+    (tmp_path / "coins.json").write_text('{"cryptocurrencies": [{"id": 1, "name": "Alpha"}]}')
+    reset_catalog(database, str(tmp_path / "coins.json"))
+    assert chart() == []
+    database.social.append(post)
+    assert live_chart() == [(1, 0)]
+
+
+def test_crawl_sessions_count_every_message_after_one_from_the_future(spark, log, checkpoint):
+    seen = scratch_table(spark, live_tables.SEEN_MESSAGES_SCHEMA, by_day=True)
+    activity = scratch_table(spark, live_tables.CRAWL_ACTIVITY_SCHEMA)
+    future, just_too_late = ago(days=-30), ago(hours=-2, microseconds=-1)
+    first, second = message(1, b"abc", time=NOON), message(2, None, time=ago(hours=-1))
+    for sent in ([message(9, b"x", time=future)], [first, first], [first, second, message(3, b"", time=just_too_late)]):
+        log.publish(build.messages(spark, *sent))
+        drain(live_tables.stream_crawl_activity(log.subscribe(spark), seen, activity, checkpoint))
+    assert tuples(live_tables.crawl_sessions(activity.read()).drop("topic")) == [
+        (NOON, ago(hours=-1), 2, 1, 3),
+        (just_too_late, just_too_late, 1, 0, 0),
+        (future, future, 1, 0, 1),
+    ]
+
+
+def test_any_topic_reaches_its_subscriber(spark, log, checkpoint):
+    topics, received = ["Wire Desk", "100%20+", "Zürich/币"], []
+    sent = build.messages(spark, *(message(1, b"{}", topic) for topic in [*topics, "other"]))
+    log.publish(sent)
+    sent.where("topic < 'Z'").write.parquet(f"{log.path}/from-another-writer", partitionBy="topic")
+    writer = log.subscribe(spark, topics).writeStream.option("checkpointLocation", checkpoint)
+    drain(writer.foreachBatch(lambda batch, _: received.extend(row.topic for row in batch.collect())))
+    assert sorted(received) == sorted([*topics, *topics[:2]])
+
+
 @pytest.mark.parametrize("name", LIVE_JOBS)
 def test_every_live_job_fills_its_table(spark, database, checkpoint, name):
     post = {"content": "https://a", "created_at": NOON, "score": 1, "is_post": True}
