@@ -11,12 +11,27 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mentionlake.functions.times import utc_now
+from mentionlake.operators.filters import posts_only, since
+from mentionlake.operators.ranking import top_row
+from mentionlake.operators.unions import union_all
 from mentionlake.plans.dashboard import all_panels
+from mentionlake.plans.tallies import LONGEST_WINDOW, add_up, lasting_figures, tally, trailing_figures
+from mentionlake.scratch import materialize, scratch_scope
 from mentionlake.session import in_parallel
-from mentionlake.sources.database import DatabaseState
+from mentionlake.sources.database import Database, DatabaseState
 from mentionlake.sources.files import Files
+from mentionlake.sources.table import Load
 
 _REFRESH = re.compile(r"refresh=(\d+)")
+_COVERED = re.compile(r"through\.(\d+)\.(\d+)")
+
+# The lasting tallies, and in rows without a channel the contenders for the top post.
+_POST = ("id", "url", "score", "is_post")
+_TALLIES_SCHEMA = (
+    "channel string, crypto_id bigint, day date, count bigint, positive bigint, negative bigint,"
+    " sentiment_sum decimal(25,4), scored bigint, id bigint, url string, score int, is_post boolean"
+)
 
 
 def _refreshes(files: Files, output: str) -> dict[int, str]:
@@ -33,11 +48,16 @@ def current_refresh(spark: SparkSession, output: str) -> str:
     raise FileNotFoundError(f"no dashboard has been exported to {output}")
 
 
-def export_dashboard(
-    tables: DatabaseState, as_of: datetime, output: str, compat: bool = True
+def superseded_refreshes(spark: SparkSession, output: str) -> list[str]:
+    """The folders of the refreshes before the current one, for a retention job to remove."""
+    folders = [folder for _, folder in sorted(_refreshes(Files(spark, output), output).items())]
+    return folders[: folders.index(current_refresh(spark, output))]
+
+
+def _publish(
+    catalog: DataFrame, tallies: DataFrame, posts: DataFrame, as_of: datetime, output: str, compat: bool
 ) -> dict[str, DataFrame]:
-    """Write all panels for one moment and one state of the tables. Returns readers of them."""
-    spark = tables.catalog.sparkSession
+    spark = catalog.sparkSession
     files = Files(spark, output)
     folder = f"{output}/refresh={max(_refreshes(files, output), default=0) + 1:08d}"
 
@@ -45,7 +65,51 @@ def export_dashboard(
         panel.write.json(f"{folder}/{name}", ignoreNullFields=False)
         return spark.read.schema(panel.schema).json(f"{folder}/{name}")
 
-    panels = all_panels(*tables, as_of, compat)
-    written = in_parallel(spark, *(partial(write, *panel) for panel in panels.items()))
+    with scratch_scope(spark):
+        panels = all_panels(catalog, materialize(tallies), posts, as_of, compat)
+        written = in_parallel(spark, *(partial(write, *panel) for panel in panels.items()))
     files.write_text(f"{folder}/_SUCCESS", as_of.isoformat())
     return dict(zip(panels, written))
+
+
+def export_dashboard(
+    tables: DatabaseState, as_of: datetime, output: str, compat: bool = True
+) -> dict[str, DataFrame]:
+    """Write all panels for one moment and one state of the tables. Returns readers of them.
+
+    Six panels share one scan of the mentions, and the top post takes another.
+    """
+    tallies = tally(tables.news, tables.social, [*lasting_figures(), *trailing_figures(as_of, compat)])
+    return _publish(tables.catalog, tallies, tables.social, as_of, output, compat)
+
+
+def _kept_tallies(database: Database, news_loads: list[Load], social_loads: list[Load]) -> DataFrame:
+    """The table `panel_tallies`, brought up to exactly these loads. Its own load's name says how far it is."""
+    table, loads = database.table("panel_tallies", _TALLIES_SCHEMA).create(), (news_loads, social_loads)
+    latest = _COVERED.fullmatch("".join(load.name for load in table.loads()))
+    covered = map(int, latest.groups()) if latest else (0, 0)
+    added = [[load for load in each if load.number > last] for each, last in zip(loads, covered)]
+    kept = table.read()
+    if not latest or any(load.kind == "full" for each in added for load in each):
+        added, kept = loads, table.scan([])
+    news, social = database.news.scan(added[0]), database.social.scan(added[1])
+    tallies = add_up(kept.where("channel IS NOT NULL").drop(*_POST).union(tally(news, social, lasting_figures())))
+    posts = posts_only(kept.select(*_POST).union(social.select(*_POST)))
+    name = "through." + ".".join(str(each[-1].number if each else 0) for each in loads)
+    table.replace(union_all(tallies, *(top_row(posts, "score", nulls_first) for nulls_first in (True, False))), name)
+    return table.read_load(name)
+
+
+def refresh_dashboard(
+    database: Database, output: str, as_of: datetime | None = None, compat: bool = True
+) -> dict[str, DataFrame]:
+    """`export_dashboard` for a live database, by default as of now.
+
+    It reads only the loads that were completed since the last refresh, and the last week's days.
+    """
+    as_of, (catalog_loads, *loads) = as_of or utc_now(), database.current_loads()
+    kept = _kept_tallies(database, *loads)
+    mentions = (table.scan(each) for table, each in zip((database.news, database.social), loads))
+    recent = (since(rows, "fetch_date", as_of, LONGEST_WINDOW) for rows in mentions)
+    tallies = union_all(kept.where("channel IS NOT NULL").drop(*_POST), tally(*recent, trailing_figures(as_of, compat)))
+    return _publish(database.catalog.scan(catalog_loads), tallies, kept, as_of, output, compat)

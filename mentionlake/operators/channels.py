@@ -168,12 +168,17 @@ def join_channels_in_period(
     return join_channels(coins.select("*", bounds), by_period(news), by_period(social), keys=keys)
 
 
-def per_pair(figure: str, other_channel: str) -> Column:
+def per_pair(figure: str, other_channel: str, wide: bool = False) -> Column:
     """`figure` as it comes out when every mention is paired with each one of the other channel.
 
-    This is null in the extreme case that the product exceeds 64 bits.
+    The product is exact: a `decimal(38,0)` if `wide`, and else a bigint, or an error if it does not fit one.
     """
-    return F.expr(f"try_multiply({figure}, greatest({other_channel}_count, 1))")
+    product = f"CAST({figure} AS DECIMAL(19, 0)) * CAST(greatest({other_channel}_count, 1) AS DECIMAL(18, 0))"
+    if wide:
+        return F.expr(product)
+    problem = f"'{figure} times the {other_channel} count exceeds 64 bits; ask for wide or corrected figures'"
+    fits = f"({figure} IS NULL OR try_cast({product} AS BIGINT) IS NOT NULL)"
+    return F.expr(f"IF({fits}, try_cast({product} AS BIGINT), raise_error({problem}))")
 
 
 def count_old(since_time: datetime) -> Column:

@@ -3,6 +3,7 @@
 With `compat=True`, a panel shows the figures that the dashboard has always shown, oddities
 included; chiefly, counts are inflated as if each article were paired with each post of its coin.
 Those pairs are counted by multiplying and never built. `compat=False` gives corrected figures.
+A product beyond 64 bits is an error, unless `wide` asks for the products as `decimal(38,0)`.
 """
 
 from datetime import datetime, time, timedelta
@@ -31,6 +32,7 @@ from mentionlake.operators.channels import (
 )
 from mentionlake.operators.filters import posts_only, since
 from mentionlake.operators.ranking import first_entities, sort_by_name, top_entities, top_row
+from mentionlake.plans.tallies import per_coin
 from mentionlake.schemas import NEWS, SOCIAL
 
 _ENTRY = ("position", "crypto_id", "crypto_name", "symbol")
@@ -58,6 +60,10 @@ def top_movers(
     one day old counts on both days. Without it, both days' sums are returned too.
     """
     scores = join_periods(coin_labels(catalog), social, as_of, F.col("score"), overlap=compat)
+    return _rank_movers(scores, k, compat)
+
+
+def _rank_movers(scores: DataFrame, k: int | None, compat: bool) -> DataFrame:
     if not compat:
         scores = scores.fillna(0, ["current", "previous"])
     change = percent_change("current", "previous", signed_base=compat)
@@ -82,6 +88,7 @@ def media_sentiments(
     hours: int = 24,
     k: int | None = 3,
     compat: bool = True,
+    wide: bool = False,
 ) -> DataFrame:
     """Positive and negative mentions per channel for the `k` most discussed coins.
 
@@ -93,14 +100,19 @@ def media_sentiments(
     coins = coin_labels(catalog)
     if compat:
         figures = join_channels(coins, news, social, extra=[count_old(as_of - span)])
+    else:
+        figures = join_channels(coins, *(since(rows, "fetch_date", as_of, span) for rows in (news, social)))
+    return _rank_discussed(figures, k, compat, wide)
+
+
+def _rank_discussed(figures: DataFrame, k: int | None, compat: bool, wide: bool) -> DataFrame:
+    if compat:
         ranked, ranked_by = top_entities(either_side_recent(figures), count_pairs(), k), ()
     else:
-        recent = (since(mentions, "fetch_date", as_of, span) for mentions in (news, social))
-        figures = join_channels(coins, *recent)
         figures = figures.withColumn("mention_count", F.expr("news_count + social_count"))
         ranked, ranked_by = top_entities(figures, "mention_count", k), ("mention_count",)
     counts = [
-        (per_pair(f"{channel}_{side}", other) if compat else F.col(f"{channel}_{side}")).alias(
+        (per_pair(f"{channel}_{side}", other, wide) if compat else F.col(f"{channel}_{side}")).alias(
             f"{side}_{channel}_sentiment_count"
         )
         for channel, other in _OTHER_CHANNEL.items()
@@ -116,21 +128,31 @@ def social_series(
     coins = coin_labels(catalog if k is None else first_entities(catalog, k))
     midnight = datetime.combine(as_of.date(), time())
     recent = since(social, "created_at", midnight, timedelta(days=days - 1))
+    if k is not None:
+        recent = recent.join(F.broadcast(coins), "crypto_id", "left_semi")
     filled = fill_days(coins, count_daily(recent, "created_at"), day_spine(as_of, days))
     return collect_series(filled)
 
 
 def summary(
-    catalog: DataFrame, news: DataFrame, social: DataFrame, as_of: datetime, compat: bool = True
+    catalog: DataFrame,
+    news: DataFrame,
+    social: DataFrame,
+    as_of: datetime,
+    compat: bool = True,
+    wide: bool = False,
 ) -> DataFrame:
     """One row per coin: the daily change in posts, all-time volumes and a mood flag per channel.
 
     With `compat`, the volumes are inflated and a post exactly one day old counts on both days.
     """
     periods = count_periods(as_of, F.lit(1), overlap=compat)
-    figures = join_channels(coin_labels(catalog), news, social, extra=periods)
+    return _overview(join_channels(coin_labels(catalog), news, social, extra=periods), compat, wide)
+
+
+def _overview(figures: DataFrame, compat: bool, wide: bool) -> DataFrame:
     volumes = [
-        per_pair(f"{channel}_count", _OTHER_CHANNEL[channel]).alias(f"{channel}_count")
+        per_pair(f"{channel}_count", _OTHER_CHANNEL[channel], wide).alias(f"{channel}_count")
         if compat
         else f"{channel}_count"
         for channel in (SOCIAL, NEWS)
@@ -146,15 +168,29 @@ def summary(
 
 
 def all_panels(
-    catalog: DataFrame, news: DataFrame, social: DataFrame, as_of: datetime, compat: bool = True
+    catalog: DataFrame, tallies: DataFrame, posts: DataFrame, as_of: datetime, compat: bool = True, k: int = 3
 ) -> dict[str, DataFrame]:
-    """Every panel by name, for one moment."""
+    """Every panel by name, with wide products, from the lasting and trailing `tallies` of one moment.
+
+    `posts` must hold the top post.
+    """
+    figures = per_coin(coin_labels(catalog), tallies)
+    if compat:
+        window = {f"{c}_old": F.expr(f"{c}_count - {c}_recent_count") for c in _OTHER_CHANNEL}
+    else:
+        names = ("count", "positive", "negative")
+        window = {f"{c}_{name}": F.col(f"{c}_recent_{name}") for c in _OTHER_CHANNEL for name in names}
+    recent = (f"zeroifnull(sum(recent_count) FILTER (WHERE channel = '{c}')) AS {c}_count" for c in _OTHER_CHANNEL)
+    scores = figures.withColumns({name: F.col(f"social_{name}_score") for name in ("current", "previous")})
+    covered = figures.where("news_week > 0").selectExpr(*_ENTRY[1:], "news_week AS news_count")
+    daily = tallies.where("day IS NOT NULL").groupBy("crypto_id", "day").agg(F.sum("count").alias("mentions"))
+    charted = coin_labels(first_entities(catalog, k))
     return {
-        "totals": totals(news, social, as_of),
-        "top_post": top_post(social, compat),
-        "top_movers": top_movers(catalog, social, as_of, compat=compat),
-        "news_counts": news_counts(catalog, news, as_of),
-        "media_sentiments": media_sentiments(catalog, news, social, as_of, compat=compat),
-        "social_series": social_series(catalog, social, as_of),
-        "summary": summary(catalog, news, social, as_of, compat),
+        "totals": tallies.selectExpr(*recent),
+        "top_post": top_post(posts, compat),
+        "top_movers": _rank_movers(scores, k, compat),
+        "news_counts": top_entities(covered, "news_count", k),
+        "media_sentiments": _rank_discussed(figures.withColumns(window), k, compat, wide=True),
+        "social_series": collect_series(fill_days(charted, daily, day_spine(as_of, 7))),
+        "summary": _overview(figures, compat, wide=True),
     }

@@ -1,15 +1,19 @@
 """The panels on a worked example whose rows sit on every boundary."""
 
 import json
+from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
+from mentionlake.functions.times import utc_now
 from mentionlake.jobs.export import current_refresh, export_dashboard
+from mentionlake.operators.channels import per_pair
 from mentionlake.plans import dashboard
 from mentionlake.plans.metrics import MEASURES, window_metrics
-from mentionlake.queries import sql_definitions
-from mentionlake.queries.dashboard import dashboard_export
+from mentionlake.queries import expand_sql, sql_definitions
+from mentionlake.queries.dashboard import dashboard_export, live_dashboard
 from mentionlake.sources.database import DatabaseState
 from tests import build
 from tests.build import NOON, ago, tone
@@ -161,17 +165,44 @@ def test_an_export_replaces_the_previous_one_only_when_complete(spark, tables, t
     assert served(spark, output, "top_post") == served(spark, output, "summary") == []
 
 
-def test_the_export_holds_every_number_of_every_panel(spark, tables, data_root):
-    folder, expected = data_root / "sf0.01", []
-    for panel in dashboard.all_panels(*tables, NOON):
-        columns, rows = run_sql(folder, sql_definitions()[panel])
+def numbers_by_sql(folder, as_of, arrived_by):
+    """Every number of every panel at `as_of`, over the mentions fetched up to `arrived_by`."""
+    numbers = []
+    arrived = ", ".join(
+        f"{table} AS (FROM main.{table} WHERE fetch_date <= TIMESTAMP '{arrived_by}')"
+        for table in ("news_mentions", "social_mentions")
+    )
+    for panel in "totals top_post top_movers news_counts media_sentiments social_series summary".split():
+        sql = sql_definitions()[panel].replace(expand_sql("$as_of"), f"TIMESTAMP '{as_of}'")
+        columns, rows = run_sql(folder, f"WITH {arrived} FROM ({sql})")
         for number, row in enumerate(sorted(rows), 1):
             entry = dict(zip(columns, row))
             position = entry.pop("position", number)
             entry |= {f"mentions_{n}": v for n, v in enumerate(entry.pop("mentions", []), 1)}
-            expected += [
+            numbers += [
                 (panel, position, name, None if value is None else float(value))
                 for name, value in entry.items()
                 if name not in ("crypto_name", "symbol", "url")
             ]
-    assert_same_rows(dashboard_export(spark, str(folder)), expected)
+    return numbers
+
+
+def test_the_export_holds_every_number_of_every_panel(spark, data_root):
+    folder = data_root / "sf0.01"
+    assert_same_rows(dashboard_export(spark, str(folder)), numbers_by_sql(folder, NOON, datetime.max))
+
+
+def test_each_live_refresh_shows_what_has_arrived_as_of_its_clock(spark, data_root):
+    folder, clocks = data_root / "sf0.01", (ago(days=1), NOON, utc_now())
+    expected = [(n, *number) for n, now in enumerate(clocks, 1) for number in numbers_by_sql(folder, now, now)]
+    assert_same_rows(live_dashboard(spark, str(folder)), expected)
+
+
+@pytest.mark.parametrize("ansi", [True, False])
+def test_a_product_beyond_64_bits_is_exact_or_a_clear_error(spark, ansi):
+    session = spark.newSession()
+    session.conf.set("spark.sql.ansi.enabled", ansi)
+    figures = session.range(1).selectExpr("id + 140000000000000 AS score", "id + 70000 AS news_count")
+    assert figures.select(per_pair("score", "news", wide=True)).first()[0] == 98 * 10**17
+    with pytest.raises(PySparkException, match="exceeds 64 bits"):
+        figures.select(per_pair("score", "news")).collect()

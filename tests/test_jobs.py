@@ -6,13 +6,20 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
-from mentionlake.jobs import catalog, crawl, migrate, snapshots, upkeep
+from mentionlake.feeds import NYT
+from mentionlake.functions.times import parse_interval
+from mentionlake.jobs import application, catalog, crawl, export, migrate, snapshots, upkeep
+from mentionlake.jobs.ingest import IngestOptions
+from mentionlake.plans import dashboard
 from mentionlake.queries import expand_sql
 from mentionlake.queries.upkeep import setup_database
-from mentionlake.schemas import NEWS_MENTIONS, SOCIAL_STAGING
+from mentionlake.schemas import NEWS_MENTIONS, RESPONSES, SOCIAL_STAGING
 from mentionlake.sources.config import ConfigError
 from mentionlake.sources.database import Database
 from mentionlake.sources.jdbc import JdbcSource
+from mentionlake.sources.landed import LandedTables
+from mentionlake.sources.messages import FolderLog
+from mentionlake.sources.table import Table
 from tests import build
 from tests.build import NOON, ago, tone
 from tests.compare import assert_matches_sql, tuples
@@ -117,7 +124,68 @@ def test_an_engagement_batch_counts_once(spark, database):
     for _ in range(2):
         upkeep.seed_engagement(database, stored)
         upkeep.upsert_engagement(database, staged, "monday")
-    assert tuples(upkeep.engagement_table(database).read()) == [("a", None, 9, 4, 3, "refreshed")]
+    assert tuples(upkeep.read_engagement(database)) == [("a", None, 9, 4, 3, "refreshed")]
+
+
+def test_an_engagement_upsert_writes_only_its_batch_and_survives_compaction(spark, database):
+    upkeep.seed_engagement(database, build.social(spark, *({"url": url, "score": 1} for url in "abcdef")))
+    for batch, urls in (("monday", "ax"), ("tuesday", "xy")):
+        rows = [{"page_id": 1, "item_pos": n, "url": url, "score": len(batch)} for n, url in enumerate(urls)]
+        upkeep.upsert_engagement(database, build.frame(spark, SOCIAL_STAGING.ddl, rows), batch)
+    log = Table.open(spark, f"{database.path}/engagement_log")
+    assert tuples(log.scan(log.loads()[-1:]), "url") == [(None,), ("x",), ("y",)]
+    figures = tuples(upkeep.read_engagement(database), "url", "score", "sightings", "action")
+    assert [figures[0], *figures[-2:]] == [("a", 6, 2, "kept"), ("x", 7, 2, "refreshed"), ("y", 7, 1, "inserted")]
+    upkeep.compact_database(database)
+    assert tuples(upkeep.read_engagement(database), "url", "score", "sightings", "action") == figures
+
+
+def test_crawls_may_reuse_response_ids_and_a_repeated_run_adds_nothing(spark, database, tmp_path):
+    log = FolderLog(str(tmp_path / "topics"))
+    for url in "abcc":
+        body = json.dumps(build.article_page(url, build.article(None))).encode()
+        responses = build.frame(spark, RESPONSES.ddl, [(1, "NYTimes", 1, NOON, 200, body)])
+        application.crawl_to_dashboard(database, responses, log, IngestOptions(feeds=[NYT]), NOON)
+    assert tuples(database.news.read(), "url") == [(None,)] * 3 + [("a",), ("b",), ("c",)]
+    assert tuples(application.crawl_history(database, log)) == [(n, "NYTimes", 1, 2, 0, 0) for n in (1, 2, 3)]
+
+
+@pytest.mark.parametrize("compat, rewritten", [(True, False), (False, True)])
+def test_a_live_dashboard_equals_its_panels(spark, database, data_root, tmp_path, compat, rewritten):
+    coins, news, social = LandedTables(spark, str(data_root / "sf0.001")).state()
+    database.restore(coins, social=social.where("id % 3 = 0"))
+    export.refresh_dashboard(database, str(tmp_path / "panels"), compat=compat)
+    database.news.append(news)
+    if rewritten:
+        database.social.replace(social)
+    else:
+        database.social.append(social.where("id % 3 > 0"))
+    panels = export.refresh_dashboard(database, str(tmp_path / "panels"), NOON, compat)
+    expected = {
+        "totals": dashboard.totals(news, social, NOON),
+        "top_post": dashboard.top_post(social, compat),
+        "top_movers": dashboard.top_movers(coins, social, NOON, compat=compat),
+        "news_counts": dashboard.news_counts(coins, news, NOON),
+        "media_sentiments": dashboard.media_sentiments(coins, news, social, NOON, compat=compat),
+        "social_series": dashboard.social_series(coins, social, NOON),
+        "summary": dashboard.summary(coins, news, social, NOON, compat),
+    }
+    for name, panel in expected.items():
+        assert (panels[name].columns, tuples(panels[name])) == (panel.columns, tuples(panel))
+
+
+def test_trailing_spaces_beyond_a_limit_are_cut_from_a_coin(spark, tmp_path):
+    entries = [{"id": 1, "name": "Alpha" + " " * 50, "symbol": "A" * 10 + " "}, {"id": 2, "name": " " * 50 + "B"}]
+    (tmp_path / "coins.json").write_text(json.dumps({"cryptocurrencies": entries}))
+    database = Database(spark, str(tmp_path / "new"))
+    catalog.setup_database(database, str(tmp_path / "coins.json"))
+    assert tuples(database.catalog.read(), "name", "symbol") == [("Alpha".ljust(50), "A" * 10)]
+
+
+def test_intervals_are_read_as_a_database_spells_them(spark):
+    texts = build.frame(spark, "span string", [("24:00:00",), ("2 days",), ("1 day 02:30:00.5",), (None,)])
+    spans = [None, timedelta(days=1), timedelta(hours=26.5, seconds=0.5), timedelta(days=2)]
+    assert tuples(texts.select(parse_interval("span"))) == [(span,) for span in spans]
 
 
 def test_late_mentions_join_the_day_of_their_publication(spark, database):
@@ -156,3 +224,4 @@ def test_an_import_fails_if_the_counts_differ(database, deployment, monkeypatch)
     monkeypatch.setattr(JdbcSource, "row_count", lambda *_: 63)
     with pytest.raises(migrate.ImportMismatchError):
         migrate.import_table(deployment[0], NEWS_MENTIONS, database.news)
+    assert database.news.version() == 0
