@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mentionlake import feeds
 from mentionlake.functions.times import utc_now
-from mentionlake.jobs import application, catalog, crawl, export, ingest, migrate, snapshots, upkeep
+from mentionlake.jobs import application, catalog, crawl, export, ingest, migrate, recovery, snapshots, upkeep
 from mentionlake.operators.sentiment import CORE_RULES, RuleSet
-from mentionlake.operators.sentiment_phrases import FULL_RULES
+from mentionlake.operators.sentiment_phrases import FULL_RULES, listed_rules
 from mentionlake.queries import all_queries
 from mentionlake.schemas import CHANNELS, RESPONSES, SOCIAL_STAGING
 from mentionlake.scratch import scratch_scope
@@ -25,8 +25,9 @@ from mentionlake.sources.jdbc import JdbcSource
 from mentionlake.sources.landed import scan_table
 from mentionlake.sources.lexicon import read_lexicon
 from mentionlake.sources.messages import MessageLog, open_log
-from mentionlake.streaming.downstream import LIVE_JOBS, live_job
-from mentionlake.streaming.ingest import QuietSpellSnapshots
+from mentionlake.sources.table import Table
+from mentionlake.streaming.downstream import LIVE_JOBS, edition, live_job
+from mentionlake.streaming.ingest import QuietSpellSnapshots, ingest_new_messages
 from mentionlake.streaming.service import drain, follow, small_state, stop_signal
 
 Handler = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
@@ -60,7 +61,7 @@ _OPTIONS = {
         default=ingest.SKIP_ROW,
         help="whether a bad or duplicate item also loses the rest of its page",
     ),
-    "--social-site": dict(default=feeds.DEFAULT_SOCIAL_SITE, help="what permalinks are relative to"),
+    "--social-site": dict(required=True, help="the site that permalinks are relative to, with its scheme"),
     "--wire-desk": dict(action="store_true", help="ingest the WireDesk feed too"),
     "--load": dict(help="name of this load; a second run under the same name does nothing"),
     "--channel": dict(required=True, choices=CHANNELS),
@@ -99,8 +100,11 @@ def _command(name: str, *options: str) -> Callable[[Handler], Handler]:
     return register
 
 
-def _rules(args: argparse.Namespace) -> RuleSet:
-    return FULL_RULES if args.full_rules else CORE_RULES
+def _scoring(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, RuleSet]:
+    lexicon = read_lexicon(spark, args.lexicon)
+    if not args.full_rules:
+        return lexicon, CORE_RULES
+    return lexicon, FULL_RULES if lexicon.where("kind IN ('idiom', 'mark')").isEmpty() else listed_rules(lexicon)
 
 
 def _message_log(args: argparse.Namespace) -> MessageLog:
@@ -111,15 +115,19 @@ def _ingest_options(spark: SparkSession, args: argparse.Namespace) -> ingest.Ing
     handled = [feeds.NYT, feeds.GUARDIAN, feeds.social_feed(args.social_site)]
     if args.wire_desk:
         handled.append(feeds.WIRE_DESK)
-    lexicon = read_lexicon(spark, args.lexicon)
-    return ingest.IngestOptions(lexicon, _rules(args), handled, args.on_error)
+    return ingest.IngestOptions(*_scoring(spark, args), handled, args.on_error)
 
 
-def _load_report(database: Database, load: str, args: argparse.Namespace) -> DataFrame:
-    print(f"load {load}")
+def _jdbc_source(args: argparse.Namespace) -> JdbcSource:
+    lines = Path(args.jdbc_properties).read_text().splitlines() if args.jdbc_properties else []
+    return JdbcSource(args.jdbc_url, dict(_setting(line) for line in lines if "=" in line))
+
+
+def _load_report(database: Database, loads: Sequence[str], args: argparse.Namespace) -> DataFrame:
+    print("\n".join(f"load {load}" for load in loads) or "nothing new")
     if args.on_error == ingest.ABORT_MESSAGE:
-        ingest.stopping_items(database, load).drop("record").show(truncate=60)
-    return ingest.load_report(database, load)
+        ingest.stopping_items(database, *loads).drop("record").show(truncate=60)
+    return ingest.load_report(database, *loads)
 
 
 @_command("setup", "--database", "--coins")
@@ -136,16 +144,29 @@ def _merge_catalog(spark, args):
 
 @_command("reset", "--database", "--coins")
 def _reset(spark, args):
-    """Empty the mention and metrics tables and reload the catalog."""
+    """Empty the mention, metrics and derived tables and reload the catalog."""
     return catalog.reset_catalog(Database(spark, args.database), args.coins)
 
 
 @_command("import", "--database", "--jdbc-url", "--jdbc-properties")
 def _import(spark, args):
-    """Copy the catalog and mentions out of a relational database."""
-    lines = Path(args.jdbc_properties).read_text().splitlines() if args.jdbc_properties else []
-    source = JdbcSource(args.jdbc_url, dict(_setting(line) for line in lines if "=" in line))
-    for table, rows in migrate.import_database(source, Database(spark, args.database)).items():
+    """Copy the catalog, mentions and metrics history out of a relational database."""
+    for table, rows in migrate.import_database(_jdbc_source(args), Database(spark, args.database)).items():
+        print(f"{table}: {rows} rows")
+
+
+@_command("take-over", "--database", "--jdbc-url", "--jdbc-properties", *_LOG, *_INGEST, "--as-of")
+def _take_over(spark, args):
+    """Import a running deployment, ingest its message log and append a snapshot."""
+    imported = migrate.take_over(
+        _jdbc_source(args),
+        Database(spark, args.database),
+        _message_log(args),
+        _ingest_options(spark, args),
+        args.social_site,
+        args.as_of or utc_now(),
+    )
+    for table, rows in imported.items():
         print(f"{table}: {rows} rows")
 
 
@@ -163,13 +184,20 @@ def _publish(spark, args):
     return result.skipped_responses if result.skipped else None
 
 
-@_command("ingest", "--database", *_LOG, *_INGEST, "--load")
+@_command("ingest", "--database", *_LOG, *_INGEST)
 def _ingest(spark, args):
-    """Store the mentions of all messages in the log."""
-    database, options = Database(spark, args.database), _ingest_options(spark, args)
-    messages = _message_log(args).read(spark, options.topics)
-    load = ingest.ingest_messages(database, messages, options, args.load)
-    return _load_report(database, load, args)
+    """Store the mentions of the messages that the log has gained since the last ingest or run."""
+    database = Database(spark, args.database)
+    loads = ingest_new_messages(database, _message_log(args), _ingest_options(spark, args))
+    return _load_report(database, loads, args)
+
+
+@_command("replay", "--database", "--lexicon", "--full-rules")
+def _replay(spark, args):
+    """Store the items that were rejected for a coin which the catalog has since gained."""
+    database = Database(spark, args.database)
+    recovery.replay_rejects(database, ingest.IngestOptions(*_scoring(spark, args)))
+    return recovery.reject_outcomes(database).where("reason = 'unknown_coin'").groupBy("outcome").count()
 
 
 @_command("validate", "--database", "--channel", "--staged", "--output")
@@ -185,7 +213,7 @@ def _load(spark, args):
     database, staged = Database(spark, args.database), spark.read.parquet(args.staged)
     options = ingest.IngestOptions(on_error=args.on_error)
     load = ingest.append_mentions(database, args.channel, staged, options=options, load=args.load)
-    return _load_report(database, load, args)
+    return _load_report(database, [load], args)
 
 
 @_command("stream", "--database", "--sources", *_LOG, *_INGEST, "--checkpoint", "--drain", "--interval")
@@ -204,14 +232,27 @@ def _stream(spark, args):
 
 @_command("live", "table", "--database", "--checkpoint", "--drain", "--interval")
 def _live(spark, args):
-    """Keep a live table or a table of alerts current as mentions are stored."""
-    writer = live_job(args.table, Database(spark, args.database), args.checkpoint)
+    """Keep a live table or a table of alerts current as mentions are stored, rescored or reset."""
+    job = (args.table, Database(spark, args.database))
     with small_state(spark):
         if args.drain:
-            drain(writer)
-        else:
-            with stop_signal() as stop:
-                follow(writer, stop, args.interval)
+            return drain(live_job(*job, args.checkpoint))
+        with stop_signal() as stop:
+            while not stop.is_set():
+                begun = edition(*job)
+                follow(live_job(*job, args.checkpoint), stop, args.interval, outdated=lambda: edition(*job) != begun)
+
+
+@_command("dashboard", "--database", "--output", "--as-of", "--corrected", "--drain", "--interval")
+def _dashboard(spark, args):
+    """Refresh the JSON panels at every interval, by default as of the clock; with --drain, only once."""
+    database = Database(spark, args.database)
+    with stop_signal() as stop:
+        while True:
+            export.refresh_dashboard(database, args.output, args.as_of, not args.corrected)
+            print(export.current_refresh(spark, args.output))
+            if args.drain or stop.wait(args.interval):
+                break
 
 
 @_command("snapshot", "--database", "--as-of", "--hours", "--corrected")
@@ -244,11 +285,18 @@ def _export(spark, args):
     print(export.current_refresh(spark, args.output))
 
 
+@_command("old-refreshes", "--output")
+def _old_refreshes(spark, args):
+    """List the folders of the panels that are no longer served."""
+    for folder in export.superseded_refreshes(spark, args.output):
+        print(folder)
+
+
 @_command("rescore", "--database", "--lexicon", "--full-rules")
 def _rescore(spark, args):
     """Score all stored mentions again."""
-    database, lexicon = Database(spark, args.database), read_lexicon(spark, args.lexicon)
-    return upkeep.rescore_mentions(database, lexicon, _rules(args)).orderBy("channel", "fetch_day")
+    database = Database(spark, args.database)
+    return upkeep.rescore_mentions(database, *_scoring(spark, args)).orderBy("channel", "fetch_day")
 
 
 @_command("engagement", "--database", "--staged", "--batch")
@@ -272,10 +320,8 @@ def _rollup(spark, args):
 @_command("compact", "--database")
 def _compact(spark, args):
     """Merge each table's loads, and list the folders that are no longer needed."""
-    for table in Database(spark, args.database).stored_tables():
-        table.compact()
-        for folder in table.superseded():
-            print(folder)
+    for folder in upkeep.compact_database(Database(spark, args.database)):
+        print(folder)
 
 
 @_command("run", "--database", "--responses", *_LOG, *_INGEST, "--as-of")
@@ -292,11 +338,16 @@ def _run(spark, args):
 
 @_command("query", "name", "--data", "--first-day", "--as-of", "--save")
 def _query(spark, args):
-    """Run a ready-made query. It changes nothing in the data folder."""
+    """Run a ready-made query, on a database by default as of now. It changes nothing in the data folder."""
     query = all_queries()[args.name]
     period = {name: getattr(args, name) for name in ("first_day", "as_of") if getattr(args, name)}
-    if unused := period.keys() - inspect.signature(query).parameters.keys():
+    accepted = inspect.signature(query).parameters.keys()
+    if unused := period.keys() - accepted:
         raise ConfigError(f"{args.name} does not depend on {' or '.join(sorted(unused))}")
+    if Table.exists_at(spark, Database(spark, args.data).catalog.path):
+        as_of = args.as_of or utc_now()
+        live = {"as_of": as_of, "first_day": as_of.date() - timedelta(days=30)}
+        period = {name: live[name] for name in live.keys() & accepted} | period
     result = query(spark, args.data, **period)
     return result.write.parquet(args.save) if args.save else result
 
@@ -304,7 +355,7 @@ def _query(spark, args):
 @_command("sql", "statement", "--database", "--save")
 def _sql(spark, args):
     """Run a SQL query on the current state of the database."""
-    Database(spark, args.database).register_views()
+    upkeep.register_views(Database(spark, args.database))
     result = spark.sql(args.statement)
     return result.write.parquet(args.save) if args.save else result
 

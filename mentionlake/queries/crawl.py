@@ -29,7 +29,7 @@ def request_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def crawl_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed responses, tagged with their coin, as read back from their topics."""
     topics = FolderLog(scratch_path(spark, "topics"))
-    publish_responses(LandedTables(spark, data_dir, spread=True).responses, topics)
+    publish_responses(LandedTables(spark, data_dir).responses, topics)
     return decoding.parse_pages(topics.read(spark)).select(
         F.col("msg_offset").alias("response_id"),
         "topic",
@@ -47,7 +47,7 @@ def crawl_to_dashboard(
     tables = LandedTables(spark, data_dir)
     overview = application.crawl_to_dashboard(
         scratch_database(spark, *tables.state()),
-        LandedTables(spark, data_dir, spread=True).responses,
+        tables.responses,
         FolderLog(scratch_path(spark, "topics")),
         IngestOptions(tables.lexicon),
         as_of,
@@ -58,7 +58,7 @@ def crawl_to_dashboard(
 
 def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed requests, unusable bodies and empty pages per source and hour."""
-    return crawl.feed_health(LandedTables(spark, data_dir, spread=True).responses)
+    return crawl.feed_health(LandedTables(spark, data_dir).responses)
 
 
 def crawl_retry_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +75,7 @@ def offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct message with its number of items, or the reason why it is skipped."""
-    messages = LandedTables(spark, data_dir, spread=True).messages
+    messages = LandedTables(spark, data_dir).messages
     return decoding.decode_messages(messages, feeds.item_paths(feeds.BUILT_IN_FEEDS))
 
 

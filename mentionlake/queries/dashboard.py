@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, NumericType
 
-from mentionlake.jobs.export import export_dashboard
+from mentionlake.jobs.export import export_dashboard, refresh_dashboard
 from mentionlake.jobs.snapshots import append_metrics, backfill_metrics
 from mentionlake.operators.unions import union_all
 from mentionlake.plans import dashboard, metrics
@@ -14,6 +14,8 @@ from mentionlake.plans.metrics import MEASURES
 from mentionlake.queries.defaults import AS_OF, FIRST_DAY, scratch_database
 from mentionlake.scratch import scratch_path
 from mentionlake.sources.landed import LandedTables
+from mentionlake.streaming.ingest import store_mentions
+from mentionlake.streaming.replay import Replay
 
 _WINDOW_HOURS = "int(time_window DIV INTERVAL 1 HOUR) AS window_hours"
 
@@ -138,3 +140,17 @@ def dashboard_export(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
     tables = LandedTables(spark, data_dir).state()
     panels = export_dashboard(tables, as_of, scratch_path(spark, "dashboard"))
     return union_all(*(_figures(name, panel) for name, panel in panels.items()))
+
+
+def live_dashboard(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Every number of three refreshes while mentions stream in: a day before `as_of`, at it, and now."""
+    tables, clocks = LandedTables(spark, data_dir), (as_of - timedelta(days=1), as_of)
+    database, output = scratch_database(spark, tables.catalog), scratch_path(spark, "dashboard")
+    shown = [rows.drop("headline", "title", "content") for rows in (tables.news, tables.social)]
+    replay = Replay(shown, "fetch_date", cuts=[clock + timedelta(microseconds=1) for clock in clocks])
+    job, numbers = store_mentions(*replay.streams, database, scratch_path(spark, "checkpoint")), []
+    for refresh_no, clock in enumerate((*clocks, None), 1):
+        replay.run(job, slices=1)
+        for name, panel in refresh_dashboard(database, output, clock).items():
+            numbers.append(_figures(name, panel).selectExpr(f"{refresh_no} AS refresh_no", "*"))
+    return union_all(*numbers)

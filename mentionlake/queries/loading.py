@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mentionlake.feeds import BUILT_IN_FEEDS
-from mentionlake.jobs import ingest
+from mentionlake.jobs import catalog, ingest, recovery
 from mentionlake.jobs.ingest import ABORT_MESSAGE, IngestOptions
 from mentionlake.operators.constraints import VIOLATIONS
 from mentionlake.operators.unions import union_all
@@ -54,6 +54,17 @@ def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return database.rejects.read().select(*_ITEM, "reason")
 
 
+def replay_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of each rejected item once the configured coins have been added and it is replayed twice."""
+    tables = LandedTables(spark, data_dir)
+    database, options = scratch_database(spark, *tables.state()), IngestOptions(tables.lexicon)
+    ingest.ingest_messages(database, tables.messages, options)
+    catalog.merge_catalog(database, tables.coins_file())
+    for _ in range(2):
+        recovery.replay_rejects(database, options)
+    return recovery.recovered_mentions(database).drop("channel", "page_id")
+
+
 def ingest_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed and day, how many crawled items are stored, and how many lost for which reason."""
     tables = LandedTables(spark, data_dir)

@@ -24,4 +24,4 @@ def url_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each coin's mentions whose text really names it."""
-    return quality.search_precision(*LandedTables(spark, data_dir, spread=True).state())
+    return quality.search_precision(*LandedTables(spark, data_dir).state())

@@ -4,7 +4,8 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mentionlake.operators.sentiment_phrases import FULL_RULES
+from mentionlake.operators import sentiment
+from mentionlake.operators.sentiment_phrases import FULL_RULES, listed_rules
 from mentionlake.plans import (
     audits,
     communities,
@@ -16,21 +17,29 @@ from mentionlake.plans import (
     volume,
 )
 from mentionlake.queries.defaults import AS_OF, FIRST_DAY, scratch_table
+from mentionlake.schemas import FULL_LEXICON, INFORMAL_POSTS
 from mentionlake.sources.landed import LandedTables
 
 
 def score_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """A sentiment score for every headline and post, by the core rules."""
-    tables = LandedTables(spark, data_dir, spread=True)
+    tables = LandedTables(spark, data_dir)
     return tone.score_mentions(tables.news, tables.social, tables.lexicon)
 
 
 def score_sentiment_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """A sentiment score for every headline and post, with idioms and special phrases."""
-    tables = LandedTables(spark, data_dir, spread=True)
+    tables = LandedTables(spark, data_dir)
     return tone.score_mentions(tables.news, tables.social, tables.lexicon, FULL_RULES)
 
 
+def score_informal_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A sentiment score for every casual post, by the complete rules with all their lists from `full_lexicon`."""
+    tables = LandedTables(spark, data_dir)
+    posts, lexicon = tables.scan(INFORMAL_POSTS), tables.scan(FULL_LEXICON)
+    return sentiment.score_sentiment(posts, posts["text"], lexicon, ["id"], listed_rules(lexicon), keep=["id"])
+
+
 def daily_coin_series(
     spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, as_of: datetime = AS_OF
 ) -> DataFrame:
@@ -84,7 +93,7 @@ def sentiment_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentiment_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lexicon words that weigh most in each coin's mentions."""
-    tables = LandedTables(spark, data_dir, spread=True)
+    tables = LandedTables(spark, data_dir)
     return tone.sentiment_drivers(tables.news, tables.social, tables.lexicon)
 
 
@@ -123,12 +132,12 @@ def author_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_coins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coins that each mention's text really names."""
-    return subjects.detect_coins(*LandedTables(spark, data_dir, spread=True).state())
+    return subjects.detect_coins(*LandedTables(spark, data_dir).state())
 
 
 def coin_comentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of coins that posts name together, and how much more often than by chance."""
-    tables = LandedTables(spark, data_dir, spread=True)
+    tables = LandedTables(spark, data_dir)
     return subjects.coin_comentions(tables.catalog, tables.social)
 
 
@@ -172,7 +181,7 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that dominate each channel's text, week by week."""
-    tables = LandedTables(spark, data_dir, spread=True)
+    tables = LandedTables(spark, data_dir)
     return sketches.frequent_terms(tables.news, tables.social)
 
 

@@ -1,8 +1,8 @@
 WITH $logged_outcomes,
 decoded AS ($message_statuses)
 SELECT topic, msg_partition, msg_offset, item_pos,
-    CASE outcome WHEN 'malformed' THEN outcome WHEN 'invalid' THEN violations ELSE 'duplicate_url' END
-        AS reason
+    CASE outcome WHEN 'malformed' THEN outcome WHEN 'invalid' THEN split_part(violations, ',', 1)
+        ELSE 'duplicate_url' END AS reason
 FROM outcomes
 WHERE outcome <> 'stored'
 UNION ALL

@@ -21,7 +21,9 @@ source_entries AS (
     )
 ),
 configured_coins AS (
+    SELECT * REPLACE (left(name, 50) AS name, left(symbol, 10) AS symbol)
     FROM coin_entries
-    WHERE crypto_id IS NOT NULL AND length(name) <= 50 AND coalesce(length(symbol), 0) <= 10
+    WHERE crypto_id IS NOT NULL AND length(rtrim(name, ' ')) <= 50
+        AND coalesce(length(rtrim(symbol, ' ')), 0) <= 10
     QUALIFY row_number() OVER (PARTITION BY crypto_id ORDER BY entry_no) = 1
 )

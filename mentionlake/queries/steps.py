@@ -1,6 +1,6 @@
 """Single steps of the ingest and of the panels, to see what each one does to the tables."""
 
-from datetime import date, datetime
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from mentionlake.functions.json_values import is_json_object
 from mentionlake.functions.times import days_between
 from mentionlake.operators import channels, constraints, dedup, flatten, ordered
 from mentionlake.operators.decoding import parse_pages
+from mentionlake.operators.filters import in_period
 from mentionlake.operators.unions import union_all
 from mentionlake.queries.defaults import AS_OF, FIRST_DAY
 from mentionlake.schemas import CHANNELS, MESSAGE_KEY, STAGED_KEY
@@ -108,6 +109,7 @@ def fill_days(
 ) -> DataFrame:
     """The posts written on every day of the period for every coin, silent days as 0."""
     tables = LandedTables(spark, data_dir)
-    daily = channels.count_daily(tables.social, "created_at")
+    period = (datetime.combine(first_day, time.min), datetime.combine(as_of.date(), time.max))
+    daily = channels.count_daily(in_period(tables.social, "created_at", *period), "created_at")
     spine = days_between(first_day, as_of.date())
     return channels.fill_days(tables.catalog.select("crypto_id"), daily, spine)

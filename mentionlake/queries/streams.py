@@ -132,8 +132,8 @@ def stream_crawl_sessions(spark: SparkSession, data_dir: str, batches: int = 3)
     """The crawl runs of each topic, recognized as bursts in the message stream."""
     replay = Replay([LandedTables(spark, data_dir).messages], "msg_time", batches)
     activity = scratch_table(spark, live_tables.CRAWL_ACTIVITY_SCHEMA)
-    with small_state(spark):
-        replay.run(live_tables.stream_crawl_activity(*replay.streams, activity, _checkpoint(spark)))
+    seen = scratch_table(spark, live_tables.SEEN_MESSAGES_SCHEMA, by_day=True)
+    replay.run(live_tables.stream_crawl_activity(*replay.streams, seen, activity, _checkpoint(spark)))
     return live_tables.crawl_sessions(activity.read())
 
 

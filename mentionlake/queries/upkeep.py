@@ -43,7 +43,7 @@ def engagement_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     upkeep.seed_engagement(database, tables.social)
     for _ in range(2):
         upkeep.upsert_engagement(database, tables.social_staging, batch="staged")
-    return upkeep.engagement_table(database).read()
+    return upkeep.read_engagement(database)
 
 
 def rescore_mentions(spark: SparkSession, data_dir: str) -> DataFrame:

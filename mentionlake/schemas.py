@@ -197,4 +197,7 @@ LEXICON = TableSchema(
     "sentiment_lexicon", {"token": "string", "kind": "string", "valence": "double"}
 )
 
+FULL_LEXICON = TableSchema("full_lexicon", LEXICON.columns)
+INFORMAL_POSTS = TableSchema("informal_posts", {"id": "bigint", "text": "string"})
+
 CONFIG_FILES = TableSchema("config_files", {"file_name": "string", "file_text": "string"})

@@ -6,11 +6,13 @@ import shlex
 import pytest
 
 from mentionlake.cli import main
-from mentionlake.schemas import CATALOG, MENTIONS
+from mentionlake.schemas import CATALOG, MENTIONS, METRICS
 from mentionlake.sources.database import Database
 from mentionlake.sources.landed import LandedTables
 from tests.compare import read_rows, tuples
 
+SITE = "--social-site https://posts.example"
+
 
 @pytest.fixture
 def run(spark, data_root, tmp_path, capsys):
@@ -36,10 +38,11 @@ def test_from_setup_to_dashboard_and_reset(spark, run, tmp_path):
     assert "WireDesk" in run(f"manifest {sources} {coins} --output {{tmp}}/manifest")
     assert "published" in run(f"publish --responses {{data}}/api_responses.parquet {log}")
 
-    run(f"stream {target} {sources} {log} {lexicon} --checkpoint {{tmp}}/progress --drain")
+    run(f"stream {target} {sources} {log} {lexicon} {SITE} --checkpoint {{tmp}}/progress --drain")
     streamed = tuples(database.social.read())
     assert streamed and database.metrics.read().select("end_time").distinct().count() == 2
-    assert "duplicate_url" in run(f"ingest {target} {log} {lexicon}")
+    assert "duplicate_url" in run(f"ingest {target} {log} {lexicon} {SITE}")
+    assert "nothing new" in run(f"ingest {target} {log} {lexicon} {SITE}")
     assert tuples(database.social.read()) == streamed
 
     assert "stored" in run(f"load {target} --channel news --staged {{data}}/news_staging.parquet")
@@ -50,6 +53,10 @@ def test_from_setup_to_dashboard_and_reset(spark, run, tmp_path):
     assert "refresh=" in run(f"export {target} --output {{tmp}}/panels")
     run("query totals --data {tmp}/db --as-of 2024-02-01 --save {tmp}/totals")
     assert spark.read.parquet(str(tmp_path / "totals")).first().social_count == len(streamed)
+    run("query totals --data {tmp}/db --save {tmp}/totals_now")
+    assert spark.read.parquet(str(tmp_path / "totals_now")).first().social_count == 0
+    assert "refresh=00000002" in run(f"dashboard {target} --output {{tmp}}/panels --drain")
+    assert run("old-refreshes --output {tmp}/panels").split() == [f"{tmp_path}/panels/refresh=00000001"]
 
     run(f"reset {target} {coins}")
     assert database.news.read().isEmpty() and database.metrics.read().isEmpty()
@@ -60,7 +67,8 @@ def test_one_run_and_the_upkeep_after_it(spark, run, tmp_path):
     staged = "--staged {data}/social_staging.parquet"
     run(f"setup {target} --coins {{tmp}}/currencies.json")
     responses = "--responses {data}/api_responses.parquet --log {tmp}/topics"
-    assert "crypto_name" in run(f"run {target} {responses} {lexicon} --wire-desk")
+    assert "crypto_name" in run(f"run {target} {responses} {lexicon} {SITE} --wire-desk")
+    assert "outcome" in run(f"replay {target} {lexicon}")
     assert "new_mean" in run(f"rescore {target} {lexicon} --full-rules")
     run(f"engagement {target} {staged} --batch monday")
     run(f"load {target} --channel social {staged} --load monday")
@@ -83,6 +91,7 @@ def test_an_imported_deployment_takes_strict_loads(spark, run, data_root):
     spark._jvm.java.lang.System.setProperty("derby.stream.error.file", os.devnull)
     for schema in (CATALOG, *MENTIONS.values()):
         tables.scan(schema).write.jdbc(f"{url};create=true", schema.name)
+    spark.createDataFrame([], METRICS.ddl.replace("interval day to second", "string")).write.jdbc(url, METRICS.name)
 
     assert f"social_mentions: {tables.social.count()} rows" in run(f"import {target} --jdbc-url {url}")
     staged = "--channel news --staged {data}/news_staging.parquet"
@@ -94,3 +103,8 @@ def test_mistakes_are_reported_in_one_line(run):
     assert "does not exist" in run("setup --database {tmp}/db --coins {tmp}/missing.json", status=1)
     assert "no table" in run("snapshot --database {tmp}/nowhere", status=1)
     assert "does not depend" in run("query top_post --data {data} --as-of 2024-02-01", status=1)
+
+
+def test_the_site_of_posts_has_no_default(run):
+    with pytest.raises(SystemExit):
+        run("ingest --database {tmp}/db --log {tmp}/topics --lexicon {data}/sentiment_lexicon.parquet")

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from mentionlake.operators import sentiment_phrases as published
 from mentionlake.operators.sentiment import CORE_RULES, score_sentiment
-from mentionlake.queries.reports import score_sentiment_full
+from mentionlake.queries.reports import score_informal_posts, score_sentiment_full
 from mentionlake.sources.lexicon import read_lexicon
 from tests import build
 from tests.compare import read_rows, tuples
-from tests.plain_scoring import PlainPhraseScorer, PlainScorer
+from tests.plain_scoring import PlainListedScorer, PlainPhraseScorer, PlainScorer
 
 
 def scores(spark, texts, rules=CORE_RULES):
@@ -94,6 +94,14 @@ def test_full_rules_on_the_stored_mentions(spark, data_root):
     }
 
 
+def test_listed_rules_on_the_informal_posts(spark, data_root):
+    folder = data_root / "sf0.01"
+    plain = PlainListedScorer([tuple(row.values()) for row in read_rows(folder, "full_lexicon")])
+    assert {row[0]: float(row[1]) for row in score_informal_posts(spark, str(folder)).collect()} == {
+        row["id"]: plain.score(row["text"] or "") for row in read_rows(folder, "informal_posts")
+    }
+
+
 def test_a_tab_separated_lexicon(spark, tmp_path):
     lines = ["token\tkind\tvalence", "Good\tword\t1.5", "very\tbooster", '":(\t-1.9\t0.9\t[-2, -1]']
     (tmp_path / "words.tsv").write_text("\n".join([*lines, "good\t0.5", ""]))
