@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 2 << 20
-MEMO_BYTES = 40 << 20
+MEMO_BYTES = 56 << 20
 
 
 def flatten(values: pa.Array, dtype: type = np.uint8) -> tuple[np.ndarray, np.ndarray]:

@@ -19,7 +19,15 @@ from tokenizers import Tokenizer
 
 from mentionlake.llm.arrays import Memo, flatten, map_parts, offsets_of, owners, unflatten
 from mentionlake.llm.columns import map_slices, per_worker, whole_text
-from mentionlake.llm.tokens import ID_TYPE, steps_of, word_ends, works_word_by_word
+from mentionlake.llm.tokens import (
+    BYTE_CHARACTERS,
+    BYTE_OF,
+    ID_TYPE,
+    spelled_bytes,
+    steps_of,
+    word_ends,
+    works_word_by_word,
+)
 
 _NO_MERGE = np.iinfo(np.int32).max
 _FRAGMENT_MEMO_BYTES = 16 << 20
@@ -28,23 +36,6 @@ _FRAGMENT_MEMO_BYTES = 16 << 20
 _WORD_END, _FIRST_ADDED = 256, 512
 
 
-def _byte_characters() -> list[str]:
-    """How vocabularies spell each byte: a visible one as itself, the others from U+0100 on."""
-    hidden = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
-    return [chr(256 + hidden.index(byte)) if byte in hidden else chr(byte) for byte in range(256)]
-
-
-_CHARACTERS = _byte_characters()
-_BYTES = {ord(character): byte for byte, character in enumerate(_CHARACTERS)}
-
-
-def _spelled_bytes(token: str) -> bytes:
-    """The bytes that a token stands for. One that is not spelled in byte characters stands for itself."""
-    if all(ord(character) in _BYTES for character in token):
-        return token.translate(_BYTES).encode("latin-1")
-    return token.encode()
-
-
 class Merges:
     """A vocabulary's merge rules, applied to many fragments at a time."""
 
@@ -114,7 +105,7 @@ class Encoder:
         ):
             raise ValueError("only plain byte-level BPE tokenizers with literal added tokens are supported")
         vocabulary, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
-        alphabet = [*_CHARACTERS, *(character + suffix for character in _CHARACTERS)]
+        alphabet = [*BYTE_CHARACTERS, *(character + suffix for character in BYTE_CHARACTERS)]
         if not vocabulary.keys() >= set(alphabet):
             raise ValueError("the vocabulary lacks a token for some bytes")
 
@@ -125,7 +116,7 @@ class Encoder:
         self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._text_rules = json.dumps({**definition, "model": {"type": "BPE", "vocab": {}, "merges": []}})
 
-        spellings = [_spelled_bytes(token.removesuffix(suffix)) for token in vocabulary]
+        spellings = [spelled_bytes(token.removesuffix(suffix)) for token in vocabulary]
         data, offsets = flatten(pa.array(spellings, pa.large_binary()))
         inside = np.diff(owners(offsets)) == 0
         self._adjacent = np.zeros((256, 256), bool)
@@ -151,7 +142,7 @@ class Encoder:
             word_offsets.append(len(words))
 
         as_symbol = np.arange(len(self._symbol_ids))
-        as_symbol[list(_BYTES)] = list(_BYTES.values())
+        as_symbol[list(BYTE_OF)] = list(BYTE_OF.values())
         symbols = as_symbol[np.frombuffer("".join(words).encode("utf-32-le"), "<u4")]
         offsets = offsets_of(list(map(len, words)))
         last = offsets[1:] - 1
@@ -186,7 +177,7 @@ class Decoder:
             raise ValueError(f"the decoder {decoder['type']} is not supported")
         tokens = {number: token for token, number in definition["model"]["vocab"].items()}
         tokens |= {token["id"]: token["content"] for token in definition["added_tokens"]}
-        spell = _spelled_bytes if decoder else str.encode
+        spell = spelled_bytes if decoder else str.encode
         # The last entry stands for all ids beyond the vocabulary.
         spellings = [spell(tokens[n]) if n in tokens else None for n in range(max(tokens) + 2)]
         self._spellings = pa.array(spellings, pa.large_binary())

@@ -4,8 +4,6 @@ Each is a function `(spark, data_dir)` that reads its whole table. Where an oper
 query reports a digest of it. Tokenizer files are looked up in `$TOKENIZER_DIR`.
 """
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +16,7 @@ from mentionlake.llm.neighbours import nearest_neighbours
 from mentionlake.llm.packing import pack_harmonic, unpack_pieces
 from mentionlake.llm.records import RecordSet
 from mentionlake.llm.secret_scan import PATTERNS, scan_secrets
-from mentionlake.llm.tokens import read_tokenizer, token_count, token_ids
+from mentionlake.llm.tokens import read_tokenizer, token_count, token_encoder, token_ids
 from mentionlake.llm.toxicity import fit_toxicity_model, score_toxicity
 from mentionlake.scratch import scratch_path
 
@@ -92,7 +90,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as records in scratch space, and give each one's place and checksum as read back."""
-    encode = partial(token_ids, tokenizer=read_tokenizer(BYTE_TOKENIZER), end_id=BYTE_END_ID)
+    encode = token_encoder(read_tokenizer(BYTE_TOKENIZER), BYTE_END_ID)
     records = RecordSet(spark, scratch_path(spark, "records"))
     records.write(read_table(spark, data_dir, "documents"), content="text", encode=encode)
     return records.read().select(

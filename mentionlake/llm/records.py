@@ -21,12 +21,13 @@ import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mentionlake.llm.arrays import bounded_slices, flatten, offsets_of, ranges_within
 from mentionlake.llm.checksums import masked_crc32c
-from mentionlake.llm.tokens import ID_TYPE
+from mentionlake.llm.columns import whole_text
+from mentionlake.llm.tokens import ID_TYPE, TOKENIZER_SLICE_BYTES
 from mentionlake.sources.files import Files
 
 _PAYLOAD_HEAD = "<q?B"
@@ -64,8 +65,10 @@ def frame(payloads: list[bytes]) -> list[bytes]:
     ]
 
 
-def _write_shard(location: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write a partition of `key, ids` as one shard, and yield its index entries."""
+def _write_shard(
+    location: str, encode: Callable | None, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Write a partition of `key, content` as one shard, and yield its index entries."""
     first = next(batches, None)
     if first is None:
         return
@@ -74,8 +77,9 @@ def _write_shard(location: str, batches: Iterator[pa.RecordBatch]) -> Iterator[p
     tokens_written = 0
     with files.open_output_stream(draft, compression=None) as stream:
         for batch in chain([first], batches):
-            for rows in bounded_slices(batch["ids"]):
-                keys, (ids, bounds) = batch["key"][rows], flatten(batch["ids"][rows], ID_TYPE)
+            for rows in bounded_slices(batch["content"], TOKENIZER_SLICE_BYTES):
+                keys, content = batch["key"][rows], batch["content"][rows]
+                ids, bounds = flatten(encode(content) if encode else content, ID_TYPE)
                 records = frame(list(map(_serialize, keys.to_pylist(), np.split(ids, bounds[1:-1]))))
                 offsets = stream.tell() + offsets_of(list(map(len, records)))
                 stream.write(b"".join(records))
@@ -134,24 +138,24 @@ class RecordSet:
         rows: DataFrame,
         key: str = "doc_id",
         content: str = "ids",
-        encode: Callable[[Column], Column] | None = None,
+        encode: Callable[[pa.Array], pa.Array] | None = None,
         shards: int | None = None,
     ) -> "RecordSet":
         """Write one record per row, in ascending order of the integer `key`, into a new folder.
 
-        `content` holds the ids, or what `encode` turns into ids once the rows are in place, so that
-        choosing the ranges of the shards does not tokenize the corpus a second time. By default there is
+        `content` holds the ids, or else a text for the `token_encoder` given as `encode`. That runs in the
+        writing tasks, so the ids never pass through Spark and are computed only once. By default there is
         a shard per shuffle partition. Null keys come first, rows with equal keys are all written, in an
         order fixed by their content, and null ids give a record without ids.
         """
         if self._files.children(self.path):
             raise FileExistsError(f"{self.path} is not empty")
         self._files.make_folder(self.path)
-        keyed = rows.select(F.col(key).cast("bigint").alias("key"), F.col(content).alias("content"))
+        value = whole_text(content) if encode else F.col(content)
+        keyed = rows.select(F.col(key).cast("bigint").alias("key"), value.alias("content"))
         order = [F.col("key"), F.xxhash64("content")]
         ranges = keyed.repartitionByRange(*([shards] if shards else []), *order).sortWithinPartitions(*order)
-        ids = encode(F.col("content")) if encode else F.col("content")
-        entries = ranges.select("key", ids.alias("ids")).mapInArrow(partial(_write_shard, self._location), _INDEX)
+        entries = ranges.mapInArrow(partial(_write_shard, self._location, encode), _INDEX)
         entries.write.parquet(f"{self.path}/index")
         return self
 

@@ -7,6 +7,8 @@ integers: what a training loader maps into memory, and what Spark moves without
 
 import json
 import os
+from collections.abc import Callable
+from functools import cached_property
 from itertools import chain
 from pathlib import Path
 
@@ -16,12 +18,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from mentionlake.llm.arrays import Memo, flatten, map_parts, offsets_of, unflatten
+from mentionlake.llm.arrays import Memo, bounded_slices, flatten, map_parts, offsets_of, unflatten
 from mentionlake.llm.columns import map_slices, per_worker, whole_text
 
 ID_TYPE = np.dtype("<u4")
 
-_WORDS_PER_CALL = 2000
+_WORDS_PER_TEXT, _BYTES_PER_CALL = 100, 64 << 10
+# Remembered words are looked up once per slice, so the slices of a tokenizer are large.
+TOKENIZER_SLICE_BYTES = 6 << 20
 
 # The normalizers and the split pattern that are known never to look across the end of a word.
 _LOCAL_NORMALIZERS = [
@@ -37,6 +41,23 @@ _WORD_SPLIT = {
 }
 
 
+def _byte_characters() -> list[str]:
+    """How vocabularies spell each byte: a visible one as itself, the others from U+0100 on."""
+    hidden = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+    return [chr(256 + hidden.index(byte)) if byte in hidden else chr(byte) for byte in range(256)]
+
+
+BYTE_CHARACTERS = _byte_characters()
+BYTE_OF = {ord(character): byte for byte, character in enumerate(BYTE_CHARACTERS)}
+
+
+def spelled_bytes(token: str) -> bytes:
+    """The bytes that a token stands for. One that is not spelled in byte characters stands for itself."""
+    if all(ord(character) in BYTE_OF for character in token):
+        return token.translate(BYTE_OF).encode("latin-1")
+    return token.encode()
+
+
 def read_tokenizer(file: str, folder: str | None = None) -> str:
     """The JSON of a tokenizer. A relative `file` lies in `folder`, by default `$TOKENIZER_DIR`."""
     return Path(folder or os.environ.get("TOKENIZER_DIR", ""), file).read_text(encoding="utf-8")
@@ -80,53 +101,86 @@ def word_ends(data: np.ndarray) -> np.ndarray:
     return (solid & blank) | (letter & stop)
 
 
+def _visible_bytes(definition: dict) -> np.ndarray | None:
+    """For each id, how many bytes above the space it spells; None unless tokens spell out every byte."""
+    model = definition["model"]
+    suffix = model.get("end_of_word_suffix") or ""
+    if (
+        model["type"] != "BPE"
+        or model.get("continuing_subword_prefix")
+        or all(step["type"] != "ByteLevel" for step in steps_of(definition["pre_tokenizer"]))
+        or any(character + end not in model["vocab"] for character in BYTE_CHARACTERS for end in ("", suffix))
+    ):
+        return None
+    spellings = {number: spelled_bytes(token.removesuffix(suffix)) for token, number in model["vocab"].items()}
+    spellings |= {token["id"]: token["content"].encode() for token in definition["added_tokens"]}
+    return np.array([sum(byte > 0x20 for byte in spellings.get(n, b"")) for n in range(max(spellings) + 1)])
+
+
 class _LibraryEncoder:
     """Asks the library for each distinct word once, where that is safe, and else for whole texts."""
 
-    def __init__(self, definition: str):
-        self._definition = definition
-        self._by_word = works_word_by_word(json.loads(definition))
-        self._tokenizer = None
-        self._words = Memo(self._encode_each)
+    def __init__(self, tokenizer: str, end_id: int | None):
+        definition = json.loads(tokenizer)
+        self._definition, self._end_id = tokenizer, end_id
+        self._by_word, self._normalizes = works_word_by_word(definition), bool(definition["normalizer"])
+        self._visible = _visible_bytes(definition)
+        self._words = Memo(self._encode_each if self._visible is None else self._encode_together)
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        # Spark already runs a task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_padding()
+        tokenizer.no_truncation()
+        return tokenizer
 
     def _encode_each(self, texts: pa.Array) -> pa.Array:
-        if self._tokenizer is None:
-            # Spark already runs a task per core.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.no_padding()
-            self._tokenizer.no_truncation()
-        strings = texts.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        parts = []
-        for first in range(0, len(strings), _WORDS_PER_CALL):
-            batch = strings[first : first + _WORDS_PER_CALL]
-            ids = [each.ids for each in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)]
+        strings, parts = texts.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist(), []
+        for rows in bounded_slices(texts, _BYTES_PER_CALL):
+            ids = [each.ids for each in self._tokenizer.encode_batch_fast(strings[rows], add_special_tokens=False)]
             flat = np.fromiter(chain.from_iterable(ids), ID_TYPE)
             parts.append(unflatten(flat, offsets_of(list(map(len, ids)))))
         return pa.concat_arrays(parts)
 
+    def _encode_together(self, words: pa.Array) -> pa.Array:
+        """`_encode_each` at half the cost: words go in as running text, and their ids are parted by length.
+
+        A text runs on only over certain word ends, and only after a word whose length normalization keeps,
+        which is one of ASCII and of the Latin letters with the lead byte C3.
+        """
+        data, offsets = flatten(words)
+        runs_on = word_ends(data)[offsets[:-1]] & (np.arange(len(words)) % _WORDS_PER_TEXT > 0)
+        if self._normalizes:
+            runs_on[1:] &= ~np.logical_or.reduceat((data > 0xC0) & (data != 0xC3), offsets[:-1])[:-1]
+        firsts, text = np.flatnonzero(~runs_on), np.cumsum(~runs_on) - 1
+        ids, text_bounds = flatten(self._encode_each(unflatten(data, offsets[[*firsts, -1]])), ID_TYPE)
+
+        spelled, written = offsets_of(self._visible[ids]), offsets_of(data > 0x20)[offsets[:-1]]
+        inner = np.searchsorted(spelled, spelled[text_bounds[text]] + written - written[firsts][text])
+        return unflatten(ids, np.append(np.where(runs_on, inner, text_bounds[text]), len(ids)))
+
     def __call__(self, texts: pa.Array) -> pa.Array:
-        if not self._by_word:
-            return self._encode_each(texts)
         data, offsets = flatten(texts)
-        return map_parts(data, offsets, word_ends(data), self._words)
+        encoded = map_parts(data, offsets, word_ends(data), self._words) if self._by_word else self._encode_each(texts)
+        if self._end_id is None:
+            return encoded
+        ids, offsets = flatten(encoded, ID_TYPE)
+        return unflatten(np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets)))
 
 
-def token_ids(text: Column | str, tokenizer: str, end_id: int | None = None) -> Column:
-    """The ids of the whole text under the JSON `tokenizer`, followed by `end_id` if one is given.
+def token_encoder(tokenizer: str, end_id: int | None = None) -> Callable[[pa.Array], pa.Array]:
+    """A function for tasks, from texts to their ids under the JSON `tokenizer`, each followed by `end_id`.
 
-    Nothing is truncated, padded or added by the tokenizer itself. Null and empty texts have no ids.
+    Nothing is truncated, padded or added by the tokenizer itself. Null and empty texts have no ids of their own.
     """
-    encoder = per_worker(_LibraryEncoder(tokenizer))
+    return per_worker(_LibraryEncoder(tokenizer, end_id))
 
-    def encode(texts: pa.Array) -> pa.Array:
-        encoded = encoder(texts)
-        if end_id is None:
-            return encoded
-        ids, offsets = flatten(encoded, ID_TYPE)
-        return unflatten(np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets)))
 
-    return map_slices(whole_text(text), encode, "binary")
+def token_ids(text: Column | str, tokenizer: str, end_id: int | None = None) -> Column:
+    """The `token_encoder`'s ids for the whole text, as a column."""
+    return map_slices(whole_text(text), token_encoder(tokenizer, end_id), "binary", TOKENIZER_SLICE_BYTES)
 
 
 def token_count(ids: Column | str) -> Column:
