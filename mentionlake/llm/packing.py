@@ -10,7 +10,7 @@ too much of its slot empty gives up a head that fills a slot of the next class e
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import count
 from typing import NamedTuple
@@ -23,7 +23,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from mentionlake.llm.arrays import bounded_slices
-from mentionlake.llm.tokens import ID_TYPE
+from mentionlake.llm.columns import whole_text
+from mentionlake.llm.tokens import ID_TYPE, TOKENIZER_SLICE_BYTES
 
 # The `size_class` of the bins that are filled next-fit.
 MIXED = 0
@@ -97,7 +98,7 @@ def _sequence(number: int, size_class: int, pieces: list[Piece]) -> dict:
 
 
 def _pack_partition(
-    settings: tuple[int, int, float], schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+    settings: tuple[int, int, float], encode: Callable | None, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     bins, numbers = HarmonicBins(*settings), count(TaskContext.get().partitionId() << 33)
 
@@ -105,8 +106,9 @@ def _pack_partition(
         return pa.RecordBatch.from_pylist([_sequence(next(numbers), *each) for each in closed], schema)
 
     for batch in batches:
-        for rows in bounded_slices(batch["ids"]):
-            docs = zip(batch["doc_id"][rows].to_pylist(), batch["ids"][rows].to_pylist())
+        for rows in bounded_slices(batch["content"], TOKENIZER_SLICE_BYTES):
+            content = batch["content"][rows]
+            docs = zip(batch["doc_id"][rows].to_pylist(), (encode(content) if encode else content).to_pylist())
             wholes = (Piece(doc_id, ids, 0, len(ids) // _ID_BYTES) for doc_id, ids in docs if ids)
             yield as_batch(closed for whole in wholes for closed in bins.add(whole))
     yield as_batch(bins.close())
@@ -118,10 +120,13 @@ def pack_harmonic(
     classes: int = 16,
     slack: float = 0.01,
     id_column: str = "doc_id",
-    ids: str = "ids",
+    content: str = "ids",
+    encode: Callable[[pa.Array], pa.Array] | None = None,
 ) -> DataFrame:
     """One row per sequence: `sequence_id, size_class, ids` and the layout of its `pieces`.
 
+    `content` holds the ids, or else a text for the `token_encoder` given as `encode`.
+
     Every id lies in exactly one piece. In all but a partition's last sequence, the padding is at most
     `slack` of the capacity, or fewer than `classes` ids if that is more. Sequence ids are unique but not
     consecutive. Each partition is sorted first, so a retried task packs it the same way.
@@ -131,10 +136,11 @@ def pack_harmonic(
     if not 1 <= classes <= capacity or not 0 <= slack < 1:
         raise ValueError("classes must lie between 1 and the capacity, and slack between 0 and 1")
     schema = StructType.fromDDL(_SEQUENCES)
+    value = whole_text(content) if encode else F.col(content)
     return (
-        docs.select(F.col(id_column).cast("bigint").alias("doc_id"), F.col(ids).alias("ids"))
-        .sortWithinPartitions("doc_id", "ids")
-        .mapInArrow(partial(_pack_partition, (capacity, classes, slack), to_arrow_schema(schema)), schema)
+        docs.select(F.col(id_column).cast("bigint").alias("doc_id"), value.alias("content"))
+        .sortWithinPartitions("doc_id", "content")
+        .mapInArrow(partial(_pack_partition, (capacity, classes, slack), encode, to_arrow_schema(schema)), schema)
     )
 
 

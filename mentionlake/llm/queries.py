@@ -16,7 +16,7 @@ from mentionlake.llm.neighbours import nearest_neighbours
 from mentionlake.llm.packing import pack_harmonic, unpack_pieces
 from mentionlake.llm.records import RecordSet
 from mentionlake.llm.secret_scan import PATTERNS, scan_secrets
-from mentionlake.llm.tokens import read_tokenizer, token_count, token_encoder, token_ids
+from mentionlake.llm.tokens import read_tokenizer, token_count, token_encoder
 from mentionlake.llm.toxicity import fit_toxicity_model, score_toxicity
 from mentionlake.scratch import scratch_path
 
@@ -115,8 +115,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_documents(docs: DataFrame) -> DataFrame:
     """Tokenize documents with the word tokenizer, end each, and pack them into training sequences."""
-    ids = token_ids("text", read_tokenizer(WORD_TOKENIZER), WORD_END_ID)
-    return pack_harmonic(docs.select("doc_id", ids.alias("ids")), SEQUENCE_TOKENS)
+    encode = token_encoder(read_tokenizer(WORD_TOKENIZER), WORD_END_ID)
+    return pack_harmonic(docs, SEQUENCE_TOKENS, content="text", encode=encode)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
