@@ -87,7 +87,9 @@ def test_the_model_does_not_depend_on_partitioning_or_repeated_rows(spark, sampl
     assert np.array_equal(first.weights, second.weights)
 
 
-@pytest.mark.parametrize("rows, lang, expected", [([], "xx", set()), (odd_rows(9), None, {"und"}), (odd_rows(9), "xx", {"und", "xx"})])
+@pytest.mark.parametrize(
+    "rows, lang, expected", [([], "xx", set()), (odd_rows(9), None, {"und"}), (odd_rows(9), "xx", {"und", "xx"})]
+)
 def test_few_or_no_labels(spark, rows, lang, expected):
     docs = documents(spark, rows).withColumn("lang", F.lit(lang).cast("string"))
     labelled = identify_language(docs, fit_language_model(docs)).collect()
