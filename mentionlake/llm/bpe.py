@@ -209,3 +209,17 @@ def decode(rows: DataFrame, tokenizer: str, ids: str = "ids", output: str = "dec
     Null decodes to empty text, unknown ids are skipped, and bytes that are not UTF-8 become U+FFFD.
     """
     return rows.withColumn(output, map_slices(F.col(ids), per_worker(Decoder(tokenizer)), "string"))
+
+
+def round_trip(docs: DataFrame, tokenizer: str, text: str = "text", output: str = "coded") -> DataFrame:
+    """Add the struct `ids, decoded`, which shows what the tokenizer keeps of each text.
+
+    It is `encode` and then `decode`, in one Python worker per task instead of two.
+    """
+    encoder, decoder = Encoder(tokenizer), Decoder(tokenizer)
+
+    def both(texts: pa.Array) -> pa.Array:
+        ids = encoder(texts)
+        return pa.StructArray.from_arrays([ids, decoder(ids)], ["ids", "decoded"])
+
+    return docs.withColumn(output, map_slices(whole_text(text), per_worker(both), "ids binary, decoded string"))

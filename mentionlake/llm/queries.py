@@ -66,13 +66,11 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the number and digest of its ids under the word tokenizer, and of their decoding."""
-    tokenizer = read_tokenizer(WORD_TOKENIZER)
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), tokenizer).select("doc_id", "ids")
-    return bpe.decode(encoded, tokenizer).select(
+    return bpe.round_trip(read_table(spark, data_dir, "documents"), read_tokenizer(WORD_TOKENIZER)).select(
         "doc_id",
-        token_count("ids").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        token_count("coded.ids").alias("n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 
