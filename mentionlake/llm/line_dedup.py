@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mentionlake.llm.columns import map_slices, whole_text
+from mentionlake.operators.bloom import flag_possible
 from mentionlake.operators.skew import hot_keys_of_counts, salted_join
 from mentionlake.scratch import materialize, materialize_result
 
@@ -139,12 +140,15 @@ def _rewritten(docs: DataFrame, min_lines: int, min_words: int, id_column: str,
     runs = materialize_result(docs.sparkSession, find)
 
     rows = docs.select(_identity(id_column, text).alias("doc"), F.struct("*").alias("row"))
-    original = F.col("row")[text]
+    # Most documents have no repeats, and their texts need not be shuffled.
+    rows, original = flag_possible(rows, runs, "doc"), F.col("row")[text]
     affected = F.when(F.col("runs").isNotNull(), whole_text(original).cast("binary"))
     return (
-        rows.join(runs, "doc", "left")
+        rows.where("possible")
+        .join(runs.hint("merge"), "doc", "left")
         .withColumn("new", F.arrow_udf(_delete_runs, "text string, lines bigint")(affected, "runs"))
         .select(F.col("row").withField(text, F.coalesce("new.text", original)).alias("row"), "new.lines")
+        .union(rows.where("NOT possible").selectExpr("row", "0L"))
     )
 
 
