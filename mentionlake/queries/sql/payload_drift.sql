@@ -24,7 +24,7 @@ fields AS (
             ELSE ['absent', 'null', 'string']
         END AS allowed
     FROM paths
-    WHERE length(path) > 2
+    WHERE path <> '$.-'
     UNION ALL
     SELECT topic, msg_partition, msg_offset, item_pos, unnest(['(item)', 'currency']),
         unnest([coalesce(json_type(item), 'NULL'), json_type(page, '$.currency')]), false,
