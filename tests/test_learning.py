@@ -155,7 +155,8 @@ def test_topics_cope_with_fewer_headlines_than_topics(spark, headlines):
 def test_the_forecast_reads_all_earlier_days(spark):
     posts = [{"fetch_date": ago(days=age)} for age in range(1, 113) for _ in range(40 if age > 56 else 2)]
     coin = build.catalog(spark, (1, "A", "Alpha"))
-    assert forecast.forecast_mentions(coin, build.social(spark, *posts), date(2024, 1, 31), 1).first().predicted == 7
+    # The older half is cut to 21 + 3 * sqrt(22) and has 13.6% of the weight, which lifts the level from 2 to 6.5.
+    assert forecast.forecast_mentions(coin, build.social(spark, *posts), date(2024, 1, 31), 1).first().predicted == 6
 
 
 def test_topics_do_not_depend_on_partitioning(spark, folder):
