@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 2 << 20
-MEMO_BYTES = 56 << 20
+MEMO_BYTES = 48 << 20
 
 
 def flatten(values: pa.Array, dtype: type = np.uint8) -> tuple[np.ndarray, np.ndarray]:
@@ -40,8 +40,19 @@ def owners(offsets: np.ndarray) -> np.ndarray:
 
 
 def bounded_slices(values: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Consecutive ranges of rows with at most `most_bytes` each. A larger value is alone in its range."""
-    return ranges_within(flatten(values)[1], most_bytes)
+    """Consecutive ranges of rows with at most `most_bytes` each. A larger value is alone in its range.
+
+    Workers outlive tasks, and Arrow's and NumPy's allocators each hoard what the other could use. So freed
+    memory goes back to the system before and after every batch.
+    """
+    _release_freed_memory()
+    yield from ranges_within(flatten(values)[1], most_bytes)
+    _release_freed_memory()
+
+
+def _release_freed_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def ranges_within(offsets: np.ndarray, most: int) -> Iterator[slice]:
@@ -78,21 +89,24 @@ class Memo:
 
     def __init__(self, compute: Callable[[pa.Array], pa.Array], most_bytes: int = MEMO_BYTES):
         self._compute, self._most_bytes = compute, most_bytes
-        self._keys = self._results = pa.array([], pa.large_binary())
+        self._keys = self._results = pa.chunked_array([], pa.large_binary())
 
     def __call__(self, keys: pa.Array) -> pa.Array:
+        if not len(keys):
+            return keys
         coded = keys.dictionary_encode()
-        asked = pc.index_in(self._keys, value_set=coded.dictionary).fill_null(-1).to_numpy()
-        known = np.flatnonzero(asked >= 0)
-        places = np.full(len(coded.dictionary), -1)
-        places[asked[known]] = known
-        unknown = np.flatnonzero(places < 0)
-        places[unknown] = len(self._keys) + np.arange(len(unknown))
-
-        results = self._results
+        asked = pc.index_in(self._keys, value_set=coded.dictionary)
+        known, results = asked.drop_null().to_numpy(), self._results.filter(asked.is_valid()).chunks
+        unknown = np.delete(np.arange(len(coded.dictionary)), known)
         if len(unknown):
             new_keys = coded.dictionary.take(unknown)
-            results = pa.concat_arrays([results, self._compute(new_keys)])
-            if self._keys.nbytes + new_keys.nbytes + results.nbytes <= self._most_bytes:
-                self._keys, self._results = pa.concat_arrays([self._keys, new_keys]), results
-        return results.take(places).take(coded.indices)
+            results.append(self._compute(new_keys))
+            self._remember(new_keys, results[-1])
+        places = np.empty(len(coded.dictionary), np.int32)
+        places[np.concatenate([known, unknown])] = np.arange(len(places))
+        return pa.concat_arrays(results).take(places[coded.indices.to_numpy()])
+
+    def _remember(self, keys: pa.Array, results: pa.Array) -> None:
+        if sum(part.nbytes for part in (self._keys, self._results, keys, results)) <= self._most_bytes:
+            self._keys = pa.chunked_array([*self._keys.chunks, keys])
+            self._results = pa.chunked_array([*self._results.chunks, results])

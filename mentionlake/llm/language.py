@@ -36,7 +36,7 @@ HASHED_FEATURES = 1 << 17
 # The lexicon lists a word under its commonest language, in one of so many grades of certainty.
 _LEXICON_WORDS, _LEXICON_MIN_COUNT, _LEXICON_GRADES = 50_000, 5, 3
 _PASSAGE_WORDS, _PASSAGES_PER_SEQUENCE, _SEQUENCES_PER_STEP, _STEPS = 48, 2, 24, 120
-_SLICE_BYTES_BY_LANGUAGES = 12 << 20
+_SLICE_BYTES_BY_LANGUAGES = 8 << 20
 
 _RESULT = "struct<lang: string, score: double, spans: array<struct<lang: string, start: long, end: long>>>"
 

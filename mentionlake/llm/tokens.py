@@ -25,7 +25,7 @@ ID_TYPE = np.dtype("<u4")
 
 _WORDS_PER_TEXT, _BYTES_PER_CALL = 100, 64 << 10
 # Remembered words are looked up once per slice, so the slices of a tokenizer are large.
-TOKENIZER_SLICE_BYTES = 6 << 20
+TOKENIZER_SLICE_BYTES = 4 << 20
 
 # The normalizers and the split pattern that are known never to look across the end of a word.
 _LOCAL_NORMALIZERS = [
