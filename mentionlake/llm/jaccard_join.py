@@ -32,7 +32,7 @@ from mentionlake.scratch import materialize, materialize_and_measure, materializ
 
 # A block is crowded above so many sets, and a side of a tile has about so many. Neither affects results.
 CROWD = 16
-TILE_SETS = 512
+TILE_SETS = 128
 
 _PAIRS_PER_BATCH = 100_000
 
@@ -119,14 +119,14 @@ class _Join:
             both = salted_join(both, texts.toDF(end, f"text_{end}"), [end], hot=hot_keys(pairs, [end], pair_count))
         width, threshold = self.width, self.threshold
 
-        def is_similar(first: bytes, second: bytes) -> bool:
-            a, b = exact_shingles(first, width), exact_shingles(second, width)
+        def is_similar(first: pa.Scalar, second: pa.Scalar) -> bool:
+            a, b = exact_shingles(first.as_py(), width), exact_shingles(second.as_py(), width)
             shared = len(a & b)
             return shared > 0 and shared >= threshold * (len(a) + len(b) - shared)
 
         @F.arrow_udf("boolean")
         def similar(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
-            return pa.array(map(is_similar, firsts.to_pylist(), seconds.to_pylist()), pa.bool_())
+            return pa.array(map(is_similar, firsts, seconds), pa.bool_())
 
         linked = both.where(similar(F.col("text_a").cast("binary"), F.col("text_b").cast("binary")))
         return materialize(linked.select("a", "b"))
