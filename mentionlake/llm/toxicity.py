@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from mentionlake.llm.arrays import Memo, bounded_slices, flatten, map_parts, offsets_of, unflatten
 from mentionlake.llm.columns import map_slices, per_worker, whole_text
 from mentionlake.llm.ngrams import between_spaces, character_ngrams
-from mentionlake.scratch import materialize_and_measure, scratch_scope
+from mentionlake.scratch import materialize, materialize_and_measure, scratch_scope
 
 NGRAM_ORDERS = range(3, 9)
 
@@ -30,7 +30,7 @@ NGRAM_ORDERS = range(3, 9)
 MIN_EVIDENCE = 12.0
 
 _EDGES = string.punctuation + string.whitespace
-_COUNTING_BYTES = 512 << 10
+_COUNTING_BYTES = 384 << 10
 _EXAMPLES_PER_TASK = 2500
 
 
@@ -144,7 +144,7 @@ def fit_toxicity_model(
         names = list(map(str, range(len(ngrams))))
         rows = CountVectorizerModel.from_vocabulary(names, "present", "indicators").transform(rows)
         rows = ElementwiseProduct(scalingVec=ratios, inputCol="indicators", outputCol="features").transform(rows)
-        rows = rows.select("label", "features").repartition(math.ceil(size / _EXAMPLES_PER_TASK))
+        rows = materialize(rows.select("label", "features")).coalesce(math.ceil(size / _EXAMPLES_PER_TASK))
         fitted = LogisticRegression(regParam=penalty / size, standardization=False, tol=1e-5).fit(rows)
     return ToxicityModel(ngrams, fitted.coefficients.toArray() * ratios, fitted.intercept)
 
