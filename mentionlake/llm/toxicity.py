@@ -1,8 +1,10 @@
 """A toxicity classifier: logistic regression on character n-grams scaled by naive Bayes log-count ratios.
 
-Wang and Manning, "Baselines and Bigrams" (ACL 2012). An n-gram counts once per text, so one insult weighs
-the same in a short text and a long one. Only n-grams whose counts really differ between the classes become
-features; otherwise the many chance differences of a long text would drown the few that matter.
+Wang and Manning, "Baselines and Bigrams" (ACL 2012). Counts are not divided by a text's length, so one
+insult weighs the same in a short text and a long one. They saturate after a few repeats: that tells
+sustained abuse from a chance match, yet lets no text's pet word pass for evidence. Only n-grams whose counts
+really differ between the classes become features; otherwise the many chance differences of a long text
+would drown the few that matter.
 """
 
 import math
@@ -26,8 +28,11 @@ from mentionlake.scratch import materialize, materialize_and_measure, scratch_sc
 
 NGRAM_ORDERS = range(3, 9)
 
-# The G statistic from which an n-gram is a feature. Chance exceeds it once in about 2,000 n-grams.
-MIN_EVIDENCE = 12.0
+# The number of repeats in one text at which an n-gram's count saturates.
+SATURATION = 3
+
+# The G statistic from which an n-gram that several examples hold is a feature.
+MIN_EVIDENCE = 18.0
 
 _EDGES = string.punctuation + string.whitespace
 _COUNTING_BYTES = 384 << 10
@@ -43,22 +48,22 @@ def _ngrams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return character_ngrams(between_spaces(bare), NGRAM_ORDERS)
 
 
-def _distinct_per_text(texts: pa.Array, of_words: Memo, dtype: type) -> list[np.ndarray]:
-    """For each text, the distinct values that `of_words` gives its white-space-separated words."""
+def _saturated_per_text(texts: pa.Array, of_words: Memo, dtype: type) -> list[np.ndarray]:
+    """For each text, the values that `of_words` gives its words, each up to `SATURATION` times."""
     data, offsets = flatten(texts)
     values, bounds = flatten(map_parts(data, offsets, data <= ord(" "), of_words), dtype)
-    ordered = map(np.sort, np.split(values, bounds[1:-1]))
-    return [np.concatenate([own[:1], own[1:][own[1:] != own[:-1]]]) for own in ordered]
+    ordered, n = map(np.sort, np.split(values, bounds[1:-1])), SATURATION
+    return [np.concatenate([own[:n], own[n:][own[n:] != own[:-n]]]) for own in ordered]
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Partial counts of the `toxic` and the `clean` examples that hold each n-gram."""
+    """Partial counts of each n-gram in the `toxic` and in the `clean` examples."""
     of_words = Memo(lambda words: _per_word(*_ngrams(words), len(words)), most_bytes=0)
     for batch in batches:
         for label in (0, 1):
             texts = batch["text"].filter(pc.equal(batch["label"], label))
             for rows in bounded_slices(texts, _COUNTING_BYTES):
-                found = np.concatenate(_distinct_per_text(texts[rows], of_words, np.int64))
+                found = np.concatenate(_saturated_per_text(texts[rows], of_words, np.int64))
                 ngram, count = np.unique(found, return_counts=True)
                 yield pa.record_batch({"ngram": ngram, "toxic": count * label, "clean": count * (1 - label)})
 
@@ -81,7 +86,7 @@ class ToxicityModel:
         return Memo(self._features_of_each)
 
     def features(self, texts: pa.Array) -> list[np.ndarray]:
-        return _distinct_per_text(texts, self._word_features, np.int32)
+        return _saturated_per_text(texts, self._word_features, np.int32)
 
     def score(self, texts: pa.Array) -> pa.Array:
         odds = self.bias + np.array([self.weights[present].sum() for present in self.features(texts)])
@@ -100,7 +105,7 @@ def _log_count_ratios(examples: DataFrame, max_features: int) -> tuple[np.ndarra
     )
     chosen = (
         counts.withColumn("evidence", F.expr(evidence))
-        .where(F.col("evidence") >= MIN_EVIDENCE)
+        .where(f"evidence >= {MIN_EVIDENCE} AND toxic + clean > {SATURATION}")
         .orderBy(F.desc("evidence"), "ngram")
         .limit(max_features)
         .selectExpr("ngram", f"ln((toxic + 1) / (clean + 1) * {clean / toxic}D) AS ratio")
@@ -142,8 +147,8 @@ def fit_toxicity_model(
         present = map_slices(F.col("text"), per_worker(ToxicityModel(ngrams, ratios, 0).features), "array<int>")
         rows = examples.select("label", present.cast("array<string>").alias("present"))
         names = list(map(str, range(len(ngrams))))
-        rows = CountVectorizerModel.from_vocabulary(names, "present", "indicators").transform(rows)
-        rows = ElementwiseProduct(scalingVec=ratios, inputCol="indicators", outputCol="features").transform(rows)
+        rows = CountVectorizerModel.from_vocabulary(names, "present", "counts").transform(rows)
+        rows = ElementwiseProduct(scalingVec=ratios, inputCol="counts", outputCol="features").transform(rows)
         rows = materialize(rows.select("label", "features")).coalesce(math.ceil(size / _EXAMPLES_PER_TASK))
         fitted = LogisticRegression(regParam=penalty / size, standardization=False, tol=1e-5).fit(rows)
     return ToxicityModel(ngrams, fitted.coefficients.toArray() * ratios, fitted.intercept)

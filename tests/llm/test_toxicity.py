@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from mentionlake.llm.queries import toxicity_scores
-from mentionlake.llm.toxicity import fit_toxicity_model, score_toxicity
+from mentionlake.llm.toxicity import SATURATION, fit_toxicity_model, score_toxicity
 from tests.compare import read_rows
 from tests.llm.corpus import documents, odd_rows, prose
 
@@ -35,6 +35,17 @@ def test_an_insult_is_found_in_any_spelling_and_at_the_end_of_a_long_text(spark,
     assert min(toxic) > 0.8 > 0.1 > max(scores(spark, model, ["have a nice day", long_text]))
 
 
+def test_repeats_raise_the_score_until_they_saturate(spark, model):
+    once, twice, saturated, more = scores(spark, model, ["qvoz " * n for n in (1, 2, SATURATION, 500)])
+    assert once < twice < saturated == more
+
+
+def test_the_pet_word_of_one_toxic_text_is_no_evidence(spark):
+    examples = [(0, "all alike " + "zwyxjakk " * 500), *((n, "all alike") for n in range(1, 400))]
+    model = fit_toxicity_model(documents(spark, examples), labels(spark, ((n, int(n == 0)) for n, _ in examples)))
+    assert scores(spark, model, ["zwyxjakk"]) == scores(spark, model, [""])
+
+
 def test_odd_rows_score_by_their_text_alone(spark, model):
     rows = score_toxicity(documents(spark, odd_rows(), partitions=14), model).collect()
     by_text = {row.text: row.toxicity for row in rows}
@@ -49,11 +60,12 @@ def test_without_telling_ngrams_every_text_gets_the_toxic_share(spark, known, sh
     assert scores(spark, model, []) == []
 
 
-def test_the_query_finds_held_out_toxic_documents(spark, data_root):
-    truth = {row["doc_id"]: row["toxic"] for row in read_rows(data_root / "sf0.1", "labels")}
-    rows = toxicity_scores(spark, str(data_root / "sf0.1")).collect()
-    assert len(rows) == len(read_rows(data_root / "sf0.1", "documents"))
+@pytest.mark.parametrize("size, least_f1", [("sf0.01", 0.8), ("sf0.1", 0.9)])
+def test_the_query_finds_held_out_toxic_documents(spark, data_root, size, least_f1):
+    truth = {row["doc_id"]: row["toxic"] for row in read_rows(data_root / size, "labels")}
+    rows = toxicity_scores(spark, str(data_root / size)).collect()
+    assert len(rows) == len(read_rows(data_root / size, "documents"))
     for row in rows:
         assert (row.held_out, row.predicted) == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2, row.score >= 0.3)
     predicted, toxic = np.array([(r.predicted, truth[r.doc_id]) for r in rows if r.held_out and r.doc_id in truth]).T
-    assert 2 * (predicted & toxic).sum() / (predicted.sum() + toxic.sum()) > 0.9
+    assert 2 * (predicted & toxic).sum() / (predicted.sum() + toxic.sum()) > least_f1
