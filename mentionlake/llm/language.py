@@ -17,7 +17,7 @@ from unicodedata import category
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mentionlake.llm.arrays import Memo, flatten, mix, offsets_of, owners, unflatten
@@ -161,6 +161,10 @@ def _lexicon(sample: DataFrame, languages: list[str]) -> Lexicon:
     return Lexicon(pa.array([word for word, _, _ in entries], pa.large_string()), np.array(features, np.intp))
 
 
+def _has_letter(text: str) -> Column:
+    return F.col(text).rlike(r"\p{L}")
+
+
 def fit_language_model(
     docs: DataFrame, per_language: int = 500, seed: int = 0, text: str = "text", lang: str = "lang"
 ) -> LanguageModel | None:
@@ -170,7 +174,7 @@ def fit_language_model(
     letter teach nothing. If there are no others, there is no model.
     """
     labelled = docs.select(F.col(lang).alias("lang"), whole_text(text).alias("text"))
-    labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    labelled = labelled.where(F.col("lang").isNotNull() & _has_letter("text"))
     labelled = labelled.withColumn("draw", F.pmod(F.xxhash64("text", F.lit(seed)), 1 << 52) / (1 << 52))
     sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("draw")).take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
@@ -220,7 +224,13 @@ def keep_identified(
     languages: list[str] | None = None,
     text: str = "text",
 ) -> DataFrame:
-    """The rows in which one language, of the given `languages` if any, has at least `min_score`."""
+    """The rows in which one language, of the given `languages` if any, has at least `min_score`.
+
+    Texts without a letter, null and empty ones included, always go. Without a model nothing speaks against
+    the others, so they all stay, unless particular `languages` are asked for.
+    """
+    if model is None and languages is None:
+        return docs.where(_has_letter(text))
     labelled = identify_language(docs.select(F.col(text).alias("text"), F.struct("*").alias("row")), model)
     lang = F.col("language.lang")
     wanted = lang != UNDETERMINED if languages is None else lang.isin(languages)

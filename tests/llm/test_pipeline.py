@@ -1,12 +1,13 @@
 """The corpus pipeline: each stage's decisions take effect, and clean documents come through whole."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from tests.compare import tuples
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import documents, odd_rows, prose
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -45,5 +46,36 @@ def test_rewriting_stages_keep_the_columns_and_recount(spark):
     ]
 
 
+def unlabelled(spark, rows):
+    return documents(spark, rows).selectExpr("*", "string(NULL) AS lang", "bigint(NULL) AS n_chars")
+
+
+@pytest.mark.parametrize(
+    "stage, lost, rewritten",
+    [
+        (corpus_pipeline.filter_languages, [0, 1, 2, 4], []),
+        (corpus_pipeline.deduplicate_lines, [], []),
+        (corpus_pipeline.deduplicate_documents, [3, 5], []),
+        # That row's long runs of a and b are hexadecimal.
+        (corpus_pipeline.mask_secrets, [9], [(9, "[SECRET] [SECRET]" + "!" * 700)]),
+    ],
+)
+def test_each_cleaning_stage_on_odd_rows_without_labels(spark, stage, lost, rewritten):
+    rows = odd_rows()
+    docs = unlabelled(spark, rows)
+    kept = stage(spark, docs, "")
+    assert kept.dtypes == docs.dtypes
+    assert Counter(tuples(kept, "doc_id", "text")) == Counter(rows + rewritten) - Counter(rows[n] for n in lost)
+
+
+def test_packing_holds_every_id_of_odd_rows(spark, word_tokenizer):
+    expected, packed = Counter(), Counter()
+    for doc_id, text in odd_rows():
+        expected[doc_id] += len(word_tokenizer.encode(text or "", add_special_tokens=False)) + 1
+    for piece in corpus_pipeline.pack(spark, unlabelled(spark, odd_rows()), "").collect():
+        packed[piece.doc_id] += piece.length
+    assert packed == expected
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert run_on(spark, tmp_path, []) == {}
