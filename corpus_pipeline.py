@@ -4,6 +4,9 @@
 
 Every stage takes all that the one before it kept. Their results are written down in between, so a lost
 executor never sends the job back to an earlier stage.
+
+All stages read whole texts of any length and turn an empty table into an empty one. The first four hand on
+every other column as it is, whatever its name and also where it is null, but keep `n_chars` true to the text.
 """
 
 import argparse
@@ -27,27 +30,42 @@ def _recounted(docs: DataFrame) -> DataFrame:
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without a letter, and those in which no language has half of the words."""
+    """Drop the documents without a letter, and those in which no language has half of the words.
+
+    Null and empty texts have no letter. Rows with a null `lang` teach nothing but are judged like the rest; if
+    no row has one, all texts with a letter stay. Each row is judged alone, so repeated rows stay or go together.
+    """
     return keep_identified(docs, fit_language_model(docs))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete the runs of lines that occur earlier, and the documents of which that leaves nothing."""
+    """Delete the runs of lines that occur earlier, and the documents of which that leaves nothing.
+
+    Earlier means with a smaller id, and a null id comes last. Null and empty texts stay as they are. Rows equal
+    in id and text are one document, so they do not delete each other's lines.
+    """
     return _recounted(drop_repeated_lines(docs))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that is linked by sharing 80% of its 5-word shingles."""
+    """Keep the first document of each group that is linked by sharing 80% of its 5-word shingles.
+
+    Texts without words, null included, and rows without an id link with nothing and stay. Of several rows with
+    one id, repeated ones too, only that with the least text can stay.
+    """
     return drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a mask. All documents stay."""
+    """Replace every secret by a mask. All rows stay, repeated ones too, and null or empty texts are unchanged."""
     return _recounted(redact_secrets(docs))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document: its token ids, and its place in a sequence of 2048."""
+    """One row per piece of a document: its token ids, and its place in a sequence of 2048.
+
+    A null or empty text is the end id alone. Every row is packed, also if its id is null or repeated.
+    """
     return unpack_pieces(pack_documents(docs))
 
 
