@@ -42,8 +42,8 @@ def owners(offsets: np.ndarray) -> np.ndarray:
 def bounded_slices(values: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive ranges of rows with at most `most_bytes` each. A larger value is alone in its range.
 
-    Workers outlive tasks, and Arrow's and NumPy's allocators each hoard what the other could use. So freed
-    memory goes back to the system before and after every batch.
+    Workers outlive tasks, and Arrow's own allocator hoards what NumPy could use. So both are made to share the
+    system's allocator, which gives freed memory back before and after every batch.
     """
     _release_freed_memory()
     yield from ranges_within(flatten(values)[1], most_bytes)
@@ -51,7 +51,7 @@ def bounded_slices(values: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[
 
 
 def _release_freed_memory() -> None:
-    pa.default_memory_pool().release_unused()
+    pa.set_memory_pool(pa.system_memory_pool())
     pa.system_memory_pool().release_unused()
 
 

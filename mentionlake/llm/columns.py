@@ -1,8 +1,10 @@
 """Column expressions that several corpus operators share."""
 
+import gc
 import pickle
 import string
 from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -13,6 +15,10 @@ from pyspark.sql.types import DataType
 
 from mentionlake.llm.arrays import SLICE_BYTES, bounded_slices
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# A batch ends with the row that passes the limit, so the limit is a little under two slices.
+BATCH_BYTES = 2 * SLICE_BYTES - SLICE_BYTES // 8
+
 
 def whole_text(text: Column | str) -> Column:
     """The text, with null read as empty and bytes that are not UTF-8 as the replacement character."""
@@ -24,6 +30,16 @@ def ascii_lower(text: Column | str) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send a few megabytes to Python at a time, unless it has a limit of its own.
+
+    A batch is held several times over outside the heap, where Spark does not account for it. The setting is
+    read when a job runs, so it has to stay. No result depends on it.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 class _ByValue:
     """Stands in for an object in a broadcast, whose plain pickle would leave out the object's code."""
 
@@ -34,10 +50,27 @@ class _ByValue:
         return pickle.loads, (self._pickled,)
 
 
+class _SharedFunction:
+    """A task's handle on a broadcast function."""
+
+    def __init__(self, spark: SparkSession, function: Callable):
+        self._broadcast = spark.sparkContext.broadcast(_ByValue(function))
+
+    @cached_property
+    def _function(self) -> Callable:
+        # An earlier job's model and its cache refer to each other, and would stay until this task has ended.
+        gc.collect()
+        return self._broadcast.value
+
+    def __call__(self, values: pa.Array) -> pa.Array | list:
+        return self._function(values)
+
+
 def per_worker(function: Callable) -> Callable:
     """Broadcast a function of bounded size. Each Python worker keeps it, and its caches, from task to task."""
-    shared = SparkSession.active().sparkContext.broadcast(_ByValue(function))
-    return lambda values: shared.value(values)
+    spark = SparkSession.active()
+    use_small_batches(spark)
+    return _SharedFunction(spark, function)
 
 
 def map_slices(
@@ -47,6 +80,7 @@ def map_slices(
     most_bytes: int = SLICE_BYTES,
 ) -> Column:
     """Apply `compute` to a few megabytes of strings or binaries at a time, however large the batches."""
+    use_small_batches(SparkSession.active())
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mentionlake.llm.columns import map_slices, per_worker, whole_text
+from mentionlake.llm.columns import map_slices, per_worker, use_small_batches, whole_text
 from mentionlake.llm.shingles import COUNT_CELLS, SKETCH, Sketcher, count_cells, exact_shingles
 from mentionlake.llm.signature_tree import build_tree, candidate_pairs, leaf
 from mentionlake.operators.graph import connected_components
@@ -226,6 +226,7 @@ def jaccard_components(
     """
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("width must be positive, and threshold above 0 and at most 1")
+    use_small_batches(docs.sparkSession)
     texts = docs.select(F.col(id_column).cast("bigint").alias("id"), whole_text(text).alias("text"))
     join = _Join(texts, width, Fraction(threshold).limit_denominator(1_000_000))
     return materialize_result(docs.sparkSession, join.components).toDF(id_column, "n_shingles", "component_id")
