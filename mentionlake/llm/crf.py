@@ -26,9 +26,9 @@ class Features(NamedTuple):
 
 
 def forward_backward(
-    scores: np.ndarray, offsets: np.ndarray, transitions: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The probability of each label at each position, and the expected count of each transition.
+    scores: np.ndarray, offsets: np.ndarray, transitions: np.ndarray, count_transitions: bool = True
+) -> tuple[np.ndarray, np.ndarray | None]:
+    """The probability of each label at each position and, for training, the expected count of each transition.
 
     The sequences lie between the `offsets`. They are rearranged longest first and step by step, so that
     one matrix product advances all that have not ended.
@@ -55,8 +55,10 @@ def forward_backward(
         ahead /= ahead.dot(ones)
         backward[before : before + end - first] = ahead.dot(moves.T)
 
-    marginals = forward * backward
+    marginals = np.multiply(forward, backward, out=backward)
     marginals /= marginals.dot(ones)
+    if not count_transitions:
+        return marginals[place], None
     continues = np.flatnonzero(np.diff(sequence) == 0)
     source, target = forward[place[continues]], evidence[place[continues + 1]]
     source /= (source.dot(moves) * target).dot(ones)

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mentionlake.llm.arrays import Memo, flatten, mix, offsets_of, owners, unflatten
+from mentionlake.llm.arrays import Memo, flatten, mix, offsets_of, owners, ranges_within, unflatten
 from mentionlake.llm.columns import map_slices, per_worker, whole_text
 from mentionlake.llm.crf import Features, fit_field, forward_backward
 from mentionlake.llm.ngrams import character_ngrams, code_points
@@ -36,7 +36,9 @@ HASHED_FEATURES = 1 << 17
 # The lexicon lists a word under its commonest language, in one of so many grades of certainty.
 _LEXICON_WORDS, _LEXICON_MIN_COUNT, _LEXICON_GRADES = 50_000, 5, 3
 _PASSAGE_WORDS, _PASSAGES_PER_SEQUENCE, _SEQUENCES_PER_STEP, _STEPS = 48, 2, 24, 120
-_SLICE_BYTES_BY_LANGUAGES = 8 << 20
+_SLICE_BYTES_BY_LANGUAGES = 4 << 20
+# Features take some hundred times the space of their words, so new words are scored a few at a time.
+_WORD_BYTES_PER_CALL = 64 << 10
 
 _RESULT = "struct<lang: string, score: double, spans: array<struct<lang: string, start: long, end: long>>>"
 
@@ -102,7 +104,8 @@ class LanguageModel:
     transitions: np.ndarray
 
     def _score_each(self, words: pa.Array) -> pa.Array:
-        scores = word_features(words, self.lexicon).scores(self.weights).astype(np.float32)
+        parts = (words[rows] for rows in ranges_within(flatten(words)[1], _WORD_BYTES_PER_CALL))
+        scores = np.vstack([word_features(part, self.lexicon).scores(self.weights) for part in parts], dtype=np.float32)
         return unflatten(scores.ravel(), np.arange(len(words) + 1) * len(self.languages))
 
     @cached_property
@@ -113,7 +116,7 @@ class LanguageModel:
         """The `lang, score, spans` of each text."""
         words = split_words(texts)
         scores = flatten(self._word_scores(words.spellings), np.float32)[0].reshape(-1, len(self.languages))
-        marginals, _ = forward_backward(scores, words.offsets, self.transitions)
+        marginals, _ = forward_backward(scores, words.offsets, self.transitions, count_transitions=False)
         text, counts = owners(words.offsets), np.diff(words.offsets)
         totals = np.stack([np.bincount(text, column, len(texts)) for column in marginals.T], axis=1)
         names = pa.array([*self.languages, UNDETERMINED])

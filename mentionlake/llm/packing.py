@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from mentionlake.llm.arrays import bounded_slices
 from mentionlake.llm.columns import whole_text
-from mentionlake.llm.tokens import ID_TYPE, TOKENIZER_SLICE_BYTES
+from mentionlake.llm.tokens import ID_TYPE
 
 # The `size_class` of the bins that are filled next-fit.
 MIXED = 0
@@ -106,7 +106,7 @@ def _pack_partition(
         return pa.RecordBatch.from_pylist([_sequence(next(numbers), *each) for each in closed], schema)
 
     for batch in batches:
-        for rows in bounded_slices(batch["content"], TOKENIZER_SLICE_BYTES):
+        for rows in bounded_slices(batch["content"]):
             content = batch["content"][rows]
             docs = zip(batch["doc_id"][rows].to_pylist(), (encode(content) if encode else content).to_pylist())
             wholes = (Piece(doc_id, ids, 0, len(ids) // _ID_BYTES) for doc_id, ids in docs if ids)
