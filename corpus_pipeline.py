@@ -39,12 +39,12 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete the runs of lines that occur earlier, and the documents of which that leaves nothing.
+    """Delete every line that occurs earlier, and the documents of which that leaves nothing.
 
     Earlier means with a smaller id, and a null id comes last. Null and empty texts stay as they are. Rows equal
     in id and text are one document, so they do not delete each other's lines.
     """
-    return _recounted(drop_repeated_lines(docs))
+    return _recounted(drop_repeated_lines(docs, short_repeats=True))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

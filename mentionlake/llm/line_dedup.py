@@ -7,6 +7,9 @@ hash. Every repeat that counts holds a whole window, so both copies select the s
 Each fingerprint is joined to its first position only, and the match is extended both ways over the
 neighbouring lines. A common line may have stood in other company there. The windows that such a match
 fails to cover are joined again, to the first position of the same window, so no repeat is lost.
+
+A shorter repeat holds no window. To find those too, every line that is too short to be a window by itself is
+counted by its hash and joined to its first position in the same way.
 """
 
 from collections import defaultdict
@@ -48,8 +51,11 @@ def _windows(words: list[int], min_lines: int, min_words: int) -> set[tuple[int,
     return found
 
 
-def winnow(text: bytes, min_lines: int, min_words: int) -> list[tuple]:
-    """The fingerprints of one text. Lines are numbered without the blank ones."""
+def winnow(text: bytes, min_lines: int, min_words: int, short_repeats: bool = False) -> list[tuple]:
+    """The fingerprints of one text. Lines are numbered without the blank ones.
+
+    With `short_repeats`, every line under `min_words` also gets a fingerprint of its own, without neighbours.
+    """
     lines = [line for line in map(bytes.strip, text.split(b"\n")) if line]
     hashes = [xxhash.xxh3_64_intdigest(line) - (1 << 63) for line in lines]
     words = [len(line.split(None, min_words)) for line in lines]
@@ -57,10 +63,14 @@ def winnow(text: bytes, min_lines: int, min_words: int) -> list[tuple]:
     for first, last in sorted(_windows(words, min_lines, min_words)):
         least = min(range(first, last + 1), key=hashes.__getitem__)
         selected[least].append((least - first, last - least))
-    return [
+    fingerprints = [
         (hashes[n], n, hashes[max(n - min_lines + 1, 0) : n][::-1], hashes[n + 1 : n + min_lines], windows)
         for n, windows in selected.items()
     ]
+    if short_repeats:
+        # The hash is inverted so that a lone line is never taken for the first position of a window.
+        fingerprints += [(~hashes[n], n, [], [], [(0, 0)]) for n, count in enumerate(words) if count < min_words]
+    return fingerprints
 
 
 def _identity(id_column: str, text: str) -> Column:
@@ -88,11 +98,13 @@ def _match_first(places: DataFrame) -> DataFrame:
     )
 
 
-def _repeated_runs(docs: DataFrame, min_lines: int, min_words: int, id_column: str, text: str) -> DataFrame:
+def _repeated_runs(
+    docs: DataFrame, min_lines: int, min_words: int, id_column: str, text: str, short_repeats: bool
+) -> DataFrame:
     """For each `doc` with repeats, the `runs` to delete as `first, last`. They may overlap."""
 
     def select(texts: pa.Array) -> list:
-        return [winnow(each, min_lines, min_words) for each in texts.to_pylist()]
+        return [winnow(each, min_lines, min_words, short_repeats) for each in texts.to_pylist()]
 
     selected = map_slices(whole_text(text).cast("binary"), select, _FINGERPRINTS)
     places = docs.select(_identity(id_column, text).alias("doc"), F.inline_outer(selected))
@@ -132,15 +144,17 @@ def _delete_runs(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Ar
         yield pa.array(list(map(_without_runs, texts.to_pylist(), runs.to_pylist())), result)
 
 
-def _rewritten(docs: DataFrame, min_lines: int, min_words: int, id_column: str, text: str) -> DataFrame:
+def _rewritten(
+    docs: DataFrame, min_lines: int, min_words: int, id_column: str, text: str, short_repeats: bool
+) -> DataFrame:
     """Each `row` as a struct that holds its new text, and the number of `lines` that it lost."""
     if min_lines < 1 or min_words < 1:
         raise ValueError("min_lines and min_words must be positive")
-    find = partial(_repeated_runs, docs, min_lines, min_words, id_column, text)
+    find = partial(_repeated_runs, docs, min_lines, min_words, id_column, text, short_repeats)
     runs = materialize_result(docs.sparkSession, find)
 
     rows = docs.select(_identity(id_column, text).alias("doc"), F.struct("*").alias("row"))
-    # Most documents have no repeats, and their texts need not be shuffled.
+    # The texts of documents without repeats need not be shuffled.
     rows, original = flag_possible(rows, runs, "doc"), F.col("row")[text]
     affected = F.when(F.col("runs").isNotNull(), whole_text(original).cast("binary"))
     return (
@@ -159,26 +173,33 @@ def remove_repeated_lines(
     id_column: str = "doc_id",
     text: str = "text",
     output: str = "lines_removed",
+    short_repeats: bool = False,
 ) -> DataFrame:
     """Every row, without the runs of lines that occur earlier, and with their number of lines as `output`.
 
     A run counts if it has `min_lines` lines or `min_words` words. Earlier means in a document with a
     smaller id or further up in the same one, so the first occurrence of every line stays. Lines are
     compared by a 64-bit hash, without the ASCII white space around them; blank ones are passed over.
+    With `short_repeats`, shorter runs go as well, so that no later copy of any line stays.
 
     A text without repeats, null included, stays as it is, and one that is all repeats becomes empty.
     Rows equal in id and text are one document and get one result. Other rows with equal ids are ordered
     by a hash of their text, and rows without an id come last.
     """
-    rewritten = _rewritten(docs, min_lines, min_words, id_column, text)
+    rewritten = _rewritten(docs, min_lines, min_words, id_column, text, short_repeats)
     return rewritten.select(F.col("row").withField(output, F.col("lines")).alias("row")).select("row.*")
 
 
 def drop_repeated_lines(
-    docs: DataFrame, min_lines: int = 3, min_words: int = 50, id_column: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    min_lines: int = 3,
+    min_words: int = 50,
+    id_column: str = "doc_id",
+    text: str = "text",
+    short_repeats: bool = False,
 ) -> DataFrame:
     """Like `remove_repeated_lines`, but it adds no column and drops the rows that were all repeats."""
-    rewritten = _rewritten(docs, min_lines, min_words, id_column, text)
+    rewritten = _rewritten(docs, min_lines, min_words, id_column, text, short_repeats)
     remains = (F.col("lines") == 0) | (F.col("row")[text] != "")
     # A filter would be pushed below the projection, and rewrite every text a second time.
     return rewritten.select(F.inline(F.when(remains, F.array("row"))))

@@ -54,8 +54,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's text without the runs of 3 lines or 50 words that occur earlier in the corpus."""
-    return remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    """Every document's text without the lines that occur earlier in the corpus, alone or in runs."""
+    return remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"), short_repeats=True)
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

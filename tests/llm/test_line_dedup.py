@@ -38,6 +38,19 @@ def test_exactly_the_later_runs_go(spark, min_lines, min_words):
     assert {row.doc_id: solid_lines(row.text) for row in result} == plain_survivors(texts, min_lines, min_words)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_with_short_repeats_only_the_first_copy_of_each_line_stays(spark):
+    draw = random.Random(7)
+    lines = [prose(words, n) for n, words in enumerate([1, 2, 9, 29, 41, 49, 50, 51] * 20)]
+    texts = {n: "\n".join(draw.choices(lines, k=n % 7)) for n in range(150)}
+    texts |= {150: texts[6], 151: "own\n\n own \r\nlast"}
+    result = remove_repeated_lines(documents(spark, [*texts.items(), (1, texts[1])]), short_repeats=True).collect()
+    expected = plain_survivors(texts, 1, 1)
+    assert sorted(row.doc_id for row in result) == sorted([*texts, 1])
+    assert all(solid_lines(row.text) == expected[row.doc_id] for row in result)
+    assert all(row.lines_removed == len(solid_lines(texts[row.doc_id])) - len(expected[row.doc_id]) for row in result)
+
+
 def test_winnowing_selects_a_line_of_every_window_and_few_others():
     selected = [line for _, line, *_ in winnow("\n".join(map(str, range(1000))).encode(), 9, 50)]
     assert all(b - a <= 9 for a, b in zip([-1, *selected], [*selected, 1000]))
@@ -87,4 +100,4 @@ def test_an_empty_table_stays_empty(spark):
 
 def test_the_query_matches_brute_force(spark, samples, sample_texts):
     result = {row.doc_id: solid_lines(row.text) for row in deduplicated_lines(spark, samples).collect()}
-    assert result == plain_survivors(sample_texts, 3, 50)
+    assert result == plain_survivors(sample_texts, 1, 1)

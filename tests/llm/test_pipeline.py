@@ -46,6 +46,12 @@ def test_rewriting_stages_keep_the_columns_and_recount(spark):
     ]
 
 
+def test_lone_repeated_lines_go_and_so_do_documents_made_of_them(spark):
+    docs = documents(spark, [(1, "first\nfooter"), (2, "second\nfooter"), (3, "second\nfirst")])
+    result = corpus_pipeline.deduplicate_lines(spark, docs, "")
+    assert tuples(result, "doc_id", "text") == [(1, "first\nfooter"), (2, "second")]
+
+
 def unlabelled(spark, rows):
     return documents(spark, rows).selectExpr("*", "string(NULL) AS lang", "bigint(NULL) AS n_chars")
 
