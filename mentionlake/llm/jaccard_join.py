@@ -1,4 +1,4 @@
-"""An exact Jaccard self-join on word shingles, by signature trees, reduced to connected components.
+"""An exact Jaccard self-join on word shingles, by signature trees, reduced to components or link counts.
 
 1. Equal sets are collapsed to one.
 2. A tree over the whole corpus would have every bit set, so the corpus is cut into blocks: the sets of
@@ -9,6 +9,7 @@
 
 A crowded block is first traversed against its most typical member alone. That links most of a large group
 of near copies in linear time, and the full traversal then skips all pairs within one component.
+Counting links skips no pair, so its work grows with the square of such a group.
 """
 
 from collections.abc import Iterator
@@ -20,7 +21,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mentionlake.llm.columns import map_slices, per_worker, use_small_batches, whole_text
@@ -183,8 +184,8 @@ class _Join:
             )
         )
 
-    def _connecting_links(self, sets: DataFrame) -> DataFrame:
-        """Pairs `a, b` that connect the distinct sets just as all their links would."""
+    def _members(self, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The members of each block that can link within it, and the signatures of the distinct sets."""
         signatures = materialize(sets.select("id", "size", "typicality", "bitmap"))
         members = materialize(self._blocks(sets).join(signatures.drop("bitmap"), "id"))
         blocks = members.groupBy("block").agg(
@@ -193,8 +194,11 @@ class _Join:
             F.expr("min_by(id, struct(-typicality, id)) AS pivot"),
         )
         can_link = f"size - position >= {self._overlap_needed('size + smallest')}"
-        members = materialize(_join_summary(members, blocks, "block").where(can_link))
+        return materialize(_join_summary(members, blocks, "block").where(can_link)), signatures
 
+    def _connecting_links(self, sets: DataFrame) -> DataFrame:
+        """Pairs `a, b` that connect the distinct sets just as all their links would."""
+        members, signatures = self._members(sets)
         known = connected_components(self._links(self._pivot_tiles(members), signatures))
         members = members.select("block", "id", "position").join(known.toDF("id", "component"), "id", "left")
         links = self._links(self._remaining_tiles(materialize(members)), signatures)
@@ -211,6 +215,28 @@ class _Join:
         labelled = sketches.join(connected_components(links).toDF("id", "component"), "id", "left")
         return labelled.selectExpr("id", "size", "coalesce(component, id) AS component")
 
+    def link_counts(self) -> DataFrame:
+        """The `id, n_links` of every text with words. Here an id must stand for one text."""
+        sketches = self._sketches().where("size > 0")
+        shared = (F.first(name).alias(name) for name in sketches.columns if name not in ("id", "digest"))
+        sets = materialize(sketches.groupBy("digest").agg(F.expr("count(*) AS n"), F.expr("min(id) AS id"), *shared))
+        members, signatures = self._members(sets)
+        members = members.selectExpr("block", "id", "position", "bigint(NULL) AS component")
+        links = self._links(self._remaining_tiles(members), signatures)
+        ends = links.union(links.select("b", "a")).toDF("id", "other")
+        weighted = lookup_join(ends, sets.selectExpr("id AS other", "n"), ["other"]).select("id", "n")
+        totals = weighted.union(sets.selectExpr("id", "n - 1")).groupBy("id").agg(F.sum("n").alias("n_links"))
+        per_set = sets.join(totals, "id").select("digest", "n", "n_links")
+        return _join_summary(sketches.select("id", "digest").distinct(), per_set, "digest").select("id", "n_links")
+
+
+def _self_join(docs: DataFrame, width: int, threshold: float, ids: Column, text: str) -> _Join:
+    if width < 1 or not 0 < threshold <= 1:
+        raise ValueError("width must be positive, and threshold above 0 and at most 1")
+    use_small_batches(docs.sparkSession)
+    texts = docs.select(ids.alias("id"), whole_text(text).alias("text"))
+    return _Join(texts, width, Fraction(threshold).limit_denominator(1_000_000))
+
 
 def jaccard_components(
     docs: DataFrame, width: int = 5, threshold: float = 0.8, id_column: str = "doc_id", text: str = "text"
@@ -224,14 +250,24 @@ def jaccard_components(
     Rows with the same id are one document, which has the links of all its texts. A row without an id links
     with nothing and has no component.
     """
-    if width < 1 or not 0 < threshold <= 1:
-        raise ValueError("width must be positive, and threshold above 0 and at most 1")
-    use_small_batches(docs.sparkSession)
-    texts = docs.select(F.col(id_column).cast("bigint").alias("id"), whole_text(text).alias("text"))
-    join = _Join(texts, width, Fraction(threshold).limit_denominator(1_000_000))
+    join = _self_join(docs, width, threshold, F.col(id_column).cast("bigint"), text)
     return materialize_result(docs.sparkSession, join.components).toDF(id_column, "n_shingles", "component_id")
 
 
+def jaccard_link_counts(
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, id_column: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """For every row its id and `n_links`, the exact number of other rows whose texts link with its own.
+
+    Texts link as in `jaccard_components`, so one without words, null included, has no links. Ids play no
+    part: every row counts, also if its id is null or repeated.
+    """
+    text_hash = F.xxhash64(whole_text(text))
+    counts = materialize_result(docs.sparkSession, _self_join(docs, width, threshold, text_hash, text).link_counts)
+    rows = docs.select(F.col(id_column).alias("row"), text_hash.alias("id"))
+    return lookup_join(rows, counts, ["id"], "left").select("row", F.zeroifnull("n_links")).toDF(id_column, "n_links")
+
+
 def drop_near_duplicates(
     docs: DataFrame, width: int = 5, threshold: float = 0.8, id_column: str = "doc_id", text: str = "text"
 ) -> DataFrame:

@@ -2,23 +2,29 @@
 
 import random
 import re
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
 import pytest
 
 from mentionlake.llm import signature_tree
-from mentionlake.llm.jaccard_join import drop_near_duplicates, jaccard_components
+from mentionlake.llm.jaccard_join import drop_near_duplicates, jaccard_components, jaccard_link_counts
 from mentionlake.llm.queries import SIMILAR_DOCUMENTS_SQL, similar_documents
 from tests.compare import assert_matches_sql, tuples
 from tests.llm.corpus import documents, prose
 
 
-def plain_components(texts: dict[int, str], width: int, percent: int) -> list[tuple]:
+def plain_sets(texts: dict[int, str], width: int) -> dict[int, set]:
     sets = {}
     for doc_id, text in texts.items():
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda match: match[0].lower(), text))
         sets[doc_id] = {tuple(words[n : n + width]) for n in range(max(len(words) - width + 1, bool(words)))}
+    return sets
+
+
+def plain_components(texts: dict[int, str], width: int, percent: int) -> list[tuple]:
+    sets = plain_sets(texts, width)
     label = {doc_id: doc_id for doc_id in texts}
     for a, b in combinations(texts, 2):
         if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
@@ -52,6 +58,17 @@ def test_components_match_comparing_every_pair(spark, monkeypatch, width, percen
     assert tuples(found) == plain_components(texts, width, percent)
 
 
+def test_link_counts_match_comparing_every_pair(spark, monkeypatch):
+    monkeypatch.setattr("mentionlake.llm.jaccard_join.TILE_SETS", 8)
+    rows = list(families().items())
+    rows += [rows[0], (None, rows[1][1].upper()), (2, rows[3][1]), (-1, None), (-2, "")]
+    sets = plain_sets({n: text or "" for n, (_, text) in enumerate(rows)}, 3)
+    links = [(a, b) for a, b in combinations(sets, 2) if 10 * len(sets[a] & sets[b]) >= 9 * len(sets[a] | sets[b]) > 0]
+    counts = Counter(end for link in links for end in link)
+    found = jaccard_link_counts(documents(spark, rows), 3, 0.9)
+    assert Counter(tuples(found)) == Counter((doc_id, counts[n]) for n, (doc_id, _) in enumerate(rows))
+
+
 def test_the_traversal_prunes_node_pairs_and_loses_no_similar_pair(monkeypatch):
     draw, sets = random.Random(7), []
     for size in range(40, 440, 10):
