@@ -57,9 +57,12 @@ PATTERNS = (
     Pattern("hex", "[0-9a-f]{32,}"),
 )
 
-# Twenty random characters have about 3.35 bits each if hexadecimal, and 4.05 in Base64.
+# Twenty random characters have about 3.35 bits each if hexadecimal, 3.8 in Base32, 3.85 as letters of one case
+# with digits, and 4.05 in Base64. The two classes of one case hold Base32, and their threshold is set for it.
 CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", string.hexdigits, 3.0),
+    CharacterClass("entropy_lower", string.ascii_lowercase + string.digits, 3.3),
+    CharacterClass("entropy_upper", string.ascii_uppercase + string.digits, 3.3),
     CharacterClass("entropy_base64", string.ascii_letters + string.digits + "+/_-", 3.8),
 )
 
@@ -152,9 +155,9 @@ def secret_spans(
     """The secrets of a text as `array<struct<kind, start, end>>`, by start and then kind as given.
 
     Positions count code points from 0, and `end` is exclusive. Spans of different kinds may overlap. The
-    allow-list suppresses only candidates of the classes, never the matches of a pattern.
+    allow-list suppresses only candidates of the classes, never the matches of a pattern. A candidate that fits
+    several `classes` is judged by the first, so they should run from small alphabets to large ones.
     """
-    allowed = "|".join(f"(?:{entry})" for entry in allow) or "(?!)"
     kinds = [rule.kind for rule in (*patterns, *classes)]
 
     def known(whole: Column, rule: Pattern) -> Column:
@@ -162,7 +165,9 @@ def secret_spans(
         return F.filter(found, lambda match: F.length(match["value"]) >= rule.min_length)
 
     def random(whole: Column, rule: CharacterClass) -> Column:
-        suspects = F.filter(_matches(whole, rule.regex), lambda match: ~match["value"].rlike(allowed))
+        judged = [f"^{earlier.regex}$" for earlier in classes[: classes.index(rule)]]
+        skipped = "|".join(f"(?:{entry})" for entry in (*judged, *allow)) or "(?!)"
+        suspects = F.filter(_matches(whole, rule.regex), lambda match: ~match["value"].rlike(skipped))
         return F.filter(suspects, lambda match: peak_entropy(match["value"], rule) >= rule.threshold)
 
     def sortable(found: Column, rank: int) -> Column:

@@ -7,6 +7,7 @@ import hashlib
 import math
 import random
 import re
+import string
 from collections import Counter
 
 import pytest
@@ -73,6 +74,17 @@ def test_a_random_stretch_is_found_in_a_dull_candidate(spark):
     ]
 
 
+@pytest.mark.parametrize("length", [20, 32])
+@pytest.mark.parametrize(
+    "alphabet",
+    [string.ascii_uppercase + "234567", string.ascii_lowercase + string.digits, string.ascii_uppercase + string.digits],
+)
+def test_keys_from_small_alphabets_are_found_once(spark, alphabet, length):
+    draw = random.Random(6)
+    found = scan(spark, ["".join(draw.choices(alphabet, k=length)) for _ in range(500)])
+    assert sum([span[1:] for span in spans] == [(0, length)] for spans in found) >= 0.93 * len(found)
+
+
 def test_the_allow_list_suppresses_candidates_but_not_known_forms(spark):
     harmless = ["docs/TheQuickBrownFoxJumps-2024", f"sha256-{RANDOM_KEY}", f"{RANDOM_KEY}EXAMPLE"]
     assert all(scan(spark, harmless, allow=()))
