@@ -11,6 +11,8 @@ passages of documents in different languages.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import islice
+from math import ceil
 from typing import NamedTuple
 from unicodedata import category
 
@@ -35,7 +37,7 @@ HASHED_FEATURES = 1 << 17
 
 # The lexicon lists a word under its commonest language, in one of so many grades of certainty.
 _LEXICON_WORDS, _LEXICON_MIN_COUNT, _LEXICON_GRADES = 50_000, 5, 3
-_PASSAGE_WORDS, _PASSAGES_PER_SEQUENCE, _SEQUENCES_PER_STEP, _STEPS = 48, 2, 24, 120
+_PASSAGES_PER_SEQUENCE, _PASSAGES_PER_STEP = 2, 48
 _SLICE_BYTES_BY_LANGUAGES = 4 << 20
 # Features take some hundred times the space of their words, so new words are scored a few at a time.
 _WORD_BYTES_PER_CALL = 64 << 10
@@ -133,20 +135,34 @@ class LanguageModel:
         return pa.StructArray.from_arrays([lang, score, per_text], ["lang", "score", "spans"])
 
 
+def _passages(sample: DataFrame, passage_words: int, min_steps: int) -> tuple[DataFrame, list[str]]:
+    """All `lang, passage` rows of the sample in random order, and its languages.
+
+    Languages with fewer passages repeat theirs, so that all weigh about the same and fill `min_steps`.
+    """
+    starts = F.sequence(F.lit(1), F.size("words"), F.lit(passage_words))
+    cut = F.transform(starts, lambda start: F.array_join(F.slice("words", start, passage_words), " "))
+    passages = sample.select("lang", "draw", F.posexplode(cut).alias("place", "passage"))
+    counts = dict(passages.groupBy("lang").count().collect())
+    most, least = max(counts.values()), min_steps * _PASSAGES_PER_STEP / len(counts)
+    repeats = {name: max(round(most / count), ceil(least / count)) for name, count in counts.items()}
+    times = F.create_map(*(F.lit(value) for entry in repeats.items() for value in entry))[F.col("lang")]
+    repeated = passages.withColumn("repeat", F.explode(F.sequence(F.lit(1), times)))
+    shuffled = repeated.orderBy(F.xxhash64("lang", "draw", "place", "repeat"), "lang", "passage")
+    return shuffled.select("lang", "passage"), sorted(counts)
+
+
 def _spliced(
-    passages: list[list[list[str]]], lexicon: Lexicon, seed: int
+    passages: DataFrame, languages: list[str], lexicon: Lexicon
 ) -> Iterator[tuple[Features, np.ndarray, np.ndarray]]:
-    """Batches of sequences, each joined from parts of passages in languages drawn evenly."""
-    random = np.random.default_rng(seed)
-    for _ in range(_STEPS):
-        languages = random.integers(len(passages), size=_SEQUENCES_PER_STEP * _PASSAGES_PER_SEQUENCE)
-        parts = []
-        for language in languages:
-            passage = passages[language][random.integers(len(passages[language]))]
-            parts.append(passage[random.integers(len(passage)) :])
+    """Batches of sequences joined from consecutive passages, which are fetched a partition at a time."""
+    rows = passages.toLocalIterator()
+    while batch := list(islice(rows, _PASSAGES_PER_STEP)):
+        parts = [row.passage.split(" ") for row in batch]
         lengths = list(map(len, parts))
         features = word_features(pa.array([word for part in parts for word in part]), lexicon)
-        yield features, offsets_of(lengths)[::_PASSAGES_PER_SEQUENCE], np.repeat(languages, lengths)
+        offsets = np.append(offsets_of(lengths)[:-1:_PASSAGES_PER_SEQUENCE], features.size)
+        yield features, offsets, np.repeat([languages.index(row.lang) for row in batch], lengths)
 
 
 def _lexicon(sample: DataFrame, languages: list[str]) -> Lexicon:
@@ -169,13 +185,24 @@ def _has_letter(text: str) -> Column:
 
 
 def fit_language_model(
-    docs: DataFrame, per_language: int = 500, seed: int = 0, text: str = "text", lang: str = "lang"
+    docs: DataFrame,
+    per_language: int = 500,
+    seed: int = 0,
+    text: str = "text",
+    lang: str = "lang",
+    passage_words: int = 48,
+    min_steps: int = 120,
 ) -> LanguageModel | None:
-    """Fit the field on about `per_language` distinct texts of each language, and at most twice as many.
+    """Fit the field on about `per_language` distinct texts of each language.
+
+    Every sampled text is cut into passages of up to `passage_words` words, and the field learns from all of
+    them, 48 to a step. So the steps grow with the sample; a small one is repeated to fill `min_steps`.
 
     The sample depends on the texts alone, not on their order or partitioning. Rows without a language or a
     letter teach nothing. If there are no others, there is no model.
     """
+    if passage_words < 1 or min_steps < 1:
+        raise ValueError("passage_words and min_steps must be positive")
     labelled = docs.select(F.col(lang).alias("lang"), whole_text(text).alias("text"))
     labelled = labelled.where(F.col("lang").isNotNull() & _has_letter("text"))
     labelled = labelled.withColumn("draw", F.pmod(F.xxhash64("text", F.lit(seed)), 1 << 52) / (1 << 52))
@@ -186,21 +213,15 @@ def fit_language_model(
         return None
     shares = F.create_map(*(F.lit(value) for name, size in sizes for value in (name, per_language / size)))
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}[\p{L}\p{M}]{0,255}"), 0)
-    start = F.pmod(F.hash("draw"), F.greatest(F.size("words") - _PASSAGE_WORDS + 1, F.lit(1))) + 1
 
     with scratch_scope(docs.sparkSession):
         drawn = labelled.withColumn("turn", F.col("draw") / shares[F.col("lang")]).where("turn < 1").distinct()
-        sample = materialize(drawn.select("lang", "draw", "turn", words.alias("words")))
-        rows = (
-            sample.select("turn", "lang", F.slice("words", start, _PASSAGE_WORDS).alias("passage"))
-            .orderBy("turn", "lang")
-            .take(2 * per_language * len(sizes))
-        )
-        languages = sorted({row.lang for row in rows})
+        sample = materialize(drawn.select("lang", "draw", words.alias("words")))
+        passages, languages = _passages(sample, passage_words, min_steps)
         lexicon = _lexicon(sample, languages)
-    passages = [[row.passage for row in rows if row.lang == language] for language in languages]
-    features = HASHED_FEATURES + len(languages) * _LEXICON_GRADES
-    return LanguageModel(languages, lexicon, *fit_field(_spliced(passages, lexicon, seed), len(languages), features))
+        features = HASHED_FEATURES + len(languages) * _LEXICON_GRADES
+        field = fit_field(_spliced(passages, languages, lexicon), len(languages), features)
+    return LanguageModel(languages, lexicon, *field)
 
 
 def identify_language(

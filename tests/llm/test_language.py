@@ -10,7 +10,7 @@ import regex
 from pyspark.sql import functions as F
 
 from mentionlake.llm.crf import forward_backward
-from mentionlake.llm.language import fit_language_model, identify_language, keep_identified, split_words
+from mentionlake.llm.language import fit_language_model, identify_language, keep_identified, split_words, word_features
 from mentionlake.llm.queries import document_languages, read_table
 from tests.compare import read_rows, tuples
 from tests.llm.corpus import ODD_TEXTS, documents, odd_rows
@@ -87,6 +87,15 @@ def test_the_model_does_not_depend_on_partitioning_or_repeated_rows(spark, sampl
     assert np.array_equal(first.weights, second.weights)
 
 
+@pytest.mark.parametrize("options", [{}, {"passage_words": 7, "min_steps": 1}])
+def test_every_word_of_every_sampled_text_is_learned(spark, options):
+    # Each word is a letter of its own, so its features get a weight only if training has met it.
+    words = [chr(0x4E00 + n) for n in range(1200)]
+    rows = [(" ".join(words[n::6]), f"lang{n % 3}") for n in range(6)]
+    model = fit_language_model(spark.createDataFrame(rows, "text string, lang string"), **options)
+    assert model.weights[:, word_features(pa.array(words), model.lexicon).feature].any(axis=0).all()
+
+
 @pytest.mark.parametrize(
     "rows, lang, expected", [([], "xx", set()), (odd_rows(9), None, {"und"}), (odd_rows(9), "xx", {"und", "xx"})]
 )
