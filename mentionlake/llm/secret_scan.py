@@ -96,14 +96,20 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
 
 
 def _matches(text: Column, regex: str, group: int = 0) -> Column:
-    """The `value` and `end` of the leftmost non-overlapping matches. Text without any is read once."""
+    """The `start` and `end` of the leftmost non-overlapping matches, with their `group` as `value`.
+
+    Text without any is read once.
+    """
+
+    def place(match: Column, end: Column) -> Column:
+        return F.struct((end - F.length(match)).alias("start"), end.alias("end"))
 
     def locate(found: Column) -> Column:
         gaps = F.slice(F.split(text, regex), 1, F.size(found))
         steps = F.zip_with(gaps, found, lambda gap, match: F.length(gap) + F.length(match))
         values = F.regexp_extract_all(text, F.lit(regex), group) if group else found
         ends = _running(steps, lambda a, b: a + b)
-        located = F.zip_with(values, ends, lambda value, end: F.struct(value.alias("value"), end.alias("end")))
+        located = F.zip_with(F.zip_with(found, ends, place), values, lambda at, value: at.withField("value", value))
         return F.when(F.size(found) > 0, located).otherwise(F.array())
 
     return _let(F.regexp_extract_all(text, F.lit(regex), 0), locate)
@@ -151,12 +157,16 @@ def secret_spans(
     patterns: Sequence[Pattern] = PATTERNS,
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES,
     allow: Sequence[str] = ALLOW_LIST,
+    whole_matches: bool = False,
 ) -> Column:
     """The secrets of a text as `array<struct<kind, start, end>>`, by start and then kind as given.
 
     Positions count code points from 0, and `end` is exclusive. Spans of different kinds may overlap. The
     allow-list suppresses only candidates of the classes, never the matches of a pattern. A candidate that fits
     several `classes` is judged by the first, so they should run from small alphabets to large ones.
+
+    A span covers the secret alone. With `whole_matches` it covers all that its pattern matched, so that of an
+    assignment starts at the keyword. Either way, `min_length` applies to the secret.
     """
     kinds = [rule.kind for rule in (*patterns, *classes)]
 
@@ -170,8 +180,11 @@ def secret_spans(
         suspects = F.filter(_matches(whole, rule.regex), lambda match: ~match["value"].rlike(skipped))
         return F.filter(suspects, lambda match: peak_entropy(match["value"], rule) >= rule.threshold)
 
+    def start(match: Column) -> Column:
+        return match["start"] if whole_matches else match["end"] - F.length(match["value"])
+
     def sortable(found: Column, rank: int) -> Column:
-        return F.transform(found, lambda m: F.array(m["end"] - F.length(m["value"]), F.lit(rank), m["end"]))
+        return F.transform(found, lambda match: F.array(start(match), F.lit(rank), match["end"]))
 
     def scan(whole: Column) -> Column:
         found = [*(known(whole, rule) for rule in patterns), *(random(whole, rule) for rule in classes)]

@@ -26,9 +26,9 @@ PLAIN_RULES = {
 }
 
 
-def plain_spans(text: str | None) -> list[tuple]:
+def plain_spans(text: str | None, whole_matches: bool = False) -> list[tuple]:
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, (regex, group, least) in PLAIN_RULES.items()
         for match in re.finditer(regex, text or "")
         if len(match[group]) >= least
@@ -54,6 +54,12 @@ def test_known_forms_match_plain_regular_expressions(spark):
         assert [span for span in spans if span[0] in PLAIN_RULES] == plain_spans(text), text
 
 
+def test_whole_matches_match_plain_regular_expressions(spark):
+    texts = [*jumbled_texts(), *(text for _, text in odd_rows())]
+    for text, spans in zip(texts, scan(spark, texts, whole_matches=True), strict=True):
+        assert [span for span in spans if span[0] in PLAIN_RULES] == plain_spans(text, whole_matches=True), text
+
+
 @pytest.mark.parametrize("characters", CHARACTER_CLASSES)
 def test_incremental_entropy_matches_recounting_each_window(spark, characters):
     draw, size = random.Random(5), characters.window
@@ -110,6 +116,19 @@ def test_an_empty_table_stays_empty(spark):
     assert scan(spark, []) == []
 
 
+def test_an_assignment_is_reported_from_its_keyword_but_only_its_value_is_masked(spark, tmp_path):
+    texts = ['🙂 Password = "hunter22"', f"token: {HEX_KEY}", "api_key=1234567"]
+    docs = documents(spark, enumerate(texts))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sorted(secret_findings(spark, str(tmp_path)).collect())
+    known = ["assign:2:22", "assign:0:39,hex:7:39", ""]
+    assert [row.base_sha256 for row in rows] == [hashlib.sha256(spans.encode()).hexdigest() for spans in known]
+    assert [row.spans for row in rows] == ["assign:2:22", "assign:0:39,hex:7:39,entropy_hex:7:39", ""]
+    assert [(row.n_assign, row.n_access, row.n_hex) for row in rows] == [(1, 0, 0), (1, 0, 1), (0, 0, 0)]
+    masked = [row.text for row in sorted(redact_secrets(docs).collect())]
+    assert masked == ['🙂 Password = "[SECRET]"', "token: [SECRET]", "api_key=1234567"]
+
+
 def test_the_query_digests_the_known_forms_without_python_or_shuffle(spark, samples, sample_texts, capsys):
     findings = secret_findings(spark, samples)
     findings.explain()
@@ -118,7 +137,7 @@ def test_the_query_digests_the_known_forms_without_python_or_shuffle(spark, samp
     rows = findings.collect()
     assert len(rows) == len(sample_texts) and any(row.n_assign for row in rows)
     for row in rows:
-        spans = plain_spans(sample_texts[row.doc_id])
+        spans = plain_spans(sample_texts[row.doc_id], whole_matches=True)
         listed = [":".join(map(str, span)) for span in spans]
         assert [row[f"n_{kind}"] for kind in PLAIN_RULES] == [sum(s[0] == k for s in spans) for k in PLAIN_RULES]
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
